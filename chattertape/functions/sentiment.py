@@ -14,12 +14,12 @@ LABELS = tuple(LABEL_SCORES)
 POSITIVE, NEGATIVE, NEUTRAL = LABELS
 
 
-def has_positive_word(text: Column) -> Column:
-    return contains_word(fold_case(text, "lower"), POSITIVE_WORDS)
+def has_positive_word(lowered: Column) -> Column:
+    return contains_word(lowered, POSITIVE_WORDS)
 
 
-def has_negative_word(text: Column) -> Column:
-    return contains_word(fold_case(text, "lower"), NEGATIVE_WORDS)
+def has_negative_word(lowered: Column) -> Column:
+    return contains_word(lowered, NEGATIVE_WORDS)
 
 
 def label_from_matches(has_positive: Column, has_negative: Column) -> Column:
@@ -29,7 +29,8 @@ def label_from_matches(has_positive: Column, has_negative: Column) -> Column:
 
 def sentiment_label(text: Column) -> Column:
     """The label of a text; null text is neutral."""
-    return label_from_matches(has_positive_word(text), has_negative_word(text))
+    lowered = fold_case(text, "lower")
+    return label_from_matches(has_positive_word(lowered), has_negative_word(lowered))
 
 
 def sentiment_score(label: Column) -> Column:

@@ -22,6 +22,6 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     The remaining columns break ties, so the result never depends on the order of the input.
     """
-    rest = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_winner"))
+    compared = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*compared)).alias("_winner"))
     return winners.select(*keys, "_winner.*").select(*rows.columns)

@@ -4,9 +4,6 @@
 ``folder`` as it is made, which keeps plans short and lets a job outlive its executors.
 """
 
-from collections.abc import Iterator
-from itertools import islice
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,30 +44,20 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     return links
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
-def _rank_step(ranks: DataFrame, flows: DataFrame, jump: float, weight: float) -> DataFrame:
-    own = F.col("node") == F.col("target")
-    received = (
-        ranks.join(flows, "node")
-        .groupBy("target")
-        .agg(
-            (F.sum(F.col("rank") * F.col("share")) + jump).alias("pushed"),
-            F.max(F.when(own, F.col("rank"))).alias("rank"),
-            F.max(F.when(own, F.col("earlier"))).alias("earlier"),
-        )
-    )
-    return received.select(
-        F.col("target").alias("node"),
-        (F.col("earlier") + weight * (F.col("pushed") - F.col("earlier"))).alias("rank"),
-        F.col("rank").alias("earlier"),
-        F.abs(F.col("pushed") - F.col("rank")).alias("residual"),
+def _rank_step(ranks: DataFrame, flows: DataFrame, jump: float, damping: float) -> DataFrame:
+    """Push the ranks along the flows, and overshoot by ``boost``, the step's Chebyshev weight."""
+    own = [
+        F.expr(f"max(if(node = target, {name}, NULL)) AS {name}")
+        for name in ("rank", "earlier", "boost", "next_boost")
+    ]
+    pushed = F.expr(f"sum(rank * share) + {jump}D AS pushed")
+    return ranks.join(flows, "node").groupBy("target").agg(pushed, *own).selectExpr(
+        "target AS node",
+        "earlier + boost * (pushed - earlier) AS rank",
+        "rank AS earlier",
+        "next_boost AS boost",
+        f"1 / (1 - {damping**2 / 4}D * next_boost) AS next_boost",
+        "abs(pushed - rank) AS residual",
     )
 
 
@@ -101,12 +88,13 @@ def page_rank(edges: DataFrame, folder: str, damping: float = 0.85, tolerance: f
 
     jump = (1 - damping) / count
     start = jump + damping * F.col("total") / volume
-    ranks = nodes.select("node", start.alias("rank"), start.alias("earlier"))
-    weights = _chebyshev_weights(damping)
+    ranks = nodes.withColumns(
+        {"rank": start, "earlier": start, "boost": F.lit(1.0), "next_boost": F.lit(2 / (2 - damping**2))}
+    )
     error = 1.0
     while error >= tolerance:
-        for weight in islice(weights, _STEPS_PER_JOB):
-            ranks = _rank_step(ranks, flows, jump, weight)
+        for _ in range(_STEPS_PER_JOB):
+            ranks = _rank_step(ranks, flows, jump, damping)
         ranks = stash(ranks, folder)
         error = ranks.agg(F.sum("residual")).first()[0] / (1 - damping)
     return nodes.join(ranks, "node").select("node", "neighbors", F.col("earlier").alias("rank"))

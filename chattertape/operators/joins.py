@@ -1,6 +1,7 @@
 """Joins that Spark has no single call for. None of them forces a broadcast."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,3 +34,14 @@ def join_as_of(
     timeline = asks.unionByName(known, allowMissingColumns=True)
     timeline = timeline.withColumn("_right", F.last("_right", ignorenulls=True).over(so_far))
     return timeline.where(F.col("_left").isNotNull()).select("_left.*", "_right.*")
+
+
+def count_sides(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """A full outer join of row counts: per key, how many rows each named side has, or 0.
+
+    The sides are stacked and aggregated together. That takes one shuffle, before which a key
+    repeated any number of times shrinks to its counts.
+    """
+    tagged = [rows.select(*keys, F.lit(name).alias("_side")) for name, rows in sides.items()]
+    counts = [F.count_if(F.col("_side") == name).alias(name) for name in sides]
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)

@@ -1,6 +1,6 @@
 """The steps that turn polled listings into hourly batches of post records."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from chattertape import schemas
 from chattertape.functions.records import engagement, permalink_url, zero_if_null
-from chattertape.functions.times import epoch_seconds
+from chattertape.functions.times import epoch_seconds, ingest_partition
 from chattertape.operators.ranking import MAP_SIDE_LIMIT, top_per_group
 from chattertape.operators.sequences import sequence_slice, with_position
 from chattertape.schemas import BATCH_KEY
@@ -18,8 +18,13 @@ Forums = DataFrame | Sequence[str]
 
 
 def union_sources(*listings: DataFrame) -> DataFrame:
-    """Concatenate the listings of several sources, keeping repeats."""
-    return reduce(DataFrame.unionByName, listings)
+    """Concatenate the listings of several sources, keeping repeats. A missing column is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), listings)
+
+
+def with_batch(listing: DataFrame) -> DataFrame:
+    """Add the ``ingest_date`` and ``ingest_hour`` of the UTC hour in which a row was fetched."""
+    return listing.withColumns(ingest_partition("fetched_at"))
 
 
 def select_sources(listing: DataFrame, forums: Forums) -> DataFrame:
@@ -31,14 +36,20 @@ def select_sources(listing: DataFrame, forums: Forums) -> DataFrame:
     return listing.join(configured, F.lower("forum") == F.col("_configured"), "left_semi")
 
 
+def _poll() -> list[Column | str]:
+    return [*BATCH_KEY, F.lower("forum")]
+
+
+def with_place(listing: DataFrame) -> DataFrame:
+    """Add ``position``: a fetch's place, from 1, in its forum's ranked list of that hour."""
+    return with_position(listing, _poll(), ["fetch_seq"], sequence_slice("fetch_seq"))
+
+
 def limit_per_source(listing: DataFrame, cap: int) -> DataFrame:
     """The first ``cap`` rows of each forum in each hourly batch, in fetch order."""
-    listing = listing.withColumn("_source", F.lower("forum"))
-    poll = [*BATCH_KEY, "_source"]
     if cap <= MAP_SIDE_LIMIT:
-        return top_per_group(listing, poll, ["fetch_seq"], cap).drop("rank", "_source")
-    placed = with_position(listing, poll, ["fetch_seq"], sequence_slice("fetch_seq"))
-    return placed.where(F.col("position") <= cap).drop("position", "_source")
+        return top_per_group(listing, _poll(), ["fetch_seq"], cap).drop("rank")
+    return with_place(listing).where(F.col("position") <= cap).drop("position")
 
 
 def with_engagement(listing: DataFrame) -> DataFrame:
@@ -49,9 +60,13 @@ def filter_engagement(listing: DataFrame, minimum: int) -> DataFrame:
     return listing.where(F.col("engagement") >= minimum)
 
 
+def is_pinned() -> Column:
+    """A missing flag means not pinned."""
+    return F.col("stickied").eqNullSafe(True)
+
+
 def drop_stickied(listing: DataFrame) -> DataFrame:
-    """Drop pinned posts; a missing flag means not pinned."""
-    return listing.where(~F.col("stickied").eqNullSafe(True))
+    return listing.where(~is_pinned())
 
 
 def shape_records(listing: DataFrame, site: str) -> DataFrame:
@@ -86,12 +101,3 @@ def latest_hour_per_day(records: DataFrame) -> DataFrame:
     """The records of each ingest day's last batch."""
     last = records.groupBy("ingest_date").agg(F.max("ingest_hour").alias("ingest_hour"))
     return records.join(last, list(BATCH_KEY), "left_semi")
-
-
-def stage_counts(stages: Mapping[str, DataFrame], by: Sequence[Column | str] = ()) -> DataFrame:
-    """Per group, one column for each stage with the number of its rows, 0 if it has none."""
-    tagged = union_sources(
-        *(rows.select(*by, F.lit(name).alias("_stage")) for name, rows in stages.items())
-    )
-    counts = [F.count_if(F.col("_stage") == name).alias(name) for name in stages]
-    return tagged.groupBy(*tagged.columns[:-1]).agg(*counts)

@@ -17,10 +17,9 @@ def with_sentiment(posts: DataFrame) -> DataFrame:
     return labelled.withColumn("sentiment_score", sentiment_score(F.col("sentiment_label")))
 
 
-def explode_tickers(posts: DataFrame, repeats: bool = True) -> DataFrame:
-    """One row per ticker-like word, or per distinct one. A post without any disappears."""
-    tickers = extract_tickers(post_text())
-    return posts.withColumn("ticker", F.explode(tickers if repeats else F.array_distinct(tickers)))
+def explode_tickers(posts: DataFrame) -> DataFrame:
+    """One row per ticker-like word. Repeats are kept, and a post without any disappears."""
+    return posts.withColumn("ticker", F.explode(extract_tickers(post_text())))
 
 
 def ticker_mentions(posts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ VERSION_ORDER = (
 
 def project_model(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and with its types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema))
 
 
 def cast_posts(raw: DataFrame) -> DataFrame:

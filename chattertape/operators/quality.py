@@ -82,16 +82,18 @@ def repeated_values(
     return values.agg(F.count("*").alias("copies"), *measures).where(F.col("copies") > 1)
 
 
-def tally(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+def tally(
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), **also: Column
+) -> DataFrame:
     """One row per group: ``n_rows``, each check's failures under its name, and ``all_passed``.
 
     The whole suite takes one scan. It may hold one uniqueness check; the rows are then counted
-    per value first, and the other checks ride along as partial sums.
+    per value first, and the other checks ride along as partial sums. Each condition in ``also``
+    is counted in the same scan, under its name, without being a check.
     """
     keys = [check for check in checks if check.violation is None]
-    counts = {"n_rows": F.count("*")} | {
-        check.name: F.count_if(check.violation) for check in checks if check.violation is not None
-    }
+    flags = {check.name: check.violation for check in checks if check.violation is not None} | also
+    counts = {"n_rows": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
     if len(keys) > 1:
         raise ValueError("a suite takes at most one uniqueness check")
     if keys:

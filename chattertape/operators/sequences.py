@@ -12,13 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WITHIN_SLICE = ("_group", "_slice")
+_GROUP = ("_hash", "_group")
+_WITHIN_SLICE = (*_GROUP, "_slice")
 
 
 def _sliced(rows: DataFrame, keys: Sequence[Column | str], slice_by: Column) -> DataFrame:
-    # As a struct, a key with nulls can be joined with plain equality, and the join can then
-    # share its shuffle with the windows.
-    return rows.withColumns({"_group": F.struct(*keys), "_slice": slice_by})
+    # Structs are never null, so they join with plain equality even if a key is, and the join can
+    # share its shuffle with the windows. The hash leads because it is much quicker to sort by.
+    return rows.withColumns(
+        {"_hash": F.xxhash64(*keys), "_group": F.struct(*keys), "_slice": F.struct(slice_by)}
+    )
 
 
 def sequence_slice(number: Column | str) -> Column:
@@ -31,7 +34,7 @@ def with_position(
 ) -> DataFrame:
     """Add ``position``, the 64-bit row number within the group, from 1."""
     sliced = _sliced(rows, keys, slice_by)
-    across = Window.partitionBy("_group").orderBy("_slice")
+    across = Window.partitionBy(*_GROUP).orderBy("_slice")
     offsets = sliced.groupBy(*_WITHIN_SLICE).count()
     offsets = offsets.select(
         *_WITHIN_SLICE, (F.sum("count").over(across) - F.col("count")).alias("_offset")
@@ -89,7 +92,7 @@ def collapse_runs(
         .agg(F.min(order[0]).alias("start"), F.count("*").alias("rows"))
     )
 
-    across = Window.partitionBy("_group").orderBy("_slice")
+    across = Window.partitionBy(*_GROUP).orderBy("_slice")
     slices = pieces.groupBy(*_WITHIN_SLICE).agg(
         F.min_by(value, "_piece").alias("_first"),
         F.max_by(value, "_piece").alias("_last"),

@@ -6,16 +6,17 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape.functions.times import ingest_partition
 from chattertape.operators.dedup import dedup_first
 from chattertape.operators.listings import (
     Forums,
     drop_stickied,
     filter_engagement,
+    is_pinned,
     limit_per_source,
     select_sources,
     shape_records,
-    stage_counts,
+    union_sources,
+    with_batch,
     with_engagement,
 )
 from chattertape.schemas import BATCH_KEY
@@ -37,50 +38,57 @@ class ExtractSettings:
 
 DEFAULT_SETTINGS = ExtractSettings()
 
+# The fetched rows, then the reasons for which one is removed, in the order they apply.
+FUNNEL = ("fetched", "repeated", "unlisted", "over_cap", "pinned", "low_engagement", "duplicate_id")
 
-def extraction_stages(
-    listing: DataFrame, forums: Forums, settings: ExtractSettings
-) -> dict[str, DataFrame]:
-    """The fetched rows, then those left after each stage, keyed by what the stage removes.
-
-    The cap comes before the filters, so pinned and quiet posts use up their forum's quota.
-    """
-    fetched = listing.withColumns(ingest_partition("fetched_at"))
-    single = fetched.distinct()
-    listed = select_sources(single, forums)
-    capped = limit_per_source(listed, settings.cap)
-    unpinned = drop_stickied(capped)
-    engaging = filter_engagement(with_engagement(unpinned), settings.min_engagement)
-    return {
-        "fetched": fetched,
-        "repeated": single,
-        "unlisted": listed,
-        "over_cap": capped,
-        "pinned": unpinned,
-        "low_engagement": engaging,
-        "duplicate_id": dedup_first(engaging, [*BATCH_KEY, "id"], ["fetch_seq"]),
-    }
+
+def _capped(fetches: DataFrame, forums: Forums, settings: ExtractSettings) -> DataFrame:
+    """The cap comes before the filters, so pinned and quiet posts use up their forum's quota."""
+    return with_engagement(limit_per_source(select_sources(fetches, forums), settings.cap))
+
+
+def _extracted(capped: DataFrame, settings: ExtractSettings) -> DataFrame:
+    wanted = filter_engagement(drop_stickied(capped), settings.min_engagement)
+    return dedup_first(wanted, [*BATCH_KEY, "id"], ["fetch_seq"])
 
 
 def extract_records(
     listing: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The records of each UTC hour: one per id, in the version that was fetched first."""
-    *_, extracted = extraction_stages(listing, forums, settings).values()
-    return shape_records(extracted, settings.site)
+    fetches = with_batch(listing.distinct())
+    return shape_records(_extracted(_capped(fetches, forums, settings), settings), settings.site)
 
 
 def count_funnel(
     listing: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per day and forum, the rows fetched, removed by each stage, and finally extracted."""
-    # No stage looks at these, and fetch_seq alone tells copies apart.
+    # No stage looks at the dropped columns, and fetch_seq alone tells copies apart.
     narrow = listing.drop("title", "selftext", "permalink", "created_utc")
-    stages = extraction_stages(narrow, forums, settings)
-    left = stage_counts(stages, ["ingest_date", F.lower("forum").alias("forum")])
-    names = list(stages)
-    removed = [(F.col(before) - F.col(after)).alias(after) for before, after in pairwise(names)]
-    return left.select("ingest_date", "forum", names[0], *removed, F.col(names[-1]).alias("extracted"))
+    fetches = with_batch(narrow.groupBy(narrow.columns).count())
+    capped = _capped(fetches, forums, settings)
+
+    # What is left of each group after each stage, under the name of what that stage removes.
+    group = ["ingest_date", F.lower("forum").alias("forum")]
+    rows = F.count("*")
+    engaging = ~is_pinned() & (F.col("engagement") >= settings.min_engagement)
+    left = union_sources(
+        fetches.groupBy(group).agg(F.sum("count").alias("fetched"), rows.alias("repeated")),
+        capped.groupBy(group).agg(
+            rows.alias("over_cap"),
+            F.count_if(~is_pinned()).alias("pinned"),
+            F.count_if(engaging).alias("low_engagement"),
+        ),
+        _extracted(capped, settings).groupBy(group).agg(rows.alias("duplicate_id")),
+    )
+    sums = [F.sum(name).alias(name) for name in left.columns[2:]]
+    left = left.groupBy("ingest_date", "forum").agg(*sums).fillna(0)
+    # A forum is listed whole or not at all, and the cap leaves a listed one at least a row.
+    left = left.withColumn("unlisted", F.when(F.col("over_cap") > 0, F.col("repeated")).otherwise(0))
+
+    removed = [f"{before} - {after} AS {after}" for before, after in pairwise(FUNNEL)]
+    return left.selectExpr("ingest_date", "forum", FUNNEL[0], *removed, f"{FUNNEL[-1]} AS extracted")
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,17 +13,22 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape.functions.times import ingest_partition
 from chattertape.operators import quality
 from chattertape.operators.dedup import dedup_latest
-from chattertape.operators.listings import Forums, exclude_landed, latest_hour_per_day, merge_ids
+from chattertape.operators.listings import (
+    Forums,
+    exclude_landed,
+    latest_hour_per_day,
+    merge_ids,
+    with_batch,
+)
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings, extract_records
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import partitions_of
 from chattertape.sources.folders import scratch_folder, stash, work_folder
 from chattertape.sources.landing import read_landing, write_landing
 from chattertape.sources.manifests import clean_ids, read_manifest, write_manifest
-from chattertape.sources.raw_table import overwrite_days, raw_path, raw_table
+from chattertape.sources.raw_table import ensure_raw_table, raw_path, raw_table
 from chattertape.sources.tables import scan_table
 
 WRITE_STEPS = ("land", "load", "manifest")
@@ -42,34 +47,35 @@ def batch_checks() -> list[quality.Check]:
     ]
 
 
-def _batch_report(listing: DataFrame, records: DataFrame, new: DataFrame) -> DataFrame:
-    key = list(BATCH_KEY)
+def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
+    """Per hour with records, what the checks and the ``known`` ids leave of them to be landed."""
+    key = [*BATCH_KEY, "id"]
     checks = batch_checks()
-    batches = (
-        listing.withColumns(ingest_partition("fetched_at"))
-        .select(key)
-        .distinct()
-        .join(quality.tally(records, checks, key), key, "left")
-        .join(new.groupBy(key).agg(F.count("*").alias("new")), key, "left")
-        .fillna({"n_rows": 0, "new": 0, "all_passed": True})
-    )
-    status = (
-        F.when(~F.col("all_passed"), "failed")
-        .when(F.col("n_rows") == 0, "empty")
-        .when(F.col("new") == 0, "known")
-        .otherwise("landed")
-    )
+    marked = records.join(known.distinct().withColumn("is_known", F.lit(True)), key, "left")
+    batches = quality.tally(marked, checks, BATCH_KEY, new=F.col("is_known").isNull())
+    passed = F.col("all_passed")
     failed = [F.when(F.col(check.name) > 0, check.name) for check in checks]
     return batches.select(
-        *key,
+        *BATCH_KEY,
         F.col("n_rows").alias("extracted"),
-        F.when(F.col("all_passed"), F.col("n_rows")).otherwise(0).alias("validated"),
-        F.when(F.col("all_passed"), F.col("new")).otherwise(0).alias("landed"),
-        status.alias("status"),
+        F.when(passed, F.col("n_rows")).otherwise(0).alias("validated"),
+        F.when(passed, F.col("new")).otherwise(0).alias("landed"),
         F.array_compact(F.array(*failed)).alias("failed_checks"),
     )
 
 
+def _batch_report(listing: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
+    hours = with_batch(listing).select(*BATCH_KEY).distinct()
+    batches = hours.join(tally_batches(records, known), list(BATCH_KEY), "left").fillna(0)
+    status = (
+        F.when(F.col("extracted") == 0, "empty")
+        .when(F.col("validated") == 0, "failed")
+        .when(F.col("landed") == 0, "known")
+        .otherwise("landed")
+    )
+    return batches.withColumn("status", status)
+
+
 def landed_days(spark: SparkSession, root: str, hours: Sequence[tuple]) -> DataFrame:
     """All records landed on the days of ``hours``, once per hour and id however often landed."""
     landed = read_landing(spark, root, {(day,) for day, _ in hours}).drop("permalink")
@@ -97,21 +103,25 @@ def ingest(
     if scope not in ("day", "batch") or not set(steps) <= set(WRITE_STEPS):
         raise ValueError(f"unknown scope or steps: {scope!r}, {steps!r}")
     spark = listing.sparkSession
+    raw = ensure_raw_table(spark, raw_path(root))
     with scratch_folder(spark) as scratch:
         records = stash(extract_records(listing, forums, settings), scratch)
-        new = exclude_landed(records, read_manifest(spark, root, partitions_of(records, BATCH_KEY)))
-        report = stash(_batch_report(listing, records, new), f"{root}/ingest_runs")
+        known = read_manifest(spark, root, partitions_of(records, BATCH_KEY))
+        report = stash(_batch_report(listing, records, known), f"{root}/ingest_runs")
 
         going_ahead = report.where(F.col("status") == "landed")
         hours = partitions_of(going_ahead, BATCH_KEY)
-        new = new.join(going_ahead, list(BATCH_KEY), "left_semi")
-        if hours and "land" in steps:
+        if not hours:
+            return report
+        passed = records.join(going_ahead, list(BATCH_KEY), "left_semi")
+        new = exclude_landed(passed, known)
+        if "land" in steps:
             write_landing(exclude_landed(new, read_landing(spark, root, hours)), root)
-        if hours and "load" in steps:
+        if "load" in steps:
             loaded = landed_days(spark, root, hours) if scope == "day" else latest_hour_per_day(new)
-            overwrite_days(loaded, raw_path(root))
-        if hours and "manifest" in steps:
-            write_manifest(merge_ids(read_manifest(spark, root, hours), new), root)
+            raw.replace_partitions(loaded)
+        if "manifest" in steps:
+            write_manifest(merge_ids(read_manifest(spark, root, hours), passed), root)
     return report
 
 

@@ -2,6 +2,7 @@
 
 from chattertape.plans.sql import (
     CAPTURES,
+    FETCHES,
     LANDED,
     LANDED_IDS,
     LINES,
@@ -109,3 +110,38 @@ WITH {LINES}
 SELECT ingest_date, ingest_hour, id, arg_min(json_line, line_id) AS json_line, count(*) AS copies
 FROM lines WHERE id IS NOT NULL GROUP BY ALL
 """
+
+STAGE_COUNTS = f"""
+WITH {LANDED}
+SELECT 'extracted' AS stage, count(*) AS n_rows FROM records
+UNION ALL
+SELECT 'validated', count(*) FROM records
+    ANTI JOIN (FROM records WHERE id IS NULL) USING (ingest_date, ingest_hour)
+UNION ALL
+SELECT 'landed', count(*) FROM landed
+"""
+
+VALIDATE_LISTINGS = f"""
+WITH {RECORDS},
+hours AS (
+    SELECT ingest_date, ingest_hour, count(*) - count(id) AS id_not_null,
+        count(id) - count(DISTINCT id) AS id_unique,
+        count(*) FILTER (engagement < 0) AS engagement_not_negative,
+        0 AS id_is_string, 0 AS forum_is_string, 0 AS title_is_string
+    FROM records GROUP BY ingest_date, ingest_hour)
+SELECT *, failures = 0 AS passed,
+    max(failures) OVER (PARTITION BY ingest_date, ingest_hour) = 0 AS batch_passed
+FROM (UNPIVOT hours ON COLUMNS(* EXCLUDE (ingest_date, ingest_hour))
+    INTO NAME check_name VALUE failures)
+"""
+
+CAP_COVERAGE = f"""
+WITH {FETCHES},
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY hour, lower(forum) ORDER BY fetch_seq) AS place
+    FROM fetches WHERE lower(forum) IN (SELECT lower(forum) FROM forums))
+SELECT lower(forum) AS forum, cap, count(DISTINCT id) FILTER (place <= cap) AS posts,
+    posts / count(DISTINCT id) AS coverage
+FROM (SELECT *, unnest([10, 25, 50, 100, 200]) AS cap FROM placed)
+WHERE id IS NOT NULL AND stickied IS NOT TRUE AND engagement >= 0 GROUP BY 1, 2
+"""

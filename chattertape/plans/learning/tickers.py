@@ -57,10 +57,20 @@ def fit_recognizer(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows.union(prior))
 
 
-def recognize_stocks(candidates: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``is_stock`` to rows with a ``ticker`` and its ``style``."""
-    scored = model.transform(candidates.withColumn("clues", _clues()))
-    return scored.select(*candidates.columns, (F.col("prediction") == 1).alias("is_stock"))
+def _judge_spellings(spellings: DataFrame, model: PipelineModel) -> DataFrame:
+    scored = model.transform(spellings.withColumn("clues", _clues()))
+    return scored.select(*spellings.columns, (F.col("prediction") == 1).alias("is_stock"))
+
+
+def recognize_stocks(candidates: DataFrame, model: PipelineModel, folder: str) -> DataFrame:
+    """Add ``is_stock`` to rows with a ``ticker`` and its ``style``.
+
+    The model sees nothing else, so it is asked once per spelling and not once per row.
+    """
+    spelling = ["ticker", "style"]
+    judged = _judge_spellings(candidates.select(spelling).distinct(), model)
+    stocks = stash(judged, folder).where("is_stock")
+    return candidates.join(stocks, spelling, "left").fillna({"is_stock": False})
 
 
 def _judged_examples(posts: DataFrame, labels: DataFrame) -> DataFrame:
@@ -85,12 +95,12 @@ def recognition_experiment(
         F.sum(F.when(condition, F.col("count")).otherwise(0))
         for condition in (F.col("is_stock") & F.col("real"), F.col("is_stock"), F.col("real"))
     )
-    measures = recognize_stocks(examples.where(in_split("test")), model).agg(
+    measures = _judge_spellings(examples.where(in_split("test")), model).agg(
         F.try_divide(hits, claimed).alias("precision"),
         F.try_divide(hits, real).alias("recall"),
         F.try_divide(2 * hits, claimed + real).alias("f1"),
     )
-    predictions = recognize_stocks(ticker_candidates(posts), model)
+    predictions = recognize_stocks(ticker_candidates(posts), model, folder)
     return Experiment(
         predictions.select("post_id", "ticker", "split", "is_stock"), record_scores(measures, folder), model_path
     )

@@ -75,7 +75,7 @@ def transform(
         ("mart", mention_mart, []),
     ]
     steps: list[Step] = []
-    rows = warehouse.table("raw_posts").read(spark)
+    rows = warehouse.table("raw_posts").require(spark)
     for name, build, checks in models:
         if not all_ok(steps):
             steps += [Step(skipped, "skipped", None) for skipped in (name, *(c.name for c in checks))]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from chattertape import schemas
 from chattertape.functions.sentiment import LABELS
 from chattertape.functions.text import TICKER_PATTERN
-from chattertape.functions.times import ingest_partition
 from chattertape.operators import quality
+from chattertape.operators.listings import with_batch
 from chattertape.schemas import BATCH_KEY, DOUBLE, STRING
 from chattertape.sources.datasets import route
 from chattertape.sources.folders import stash, work_folder
@@ -64,7 +64,7 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that recur within an hour of listings; one ``fetches`` means mere redelivery."""
-    listing = scan_table(spark, data_dir, "listings").withColumns(ingest_partition("fetched_at"))
+    listing = with_batch(scan_table(spark, data_dir, "listings"))
     fetches = F.count_distinct("fetch_seq").alias("fetches")
     return quality.repeated_values(listing, "id", BATCH_KEY, [fetches])
 

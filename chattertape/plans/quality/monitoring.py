@@ -4,7 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from chattertape.functions.text import extract_tickers, post_text
 from chattertape.functions.times import epoch_to_date, hour_number, hour_start
+from chattertape.operators.dedup import dedup_latest
+from chattertape.operators.posts import VERSION_ORDER
 from chattertape.schemas import DOUBLE, LONG, STRING
 from chattertape.sources.tables import scan_table
 
@@ -81,6 +84,30 @@ def delay_histogram(raw: DataFrame) -> DataFrame:
     return histogram.withColumn("cumulative_share", share)
 
 
+def restatements(raw: DataFrame) -> DataFrame:
+    """How each ingest day changed each creation day's total of mentions, and the total after it.
+
+    A version that takes the lead adds its mentions, and takes them back when it is overtaken.
+    """
+    daily = dedup_latest(raw, ["id", "ingest_date"], VERSION_ORDER).select(
+        "id", "ingest_date", "created_utc", F.size(extract_tickers(post_text())).alias("mentions")
+    )
+    # With one version per day, the calendar bounds a post's window. A later day wins any tie.
+    in_order = Window.partitionBy("id").orderBy("ingest_date")
+    leads = F.col("created_utc").eqNullSafe(F.max("created_utc").over(in_order))
+    leaders = daily.withColumn("leads", leads).where("leads")
+    leaders = leaders.withColumn("overtaken", F.lead("ingest_date").over(in_order))
+    entries = F.stack(F.lit(2), "ingest_date", "mentions", "overtaken", -F.col("mentions"))
+    changes = (
+        leaders.select(epoch_to_date(F.col("created_utc")).alias("date"), entries.alias("ingest_date", "change"))
+        .groupBy("date", "ingest_date")
+        .agg(F.sum("change").alias("change"))
+        .where(F.col("ingest_date").isNotNull() & (F.col("change") != 0))
+    )
+    so_far = Window.partitionBy("date").orderBy("ingest_date")
+    return changes.withColumn("mentions", F.sum("change").over(so_far))
+
+
 def silent_hours(listing: DataFrame, forums: DataFrame) -> DataFrame:
     """Each configured forum's longest runs of hours without a row, within the listing's span.
 
@@ -126,6 +153,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay_histogram(scan_table(spark, data_dir, "raw_posts"))
 
 
+def mart_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a day's published mentions moved with later loads, to tell when they can be trusted."""
+    return restatements(scan_table(spark, data_dir, "raw_posts"))
+
+
 def forum_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours in which a configured forum delivered nothing."""
     listing = scan_table(spark, data_dir, "listings")

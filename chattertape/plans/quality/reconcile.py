@@ -1,13 +1,9 @@
-"""Reconciliations: where manifests, landed files and the raw table disagree.
-
-Both sides of a comparison are stacked and aggregated together. That takes one shuffle, and an id
-repeated any number of times shrinks to a count before it.
-"""
+"""Reconciliations: where manifests, landed files and the raw table disagree."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chattertape.operators.listings import stage_counts
+from chattertape.operators.joins import count_sides
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.json_lines import parse_ids
 from chattertape.sources.manifests import clean_ids
@@ -16,19 +12,19 @@ from chattertape.sources.tables import scan_table
 
 def manifest_problems(manifest_lines: DataFrame, landed_lines: DataFrame) -> DataFrame:
     """The ids of each hour that are ``unlisted``, ``not_landed`` or ``landed_twice``."""
-    sides = {"listed": clean_ids(manifest_lines), "copies": clean_ids(parse_ids(landed_lines), "id")}
+    landed = clean_ids(parse_ids(landed_lines), "id")
+    ids = count_sides([*BATCH_KEY, "id"], listed=clean_ids(manifest_lines), copies=landed)
     problem = (
         F.when(F.col("listed") == 0, "unlisted")
         .when(F.col("copies") == 0, "not_landed")
         .when(F.col("copies") > 1, "landed_twice")
     )
-    ids = stage_counts(sides, [*BATCH_KEY, "id"])
     return ids.select(*BATCH_KEY, "id", problem.alias("problem"), "copies").dropna(subset="problem")
 
 
 def load_coverage(landed_lines: DataFrame, raw: DataFrame) -> DataFrame:
     """Per ingest day, the ids that were landed, loaded or both, and those loaded on no day."""
-    ids = stage_counts({"landed": parse_ids(landed_lines), "loaded": raw}, ["ingest_date", "id"])
+    ids = count_sides(["ingest_date", "id"], landed=parse_ids(landed_lines), loaded=raw)
     # Rows without an id count for nothing, but keep their day in the report.
     landed = F.col("id").isNotNull() & (F.col("landed") > 0)
     loaded = F.col("id").isNotNull() & (F.col("loaded") > 0)

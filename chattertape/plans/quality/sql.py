@@ -1,6 +1,18 @@
 """The results of the checks, profiles and reconciliations in DuckDB's SQL."""
 
-from chattertape.plans.sql import FETCHES, LANDED_IDS, LINES, LISTED, creation_time, json_kind, utc
+from chattertape.plans.sql import (
+    FETCHES,
+    LANDED_IDS,
+    LINES,
+    LISTED,
+    NEWEST_FIRST,
+    TEXT,
+    creation_time,
+    json_kind,
+    tickers_in,
+    upper,
+    utc,
+)
 
 CHECK_NOT_NULL = " UNION ALL ".join(
     f"""SELECT fetch_seq, {utc("fetched_at")} AS fetched_at, forum, '{column}' AS column_name
@@ -102,6 +114,22 @@ SELECT *, sum(posts) OVER (ORDER BY delay_days) / sum(posts) OVER () AS cumulati
 FROM histogram
 """
 
+MART_RESTATEMENTS = f"""
+WITH versions AS (
+    SELECT *, ({creation_time("created_utc")})::DATE AS date,
+        len({tickers_in(upper(TEXT))}) AS tickers
+    FROM raw_posts),
+loads AS (SELECT DISTINCT ingest_date AS as_of FROM raw_posts),
+snapshots AS (
+    SELECT as_of, date,
+        if(row_number() OVER (PARTITION BY as_of, id ORDER BY {NEWEST_FIRST}) = 1, tickers, 0) AS counted
+    FROM versions JOIN loads ON ingest_date <= as_of),
+totals AS (SELECT date, as_of, sum(counted)::BIGINT AS mentions FROM snapshots GROUP BY ALL)
+SELECT date, as_of AS ingest_date,
+    mentions - lag(mentions, 1, 0) OVER (PARTITION BY date ORDER BY as_of) AS change, mentions
+FROM totals QUALIFY change <> 0
+"""
+
 FORUM_FETCH_GAPS = f"""
 WITH {FETCHES},
 expected AS (

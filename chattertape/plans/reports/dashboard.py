@@ -12,6 +12,7 @@ from chattertape.operators.posts import by_engagement, fill_text, latest_version
 from chattertape.operators.ranking import share_of_total, top_rows
 from chattertape.plans.models.tables import scan_posts
 from chattertape.sources.tables import scan_table
+from chattertape.sources.warehouse import Warehouse
 
 
 def mentions_per_day(mart: DataFrame) -> DataFrame:
@@ -41,6 +42,17 @@ def leading_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     return top_rows(posts, by_engagement(), k).select("rank", "post_id", "forum", "title", "engagement")
 
 
+def dashboard_tables(warehouse: Warehouse, prices: DataFrame) -> dict[str, DataFrame]:
+    """All four reports from a warehouse's stored tables, with no text to search again."""
+    mart = warehouse.table("mart").require(prices.sparkSession)
+    return {
+        "daily_mentions": mentions_per_day(mart),
+        "top_tickers": leading_tickers(mart),
+        "sentiment_vs_price": sentiment_beside_price(mart, prices),
+        "top_posts": leading_posts(warehouse.table("posts").require(prices.sparkSession)),
+    }
+
+
 def _measures_per_post(posts: DataFrame) -> DataFrame:
     """The mart's measures for all tickers of a post together, which needs no explode."""
     return with_sentiment(posts).select(

@@ -10,6 +10,7 @@ from chattertape import schemas
 from chattertape.functions.times import utc_date, week_start
 from chattertape.operators.mentions import explode_tickers
 from chattertape.operators.posts import latest_versions
+from chattertape.session import session_defaults
 from chattertape.sources.datasets import Dataset
 from chattertape.sources.folders import work_folder
 from chattertape.sources.tables import scan_table
@@ -18,6 +19,10 @@ from chattertape.sources.tables import scan_table
 _REACH_PRECISION = 14
 _REACH_SKETCHES = schemas.fields(ticker=schemas.STRING, ingest_date=schemas.DATE, sketch=BinaryType())
 
+# By default a task that holds 128 sketches starts to sort all its rows. Most of these sketches
+# take a few bytes, so it can hold far more.
+_SKETCH_DEFAULTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,11 +31,17 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _TRACKED_TICKERS = 10_000
 
 
-def sketch_reach(raw: DataFrame) -> DataFrame:
-    """Per ticker and ingest day, a sketch of the ids of the posts that mention it."""
+def store_reach_sketches(raw: DataFrame, root: str) -> Dataset:
+    """Store, for each ticker and ingest day of ``raw``, a sketch of the posts that mention it.
+
+    Other days keep their sketches, so each new day costs only its own rows.
+    """
     rows = raw.where(F.col("id").isNotNull()).withColumn("post", F.xxhash64("id"))
-    by_day = explode_tickers(rows, repeats=False).groupBy("ticker", "ingest_date")
-    return by_day.agg(F.hll_sketch_agg("post", _REACH_PRECISION).alias("sketch"))
+    by_day = explode_tickers(rows).groupBy("ticker", "ingest_date")
+    sketches = Dataset(f"{root}/reach_sketches", _REACH_SKETCHES, ["ingest_date"])
+    with session_defaults(raw.sparkSession, _SKETCH_DEFAULTS):
+        sketches.replace_partitions(by_day.agg(F.hll_sketch_agg("post", _REACH_PRECISION).alias("sketch")))
+    return sketches
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
@@ -65,9 +76,8 @@ def heavy_tickers(listing: DataFrame, min_share: float = 0.0045) -> DataFrame:
 
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct posts mention each ticker, answered from stored daily sketches."""
-    path = f"{work_folder(spark, 'approx_ticker_reach')}/reach_sketches"
-    sketches = Dataset(path, _REACH_SKETCHES, ["ingest_date"])
-    sketches.replace_partitions(sketch_reach(scan_table(spark, data_dir, "raw_posts")))
+    raw = scan_table(spark, data_dir, "raw_posts")
+    sketches = store_reach_sketches(raw, work_folder(spark, "approx_ticker_reach"))
     return estimate_reach(sketches.read(spark))
 
 

@@ -21,10 +21,11 @@ _LEVELS = ["forum_week", "forum", "week", "all"]
 
 def explain_sentiment(posts: DataFrame) -> DataFrame:
     """Each post's label and score, and which of the two word lists it matches."""
+    lowered = F.lower(post_text())
     matches = posts.select(
         "post_id",
-        has_positive_word(post_text()).alias("has_positive"),
-        has_negative_word(post_text()).alias("has_negative"),
+        has_positive_word(lowered).alias("has_positive"),
+        has_negative_word(lowered).alias("has_negative"),
     )
     label = label_from_matches(F.col("has_positive"), F.col("has_negative"))
     return matches.withColumns({"sentiment_label": label, "sentiment_score": sentiment_score(label)})

@@ -16,9 +16,10 @@ from pyspark.sql.types import StructType
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Skewed joins and partitioned writes are split at run time by adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where that costs the following aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # One refresh compiles more than the 100 classes that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,8 +40,15 @@ def is_local(spark: SparkSession) -> bool:
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those SQL settings that the user has not chosen."""
+def session_defaults(
+    spark: SparkSession, defaults: Mapping[str, str], local: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Apply, for the length of the block, those SQL settings that the user has not chosen.
+
+    The ``local`` ones apply only if every task runs on this machine.
+    """
+    if local and is_local(spark):
+        defaults = {**defaults, **local}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chattertape.session import empty_frame, is_local, session_defaults
+from chattertape.session import empty_frame, session_defaults
 from chattertape.sources import folders
 
 # Spark's folder name for a null partition value.
@@ -18,7 +18,12 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # not be coalesced into a single task.
 _WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-# On one machine a listing job takes longer than listing the folders directly.
+# A task that writes to a few partitions keeps a file open for each instead of sorting its rows.
+_UNORDERED_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
+# On one machine, Spark's usual task size leaves cores idle while a crowded day is written, and a
+# listing job takes longer than listing the folders directly.
+_LOCAL_WRITE_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 _LOCAL_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 
@@ -28,7 +33,8 @@ class Dataset:
 
     Writes are rebalanced on the partition columns. A quiet partition thus becomes one file,
     while adaptive execution spreads a crowded one over as many tasks as its size calls for.
-    Rows that are already spread suitably can be written with ``arranged=True`` instead.
+    Rows that are already spread suitably can be written with ``arranged=True`` instead; with
+    ``keeps_order`` they also stay in their order within each file.
     """
 
     path: str
@@ -36,6 +42,7 @@ class Dataset:
     partition_by: Sequence[str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    keeps_order: bool = False
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the dataset without rows if it is absent."""
@@ -53,13 +60,19 @@ class Dataset:
             paths = [self._folder(values) for values in partitions]
             reader = reader.option("basePath", self.path)
         # Without a partition folder, the text reader would look for those columns in the lines.
-        needs = "/*=*" if self.format == "text" and partitions is None and self.partition_by else ""
-        present = [path for path in paths if folders.exists(spark, path + needs)]
+        needs = "*=*" if self.format == "text" and partitions is None and self.partition_by else ""
+        present = folders.existing(spark, paths, holding=needs)
         if not present:
             return empty_frame(spark, self.schema)
-        with session_defaults(spark, _LOCAL_READ_DEFAULTS if is_local(spark) else {}):
+        with session_defaults(spark, {}, local=_LOCAL_READ_DEFAULTS):
             return reader.load(present).select(*self.schema.names)
 
+    def require(self, spark: SparkSession) -> DataFrame:
+        """All rows of a dataset that must exist, so that a mistyped path is not taken as empty."""
+        if not folders.exists(spark, self.path):
+            raise FileNotFoundError(self.path)
+        return self.read(spark)
+
     def read_days(self, spark: SparkSession, days: Iterable[date | None] | None) -> DataFrame:
         """:meth:`read` for a dataset whose first partition column is a day."""
         return self.read(spark, None if days is None else [(day,) for day in days])
@@ -114,7 +127,8 @@ class Dataset:
     def _save(self, rows: DataFrame, arranged: bool, mode: str, scope: str) -> None:
         writer = self._writer(self._arrange(rows, arranged), mode)
         writer = writer.option("partitionOverwriteMode", scope).partitionBy(*self.partition_by)
-        with session_defaults(rows.sparkSession, _WRITE_DEFAULTS):
+        defaults = _WRITE_DEFAULTS | ({} if self.keeps_order else _UNORDERED_WRITE_DEFAULTS)
+        with session_defaults(rows.sparkSession, defaults, local=_LOCAL_WRITE_DEFAULTS):
             writer.save(self.path)
 
 

@@ -6,7 +6,7 @@ loses nothing when an executor goes away.
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,28 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from chattertape.session import is_local
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system and path for a location, as Spark itself would resolve it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+def _hadoop(spark: SparkSession, path: str):
+    """The Hadoop file system that Spark would use for ``path``, and the class of its paths."""
+    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    return to_path(path).getFileSystem(spark._jsc.hadoopConfiguration()), to_path
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether anything matches a path, which as in Spark's readers may hold wildcards."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def existing(spark: SparkSession, paths: Sequence[str], holding: str = "") -> list[str]:
+    """Those ``paths`` of one file system that exist, and have an entry matching ``holding``."""
+    if not paths:
+        return []
+    file_system, to_path = _hadoop(spark, paths[0])
+    return [path for path in paths if file_system.globStatus(to_path(f"{path}/{holding}"))]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(existing(spark, [path]))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
-    file_system, location = _locate(spark, path)
-    if not file_system.mkdirs(location):
+    file_system, to_path = _hadoop(spark, path)
+    if not file_system.mkdirs(to_path(path)):
         raise OSError(f"cannot create {path}")
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, to_path = _hadoop(spark, source)
+    if not file_system.rename(to_path(source), to_path(target)):
         raise OSError(f"cannot move {source} to {target}")
 
 
@@ -64,8 +70,8 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _locate(spark, folder)
-        file_system.delete(location, True)
+        file_system, to_path = _hadoop(spark, folder)
+        file_system.delete(to_path(folder), True)
 
 
 def stash(rows: DataFrame, folder: str) -> DataFrame:

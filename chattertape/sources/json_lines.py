@@ -5,9 +5,6 @@ whatever follows the first value. Here a line is parsed once into a variant, whi
 each value was written, and no value is ever converted from one kind to another.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -16,32 +13,29 @@ from chattertape import schemas
 from chattertape.functions.text import is_blank
 
 # The JSON kind of a variant, by the first three letters of its SQL type. JSON null has none.
-_KINDS = {
-    "STR": "string",
-    "BIG": "integer",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "object",
-}
+_KINDS = """map('STR', 'string', 'BIG', 'integer', 'DEC', 'number', 'DOU', 'number',
+    'BOO', 'boolean', 'ARR', 'array', 'OBJ', 'object')"""
 
 # The JSON kinds that a column of each type accepts. An integer is one that fits 64 bits.
 _ACCEPTED_KINDS = {
-    schemas.STRING: ["string"],
-    schemas.LONG: ["integer"],
-    schemas.DOUBLE: ["integer", "number"],
-    schemas.BOOLEAN: ["boolean"],
+    schemas.STRING: "('string')",
+    schemas.LONG: "('integer')",
+    schemas.DOUBLE: "('integer', 'number')",
+    schemas.BOOLEAN: "('boolean')",
 }
 
 
-def _kind_of(value: Column) -> Column:
-    kinds = F.map_from_arrays(F.lit(list(_KINDS)), F.lit(list(_KINDS.values())))
-    return F.try_element_at(kinds, F.substring(F.schema_of_variant(value), 1, 3))
+def _kind(field: StructField) -> str:
+    return f"try_element_at({_KINDS}, left(schema_of_variant(_object.{field.name}), 3)) AS {field.name}"
+
+
+def _is_accepted(field: StructField) -> str:
+    return f"kinds.{field.name} IN {_ACCEPTED_KINDS[field.dataType]}"
 
 
-def _has_accepted_kind(field: StructField) -> Column:
-    return F.col("kinds")[field.name].isin(_ACCEPTED_KINDS[field.dataType])
+def _value(field: StructField) -> str:
+    value = f"CAST(_object.{field.name} AS {field.dataType.simpleString()})"
+    return f"if({_is_accepted(field)}, {value}, NULL) AS {field.name}"
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -69,18 +63,14 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         }
     )
 
-    member = F.col("_object").getField
-    kinds = F.struct(*(_kind_of(member(name)).alias(name) for name in schema.names))
+    kinds = F.struct(*(F.expr(_kind(field)) for field in schema))
     shape = (
         F.when(F.col("_object").isNotNull(), "object")
         .when(F.col("_whole"), "not_object")
         .when(is_blank(line), "blank")
         .otherwise("malformed")
     )
-    values = [
-        F.when(_has_accepted_kind(field), member(field.name).cast(field.dataType)).alias(field.name)
-        for field in schema
-    ]
+    values = [F.expr(_value(field)) for field in schema]
     # Coming out of a generator, the columns are computed once. As a plain projection they would
     # be inlined into every later filter, and the line parsed again for each mention of them.
     result = F.inline(F.array(F.struct(shape.alias("shape"), "kinds", *values)))
@@ -89,8 +79,8 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def conforms_to(schema: StructType) -> Column:
     """Whether a parsed line is an object whose fields are null, absent or of the right kind."""
-    fits = [F.coalesce(_has_accepted_kind(field), F.lit(True)) for field in schema]
-    return reduce(and_, fits, F.col("shape") == "object")
+    fits = [f"coalesce({_is_accepted(field)}, true)" for field in schema]
+    return F.expr(" AND ".join(["shape = 'object'", *fits]))
 
 
 def parse_records(lines: DataFrame, schema: StructType = schemas.RAW_RECORD) -> DataFrame:

@@ -20,6 +20,22 @@ def scan_listings(
     return reader.load(paths if isinstance(paths, str) else list(paths))
 
 
+def scan_capture_files(spark: SparkSession, path: str) -> DataFrame:
+    """Files of answers in ``polled_forum=<name>`` folders, as rows like those of ``capture_lines``.
+
+    A file that is cut off or gone is logged and skipped, and the lines read from it are kept. A
+    line counts as fetched when its file was last written.
+    """
+    reader = spark.read.schema("json_line string, polled_forum string")
+    lines = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, lineSep="\n").text(path)
+    return lines.select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        "polled_forum",
+        "json_line",
+    )
+
+
 def classify_captures(lines: DataFrame) -> DataFrame:
     """Parse captured answers without ever failing on one.
 

@@ -16,7 +16,8 @@ _NEEDS_ESCAPE = rf"(?U)\A(?:\z|[\s﻿{_ESCAPE}])|\n|\s\z"
 
 
 def manifest_files(root: str) -> Dataset:
-    return Dataset(f"{root}/manifests", MANIFEST_LINES, BATCH_KEY, "text", {"lineSep": "\n"})
+    path = f"{root}/manifests"
+    return Dataset(path, MANIFEST_LINES, BATCH_KEY, "text", {"lineSep": "\n"}, keeps_order=True)
 
 
 def clean_ids(lines: DataFrame, column: str = "id_line") -> DataFrame:
@@ -38,13 +39,13 @@ def _from_line(line: Column) -> Column:
 def read_manifest(
     spark: SparkSession, root: str, hours: Iterable[tuple] | None = None
 ) -> DataFrame:
-    """The distinct ids of the given ``(date, hour)`` pairs, or of all; a missing one is empty."""
+    """The ids of the given ``(date, hour)`` pairs, or of all; a missing manifest is empty."""
     ids = clean_ids(manifest_files(root).read(spark, hours))
-    return ids.withColumn("id", _from_line(F.col("id"))).distinct()
+    return ids.withColumn("id", _from_line(F.col("id")))
 
 
 def write_manifest(ids: DataFrame, root: str) -> None:
-    """Replace the manifest of every hour in ``ids`` with its ids, sorted and one per line.
+    """Replace the manifest of every hour in ``ids``, which are distinct, sorted and one per line.
 
     Ids are partitioned by range, so a crowded hour is written by many tasks, as files that
     continue each other in the order of their names.

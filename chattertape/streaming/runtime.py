@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from chattertape import schemas
-from chattertape.session import is_local, session_defaults
+from chattertape.session import session_defaults
 from chattertape.sources.datasets import Dataset
 
 
@@ -31,11 +31,10 @@ def for_each_delivery(
     spark = stream.sparkSession
     # Results are updated as rows arrive, so a micro-batch without rows has nothing to emit.
     defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with session_defaults(spark, defaults):
+    with session_defaults(spark, defaults, local):
         return writer.start(checkpointLocation=f"{root}/progress")
 
 

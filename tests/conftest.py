@@ -16,6 +16,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
             # Not UTC, and not even a whole number of hours from it: no result may notice.
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -1,29 +1,20 @@
 """Every job whose result SQL can state is compared with that SQL, as run by DuckDB."""
 
-import importlib
-import pkgutil
+from importlib import import_module
 
 import pyarrow as pa
 import pytest
 
-import chattertape
+from chattertape.catalog import JOBS
 from tests.helpers import assert_same_rows, run_sql
 
-MODULES = [
-    importlib.import_module(found.name)
-    for found in pkgutil.walk_packages(chattertape.__path__, "chattertape.")
-    if not found.name.endswith("__main__")
-]
-
 
 def jobs_with_sql():
     """A job ``top_posts`` goes with the constant ``TOP_POSTS`` of its package's ``sql`` module."""
-    statements = {module.__package__: vars(module) for module in MODULES if module.__name__.endswith(".sql")}
-    for module in MODULES:
-        for name, job in vars(module).items():
-            sql = statements.get(module.__package__, {}).get(name.upper())
-            if sql and getattr(job, "__module__", None) == module.__name__ and not module.__name__.endswith(".sql"):
-                yield pytest.param(job, sql, id=name)
+    for name, job in JOBS.items():
+        statements = import_module("..sql", job.__module__)
+        if hasattr(statements, name.upper()):
+            yield pytest.param(job, getattr(statements, name.upper()), id=name)
 
 
 def column_types(result):
