@@ -6,7 +6,7 @@ alarm. Whatever was in order has been written by then.
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ from chattertape.streaming.runtime import open_inbox
 _ROWS_SHOWN = 50
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "")
 
 
@@ -91,7 +91,8 @@ def _stream(spark: SparkSession, args: Namespace) -> bool:
 def _load(spark: SparkSession, args: Namespace) -> bool:
     """Replace days of the raw table from hourly folders of raw Snappy files."""
     verdicts = load_files(scan_snappy_files(spark, args.files), args.root)
-    verdicts.groupBy("status").agg(F.count("*").alias("files"), F.sum("records").alias("records")).show()
+    totals = [F.count("*").alias("files"), F.sum("records").alias("records")]
+    verdicts.groupBy("status").agg(*totals).show()
     return verdicts.where(F.col("status") != "loaded").isEmpty()
 
 
@@ -138,7 +139,7 @@ def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="chattertape", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, action, *shared: ArgumentParser) -> ArgumentParser:
+    def command(name: str, action: Callable, *shared: ArgumentParser) -> ArgumentParser:
         about = _summary(action)
         added = commands.add_parser(name, parents=shared, help=about, description=about)
         added.set_defaults(action=action)

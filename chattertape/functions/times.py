@@ -16,13 +16,15 @@ def day_number(day: date) -> int:
     return (day - date(1970, 1, 1)).days
 
 
-# The first and the last second of the years 1 to 9999.
-_FIRST_SECOND = day_number(date.min) * SECONDS_PER_DAY
-_LAST_SECOND = (day_number(date.max) + 1) * SECONDS_PER_DAY - 1
+def day_start(day: date) -> int:
+    """The first second of a UTC day, in epoch seconds."""
+    return day_number(day) * SECONDS_PER_DAY
 
 
 def _is_time(epoch: Column) -> Column:
-    return (epoch > _FIRST_SECOND - 0.5) & (epoch < _LAST_SECOND + 0.5)
+    """Whether epoch seconds round to a second of the years 1 to 9999."""
+    first, end = day_start(date.min), day_start(date.max) + SECONDS_PER_DAY
+    return (epoch > first - 0.5) & (epoch < end - 0.5)
 
 
 def epoch_to_timestamp(epoch: Column) -> Column:
@@ -80,10 +82,9 @@ def date_in(day: Column, days: Collection[date | None]) -> Column:
 
 
 def epoch_near(epoch: Column, days: Collection[date | None]) -> Column:
-    """A loose form of ``date_in(epoch_to_date(epoch), days)`` that Parquet statistics can answer."""
-    numbers = [day_number(known) for known in days if known is not None]
-    near = epoch.isNull() | ~_is_time(epoch) if None in days else F.lit(False)
-    if numbers:
-        first, end = min(numbers) * SECONDS_PER_DAY, (max(numbers) + 1) * SECONDS_PER_DAY
-        near = near | epoch.between(first - 0.5, end)
+    """A looser ``date_in(epoch_to_date(epoch), days)``, by which Parquet can skip row groups."""
+    starts = [day_start(known) for known in days if known is not None]
+    near = epoch.isNull() | F.isnan(epoch) | ~_is_time(epoch) if None in days else F.lit(False)
+    if starts:
+        near = near | epoch.between(min(starts) - 0.5, max(starts) + SECONDS_PER_DAY)
     return near

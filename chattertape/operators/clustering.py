@@ -17,7 +17,9 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
         squares = F.zip_with("features", centre, lambda x, y: (x - y) * (x - y))
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
-    distances = F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance)
+    distances = F.transform(
+        F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), distance
+    )
     nearest = F.array_min("_distances")
     return points.withColumn("_distances", distances).select(
         *points.columns,

@@ -4,19 +4,25 @@
 ``folder`` as it is made, which keeps plans short and lets a job outlive its executors.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chattertape.operators.joins import join_lookup
 from chattertape.sources.folders import stash
 
 # PageRank steps that run as one Spark job, between two looks at the error.
 _STEPS_PER_JOB = 10
 
+# A step does so little per arc that smaller tasks would spend their time being scheduled.
+_ARCS_PER_TASK = 500_000
+
 
 def _with_least_link(links: DataFrame, of: str) -> DataFrame:
     """Add ``least``: the smallest node below the one in column ``of`` that it links to, if any."""
-    least = links.groupBy(F.col("node").alias("_of")).agg(F.min("root").alias("least"))
-    return links.join(least, F.col(of) == F.col("_of"), "left")
+    least = links.groupBy(F.col("node").alias(of)).agg(F.min("root").alias("least"))
+    return join_lookup(links, least, of, "left")
 
 
 def _is_star_forest(links: DataFrame) -> bool:
@@ -33,25 +39,25 @@ def connected_components(edges: DataFrame, folder: str) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014): each pass about halves a chain, and a
     hub's links are reduced to their minimum instead of being gathered.
     """
-    links = edges.where(F.col("a") != F.col("b"))
-    links = stash(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")), folder)
+    downward = [F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")]
+    links = stash(edges.where(F.col("a") != F.col("b")).select(downward), folder)
     while not _is_star_forest(links):
         lifted = _with_least_link(links, "root")
         lifted = lifted.select("node", F.coalesce("least", "root").alias("root")).distinct()
         joining = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-        hooked = _with_least_link(lifted, "node").select(joining.alias("node"), F.col("least").alias("root"))
+        hooked = _with_least_link(lifted, "node").select(joining, "least").toDF("node", "root")
         links = stash(hooked.distinct(), folder)
     return links
 
 
-def _rank_step(ranks: DataFrame, flows: DataFrame, jump: float, damping: float) -> DataFrame:
-    """Push the ranks along the flows, and overshoot by ``boost``, the step's Chebyshev weight."""
+def _rank_step(sent: DataFrame, jump: float, damping: float) -> DataFrame:
+    """Sum what each node is sent, and overshoot by ``boost``, the step's Chebyshev weight."""
     own = [
         F.expr(f"max(if(node = target, {name}, NULL)) AS {name}")
         for name in ("rank", "earlier", "boost", "next_boost")
     ]
-    pushed = F.expr(f"sum(rank * share) + {jump}D AS pushed")
-    return ranks.join(flows, "node").groupBy("target").agg(pushed, *own).selectExpr(
+    received = sent.groupBy("target").agg(F.expr(f"sum(rank * share) + {jump}D AS pushed"), *own)
+    return received.selectExpr(
         "target AS node",
         "earlier + boost * (pushed - earlier) AS rank",
         "rank AS earlier",
@@ -61,7 +67,9 @@ def _rank_step(ranks: DataFrame, flows: DataFrame, jump: float, damping: float)
     )
 
 
-def page_rank(edges: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame, folder: str, damping: float = 0.85, tolerance: float = 1e-9
+) -> DataFrame:
     """Each linked ``node`` with its number of ``neighbors`` and its PageRank by ``weight``.
 
     The values of ``rank`` add up to 1, and their errors to less than ``tolerance``. An undirected
@@ -75,26 +83,35 @@ def page_rank(edges: DataFrame, folder: str, damping: float = 0.85, tolerance: f
         F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
     )
     arcs = stash(edges.select(F.inline(both_ways), "weight"), folder)
-    nodes = arcs.groupBy("node").agg(F.count("*").alias("neighbors"), F.sum("weight").alias("total"))
-    count, volume = nodes.agg(F.count("*"), F.sum("total")).first()
+    nodes = arcs.groupBy("node").agg(
+        F.count("*").alias("neighbors"), F.sum("weight").alias("total")
+    )
+    count, size, volume = nodes.agg(F.count("*"), F.sum("neighbors"), F.sum("total")).first()
     if not count:
         return nodes.select("node", "neighbors", F.lit(0.0).alias("rank"))
 
     # Each node also sends itself a share of nothing. That carries its own values into the next
     # step, which would otherwise need a second join and double the plan every time.
-    shares = arcs.join(nodes, "node").select("node", "target", damping * F.col("weight") / F.col("total"))
+    share = damping * F.col("weight") / F.col("total")
+    shares = arcs.join(nodes, "node").select("node", "target", share)
     loops = nodes.select("node", "node", F.lit(0.0))
     flows = stash(shares.union(loops).toDF("node", "target", "share"), folder)
 
+    tasks = math.ceil(size / _ARCS_PER_TASK)
     jump = (1 - damping) / count
     start = jump + damping * F.col("total") / volume
     ranks = nodes.withColumns(
-        {"rank": start, "earlier": start, "boost": F.lit(1.0), "next_boost": F.lit(2 / (2 - damping**2))}
+        {
+            "rank": start,
+            "earlier": start,
+            "boost": F.lit(1.0),
+            "next_boost": F.lit(2 / (2 - damping**2)),
+        }
     )
     error = 1.0
     while error >= tolerance:
         for _ in range(_STEPS_PER_JOB):
-            ranks = _rank_step(ranks, flows, jump, damping)
+            ranks = _rank_step(ranks.join(flows, "node").coalesce(tasks), jump, damping)
         ranks = stash(ranks, folder)
         error = ranks.agg(F.sum("residual")).first()[0] / (1 - damping)
     return nodes.join(ranks, "node").select("node", "neighbors", F.col("earlier").alias("rank"))

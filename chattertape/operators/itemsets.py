@@ -5,10 +5,11 @@ number of times that this very basket occurs. A basket that is repeated any numb
 thus expanded only once.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattertape.operators.listings import union_sources
 from chattertape.sources.folders import stash
 
 
@@ -20,6 +21,10 @@ def _later_items() -> Column:
     return F.slice("items", F.col("index") + 2, F.size("items"))
 
 
+def _extended_prefix() -> Column:
+    return F.array_append("prefix", F.col("item"))
+
+
 def count_items(baskets: DataFrame) -> DataFrame:
     """Each ``item`` with the ``weight`` of the baskets that hold it."""
     return baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(_total())
@@ -49,10 +54,10 @@ def frequent_itemsets(baskets: DataFrame, min_weight: int, max_size: int, folder
         extensions = branches.withColumn("item", F.explode("items"))
         counted = extensions.groupBy("prefix", "item").agg(_total())
         frequent = stash(counted.where(F.col("weight") >= min_weight), folder)
-        found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("itemset"), "weight"))
+        found.append(frequent.select(_extended_prefix().alias("itemset"), "weight"))
         if size < max_size:
             branches = stash(_grow(extensions, frequent), folder)
-    return union_sources(*found)
+    return reduce(DataFrame.union, found)
 
 
 def _grow(extensions: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -65,6 +70,6 @@ def _grow(extensions: DataFrame, frequent: DataFrame) -> DataFrame:
     )
     heads = kept.select("*", F.posexplode("items").alias("index", "item"))
     longer = heads.where(F.col("index") < F.size("items") - 1).select(
-        F.array_append("prefix", F.col("item")).alias("prefix"), _later_items().alias("items"), "weight"
+        _extended_prefix().alias("prefix"), _later_items().alias("items"), "weight"
     )
     return longer.groupBy("prefix", "items").agg(_total())

@@ -19,6 +19,16 @@ def join_null_safe(
     return joined.drop(*twins.values())
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, to an aggregate with one row per key.
+
+    A plain join would reuse the aggregate's shuffle, and adaptive execution can split a crowded
+    key only if both sides come straight from a shuffle of their own. The null-safe form, which
+    partitions by other expressions, gives them that. Null keys still match nothing.
+    """
+    return join_null_safe(rows, lookup.where(F.col(key).isNotNull()), [key], how)
+
+
 def join_as_of(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_day: str, right_day: str
 ) -> DataFrame:

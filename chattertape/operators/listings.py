@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chattertape import schemas
 from chattertape.functions.records import engagement, permalink_url, zero_if_null
 from chattertape.functions.times import epoch_seconds, ingest_partition
+from chattertape.operators.joins import join_lookup
 from chattertape.operators.ranking import MAP_SIDE_LIMIT, top_per_group
 from chattertape.operators.sequences import sequence_slice, with_position
 from chattertape.schemas import BATCH_KEY
@@ -32,8 +33,9 @@ def select_sources(listing: DataFrame, forums: Forums) -> DataFrame:
     if not isinstance(forums, DataFrame):
         names = [(name,) for name in forums]
         forums = small_frame(listing.sparkSession, names, schemas.INPUT_TABLES["forums"])
-    configured = forums.select(F.lower("forum").alias("_configured")).distinct()
-    return listing.join(configured, F.lower("forum") == F.col("_configured"), "left_semi")
+    configured = forums.select(F.lower("forum").alias("_source")).distinct()
+    listing = listing.withColumn("_source", F.lower("forum"))
+    return join_lookup(listing, configured, "_source", "left_semi").drop("_source")
 
 
 def _poll() -> list[Column | str]:

@@ -20,7 +20,8 @@ def _tokens(text: Column | str) -> Column:
 
 def _anchored(dictionary: DataFrame) -> DataFrame:
     """The dictionary with each phrase's anchor: its token that the fewest other phrases share."""
-    tokens = dictionary.select("phrase").distinct().withColumn("_anchor", F.explode(_tokens("phrase")))
+    phrases = dictionary.select("phrase").distinct()
+    tokens = phrases.withColumn("_anchor", F.explode(_tokens("phrase")))
     counted = tokens.join(tokens.groupBy("_anchor").count(), "_anchor")
     # Single characters are common in any text, however rare they are in the dictionary.
     length = F.length("_anchor")

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattertape import schemas
-from chattertape.functions.times import date_in, epoch_near, epoch_to_date, epoch_to_timestamp, utc_date
+from chattertape.functions.times import (
+    date_in,
+    day_start,
+    epoch_near,
+    epoch_to_date,
+    epoch_to_timestamp,
+    utc_date,
+)
 from chattertape.operators.dedup import dedup_latest
 
 # The version of a post that counts is the greatest in this order. Fetches of one post usually
@@ -61,12 +68,14 @@ def staged_posts_of_days(raw: DataFrame, days: Collection[date | None]) -> DataF
     """Those rows of :func:`staged_posts` that were created on ``days``.
 
     A version from another day matters only in that it may win, which its creation time alone
-    decides. So of all other days only the ids and times are read.
+    decides. So only its id and time are read, and it is dropped at once if it is too early to win.
     """
     created = F.col("created_utc")
     wanted = date_in(epoch_to_date(created), days)
     candidates = raw.where(epoch_near(created, days) & wanted)
     rivals = raw.where(~wanted).select("id", "created_utc")
+    if days and None not in days:
+        rivals = rivals.where(F.isnan(created) | (created >= day_start(min(days))))
     posts = staged_posts(candidates.unionByName(rivals, allowMissingColumns=True))
     return posts.where(date_in(F.col("created_date"), days))
 

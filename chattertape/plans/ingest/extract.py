@@ -85,10 +85,13 @@ def count_funnel(
     sums = [F.sum(name).alias(name) for name in left.columns[2:]]
     left = left.groupBy("ingest_date", "forum").agg(*sums).fillna(0)
     # A forum is listed whole or not at all, and the cap leaves a listed one at least a row.
-    left = left.withColumn("unlisted", F.when(F.col("over_cap") > 0, F.col("repeated")).otherwise(0))
+    listed = F.when(F.col("over_cap") > 0, F.col("repeated")).otherwise(0)
+    left = left.withColumn("unlisted", listed)
 
     removed = [f"{before} - {after} AS {after}" for before, after in pairwise(FUNNEL)]
-    return left.selectExpr("ingest_date", "forum", FUNNEL[0], *removed, f"{FUNNEL[-1]} AS extracted")
+    return left.selectExpr(
+        "ingest_date", "forum", FUNNEL[0], *removed, f"{FUNNEL[-1]} AS extracted"
+    )
 
 
 def extract_posts(spark: SparkSession, data_dir: str) -> DataFrame:

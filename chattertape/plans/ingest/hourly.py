@@ -23,11 +23,12 @@ from chattertape.operators.listings import (
     with_batch,
 )
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings, extract_records
+from chattertape.plans.inputs import fresh_ingest_root
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import partitions_of
-from chattertape.sources.folders import scratch_folder, stash, work_folder
+from chattertape.sources.folders import scratch_folder, stash
 from chattertape.sources.landing import read_landing, write_landing
-from chattertape.sources.manifests import clean_ids, read_manifest, write_manifest
+from chattertape.sources.manifests import read_manifest, write_manifest
 from chattertape.sources.raw_table import ensure_raw_table, raw_path, raw_table
 from chattertape.sources.tables import scan_table
 
@@ -125,13 +126,6 @@ def ingest(
     return report
 
 
-def open_ingest_root(spark: SparkSession, data_dir: str, label: str) -> str:
-    """A fresh ingest root that knows, from the table ``manifest_lines``, what landed earlier."""
-    root = work_folder(spark, label)
-    write_manifest(clean_ids(scan_table(spark, data_dir, "manifest_lines")).distinct(), root)
-    return root
-
-
 def _ingest_tables(
     spark: SparkSession, data_dir: str, root: str, steps: Collection[str] = WRITE_STEPS
 ) -> DataFrame:
@@ -141,7 +135,7 @@ def _ingest_tables(
 
 def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all listings and report each hour beside the size of its raw day afterwards."""
-    root = open_ingest_root(spark, data_dir, "ingest_listings")
+    root = fresh_ingest_root(spark, data_dir, "ingest_listings")
     report = _ingest_tables(spark, data_dir, root)
     raw = raw_table(raw_path(root)).read(spark)
     day_rows = raw.groupBy("ingest_date").agg(F.count("*").alias("day_rows"))
@@ -151,7 +145,7 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def land_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each hour's new records without loading them, and read the files back."""
-    root = open_ingest_root(spark, data_dir, "land_new_records")
+    root = fresh_ingest_root(spark, data_dir, "land_new_records")
     _ingest_tables(spark, data_dir, root, steps=("land", "manifest"))
     return read_landing(spark, root)
 
@@ -162,7 +156,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first run ends after landing and the second after loading. The runs share nothing but the
     stored files.
     """
-    root = open_ingest_root(spark, data_dir, "ingest_restart")
+    root = fresh_ingest_root(spark, data_dir, "ingest_restart")
     for reached in (1, 2, len(WRITE_STEPS)):
         _ingest_tables(spark, data_dir, root, steps=WRITE_STEPS[:reached])
     return raw_table(raw_path(root)).read(spark).select("ingest_date", *RECORD_SUMMARY)

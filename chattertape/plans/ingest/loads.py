@@ -13,7 +13,9 @@ from chattertape import schemas
 from chattertape.functions.records import record_json
 from chattertape.functions.snappy import unpack_snappy
 from chattertape.functions.text import is_blank
+from chattertape.operators.joins import join_lookup
 from chattertape.operators.listings import latest_hour_per_day
+from chattertape.plans.inputs import copy_raw_table
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import Dataset, partitions_of, route
 from chattertape.sources.folders import scratch_folder, stash, work_folder
@@ -43,7 +45,8 @@ def salvage_files(
         problems=F.col("invalid") | F.col("line_no").isNull(),
     )
     place = ["file_name", "line_no", *BATCH_KEY]
-    return records.select(*place, *schemas.LANDED_RECORD.names), problems.select(*place, "json_line")
+    records = records.select(*place, *schemas.LANDED_RECORD.names)
+    return records, problems.select(*place, "json_line")
 
 
 def judge_files(files: DataFrame) -> DataFrame:
@@ -122,7 +125,8 @@ def load_newest_hours(lines: DataFrame, root: str) -> DataFrame:
     with scratch_folder(spark) as scratch:
         parsed = stash(parse_records(lines).drop("json_line", "kinds"), scratch)
         refused = parsed.where("invalid").select("file_name").distinct()
-        loaded = latest_hour_per_day(parsed.where("valid").join(refused, "file_name", "left_anti"))
+        accepted = join_lookup(parsed.where("valid"), refused, "file_name", "left_anti")
+        loaded = latest_hour_per_day(accepted)
         losses = stash(_losses(table.read(spark), loaded), f"{root}/load_runs")
         overwrite_days(loaded, table.path)
     after = table.read(spark).groupBy("ingest_date").agg(F.count("*").alias("rows_after"))
@@ -140,11 +144,6 @@ def export_raw(raw: DataFrame, root: str) -> Dataset:
     return export
 
 
-def copy_raw_table(spark: SparkSession, data_dir: str, root: str) -> None:
-    """Start the raw table under ``root`` from the input table, which is never written to."""
-    overwrite_days(scan_table(spark, data_dir, "raw_posts"), raw_path(root))
-
-
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable line of the landed raw Snappy files, as typed records."""
     files = scan_table(spark, data_dir, "landing_files")

@@ -78,4 +78,5 @@ def compact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = compact(scan_table(spark, data_dir, "batch_lines"), root, "initial")
     repeated = kept.where(F.col("copies") > 1).select(*_ID_KEY, "copies")
     stored = parse_ids(hourly_lines(landing_path(root), "snappy").read(spark))
-    return stored.select(*_ID_KEY, "json_line").join(repeated, _ID_KEY, "left").fillna({"copies": 1})
+    stored = stored.select(*_ID_KEY, "json_line")
+    return stored.join(repeated, _ID_KEY, "left").fillna({"copies": 1})

@@ -16,6 +16,7 @@ from chattertape.functions.times import SECONDS_PER_HOUR, epoch_seconds
 from chattertape.plans.learning.experiment import (
     Experiment,
     in_split,
+    prior_example,
     record_scores,
     save_and_reload,
     split_at,
@@ -33,18 +34,20 @@ _FADE_HOURS = (0.25, 1, 4, 16)
 def first_sightings(listing: DataFrame) -> DataFrame:
     """Each post's first fetch with its ``first_level``, and the ``peak_level`` it ever reached."""
     level = F.log1p(F.greatest(engagement(), F.lit(0)))
-    fetch = F.struct(
-        "fetched_at", "fetch_seq", "created_utc", "stickied", "score", "num_comments", level.alias("first_level")
-    )
+    shown = ["created_utc", "stickied", "score", "num_comments", level.alias("first_level")]
+    first = F.min(F.struct("fetched_at", "fetch_seq", *shown)).alias("first")
     posts = listing.where(F.col("id").isNotNull()).groupBy("id")
-    return posts.agg(F.min(fetch).alias("first"), F.max(level).alias("peak_level")).select("id", "first.*", "peak_level")
+    return posts.agg(first, F.max(level).alias("peak_level")).select("id", "first.*", "peak_level")
 
 
 def _features() -> list[Column]:
     age = (epoch_seconds("fetched_at") - finite(F.col("created_utc"))) / SECONDS_PER_HOUR
-    youth = [F.when(age.isNotNull(), F.exp(-F.greatest(age, F.lit(0)) / hours)) for hours in _FADE_HOURS]
+    youth = [
+        F.when(age.isNotNull(), F.exp(-F.greatest(age, F.lit(0)) / hours)) for hours in _FADE_HOURS
+    ]
     level = F.col("first_level")
-    flags = [F.col("stickied"), age.isNull(), F.isnull("score"), F.isnull("num_comments"), level == 0]
+    missing = [age.isNull(), F.isnull("score"), F.isnull("num_comments")]
+    flags = [F.col("stickied"), level == 0, *missing]
     values = [level, *youth, *(level * share for share in youth), *flags]
     return [F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]
 
@@ -54,14 +57,16 @@ def fit_growth(sightings: DataFrame) -> LinearRegressionModel:
     features = _features()
     examples = sightings.select(F.array(*features), F.col("peak_level") - F.col("first_level"))
     # One featureless post that never grew keeps the fit defined when there are no others.
-    prior = sightings.sparkSession.range(1, numPartitions=1).select(F.lit([0.0] * len(features)), F.lit(0.0))
+    prior = prior_example(sightings, [0.0] * len(features), 0.0)
     rows = examples.union(prior).toDF("features", "label")
-    return LinearRegression(solver="normal", regParam=1e-3).fit(rows.withColumn("features", array_to_vector("features")))
+    rows = rows.withColumn("features", array_to_vector("features"))
+    return LinearRegression(solver="normal", regParam=1e-3).fit(rows)
 
 
 def predict_peaks(sightings: DataFrame, model: LinearRegressionModel) -> DataFrame:
     """Add ``predicted_level``, which like a true peak is never below the first level."""
-    scored = model.transform(sightings.withColumn("features", array_to_vector(F.array(*_features()))))
+    features = array_to_vector(F.array(*_features()))
+    scored = model.transform(sightings.withColumn("features", features))
     peak = F.col("first_level") + F.greatest("prediction", F.lit(0.0))
     return scored.select(*sightings.columns, peak.alias("predicted_level"))
 
@@ -75,7 +80,9 @@ def growth_experiment(
     model_path = f"{folder}/model"
     model = save_and_reload(fit_growth(sightings.where(in_split("train"))), model_path)
 
-    predictions = predict_peaks(sightings, model).select("id", "split", "first_level", "peak_level", "predicted_level")
+    predictions = predict_peaks(sightings, model).select(
+        "id", "split", "first_level", "peak_level", "predicted_level"
+    )
     errors = [
         F.sqrt(F.avg((F.col(guess) - F.col("peak_level")) ** 2)).alias(name)
         for name, guess in (("model_rmse", "predicted_level"), ("baseline_rmse", "first_level"))

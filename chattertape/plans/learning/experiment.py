@@ -41,6 +41,11 @@ def split_posts(raw: DataFrame, held_out_from: datetime) -> DataFrame:
     return latest_versions(raw).select("post_id", split, post_text().alias("text"))
 
 
+def prior_example(examples: DataFrame, *values) -> DataFrame:
+    """A single pseudo-count to add to ``examples``, as in Laplace smoothing."""
+    return examples.sparkSession.range(1, numPartitions=1).select(*map(F.lit, values))
+
+
 def save_and_reload(model: Model, path: str) -> Model:
     """The model as a later job would get it, so that what is measured is what was saved."""
     model.write().save(path)

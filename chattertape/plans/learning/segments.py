@@ -1,11 +1,12 @@
 """Segmenting forums by the market sectors that they discuss."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattertape.functions.records import zero_if_null
 from chattertape.operators.clustering import k_means
 from chattertape.operators.mentions import named_symbols
-from chattertape.plans.reports.symbols import scan_posts_and_symbols
+from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.folders import stash, work_folder
 
 
@@ -19,13 +20,17 @@ def sector_profiles(posts: DataFrame, symbols: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct("sector", "count"))).alias("counts"),
     )
     sectors = classified.agg(F.sort_array(F.collect_set("sector"))).scalar()
-    shares = F.transform(
-        "sectors", lambda sector: F.coalesce(F.try_element_at("counts", sector), F.lit(0)) / F.col("pairs")
-    )
+
+    def share(sector: Column) -> Column:
+        return zero_if_null(F.try_element_at("counts", sector)) / F.col("pairs")
+
+    shares = F.transform("sectors", share)
     return forums.withColumn("sectors", sectors).select("forum", "pairs", shares.alias("features"))
 
 
-def segment_forums(posts: DataFrame, symbols: DataFrame, folder: str, segments: int = 12) -> DataFrame:
+def segment_forums(
+    posts: DataFrame, symbols: DataFrame, folder: str, segments: int = 12
+) -> DataFrame:
     """Cluster the forums' sector profiles, and tell how far each lies from its segment's mean."""
     clustered = k_means(stash(sector_profiles(posts, symbols), folder), segments)
     return clustered.select("forum", "pairs", F.col("cluster").alias("segment"), "distance")

@@ -7,21 +7,22 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.sentiment import LABELS, NEGATIVE, POSITIVE, sentiment_label
 from chattertape.functions.text import extract_words, post_text
 from chattertape.operators.ranking import share_of_total
+from chattertape.plans.inputs import scan_posts
 from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
     in_split,
+    prior_example,
     record_scores,
     save_and_reload,
     split_posts,
 )
-from chattertape.plans.models.tables import scan_posts
 from chattertape.sources.folders import stash, work_folder
 from chattertape.sources.tables import scan_table
 
@@ -29,6 +30,10 @@ from chattertape.sources.tables import scan_table
 _ANY_TEXT = "^"
 
 
+def _label(index: Column) -> Column:
+    return F.get(F.lit(list(LABELS)), index.cast("int"))
+
+
 def count_votes(labels: DataFrame, among: Sequence[str] = LABELS) -> DataFrame:
     """Per post with a usable verdict, ``votes``: how many readers chose each label of ``among``."""
     verdict = F.col("sentiment")
@@ -40,9 +45,9 @@ def confusion_matrix(posts: DataFrame, labels: DataFrame) -> DataFrame:
     """All nine pairs of readers' majority label and word-list label; tied posts are left out."""
     most = F.array_max("votes")
     decided = count_votes(labels).where(F.size(F.array_remove("votes", most)) == len(LABELS) - 1)
+    reader = _label(F.array_position("votes", most) - 1).alias("reader")
     judged = posts.join(decided, "post_id").select(
-        F.element_at(F.lit(list(LABELS)), F.array_position("votes", most).cast("int")).alias("reader"),
-        sentiment_label(post_text()).alias("rule"),
+        reader, sentiment_label(post_text()).alias("rule")
     )
     cells = [
         F.struct(
@@ -58,7 +63,7 @@ def confusion_matrix(posts: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def weigh_words(posts: DataFrame, labels: DataFrame, min_examples: int = 5) -> DataFrame:
-    """Each word's smoothed log ratio of being in a positive to being in a negative verdict's post."""
+    """Each word's smoothed log ratio of its rates under positive and under negative verdicts."""
     votes = count_votes(labels, [POSITIVE, NEGATIVE])
     positive, negative = (F.sum(F.col("votes")[side]) for side in (0, 1))
     examples = posts.join(votes, "post_id")
@@ -67,7 +72,8 @@ def weigh_words(posts: DataFrame, labels: DataFrame, min_examples: int = 5) -> D
     words = examples.withColumn("word", F.explode(F.array_distinct(extract_words(post_text()))))
     counts = words.groupBy("word").agg(positive.alias("positive"), negative.alias("negative"))
     common = counts.where(F.col("positive") + F.col("negative") >= min_examples)
-    return common.withColumn("weight", F.ln((F.col("positive") + 1) / (F.col("negative") + 1) * balance))
+    odds = (F.col("positive") + 1) / (F.col("negative") + 1)
+    return common.withColumn("weight", F.ln(odds * balance))
 
 
 def _with_terms(texts: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def _with_terms(texts: DataFrame) -> DataFrame:
 def fit_sentiment(judged: DataFrame) -> PipelineModel:
     """Fit a sparse multinomial logistic regression to posts with ``text`` and ``votes``."""
     # One vote for each label on an empty text keeps the fit defined when verdicts are scarce.
-    prior = judged.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit([1] * len(LABELS)))
+    prior = prior_example(judged, "", [1] * len(LABELS))
     examples = _with_terms(judged.select("text", "votes").union(prior))
     examples = examples.select("terms", F.posexplode("votes").alias("label", "weight"))
     stages = [
@@ -95,11 +101,16 @@ def predict_sentiment(texts: DataFrame, model: PipelineModel) -> DataFrame:
     """Add the ``predicted`` label of each ``text``, and its probability as ``confidence``."""
     return model.transform(_with_terms(texts)).select(
         *texts.columns,
-        F.lit(list(LABELS))[F.col("prediction").cast("int")].alias("predicted"),
+        _label(F.col("prediction")).alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
 
 
+def _accuracy(guess: Column) -> Column:
+    agreeing = F.when(guess == F.col("verdict"), F.col("readers")).otherwise(0)
+    return F.try_divide(F.sum(agreeing), F.sum("readers"))
+
+
 def sentiment_experiment(
     raw: DataFrame, labels: DataFrame, folder: str, held_out_from: datetime = POSTS_HELD_OUT_FROM
 ) -> Experiment:
@@ -110,13 +121,13 @@ def sentiment_experiment(
     model = save_and_reload(fit_sentiment(judged.where(in_split("train"))), model_path)
 
     held_out = predict_sentiment(judged.where(in_split("test")), model)
-    tally = F.explode(F.map_from_arrays(F.lit(list(LABELS)), "votes")).alias("verdict", "readers")
-    verdicts = held_out.withColumn("rule", sentiment_label(F.col("text"))).select("predicted", "rule", tally)
-    accuracies = [
-        F.try_divide(F.sum((F.col(guess) == F.col("verdict")).cast("long") * F.col("readers")), F.sum("readers")).alias(name)
-        for name, guess in (("model_accuracy", "predicted"), ("word_list_accuracy", "rule"))
-    ]
-    scores = record_scores(verdicts.agg(F.sum("readers").alias("verdicts"), *accuracies), folder)
+    readers = F.explode(F.map_from_arrays(F.lit(list(LABELS)), "votes")).alias("verdict", "readers")
+    measures = held_out.select("predicted", "text", readers).agg(
+        F.sum("readers").alias("verdicts"),
+        _accuracy(F.col("predicted")).alias("model_accuracy"),
+        _accuracy(sentiment_label(F.col("text"))).alias("word_list_accuracy"),
+    )
+    scores = record_scores(measures, folder)
     return Experiment(predict_sentiment(posts, model).drop("text"), scores, model_path)
 
 

@@ -25,7 +25,8 @@ examples AS (
     SELECT text, sentiment = 'POSITIVE' AS is_positive
     FROM post_labels JOIN posts USING (post_id) WHERE sentiment IN ('POSITIVE', 'NEGATIVE')),
 words AS (
-    SELECT word, count(*) FILTER (is_positive) AS positive, count(*) FILTER (NOT is_positive) AS negative
+    SELECT word, count(*) FILTER (is_positive) AS positive,
+        count(*) FILTER (NOT is_positive) AS negative
     FROM (SELECT *, unnest(list_distinct(regexp_extract_all({lower("text")}, '\b[a-z]+\b'))) AS word
         FROM examples)
     GROUP BY word HAVING count(*) >= 5)

@@ -13,6 +13,7 @@ from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
     in_split,
+    prior_example,
     record_scores,
     save_and_reload,
     split_posts,
@@ -42,14 +43,22 @@ def ticker_candidates(texts: DataFrame) -> DataFrame:
 def _clues() -> Column:
     """The word itself identifies known words; its style and its run of vowels judge new ones."""
     shape = F.translate("ticker", "AEIOUBCDFGHJKLMNPQRSTVWXYZ", "v" * 5 + "c" * 21)
-    return F.array("ticker", "style", shape, F.concat_ws(" ", "style", "ticker"), F.concat_ws(" ", "style", shape))
+    return F.array(
+        "ticker",
+        "style",
+        shape,
+        F.concat_ws(" ", "style", "ticker"),
+        F.concat_ws(" ", "style", shape),
+    )
 
 
 def fit_recognizer(examples: DataFrame) -> PipelineModel:
-    """Fit a logistic regression to ``count`` examples of each ``ticker``, ``style`` and ``real``."""
+    """Fit a logistic regression to the ``count`` of each ``ticker``, ``style`` and ``real``."""
     # One example of each class keeps the fit defined when verdicts are scarce.
-    prior = examples.sparkSession.range(2, numPartitions=1).select(F.array(F.lit("")), "id", F.lit(1))
-    rows = examples.select(_clues().alias("clues"), F.col("real").cast("long").alias("label"), "count")
+    prior = prior_example(examples, [""], 0, 1).union(prior_example(examples, [""], 1, 1))
+    rows = examples.select(
+        _clues().alias("clues"), F.col("real").cast("long").alias("label"), "count"
+    )
     stages = [
         CountVectorizer(inputCol="clues", outputCol="features"),
         LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=30),
@@ -100,10 +109,9 @@ def recognition_experiment(
         F.try_divide(hits, real).alias("recall"),
         F.try_divide(2 * hits, claimed + real).alias("f1"),
     )
-    predictions = recognize_stocks(ticker_candidates(posts), model, folder)
-    return Experiment(
-        predictions.select("post_id", "ticker", "split", "is_stock"), record_scores(measures, folder), model_path
-    )
+    marked = recognize_stocks(ticker_candidates(posts), model, folder)
+    predictions = marked.select("post_id", "ticker", "split", "is_stock")
+    return Experiment(predictions, record_scores(measures, folder), model_path)
 
 
 def learn_ticker_recognition(spark: SparkSession, data_dir: str) -> DataFrame:

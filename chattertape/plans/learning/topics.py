@@ -12,7 +12,7 @@ from chattertape.functions.times import week_start
 from chattertape.operators.mentions import named_symbols
 from chattertape.operators.posts import dated
 from chattertape.operators.ranking import share_of_total
-from chattertape.plans.reports.symbols import scan_posts_and_symbols
+from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.folders import stash, work_folder
 
 _VOCABULARY_SIZE = 20_000
@@ -23,14 +23,19 @@ _KEYWORDS_PER_TOPIC = 8
 def with_content_words(posts: DataFrame) -> DataFrame:
     """Add ``words``: each post's distinct words, without English stop words."""
     worded = posts.withColumn("all_words", F.array_distinct(extract_words(post_text())))
-    remover = StopWordsRemover(inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US")
+    remover = StopWordsRemover(
+        inputCol="all_words", outputCol="words", caseSensitive=True, locale="en_US"
+    )
     return remover.transform(worded).drop("all_words")
 
 
 def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> PipelineModel | None:
     """Fit online LDA, in mini-batches that cover the posts twice; ``None`` if no word is common."""
     counter = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=_MIN_POSTS_PER_WORD
+        inputCol="words",
+        outputCol="features",
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=_MIN_POSTS_PER_WORD,
     ).fit(worded)
     if not counter.vocabulary:
         return None
@@ -41,7 +46,9 @@ def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> PipelineModel |
 def assign_topics(worded: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Add each post's main ``topic`` and its ``keywords``; null if it has no word of the model."""
     if model is None:
-        return worded.withColumns({"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")})
+        return worded.withColumns(
+            {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
+        )
     counter, allocation = model.stages
     vocabulary = counter.vocabulary
     keywords = [

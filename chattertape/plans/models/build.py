@@ -15,12 +15,13 @@ from chattertape.functions.times import epoch_to_timestamp
 from chattertape.operators import quality
 from chattertape.operators.mentions import mention_mart, ticker_mentions
 from chattertape.operators.posts import staged_posts, staged_posts_of_days
+from chattertape.plans.inputs import fresh_warehouse
 from chattertape.session import small_frame
 from chattertape.sources.datasets import route
 from chattertape.sources.folders import work_folder
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.raw_table import raw_path, raw_table
-from chattertape.sources.tables import scan_table, table_path
+from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +30,7 @@ STEP_SCHEMA = schemas.fields(step=schemas.STRING, status=schemas.STRING, n_rows=
 
 
 class Step(NamedTuple):
-    """A table with its stored rows, or a check with its failures: ``ok``, ``failed`` or ``skipped``."""
+    """A table and its rows, or a check and its failures: ``ok``, ``failed`` or ``skipped``."""
 
     step: str
     status: str
@@ -78,7 +79,8 @@ def transform(
     rows = warehouse.table("raw_posts").require(spark)
     for name, build, checks in models:
         if not all_ok(steps):
-            steps += [Step(skipped, "skipped", None) for skipped in (name, *(c.name for c in checks))]
+            skipped = [name, *(check.name for check in checks)]
+            steps += [Step(step, "skipped", None) for step in skipped]
             continue
         table = warehouse.table(name)
         # Stored posts already lie by day, so their far more numerous mentions need no shuffle.
@@ -116,7 +118,7 @@ def recover(lines: DataFrame, root: str, target: str = "dev") -> tuple[Warehouse
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the transformation and report its three tables and seven checks."""
-    warehouse = Warehouse(work_folder(spark, "build_models"), table_path(data_dir, "raw_posts"))
+    warehouse = fresh_warehouse(spark, data_dir, "build_models")
     return small_frame(spark, transform(spark, warehouse), STEP_SCHEMA)
 
 

@@ -16,7 +16,7 @@ from chattertape.operators.posts import (
     staged_posts,
     staged_posts_of_days,
 )
-from chattertape.plans.models.tables import fresh_warehouse
+from chattertape.plans.inputs import fresh_warehouse
 from chattertape.sources.datasets import Dataset, days_of
 from chattertape.sources.folders import scratch_folder, stash, work_folder
 from chattertape.sources.json_lines import parse_records
@@ -108,7 +108,9 @@ def upsert_posts(raw: DataFrame, root: str, run_id: str) -> DataFrame:
     with scratch_folder(raw.sparkSession) as scratch:
         incoming = stash(latest_posts(raw), scratch)
         journal = f"{root}/journal/upsert-{run_id}"
-        merged = merge_by_day(latest_posts_table(root), incoming, "post_id", _choose_versions, journal)
+        merged = merge_by_day(
+            latest_posts_table(root), incoming, "post_id", _choose_versions, journal
+        )
     return merged.where(F.col("action") != "unchanged").select("post_id", "action")
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chattertape.operators.listings import Forums
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
-from chattertape.plans.ingest.hourly import ingest, open_ingest_root
-from chattertape.plans.ingest.loads import copy_raw_table
+from chattertape.plans.ingest.hourly import ingest
+from chattertape.plans.inputs import copy_raw_table, fresh_ingest_root
 from chattertape.plans.models.build import Step, transform
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.tables import scan_table
@@ -43,7 +43,7 @@ def refresh(
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after new listings have joined the raw history; empty if a check blocks it."""
-    root = open_ingest_root(spark, data_dir, "hourly_refresh")
+    root = fresh_ingest_root(spark, data_dir, "hourly_refresh")
     copy_raw_table(spark, data_dir, root)
     listing = scan_table(spark, data_dir, "listings")
     done = refresh(listing, scan_table(spark, data_dir, "forums"), root)

@@ -1,37 +1,10 @@
 """Each modelled table built on its own, straight from the raw table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chattertape.operators.mentions import (
-    avg_sentiment,
-    mention_mart,
-    named_symbols,
-    ticker_mentions,
-    total_engagement,
-    with_sentiment,
-)
-from chattertape.operators.posts import staged_posts
-from chattertape.sources.folders import work_folder
-from chattertape.sources.tables import scan_table, table_path
-from chattertape.sources.warehouse import Warehouse
-
-
-def scan_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged posts of a data folder, as a plan that stores nothing."""
-    return staged_posts(scan_table(spark, data_dir, "raw_posts"))
-
-
-def fresh_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
-    """An empty warehouse in a new working folder, on top of the data folder's raw table."""
-    return Warehouse(work_folder(spark, label), table_path(data_dir, "raw_posts"))
-
-
-def symbol_mart(posts: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The daily measures for listed symbols only, with each post counted once per symbol."""
-    named = named_symbols(with_sentiment(posts), symbols)
-    by_day = named.groupBy("symbol", F.col("created_date").alias("date"))
-    return by_day.agg(F.count("*").alias("posts"), avg_sentiment(), total_engagement())
+from chattertape.operators.mentions import mention_mart, symbol_mart, ticker_mentions
+from chattertape.plans.inputs import fresh_warehouse, scan_posts
+from chattertape.sources.tables import scan_table
 
 
 def stage_posts(spark: SparkSession, data_dir: str) -> DataFrame:

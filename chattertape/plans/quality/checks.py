@@ -7,6 +7,7 @@ from chattertape import schemas
 from chattertape.functions.sentiment import LABELS
 from chattertape.functions.text import TICKER_PATTERN
 from chattertape.operators import quality
+from chattertape.operators.joins import join_lookup
 from chattertape.operators.listings import with_batch
 from chattertape.schemas import BATCH_KEY, DOUBLE, STRING
 from chattertape.sources.datasets import route
@@ -44,7 +45,7 @@ def gate_files(lines: DataFrame, root: str) -> DataFrame:
     )
     report = stash(report, f"{root}/gate_runs")
     failed = report.where(~F.col("batch_passed")).select("file_name", "batch_passed").distinct()
-    judged = lines.join(failed, "file_name", "left").fillna({"batch_passed": True})
+    judged = join_lookup(lines, failed, "file_name", "left").fillna({"batch_passed": True})
     route(judged, f"{root}/batches", released=F.col("batch_passed"), held=~F.col("batch_passed"))
     return report
 
@@ -82,7 +83,9 @@ def check_field_types(spark: SparkSession, data_dir: str) -> DataFrame:
     found = quality.violations(parsed, *_string_checks())
     field = F.col("column_name")
     kind = F.coalesce(*(F.when(field == name, F.col("kinds")[name]) for name in _TEXT_FIELDS.names))
-    found = found.select("line_id", field.alias("field_name"), "file_name", kind.alias("found_type"))
+    found = found.select(
+        "line_id", field.alias("field_name"), "file_name", kind.alias("found_type")
+    )
     return found.replace("integer", "number", "found_type")
 
 
@@ -100,6 +103,6 @@ def check_accepted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = scan_table(spark, data_dir, "post_labels")
     found = quality.violations(labels, quality.accepted("sentiment", LABELS))
     occurrences = found.groupBy("sentiment").agg(F.count("*").alias("occurrences"))
-    return found.join(occurrences, "sentiment").select(
+    return join_lookup(found, occurrences, "sentiment").select(
         "label_id", "post_id", "sentiment", "occurrences"
     )

@@ -99,7 +99,10 @@ def restatements(raw: DataFrame) -> DataFrame:
     leaders = leaders.withColumn("overtaken", F.lead("ingest_date").over(in_order))
     entries = F.stack(F.lit(2), "ingest_date", "mentions", "overtaken", -F.col("mentions"))
     changes = (
-        leaders.select(epoch_to_date(F.col("created_utc")).alias("date"), entries.alias("ingest_date", "change"))
+        leaders.select(
+            epoch_to_date(F.col("created_utc")).alias("date"),
+            entries.alias("ingest_date", "change"),
+        )
         .groupBy("date", "ingest_date")
         .agg(F.sum("change").alias("change"))
         .where(F.col("ingest_date").isNotNull() & (F.col("change") != 0))

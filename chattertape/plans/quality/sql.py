@@ -122,7 +122,8 @@ WITH versions AS (
 loads AS (SELECT DISTINCT ingest_date AS as_of FROM raw_posts),
 snapshots AS (
     SELECT as_of, date,
-        if(row_number() OVER (PARTITION BY as_of, id ORDER BY {NEWEST_FIRST}) = 1, tickers, 0) AS counted
+        if(row_number() OVER (PARTITION BY as_of, id ORDER BY {NEWEST_FIRST}) = 1, tickers, 0)
+            AS counted
     FROM versions JOIN loads ON ingest_date <= as_of),
 totals AS (SELECT date, as_of, sum(counted)::BIGINT AS mentions FROM snapshots GROUP BY ALL)
 SELECT date, as_of AS ingest_date,

@@ -10,7 +10,7 @@ from chattertape.functions.text import extract_tickers, post_text
 from chattertape.operators.mentions import explode_tickers, score_sum, with_sentiment
 from chattertape.operators.posts import by_engagement, fill_text, latest_versions
 from chattertape.operators.ranking import share_of_total, top_rows
-from chattertape.plans.models.tables import scan_posts
+from chattertape.plans.inputs import scan_posts
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 
@@ -33,13 +33,16 @@ def sentiment_beside_price(mart: DataFrame, prices: DataFrame) -> DataFrame:
     days = mart.groupBy("date").agg(
         F.try_divide(F.sum(score_sum()), F.sum("mentions")).alias("avg_sentiment")
     )
-    closes = prices.groupBy(F.col("price_date").alias("date")).agg(F.max("close_price").alias("close"))
+    closes = prices.groupBy(F.col("price_date").alias("date")).agg(
+        F.max("close_price").alias("close")
+    )
     return days.dropna(subset="avg_sentiment").join(closes, "date", "left")
 
 
 def leading_posts(posts: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` posts with the most engagement."""
-    return top_rows(posts, by_engagement(), k).select("rank", "post_id", "forum", "title", "engagement")
+    leaders = top_rows(posts, by_engagement(), k)
+    return leaders.select("rank", "post_id", "forum", "title", "engagement")
 
 
 def dashboard_tables(warehouse: Warehouse, prices: DataFrame) -> dict[str, DataFrame]:

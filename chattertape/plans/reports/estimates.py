@@ -17,7 +17,9 @@ from chattertape.sources.tables import scan_table
 
 # HyperLogLog with 2^14 registers: at most 16 KB, with a standard error of 0.8 percent.
 _REACH_PRECISION = 14
-_REACH_SKETCHES = schemas.fields(ticker=schemas.STRING, ingest_date=schemas.DATE, sketch=BinaryType())
+_REACH_SKETCHES = schemas.fields(
+    ticker=schemas.STRING, ingest_date=schemas.DATE, sketch=BinaryType()
+)
 
 # By default a task that holds 128 sketches starts to sort all its rows. Most of these sketches
 # take a few bytes, so it can hold far more.
@@ -29,6 +31,7 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # With this many counters, a count is off by less than 0.04 percent of the day's mentions.
 _TRACKED_TICKERS = 10_000
+_MERGE_LANES = 512
 
 
 def store_reach_sketches(raw: DataFrame, root: str) -> Dataset:
@@ -40,7 +43,9 @@ def store_reach_sketches(raw: DataFrame, root: str) -> Dataset:
     by_day = explode_tickers(rows).groupBy("ticker", "ingest_date")
     sketches = Dataset(f"{root}/reach_sketches", _REACH_SKETCHES, ["ingest_date"])
     with session_defaults(raw.sparkSession, _SKETCH_DEFAULTS):
-        sketches.replace_partitions(by_day.agg(F.hll_sketch_agg("post", _REACH_PRECISION).alias("sketch")))
+        sketches.replace_partitions(
+            by_day.agg(F.hll_sketch_agg("post", _REACH_PRECISION).alias("sketch"))
+        )
     return sketches
 
 
@@ -67,10 +72,18 @@ def heavy_tickers(listing: DataFrame, min_share: float = 0.0045) -> DataFrame:
     With the default, every ticker with 0.5 percent is found, and none with under 0.4 percent.
     """
     mentions = explode_tickers(listing.withColumn("date", utc_date("fetched_at")))
-    at_most = F.lit(math.ceil(2 / min_share))
-    leaders = F.call_function("approx_top_k", F.col("ticker"), at_most, F.lit(_TRACKED_TICKERS))
-    days = mentions.groupBy("date").agg(leaders.alias("leaders"), F.count("*").alias("day_mentions"))
-    found = days.select("date", F.inline("leaders").alias("ticker", "approx_mentions"), "day_mentions")
+    # Every task makes a sketch per day. They are merged in two stages, not all by one task.
+    mentions = mentions.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    partial = mentions.groupBy("date", "lane").agg(
+        F.expr(f"approx_top_k_accumulate(ticker, {_TRACKED_TICKERS})").alias("sketch"),
+        F.count("*").alias("mentions"),
+    )
+    days = partial.groupBy("date").agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_TICKERS})").alias("sketch"),
+        F.sum("mentions").alias("day_mentions"),
+    )
+    leaders = F.inline(F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"))
+    found = days.select("date", leaders.alias("ticker", "approx_mentions"), "day_mentions")
     return found.where(F.col("approx_mentions") >= min_share * F.col("day_mentions"))
 
 

@@ -1,6 +1,6 @@
 """The life of a post across its fetches: edits, growth and time in the ranked lists."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.records import engagement
@@ -11,20 +11,15 @@ from chattertape.functions.times import (
     hour_start,
     minute_number,
 )
+from chattertape.operators.listings import with_batch, with_place
 from chattertape.operators.posts import fill_text
-from chattertape.operators.sequences import (
-    collapse_runs,
-    sequence_slice,
-    streak_id,
-    with_position,
-    with_previous,
-)
+from chattertape.operators.sequences import collapse_runs, streak_id, with_previous
 from chattertape.sources.tables import scan_table
 
 FETCH_ORDER = ("fetched_at", "fetch_seq")
 
 
-def _fetches(listing: DataFrame, *columns) -> DataFrame:
+def _fetches(listing: DataFrame, *columns: Column | str) -> DataFrame:
     """Each fetch of a post with an id, once however often it was delivered."""
     return listing.where(F.col("id").isNotNull()).select("id", *FETCH_ORDER, *columns).distinct()
 
@@ -67,10 +62,8 @@ def engagement_gains(listing: DataFrame) -> DataFrame:
 
 def find_spells(listing: DataFrame) -> DataFrame:
     """Each unbroken run of hours in which a post was listed, and the best place that it reached."""
-    rows = listing.select(
-        "fetch_seq", "id", hour_number("fetched_at").alias("hour"), F.lower("forum").alias("forum")
-    ).distinct()
-    placed = with_position(rows, ["hour", "forum"], ["fetch_seq"], sequence_slice("fetch_seq"))
+    fetches = listing.select("id", "forum", *FETCH_ORDER).distinct()
+    placed = with_place(with_batch(fetches)).withColumn("hour", hour_number("fetched_at"))
     hours = (
         placed.where(F.col("id").isNotNull())
         .groupBy("id", "hour")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chattertape.operators.graphs import connected_components, page_rank
 from chattertape.operators.itemsets import count_items, count_pairs, frequent_itemsets
 from chattertape.operators.mentions import named_symbols
-from chattertape.plans.reports.symbols import scan_posts_and_symbols
+from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.folders import stash, work_folder
 
 
@@ -62,8 +62,12 @@ def peer_groups(baskets: DataFrame, folder: str, min_posts: int = 2, one_in: int
     strong = comentions(baskets).where((both >= min_posts) & (both * one_in >= either))
     roots = connected_components(strong.select("symbol_a", "symbol_b").toDF("a", "b"), folder)
     members = count_items(baskets).join(roots, F.col("item") == F.col("node"), "left")
-    members = members.select(F.col("item").alias("symbol"), F.coalesce("root", "item").alias("group_symbol"))
-    sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg((F.count("*") + 1).alias("group_size"))
+    members = members.select(
+        F.col("item").alias("symbol"), F.coalesce("root", "item").alias("group_symbol")
+    )
+    sizes = roots.groupBy(F.col("root").alias("group_symbol")).agg(
+        (F.count("*") + 1).alias("group_size")
+    )
     groups = members.join(sizes, "group_symbol", "left").fillna({"group_size": 1})
     return groups.select("symbol", "group_symbol", "group_size")
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chattertape.operators.joins import join_as_of
-from chattertape.plans.models.tables import symbol_mart
-from chattertape.plans.reports.symbols import scan_posts_and_symbols
+from chattertape.operators.mentions import symbol_mart
+from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.tables import scan_table
 
 

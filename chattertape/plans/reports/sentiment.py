@@ -13,7 +13,7 @@ from chattertape.functions.sentiment import (
 from chattertape.functions.text import post_text
 from chattertape.functions.times import week_start
 from chattertape.operators.mentions import total_engagement, with_sentiment
-from chattertape.plans.models.tables import scan_posts
+from chattertape.plans.inputs import scan_posts
 
 # The levels of the forum rollup, in the order of their grouping ids.
 _LEVELS = ["forum_week", "forum", "week", "all"]
@@ -28,7 +28,9 @@ def explain_sentiment(posts: DataFrame) -> DataFrame:
         has_negative_word(lowered).alias("has_negative"),
     )
     label = label_from_matches(F.col("has_positive"), F.col("has_negative"))
-    return matches.withColumns({"sentiment_label": label, "sentiment_score": sentiment_score(label)})
+    return matches.withColumns(
+        {"sentiment_label": label, "sentiment_score": sentiment_score(label)}
+    )
 
 
 def roll_up_forums(posts: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def roll_up_forums(posts: DataFrame) -> DataFrame:
     cells = with_sentiment(posts).groupBy(
         F.lower("forum").alias("forum"), week_start("created_date").alias("week")
     )
-    counts = [F.count_if(F.col("sentiment_label") == label).alias(label.lower()) for label in LABELS]
+    counts = [
+        F.count_if(F.col("sentiment_label") == label).alias(label.lower()) for label in LABELS
+    ]
     cells = cells.agg(*counts, total_engagement())
     # The cube multiplies its input, so it runs on the weekly cells and not on the posts.
     measures = cells.columns[2:]

@@ -73,7 +73,8 @@ DAILY_SYMBOL_LEADERS = f"""
 WITH {NAMED},
 ranked AS (
     SELECT created_date AS date, symbol,
-        row_number() OVER (PARTITION BY created_date ORDER BY count(*) DESC, symbol)::INTEGER AS rank,
+        row_number() OVER (PARTITION BY created_date ORDER BY count(*) DESC, symbol)::INTEGER
+            AS rank,
         count(*) AS posts
     FROM named WHERE created_date IS NOT NULL GROUP BY created_date, symbol)
 SELECT today.*, earlier.rank AS previous_rank
@@ -159,7 +160,8 @@ POST_EDIT_HISTORY = f"""
 WITH {FETCHES},
 texts AS (
     SELECT id, fetched_at, fetch_seq, [coalesce(title, ''), coalesce(selftext, '')] AS text,
-        text IS DISTINCT FROM lag(text) OVER (PARTITION BY id ORDER BY fetched_at, fetch_seq) AS edited
+        text IS DISTINCT FROM lag(text) OVER (PARTITION BY id ORDER BY fetched_at, fetch_seq)
+            AS edited
     FROM fetches WHERE id IS NOT NULL),
 numbered AS (
     SELECT *, (count_if(edited) OVER (PARTITION BY id ORDER BY fetched_at, fetch_seq))::INTEGER
@@ -183,7 +185,8 @@ QUALIFY gain IS NOT NULL
 LISTING_SPELLS = f"""
 WITH {FETCHES},
 placed AS (
-    SELECT id, hour, row_number() OVER (PARTITION BY hour, lower(forum) ORDER BY fetch_seq) AS place,
+    SELECT id, hour,
+        row_number() OVER (PARTITION BY hour, lower(forum) ORDER BY fetch_seq) AS place,
         hour - to_hours(dense_rank() OVER (PARTITION BY id ORDER BY hour)) AS spell
     FROM fetches)
 SELECT id, min(hour) AS first_hour, max(hour) AS last_hour, count(DISTINCT hour) AS hours,

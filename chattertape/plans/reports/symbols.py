@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from chattertape.functions.text import contains_phrase, extract_cashtags, post_text
 from chattertape.functions.times import week_start
-from chattertape.operators.mentions import avg_sentiment, named_symbols, with_sentiment
+from chattertape.operators.mentions import avg_sentiment, named_symbols, symbol_mart, with_sentiment
 from chattertape.operators.phrases import match_phrases
 from chattertape.operators.posts import by_engagement, dated
 from chattertape.operators.ranking import share_of_total, top_per_group
-from chattertape.plans.models.tables import scan_posts, symbol_mart
-from chattertape.sources.tables import scan_table
+from chattertape.plans.inputs import scan_posts_and_symbols
 
 
 def leading_posts_per_symbol(posts: DataFrame, symbols: DataFrame, k: int = 3) -> DataFrame:
@@ -28,7 +27,9 @@ def leading_symbols(mart: DataFrame, k: int = 10) -> DataFrame:
     ranked = mart.dropna(subset="date").withColumn("rank", F.row_number().over(within_day))
     day_before = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-1, -1)
     ranked = ranked.withColumn("previous_rank", F.min("rank").over(day_before))
-    return ranked.where(F.col("rank") <= k).select("date", "symbol", "rank", "posts", "previous_rank")
+    return ranked.where(F.col("rank") <= k).select(
+        "date", "symbol", "rank", "posts", "previous_rank"
+    )
 
 
 def link_companies(posts: DataFrame, symbols: DataFrame) -> DataFrame:
@@ -67,10 +68,6 @@ def sector_weeks(posts: DataFrame, symbols: DataFrame) -> DataFrame:
     return weeks.withColumn("share", share_of_total("posts", "week"))
 
 
-def scan_posts_and_symbols(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return scan_posts(spark, data_dir), scan_table(spark, data_dir, "symbols")
-
-
 def top_posts_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drill-down digest: the three most engaging posts about each listed stock."""
     return leading_posts_per_symbol(*scan_posts_and_symbols(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from chattertape.functions.times import epoch_to_date
 from chattertape.operators.mentions import mention_mart, score_sum, ticker_mentions
-from chattertape.plans.models.tables import scan_posts
+from chattertape.plans.inputs import scan_posts
 from chattertape.sources.tables import scan_table
 
 
@@ -38,9 +38,12 @@ def rolling_sentiment(mart: DataFrame, until: Column, days: int = 7) -> DataFram
     )
 
 
-def find_spikes(mart: DataFrame, history_days: int = 14, factor: int = 4, min_mentions: int = 5) -> DataFrame:
+def find_spikes(
+    mart: DataFrame, history_days: int = 14, factor: int = 4, min_mentions: int = 5
+) -> DataFrame:
     """The days on which a ticker reaches ``factor`` times its mean of the days before."""
-    before = Window.partitionBy("ticker").orderBy(F.unix_date("date")).rangeBetween(-history_days, -1)
+    in_order = Window.partitionBy("ticker").orderBy(F.unix_date("date"))
+    before = in_order.rangeBetween(-history_days, -1)
     mentions, earlier = F.col("mentions"), F.col("earlier")
     days = mart.dropna(subset="date").withColumn(
         "earlier", F.coalesce(F.sum(mentions).over(before), F.lit(0))
@@ -48,9 +51,8 @@ def find_spikes(mart: DataFrame, history_days: int = 14, factor: int = 4, min_me
     # Compared in whole numbers, so that a day exactly on the threshold is never lost to rounding.
     spikes = days.where((mentions >= min_mentions) & (mentions * history_days >= earlier * factor))
     baseline = earlier / history_days
-    return spikes.select(
-        "ticker", "date", "mentions", baseline.alias("baseline"), F.try_divide(mentions, baseline).alias("ratio")
-    )
+    ratio = F.try_divide(mentions, baseline).alias("ratio")
+    return spikes.select("ticker", "date", "mentions", baseline.alias("baseline"), ratio)
 
 
 def rolling_ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

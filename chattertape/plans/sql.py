@@ -68,7 +68,7 @@ def _parsed(table: str, fields: dict[str, str]) -> str:
         SELECT *, is_object AND {fits} AS well_typed FROM (
             SELECT *, coalesce(json_type(doc) = 'OBJECT', false) AS is_object,
                 {stripped("json_line")} = '' AS is_blank, {values}
-            FROM (SELECT *, CASE WHEN json_valid(json_line) THEN json_line END AS doc FROM {table}))"""
+            FROM (SELECT *, if(json_valid(json_line), json_line, NULL) AS doc FROM {table}))"""
 
 
 def json_kind(field: str) -> str:
@@ -138,7 +138,8 @@ FETCHES = f"""fetches AS MATERIALIZED (
 RECORDS = f"""{FETCHES},
     screened AS (
         SELECT *, CASE
-            WHEN forum IS NULL OR lower(forum) NOT IN (SELECT lower(forum) FROM forums) THEN 'unlisted'
+            WHEN forum IS NULL OR lower(forum) NOT IN (SELECT lower(forum) FROM forums)
+                THEN 'unlisted'
             WHEN row_number() OVER (PARTITION BY hour, lower(forum) ORDER BY fetch_seq) > 50
                 THEN 'over_cap'
             WHEN stickied THEN 'pinned'

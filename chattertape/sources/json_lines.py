@@ -26,7 +26,8 @@ _ACCEPTED_KINDS = {
 
 
 def _kind(field: StructField) -> str:
-    return f"try_element_at({_KINDS}, left(schema_of_variant(_object.{field.name}), 3)) AS {field.name}"
+    sql_type = f"schema_of_variant(_object.{field.name})"
+    return f"try_element_at({_KINDS}, left({sql_type}, 3)) AS {field.name}"
 
 
 def _is_accepted(field: StructField) -> str:

@@ -27,7 +27,8 @@ def scan_capture_files(spark: SparkSession, path: str) -> DataFrame:
     line counts as fetched when its file was last written.
     """
     reader = spark.read.schema("json_line string, polled_forum string")
-    lines = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True, lineSep="\n").text(path)
+    reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    lines = reader.text(path, lineSep="\n")
     return lines.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),

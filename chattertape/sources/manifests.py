@@ -12,7 +12,7 @@ from chattertape.sources.datasets import Dataset
 
 # An id that would not survive as a trimmed line of text is stored URL-encoded behind this mark.
 _ESCAPE = "%"
-_NEEDS_ESCAPE = rf"(?U)\A(?:\z|[\s﻿{_ESCAPE}])|\n|\s\z"
+_NEEDS_ESCAPE = rf"(?U)\A(?:\z|[\s\ufeff{_ESCAPE}])|\n|\s\z"
 
 
 def manifest_files(root: str) -> Dataset:

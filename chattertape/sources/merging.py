@@ -29,7 +29,8 @@ def merge_by_day(
     (day,) = table.partition_by
 
     def touched_days() -> DataFrame:
-        held = join_null_safe(table.read(spark), incoming.select(key).distinct(), [key], "left_semi")
+        keys = incoming.select(key).distinct()
+        held = join_null_safe(table.read(spark), keys, [key], "left_semi")
         return held.select(day).union(incoming.select(day)).distinct()
 
     days = days_of(journaled(spark, f"{journal}/days", touched_days), day)

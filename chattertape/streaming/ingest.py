@@ -4,6 +4,8 @@ An hour is capped and checked within one delivery, so its rows must arrive toget
 arrive in any order.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from chattertape.functions.times import epoch_seconds, hour_number
 from chattertape.operators.listings import Forums
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
-from chattertape.plans.ingest.hourly import RECORD_SUMMARY, ingest, open_ingest_root
+from chattertape.plans.ingest.hourly import RECORD_SUMMARY, ingest
+from chattertape.plans.inputs import fresh_ingest_root
 from chattertape.plans.models.build import STEP_SCHEMA, transform
 from chattertape.plans.models.incremental import touched_days
 from chattertape.schemas import BATCH_KEY
@@ -49,7 +52,9 @@ def refresh_log(root: str) -> Dataset:
 def _days_to_refresh(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
     spark = batches.sparkSession
     staged = warehouse.table("posts").read(spark)
-    history = staged.select(F.col("post_id").alias("id"), epoch_seconds("created_ts").alias("created_utc"))
+    history = staged.select(
+        F.col("post_id").alias("id"), epoch_seconds("created_ts").alias("created_utc")
+    )
     loaded = warehouse.table("raw_posts").read_days(spark, days_of(batches, "ingest_date"))
     return touched_days(history, loaded)
 
@@ -78,14 +83,15 @@ def start_refresh(
         if not last_run.where((F.col("step") == "mart") & (F.col("status") == "ok")).isEmpty():
             # Journaled, because the refresh itself erases the old day of a post that moves.
             journal = f"{root}/journal/refresh-{delivery}"
-            days = days_of(journaled(spark, journal, lambda: _days_to_refresh(batches, warehouse)), "day")
+            touched = journaled(spark, journal, lambda: _days_to_refresh(batches, warehouse))
+            days = days_of(touched, "day")
         steps = small_frame(spark, transform(spark, warehouse, days), STEP_SCHEMA)
         append_once(log, steps.coalesce(1), delivery)
 
     return for_each_delivery(listings, handle, root, every)
 
 
-def _replay_hours(spark: SparkSession, data_dir: str, root: str, start) -> None:
+def _replay_hours(spark: SparkSession, data_dir: str, root: str, start: Callable) -> None:
     forums = scan_table(spark, data_dir, "forums")
     replay = Replay(scan_table(spark, data_dir, "listings"), root, hour_number("fetched_at"))
     replay.feed(lambda listings: start(listings, forums, root))
@@ -93,13 +99,13 @@ def _replay_hours(spark: SparkSession, data_dir: str, root: str, start) -> None:
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing folder after the listings were ingested as a stream."""
-    root = open_ingest_root(spark, data_dir, "stream_ingest")
+    root = fresh_ingest_root(spark, data_dir, "stream_ingest")
     _replay_hours(spark, data_dir, root, start_ingest)
     return read_landing(spark, root).select(*BATCH_KEY, *RECORD_SUMMARY)
 
 
 def stream_hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after each delivery of listings was ingested and the models were refreshed."""
-    root = open_ingest_root(spark, data_dir, "stream_hourly_refresh")
+    root = fresh_ingest_root(spark, data_dir, "stream_hourly_refresh")
     _replay_hours(spark, data_dir, root, start_refresh)
     return Warehouse(root, raw_path(root)).table("mart").read(spark)

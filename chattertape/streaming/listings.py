@@ -1,6 +1,6 @@
 """Stateful views of the stream of fetches: first sightings, trending symbols and post states."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType
 from chattertape import schemas
 from chattertape.functions.records import engagement
 from chattertape.functions.times import hour_number, ingest_partition, utc_date
-from chattertape.operators.listings import drop_stickied
+from chattertape.operators.listings import drop_stickied, with_engagement
 from chattertape.operators.mentions import named_symbols
 from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset, days_of
@@ -19,7 +19,9 @@ from chattertape.streaming.replay import Replay
 from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery, remember_keys
 
 _PASSED = schemas.fields(schemas.BATCH, id=STRING, fetch_seq=LONG)
-_WINDOWS = schemas.fields(window_start=TIMESTAMP, symbol=STRING, posts=LONG, peak_engagement=LONG, day=DATE)
+_WINDOWS = schemas.fields(
+    window_start=TIMESTAMP, symbol=STRING, posts=LONG, peak_engagement=LONG, day=DATE
+)
 _POST_STATES = schemas.fields(
     id=STRING,
     first_seen=TIMESTAMP,
@@ -46,7 +48,9 @@ def passed_posts(root: str) -> Dataset:
     return Dataset(f"{root}/passed", _PASSED)
 
 
-def start_dedup(listings: DataFrame, root: str, lateness: str = "1 day", every: str | None = None) -> StreamingQuery:
+def start_dedup(
+    listings: DataFrame, root: str, lateness: str = "1 day", every: str | None = None
+) -> StreamingQuery:
     """Append each post to :func:`passed_posts` once per hour: the manifest in streaming form."""
 
     def handle(passed: DataFrame, delivery: int) -> None:
@@ -82,8 +86,10 @@ def start_trending(
     def handle(seen: DataFrame, delivery: int) -> None:
         windows = seen.groupBy(F.col("window.start").alias("window_start"), "symbol")
         added = windows.agg(F.count_if("is_new").alias("posts"), peak)
-        append_once(additions, added.withColumn("day", utc_date("window_start")), delivery, arranged=True)
-        days = days_of(by_delivery(additions).read(spark).where(F.col("delivery") == delivery), "day")
+        added = added.withColumn("day", utc_date("window_start"))
+        append_once(additions, added, delivery, arranged=True)
+        stored = by_delivery(additions).read(spark)
+        days = days_of(stored.where(F.col("delivery") == delivery), "day")
         totals = additions.read_days(spark, days).groupBy("day", "window_start", "symbol")
         trending_symbols(root).replace_partitions(totals.agg(F.sum("posts").alias("posts"), peak))
 
@@ -95,7 +101,7 @@ def _post_states(root: str) -> Dataset:
     return Dataset(f"{root}/post_states", _POST_STATES, ["first_day"])
 
 
-def _summarize(sightings: DataFrame, hours) -> DataFrame:
+def _summarize(sightings: DataFrame, hours: Column) -> DataFrame:
     """Fold rows into one state per post. Neither their order nor repeats change the outcome."""
     states = sightings.groupBy("id").agg(
         F.min("first_seen").alias("first_seen"),
@@ -107,18 +113,19 @@ def _summarize(sightings: DataFrame, hours) -> DataFrame:
 
 
 def _states_of(fetches: DataFrame) -> DataFrame:
-    sightings = fetches.where(F.col("id").isNotNull()).select(
+    sightings = with_engagement(fetches.where(F.col("id").isNotNull())).select(
         "id",
         F.col("fetched_at").alias("first_seen"),
-        engagement().alias("peak_engagement"),
-        F.struct("fetched_at", "fetch_seq", engagement().alias("engagement"), "title").alias("last"),
+        F.col("engagement").alias("peak_engagement"),
+        F.struct("fetched_at", "fetch_seq", "engagement", "title").alias("last"),
     )
     # A set of hours is bounded by the calendar, however often its post is fetched.
     return _summarize(sightings, F.collect_set(hour_number("first_seen")))
 
 
 def _merge_states(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return _summarize(stored.unionByName(incoming), F.array_distinct(F.flatten(F.collect_list("hours"))))
+    hours = F.array_distinct(F.flatten(F.collect_list("hours")))
+    return _summarize(stored.unionByName(incoming), hours)
 
 
 def start_tracker(listings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -130,7 +137,8 @@ def start_tracker(listings: DataFrame, root: str, every: str | None = None) -> S
     def handle(fetches: DataFrame, delivery: int) -> None:
         with scratch_folder(fetches.sparkSession) as scratch:
             incoming = stash(_states_of(fetches), scratch)
-            merge_by_day(_post_states(root), incoming, "id", _merge_states, f"{root}/journal/tracker-{delivery}")
+            journal = f"{root}/journal/tracker-{delivery}"
+            merge_by_day(_post_states(root), incoming, "id", _merge_states, journal)
 
     return for_each_delivery(listings, handle, root, every)
 

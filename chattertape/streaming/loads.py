@@ -11,13 +11,15 @@ from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset
 from chattertape.sources.folders import work_folder
 from chattertape.sources.json_lines import load_json
-from chattertape.sources.raw_table import raw_path, raw_table
 from chattertape.sources.listings import classify_captures
+from chattertape.sources.raw_table import raw_path, raw_table
 from chattertape.sources.tables import scan_table
 from chattertape.streaming.replay import Replay
 from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery
 
-_LOAD_LOG = schemas.fields(file_name=STRING, ingest_date=DATE, status=STRING, records=LONG, invalid_lines=LONG)
+_LOAD_LOG = schemas.fields(
+    file_name=STRING, ingest_date=DATE, status=STRING, records=LONG, invalid_lines=LONG
+)
 
 # What becomes of a captured line, and the folder that it is appended to.
 _CAPTURE_FOLDERS = {"accepted": "listing", "rejected": "quarantine", "blank": "blank"}
@@ -58,7 +60,9 @@ def start_capture_parser(lines: DataFrame, root: str, every: str | None = None)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
         parsed = classify_captures(delivered).withColumn("folder", F.col("outcome"))
-        append_once(captures, parsed.replace(_CAPTURE_FOLDERS, subset="folder"), delivery, arranged=True)
+        append_once(
+            captures, parsed.replace(_CAPTURE_FOLDERS, subset="folder"), delivery, arranged=True
+        )
         folders = [(folder, delivery) for folder in _CAPTURE_FOLDERS.values()]
         stored = by_delivery(captures).read(delivered.sparkSession, folders)
         hours = stored.groupBy(hour_start(hour_number("fetched_at")).alias("hour_start"))

@@ -27,7 +27,9 @@ def live_mart(root: str, target: str = "dev") -> Dataset:
     return Warehouse(root, _versions(root).path, target).table("mart")
 
 
-def start_mart(raw: DataFrame, root: str, target: str = "dev", every: str | None = None) -> StreamingQuery:
+def start_mart(
+    raw: DataFrame, root: str, target: str = "dev", every: str | None = None
+) -> StreamingQuery:
     """After each delivery, make the stored mart equal to a full rebuild from all rows so far."""
 
     def handle(delivered: DataFrame, delivery: int) -> None:

@@ -20,12 +20,16 @@ class Replay:
     they arrive in the order in which they are stored.
     """
 
-    def __init__(self, rows: DataFrame, root: str, arrival: Column | None = None, deliveries: int = 3) -> None:
+    def __init__(
+        self, rows: DataFrame, root: str, arrival: Column | None = None, deliveries: int = 3
+    ) -> None:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         self._inbox = f"{root}/inbox"
         self._deliveries = deliveries
-        self._waiting = Dataset(f"{root}/waiting", schemas.fields(rows.schema, part=schemas.INT), ["part"])
+        self._waiting = Dataset(
+            f"{root}/waiting", schemas.fields(rows.schema, part=schemas.INT), ["part"]
+        )
 
         place = F.monotonically_increasing_id() if arrival is None else arrival
         placed = rows.withColumn("_place", place.cast("double"))

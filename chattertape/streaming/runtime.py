@@ -13,7 +13,9 @@ from chattertape.session import session_defaults
 from chattertape.sources.datasets import Dataset
 
 
-def open_inbox(spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+def open_inbox(
+    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
     """The stream of the files that appear anywhere below ``path``."""
     reader = spark.readStream.format(file_format).schema(schema)
     return reader.options(recursiveFileLookup=True, mode="FAILFAST", timeZone="UTC").load(path)

@@ -1,9 +1,14 @@
 """Plain Python statements of the rules that SQL cannot check, to compare the jobs with."""
 
 import json
+import math
 import re
 
+import numpy as np
 import pyarrow as pa
+import pytest
+
+from tests.helpers import rows_of
 
 RECORD_TYPES = {
     **dict.fromkeys(["id", "forum", "title", "selftext"], (str,)),
@@ -58,4 +63,33 @@ def verdict(file):
     records = [record(line) for line in lines if line.strip()]
     if None in records:
         return "rejected", [], records.count(None)
-    return "loaded", [(*(r[name] for name in RECORD_TYPES), file["ingest_date"]) for r in records], 0
+    return "loaded", [
+        (*(r[name] for name in RECORD_TYPES), file["ingest_date"]) for r in records
+    ], 0
+
+
+def exact_page_rank(edges, damping=0.85):
+    nodes = sorted({node for a, b, _ in edges for node in (a, b)})
+    place = {node: number for number, node in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for a, b, weight in edges:
+        weights[place[a], place[b]] = weights[place[b], place[a]] = weight
+    system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
+    ranks = np.linalg.solve(system, np.full(len(nodes), 1 - damping) / len(nodes))
+    return {node: (np.count_nonzero(weights[n]), ranks[n]) for node, n in place.items()}
+
+
+def assert_page_rank(result, edges):
+    expected, found = exact_page_rank(edges), rows_of(result)
+    assert [row[:2] for row in sorted(found)] == [(node, n) for node, (n, _) in expected.items()]
+    assert sum(abs(rank - expected[node][1]) for node, _, rank in found) < 1e-9
+
+
+def assert_local_optimum(points, clusters, distances, k):
+    points, clusters = np.array(points), np.array(clusters)
+    wanted = min(k, len(np.unique(points, axis=0)))
+    assert set(clusters) == set(range(wanted))
+    means = [points[clusters == cluster].mean(axis=0) for cluster in range(wanted)]
+    for point, cluster, distance in zip(points, clusters, distances):
+        assert distance == pytest.approx(math.dist(point, means[cluster]), abs=1e-8)
+        assert distance <= min(math.dist(point, mean) for mean in means) + 1e-8

@@ -10,6 +10,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from chattertape.operators.mentions import mention_mart, ticker_mentions
+from chattertape.operators.posts import staged_posts
 from chattertape.schemas import INPUT_TABLES
 from chattertape.sources.tables import table_path
 
@@ -141,3 +143,7 @@ def stored_files(folder):
     """The data files below a folder, with their bytes."""
     files = Path(folder).rglob("part-*")
     return {str(file.relative_to(folder)): file.read_bytes() for file in sorted(files)}
+
+
+def full_mart(raw):
+    return mention_mart(ticker_mentions(staged_posts(raw)))

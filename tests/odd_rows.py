@@ -68,10 +68,14 @@ LISTINGS = [
         10,
         "2024-03-10 07:30:00.250",
         "bare",
-        **dict.fromkeys(["title", "selftext", "score", "num_comments", "stickied", "permalink", "created_utc"]),
+        **dict.fromkeys(
+            ["title", "selftext", "score", "num_comments", "stickied", "permalink", "created_utc"]
+        ),
+    ),
+    listing_row(11, "2024-03-10 07:31", " pad\n", title='"Maß"\\\t 🚀\u2028', selftext="a\r\nGHI"),
+    listing_row(
+        12, "2024-03-10 07:32", "a", title="ABC returns", created_utc=epoch("2024-01-01 10:00")
     ),
-    listing_row(11, "2024-03-10 07:31", " pad\n", title='"Maß"\\\t 🚀 ', selftext="a\r\nGHI"),
-    listing_row(12, "2024-03-10 07:32", "a", title="ABC returns", created_utc=epoch("2024-01-01 10:00")),
     # An hour that fails, one with nothing to extract, one already landed, and unknown forums.
     listing_row(20, "2024-03-10 08:00", None),
     listing_row(21, "2024-03-10 08:00", None),
@@ -107,20 +111,31 @@ GOOD_LINES = [
     ' {"ID": 7, "extra": {"id": 3}, "created_utc": 1704103200}\r',
     '{"id": "e\\u0073c", "title": "\\ud83d\\ude80 \\"buy\\" ABC\\n", "created_utc": 1.7041032e9}',
     '{"id": " p10\\t", "num_comments": -9223372036854775808, "forum": null}',
-    record_line("a", "ABC is newer", "2024-01-05 10:00", selftext="Maß "),
+    record_line("a", "ABC is newer", "2024-01-05 10:00", selftext="Maß\u2028"),
 ]
 
 _BATCH_FILES = [
     ("bad.jsonl", date(2024, 1, 1), "23", [*BAD_LINES, record_line("kept")]),
     ("good.jsonl", date(2024, 1, 1), "07", [*GOOD_LINES, "", " \t"]),
-    ("early.jsonl", date(2024, 1, 1), "06", [record_line("down", "ABC panic", "2024-01-01 23:59:59.499")]),
+    (
+        "early.jsonl",
+        date(2024, 1, 1),
+        "06",
+        [record_line("down", "ABC panic", "2024-01-01 23:59:59.499")],
+    ),
     ("first.jsonl", MAR_9, "12", [record_line("p2"), record_line("p10", engagement=-1)]),
     ("retry.jsonl", MAR_9, "12", [record_line("p2", "DEF"), record_line("p2", permalink=5)]),
     ("void.jsonl", date(2024, 3, 8), "00", ["", "not json"]),
 ]
 
 BATCH_LINES = [
-    {"line_id": 100 * number + place, "file_name": name, "ingest_date": day, "ingest_hour": hour, "json_line": line}
+    {
+        "line_id": 100 * number + place,
+        "file_name": name,
+        "ingest_date": day,
+        "ingest_hour": hour,
+        "json_line": line,
+    }
     for number, (name, day, hour, lines) in enumerate(_BATCH_FILES)
     for place, line in enumerate(lines)
 ]
@@ -179,7 +194,13 @@ _VERDICTS = [
 ]
 
 POST_LABELS = [
-    {"label_id": number, "post_id": post, "labeled_at": at("2024-03-01"), "sentiment": verdict, "tickers": tickers}
+    {
+        "label_id": number,
+        "post_id": post,
+        "labeled_at": at("2024-03-01"),
+        "sentiment": verdict,
+        "tickers": tickers,
+    }
     for number, (post, verdict, tickers) in enumerate(_VERDICTS)
 ]
 

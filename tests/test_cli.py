@@ -35,7 +35,9 @@ def test_every_job_is_listed_with_its_purpose(cli, capsys):
     assert list(listed) == list(JOBS) and all(about.endswith(".") for about in listed.values())
 
 
-def test_the_dashboard_from_stored_tables_equals_the_one_from_raw_rows(cli, spark, sample_dir, root):
+def test_the_dashboard_from_stored_tables_equals_the_one_from_raw_rows(
+    cli, spark, sample_dir, root
+):
     assert cli("transform", root=root, raw=table_path(sample_dir, "raw_posts"), target="prod") == 0
     prices = table_path(sample_dir, "coin_prices")
     assert cli("dashboard", root=root, target="prod", prices=prices, output=f"{root}/out") == 0

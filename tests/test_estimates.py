@@ -10,8 +10,8 @@ from chattertape.plans.reports import estimates
 from chattertape.plans.reports.network import symbol_influence
 from chattertape.plans.reports.sql import SYMBOL_COMENTIONS
 from tests import by_hand
+from tests.by_hand import assert_local_optimum, assert_page_rank
 from tests.helpers import read_table, rows_of, run_sql
-from tests.test_operators import assert_local_optimum, assert_page_rank
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
@@ -37,7 +37,9 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     assert {row[0]: row[1] for row in found} == {forum: len(own) for forum, own in values.items()}
     for forum, n, *quantiles in found:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(values[forum], estimate) + 1, bisect_right(values[forum], estimate)
+            first, last = bisect_left(
+                values[forum], estimate
+            ) + 1, bisect_right(values[forum], estimate)
             slack = 0.001 * n + 1
             assert first <= last and first - slack <= share * n <= last + slack
 
@@ -69,5 +71,7 @@ def test_forum_segments_are_a_local_optimum(spark, data_dir):
     sectors = sorted({sector for own in named.values() for sector in own})
     found = rows_of(forum_segments(spark, data_dir))
     assert {row[0]: row[1] for row in found} == {forum: len(own) for forum, own in named.items()}
-    profiles = [[named[forum].count(sector) / pairs for sector in sectors] for forum, pairs, *_ in found]
+    profiles = [
+        [named[forum].count(sector) / pairs for sector in sectors] for forum, pairs, *_ in found
+    ]
     assert_local_optimum(profiles, [row[2] for row in found], [row[3] for row in found], 12)

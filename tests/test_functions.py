@@ -141,7 +141,9 @@ def test_strict_parsing_agrees_with_pythons_json(spark, random):
 
     sound = [*odd_rows.GOOD_LINES, *odd_rows.BAD_LINES]
     lines = sound + [damage(random.choice(sound)) for _ in range(400)]
-    parsed = parse_records(spark.createDataFrame(pa.table({"json_line": lines})), schemas.LANDED_RECORD)
+    parsed = parse_records(
+        spark.createDataFrame(pa.table({"json_line": lines})), schemas.LANDED_RECORD
+    )
     for row in parsed.toArrow().to_pylist():
         expected = by_hand.record(row["json_line"])
         assert row["valid"] == (expected is not None), row["json_line"]

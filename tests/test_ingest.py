@@ -18,7 +18,9 @@ FORUMS = ["stocks"]
 
 
 def listing(spark, *fetches):
-    rows = [listing_row(seq, f"2024-03-09 {time}", post) for seq, (time, post) in enumerate(fetches)]
+    rows = [
+        listing_row(seq, f"2024-03-09 {time}", post) for seq, (time, post) in enumerate(fetches)
+    ]
     return table(spark, "listings", rows)
 
 
@@ -27,7 +29,11 @@ def raw_ids(spark, root):
 
 
 def data_files(root):
-    return {name: data for name, data in stored_files(root).items() if not name.startswith("ingest_runs")}
+    return {
+        name: data
+        for name, data in stored_files(root).items()
+        if not name.startswith("ingest_runs")
+    }
 
 
 def test_dropped_posts_use_up_the_cap(spark):
@@ -52,8 +58,12 @@ def test_a_second_run_writes_nothing(spark, root):
 
 
 def test_a_failed_batch_writes_nothing_and_names_its_check(spark, root):
-    rows = [listing_row(1, "2024-03-09 10:00", "a"), listing_row(2, "2024-03-09 10:00", "b", score=-1)]
-    report = ingest(table(spark, "listings", rows), FORUMS, root, ExtractSettings(min_engagement=-5))
+    rows = [
+        listing_row(1, "2024-03-09 10:00", "a"), listing_row(2, "2024-03-09 10:00", "b", score=-1)
+    ]
+    report = ingest(
+        table(spark, "listings", rows), FORUMS, root, ExtractSettings(min_engagement=-5)
+    )
     columns = ("status", "extracted", "validated", "landed", "failed_checks")
     assert rows_of(report, *columns) == [("failed", 2, 0, 0, ["engagement_not_negative"])]
     assert data_files(root) == {}

@@ -10,8 +10,8 @@ from pyspark.ml import PipelineModel
 
 from chattertape.functions.sentiment import LABELS
 from chattertape.plans import sql
+from chattertape.plans.inputs import scan_posts
 from chattertape.plans.learning import engagement, sentiment, tickers, topics
-from chattertape.plans.models.tables import scan_posts
 from chattertape.sources.tables import scan_table
 from tests.helpers import (
     assert_same_rows,
@@ -59,7 +59,9 @@ def test_the_sentiment_model_beats_the_word_lists(spark, sample_dir, root):
 
 
 def test_sentiment_is_predicted_even_from_scant_verdicts(spark, scant_dir):
-    assert_every_post_is_labelled(rows_of(sentiment.learn_post_sentiment(spark, scant_dir)), scant_dir)
+    assert_every_post_is_labelled(
+        rows_of(sentiment.learn_post_sentiment(spark, scant_dir)), scant_dir
+    )
 
 
 def test_held_out_verdicts_teach_the_model_nothing(spark, root):
@@ -67,7 +69,9 @@ def test_held_out_verdicts_teach_the_model_nothing(spark, root):
     new = [(f"new{n}", "2024-03-01", "NEGATIVE") for n in range(50)]
     raw = [raw_row(post, "same words", created) for post, created, _ in old + new]
     labels = [{"post_id": post, "sentiment": verdict} for post, _, verdict in old + new]
-    experiment = sentiment.sentiment_experiment(table(spark, "raw_posts", raw), table(spark, "post_labels", labels), root)
+    experiment = sentiment.sentiment_experiment(
+        table(spark, "raw_posts", raw), table(spark, "post_labels", labels), root
+    )
     ((label, _),) = set(rows_of(experiment.predictions, "predicted", "confidence"))
     assert label == "POSITIVE" and experiment.scores["model_accuracy"] == 0
 
@@ -93,12 +97,16 @@ def test_stocks_are_told_from_ordinary_words(spark, sample_dir, root):
         for post, ticker, split, is_stock in predictions
         if split == "test" and post in meant
     )
-    f1 = 2 * outcomes[True, True] / (2 * outcomes[True, True] + outcomes[True, False] + outcomes[False, True])
+    f1 = 2 * outcomes[True, True] / (
+        2 * outcomes[True, True] + outcomes[True, False] + outcomes[False, True]
+    )
     assert experiment.scores["f1"] == pytest.approx(f1) and f1 >= 0.8
 
 
 def test_tickers_are_marked_even_from_scant_verdicts(spark, scant_dir):
-    assert_every_ticker_is_marked(rows_of(tickers.learn_ticker_recognition(spark, scant_dir)), scant_dir)
+    assert_every_ticker_is_marked(
+        rows_of(tickers.learn_ticker_recognition(spark, scant_dir)), scant_dir
+    )
 
 
 def test_peaks_are_predicted_better_than_by_assuming_no_growth(spark, data_dir, sample_dir):
@@ -107,7 +115,12 @@ def test_peaks_are_predicted_better_than_by_assuming_no_growth(spark, data_dir,
         level = math.log1p(max(0, (row["score"] or 0) + (row["num_comments"] or 0)))
         fetches[row["id"]].append((row["fetched_at"], row["fetch_seq"], level))
     expected = [
-        (post, "train" if min(own)[0] < at("2024-03-10 18:00") else "test", min(own)[2], max(f[2] for f in own))
+        (
+            post,
+            "train" if min(own)[0] < at("2024-03-10 18:00") else "test",
+            min(own)[2],
+            max(f[2] for f in own),
+        )
         for post, own in fetches.items()
         if post is not None
     ]
@@ -130,8 +143,12 @@ def test_planted_themes_are_found_and_tied_to_their_stocks(spark, tmp_path, root
         for symbol, words in themes.items()
         for n in range(150)
     ]
-    data_dir = write_tables(tmp_path, raw_posts=raw, symbols=[{"symbol": symbol} for symbol in themes])
-    found = topics.track_topics(scan_posts(spark, data_dir), scan_table(spark, data_dir, "symbols"), root, 2)
+    data_dir = write_tables(
+        tmp_path, raw_posts=raw, symbols=[{"symbol": symbol} for symbol in themes]
+    )
+    found = topics.track_topics(
+        scan_posts(spark, data_dir), scan_table(spark, data_dir, "symbols"), root, 2
+    )
     main = [row for row in rows_of(found, "symbol", "topic", "keywords", "share") if row[3] > 0.9]
     assert [row[0] for row in main] == list(themes) and main[0][1] != main[1][1]
     for symbol, _, keywords, _ in main:

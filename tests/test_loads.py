@@ -16,14 +16,7 @@ from chattertape.sources.landing import hourly_lines, landing_path
 from chattertape.sources.raw_table import raw_path, raw_table
 from chattertape.streaming.loads import stream_load_landing
 from tests import by_hand, odd_rows
-from tests.helpers import (
-    assert_same_rows,
-    read_table,
-    record_line,
-    rows_of,
-    stored_files,
-    table,
-)
+from tests.helpers import assert_same_rows, read_table, record_line, rows_of, stored_files, table
 
 DAY = date(2024, 1, 1)
 
@@ -46,9 +39,13 @@ def test_recompressing_keeps_every_line_that_is_not_blank(spark, data_dir):
 
 
 def test_loading_replaces_the_days_of_accepted_files(spark, data_dir):
-    loaded = [row for file in read_table(data_dir, "landing_files") for row in by_hand.verdict(file)[1]]
+    loaded = [
+        row for file in read_table(data_dir, "landing_files") for row in by_hand.verdict(file)[1]
+    ]
     days = {row[-1] for row in loaded}
-    kept = [row.values() for row in read_table(data_dir, "raw_posts") if row["ingest_date"] not in days]
+    kept = [
+        row.values() for row in read_table(data_dir, "raw_posts") if row["ingest_date"] not in days
+    ]
     assert_same_rows(loads.load_landing_to_raw(spark, data_dir), loaded + kept)
 
 
@@ -97,13 +94,17 @@ def test_loading_twice_gives_the_same_table_and_gzip_copies(spark, root):
 def landing(spark, root):
     # Made-up landed files: one written again by a retry, and an hour with nothing but a cut line.
     zone = hourly_lines(landing_path(root), "snappy")
-    first = [(DAY, "07", record_line("a")), (DAY, "07", record_line("b")), (DAY, "09", '{"id": "cu')]
+    first = [
+        (DAY, "07", record_line("a")), (DAY, "07", record_line("b")), (DAY, "09", '{"id": "cu')
+    ]
     for rows in (first, [(DAY, "07", record_line("a")), (DAY, "08", record_line("a"))]):
         zone.append(small_frame(spark, rows, schemas.LANDING_LINES))
     return zone
 
 
-COMPACTED = [(DAY, hour, record_line(post)) for hour, post in [("07", "a"), ("07", "b"), ("08", "a")]]
+COMPACTED = [
+    (DAY, hour, record_line(post)) for hour, post in [("07", "a"), ("07", "b"), ("08", "a")]
+]
 
 
 def test_compaction_removes_copies_and_then_nothing(spark, root, landing):

@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from chattertape.operators.mentions import mention_mart, ticker_mentions
-from chattertape.operators.posts import staged_posts
+from chattertape.operators.mentions import ticker_mentions
 from chattertape.plans.models import build, incremental
 from chattertape.plans.models.build import all_ok, transform
 from chattertape.session import empty_frame
@@ -15,7 +14,7 @@ from chattertape.sources.datasets import Dataset
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import Warehouse
 from tests import odd_rows
-from tests.helpers import assert_same_rows, raw_row, rows_of, stored_files, table
+from tests.helpers import assert_same_rows, full_mart, raw_row, rows_of, stored_files, table
 
 ONE, TWO = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -39,10 +38,6 @@ WORKED_MART = [
 ]
 
 
-def full_mart(raw):
-    return mention_mart(ticker_mentions(staged_posts(raw)))
-
-
 def build_from(spark, root, rows, target="dev"):
     warehouse = Warehouse(root, raw_path(root), target)
     warehouse.table("raw_posts").rebuild(table(spark, "raw_posts", rows))
@@ -99,12 +94,16 @@ def test_a_refreshed_mart_equals_a_full_rebuild(spark, root, new):
     history = table(spark, "raw_posts", old)
     mart = Warehouse(root, raw_path(root)).table("mart")
     mart.rebuild(full_mart(history))
-    incremental.refresh_mart(mart, history, table(spark, "raw_posts", odd_rows.RAW_POSTS[new]), f"{root}/log")
+    incremental.refresh_mart(
+        mart, history, table(spark, "raw_posts", odd_rows.RAW_POSTS[new]), f"{root}/log"
+    )
     assert_same_rows(mart.read(spark), full_mart(table(spark, "raw_posts", odd_rows.RAW_POSTS)))
 
 
 def test_a_refresh_rewrites_only_the_days_it_touches(spark, root):
-    history = table(spark, "raw_posts", [raw_row("moves", "ABC"), raw_row("stays", "DEF", "2024-01-05")])
+    history = table(
+        spark, "raw_posts", [raw_row("moves", "ABC"), raw_row("stays", "DEF", "2024-01-05")]
+    )
     mart = Warehouse(root, raw_path(root)).table("mart")
     mart.rebuild(full_mart(history))
     untouched = stored_files(f"{mart.path}/date=2024-01-05")
@@ -131,7 +130,9 @@ def test_an_upsert_survives_a_stop_after_its_days_are_gone(spark, root, monkeypa
         dataset.rebuild(empty_frame(spark, dataset.schema))
         raise OSError("made-up failure")
 
-    incremental.upsert_posts(table(spark, "raw_posts", [raw_row("a", ""), raw_row("b", "")]), root, "1")
+    incremental.upsert_posts(
+        table(spark, "raw_posts", [raw_row("a", ""), raw_row("b", "")]), root, "1"
+    )
     moved = table(spark, "raw_posts", [raw_row("a", "", "2024-01-02")])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Dataset, "replace_days", lose_everything)

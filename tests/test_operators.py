@@ -1,11 +1,9 @@
 """The general operators against brute force, on small inputs with a crowded key."""
 
-import math
 import random
 from collections import Counter
 from itertools import combinations, groupby
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
@@ -14,6 +12,7 @@ from pyspark.sql import functions as F
 from chattertape.operators import clustering, graphs, itemsets, quality, sequences
 from chattertape.operators.listings import limit_per_source, union_sources, with_batch
 from chattertape.operators.phrases import match_phrases
+from tests.by_hand import assert_local_optimum, assert_page_rank
 from tests.helpers import assert_same_rows, listing_row, rows_of, table
 
 
@@ -33,7 +32,9 @@ def test_sliced_sequences_equal_whole_windows(spark, events, width):
     rows = frame(spark, "key step value", events)
     how = (["key"], ["step"], F.floor(F.col("step") / width))
     whole = Window.partitionBy("key").orderBy("step")
-    assert_same_rows(sequences.with_position(rows, *how), rows.select("*", F.row_number().over(whole)))
+    assert_same_rows(
+        sequences.with_position(rows, *how), rows.select("*", F.row_number().over(whole))
+    )
     assert_same_rows(
         sequences.with_previous(rows, *how, ["step", "value"]),
         rows.select("*", F.lag(F.struct("step", "value")).over(whole)),
@@ -53,7 +54,9 @@ def test_sliced_sequences_equal_whole_windows(spark, events, width):
 def test_the_cap_holds_on_both_sides_of_the_map_side_limit(spark, cap):
     busy = [listing_row(n << 14, "2024-03-09 10:00", str(n)) for n in range(1100)]
     quiet = [listing_row(-1, "2024-03-09 10:00", "q", forum="Other")]
-    listing = with_batch(union_sources(table(spark, "listings", busy), table(spark, "listings", quiet)))
+    listing = with_batch(
+        union_sources(table(spark, "listings", busy), table(spark, "listings", quiet))
+    )
     kept = {post for (post,) in rows_of(limit_per_source(listing, cap), "id")}
     assert kept == {"q", *map(str, range(cap))}
 
@@ -89,8 +92,12 @@ def test_uniqueness_counts_repeated_values_and_ignores_nulls(spark):
 def test_phrases_match_with_and_without_a_broadcast(spark, max_broadcast):
     texts = [(None, "the a.b co, the end"), ("1", "axb co & 日本x"), ("2", "a.b cow (&)")]
     phrases = ["a.b co", "a.b", "the end", "&", "日本", " ", None]
-    found = match_phrases(frame(spark, "key text", texts), "key", frame(spark, "phrase", zip(phrases)), max_broadcast)
-    expected = [(None, "a.b co"), (None, "a.b"), (None, "the end"), ("1", "&"), ("2", "a.b"), ("2", "&")]
+    found = match_phrases(
+        frame(spark, "key text", texts), "key", frame(spark, "phrase", zip(phrases)), max_broadcast
+    )
+    expected = [
+        (None, "a.b co"), (None, "a.b"), (None, "the end"), ("1", "&"), ("2", "a.b"), ("2", "&")
+    ]
     assert_same_rows(found.select("key", "phrase"), expected)
 
 
@@ -100,7 +107,9 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, root):
     baskets[tuple("ABCDEFGHIJKLMN")] = 4
     counts = Counter()
     for items, weight in baskets.items():
-        counts.update({subset: weight for size in range(1, 5) for subset in combinations(items, size)})
+        counts.update(
+            {subset: weight for size in range(1, 5) for subset in combinations(items, size)}
+        )
 
     rows = frame(spark, "items weight", baskets.items())
     frequent = [(list(subset), weight) for subset, weight in counts.items() if weight >= 4]
@@ -119,42 +128,18 @@ def test_components_follow_long_chains_and_hubs(spark, root):
     assert_same_rows(graphs.connected_components(frame(spark, "a b", edges), root), expected)
 
 
-def exact_page_rank(edges, damping=0.85):
-    nodes = sorted({node for a, b, _ in edges for node in (a, b)})
-    place = {node: number for number, node in enumerate(nodes)}
-    weights = np.zeros((len(nodes), len(nodes)))
-    for a, b, weight in edges:
-        weights[place[a], place[b]] = weights[place[b], place[a]] = weight
-    system = np.eye(len(nodes)) - damping * weights / weights.sum(axis=0)
-    ranks = np.linalg.solve(system, np.full(len(nodes), 1 - damping) / len(nodes))
-    return {node: (np.count_nonzero(weights[n]), ranks[n]) for node, n in place.items()}
-
-
-def assert_page_rank(result, edges):
-    expected, found = exact_page_rank(edges), rows_of(result)
-    assert {node: neighbors for node, neighbors, _ in found} == {n: e[0] for n, e in expected.items()}
-    assert sum(abs(rank - expected[node][1]) for node, _, rank in found) < 1e-9
-
-
-def test_page_rank_converges_on_stars_and_chains_where_iteration_is_slowest(spark, root):
+def test_page_rank_converges_on_stars_and_chains_spread_over_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(graphs, "_ARCS_PER_TASK", 40)
     star = [(0, spoke, spoke) for spoke in range(1, 30)]
     chain = [(node, node + 1, 1 + 50 * (node % 2)) for node in range(100, 125)]
     edges = [*star, *chain, (200, 201, 1)]
     assert_page_rank(graphs.page_rank(frame(spark, "a b weight", edges), root), edges)
 
 
-def assert_local_optimum(points, clusters, distances, k):
-    points, clusters = np.array(points), np.array(clusters)
-    wanted = min(k, len(np.unique(points, axis=0)))
-    assert set(clusters) == set(range(wanted))
-    means = [points[clusters == cluster].mean(axis=0) for cluster in range(wanted)]
-    for point, cluster, distance in zip(points, clusters, distances):
-        assert distance == pytest.approx(math.dist(point, means[cluster]), abs=1e-8)
-        assert distance <= min(math.dist(point, mean) for mean in means) + 1e-8
-
-
 @pytest.mark.parametrize("k", [3, 6])
 def test_settling_refills_empty_clusters_as_far_as_points_differ(spark, k):
     points = [[0.0, 0.0]] * 9 + [[0.0, 1.0], [5.0, 5.0], [9.0, 0.0]]
-    settled = clustering.settle(frame(spark, "features", zip(points)), [[1.0, 1.0], [99.0, 99.0]], k)
+    settled = clustering.settle(
+        frame(spark, "features", zip(points)), [[1.0, 1.0], [99.0, 99.0]], k
+    )
     assert_local_optimum(*zip(*rows_of(settled)), k)

@@ -8,11 +8,12 @@ from datetime import date
 import pytest
 
 from chattertape.catalog import JOBS
+from chattertape.operators.listings import select_sources
 from chattertape.operators.posts import staged_posts_of_days
 from chattertape.session import session_defaults
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.tables import scan_table
-from tests.test_models import full_mart
+from tests.helpers import full_mart
 
 
 @pytest.fixture(autouse=True)
@@ -87,3 +88,18 @@ def test_filters_reach_the_parquet_scan(spark, sample_dir):
     one_day = staged_posts_of_days(scan_table(spark, sample_dir, "raw_posts"), [date(2024, 2, 1)])
     (with_text,) = re.findall(r"PushedFilters: (.*) ReadSchema: .*selftext", plan_of(one_day))
     assert "GreaterThanOrEqual(created_utc" in with_text
+
+
+def test_a_crowded_forum_is_split_if_the_forum_list_is_too_large_to_broadcast(spark):
+    rows = spark.range(30_000, numPartitions=8)
+    listing = rows.selectExpr("sha1(string(id)) AS id", "if(id % 3 = 0, 'F0', 'f' || id) AS forum")
+    small_scale = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    with session_defaults(spark, small_scale):
+        selected = select_sources(listing, rows.selectExpr("'f' || id AS forum"))
+        assert len(selected.collect()) == 30_000
+    assert "skew=true" in plan_of(selected)

@@ -93,7 +93,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_journal_is_computed_again_only_if_it_is_incomplete(spark, root):
-    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(root)
+    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    spark.range(9).write.options(**unfinished).parquet(root)
     assert folders.journaled(spark, root, lambda: spark.range(2)).count() == 2
     assert folders.journaled(spark, root, lambda: spark.range(5)).count() == 2
 

@@ -19,6 +19,7 @@ from tests.helpers import (
     assert_same_rows,
     at,
     epoch,
+    full_mart,
     listing_row,
     read_table,
     record_line,
@@ -26,7 +27,6 @@ from tests.helpers import (
     snappy_file,
     table,
 )
-from tests.test_models import full_mart
 
 
 @pytest.fixture
@@ -50,7 +50,9 @@ def deliver(spark, tmp_path, monkeypatch):
         pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = runtime.open_inbox(spark, str(inbox), INPUT_TABLES[name])
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+            with monkeypatch.context() as patch, pytest.raises(
+                StreamingQueryException, match="made-up"
+            ):
                 for module in (ingest, listings, loads, mart):
                     patch.setattr(module, "for_each_delivery", crashing)
                 start(stream).awaitTermination()
@@ -80,7 +82,12 @@ def test_dedup_remembers_across_restarts_and_forgets_old_hours(spark, root, deli
         return listings.start_dedup(stream, root, "2 hours")
 
     deliver(start, "listings", [fetch(1, "09 10:05", "a")])
-    deliver(start, "listings", [fetch(2, "09 10:40", "a"), fetch(3, "09 11:05", "a"), fetch(4, "09 20:00", "a")], crash=True)
+    deliver(
+        start,
+        "listings",
+        [fetch(2, "09 10:40", "a"), fetch(3, "09 11:05", "a"), fetch(4, "09 20:00", "a")],
+        crash=True,
+    )
     query = deliver(start, "listings", [fetch(4, "09 20:00", "a"), fetch(5, "09 19:00", None)])
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
     deliver(start, "listings", [fetch(1, "09 10:05", "a")])
@@ -93,7 +100,12 @@ def test_trending_counts_a_post_once_per_window(spark, root, deliver):
         return listings.start_trending(stream, table(spark, "symbols", odd_rows.SYMBOLS), root)
 
     deliver(start, "listings", [fetch(1, "10 01:05", "a")])
-    deliver(start, "listings", [fetch(2, "10 00:30", "a", score=9), fetch(3, "10 01:00", "b")], crash=True)
+    deliver(
+        start,
+        "listings",
+        [fetch(2, "10 00:30", "a", score=9), fetch(3, "10 01:00", "b")],
+        crash=True,
+    )
     starts = [at("2024-03-09 19:00") + timedelta(hours=hours) for hours in range(7)]
     expected = zip(starts, [1, 2, 2, 2, 2, 2, 2], [9, 9, 9, 9, 9, 9, 1])
     stored = listings.trending_symbols(root).read(spark)
@@ -117,7 +129,9 @@ def test_the_mart_equals_a_rebuild_after_every_delivery(spark, root, deliver):
         rows = odd_rows.RAW_POSTS[part::3]
         so_far += rows
         deliver(lambda raw: mart.start_mart(raw, root), "raw_posts", rows, crash=part == 1)
-        assert_same_rows(mart.live_mart(root).read(spark), full_mart(table(spark, "raw_posts", so_far)))
+        assert_same_rows(
+            mart.live_mart(root).read(spark), full_mart(table(spark, "raw_posts", so_far))
+        )
 
 
 def test_the_refresh_follows_moved_posts_and_hours_in_any_order(spark, root, deliver):
@@ -157,13 +171,20 @@ def test_each_file_is_loaded_exactly_once(spark, root, deliver):
     deliver(start, "landing_files", files, crash=True)
     raw = raw_table(raw_path(root)).read(spark)
     assert rows_of(raw, "id", "ingest_date") == [(post, date(2024, 1, 1)) for post in "abb"]
-    assert rows_of(loads.load_log(root).read(spark), "file_name", "records") == [("1", 1), ("2", 2), ("3", 0)]
+    assert rows_of(
+        loads.load_log(root).read(spark), "file_name", "records"
+    ) == [("1", 1), ("2", 2), ("3", 0)]
 
 
 def test_each_captured_line_is_stored_exactly_once(spark, root, deliver):
     for part in (0, 1):
         lines = odd_rows.CAPTURE_LINES[part::2]
-        deliver(lambda stream: loads.start_capture_parser(stream, root), "capture_lines", lines, crash=part == 1)
+        deliver(
+            lambda stream: loads.start_capture_parser(stream, root),
+            "capture_lines",
+            lines,
+            crash=part == 1,
+        )
     stored = loads.parsed_captures(root).read(spark)
     assert_same_rows(stored.select("line_id"), zip(range(len(odd_rows.CAPTURE_LINES))))
     counted = rows_of(loads.capture_health(spark, root), "accepted", "rejected", "blank")
