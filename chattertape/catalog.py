@@ -93,6 +93,7 @@ _JOBS = (
     learning_sentiment.lexicon_confusion,
     learning_sentiment.learn_sentiment_words,
     learning_sentiment.learn_post_sentiment,
+    learning_sentiment.learned_sentiment_mart,
     tickers.learn_ticker_recognition,
     topics.discussion_topics,
     # Streaming

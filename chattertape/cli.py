@@ -5,7 +5,7 @@ alarm. Whatever was in order has been written by then.
 """
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -37,6 +37,13 @@ def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0].replace("``", "")
 
 
+def _cap(text: str) -> int:
+    try:
+        return ExtractSettings(cap=int(text)).cap
+    except ValueError as error:
+        raise ArgumentTypeError(str(error)) from error
+
+
 def _read(spark: SparkSession, path: str, like: str) -> DataFrame:
     return spark.read.schema(schemas.INPUT_TABLES[like]).parquet(path)
 
@@ -110,9 +117,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
-def _run(spark: SparkSession, args: Namespace) -> bool:
-    """Run a ready-made job on a folder of input tables."""
-    result = JOBS[args.job](spark, args.data_dir)
+def _deliver(result: DataFrame, args: Namespace) -> bool:
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -120,11 +125,24 @@ def _run(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _sql(spark: SparkSession, args: Namespace) -> bool:
+    """Query the stored tables raw_posts, posts, mentions and mart with Spark SQL."""
+    Warehouse(args.root, raw_path(args.root), args.target).create_views(spark)
+    return _deliver(spark.sql(args.query), args)
+
+
+def _run(spark: SparkSession, args: Namespace) -> bool:
+    """Run a ready-made job on a folder of input tables."""
+    return _deliver(JOBS[args.job](spark, args.data_dir), args)
+
+
 def build_parser() -> ArgumentParser:
     root = ArgumentParser(add_help=False)
     root.add_argument("--root", required=True, help="folder of the landing zone and the tables")
     target = ArgumentParser(add_help=False)
     target.add_argument("--target", choices=TARGETS, default=TARGETS[0])
+    output = ArgumentParser(add_help=False)
+    output.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
 
     extract = ArgumentParser(add_help=False)
     extract.add_argument("--listings", required=True, help="file or folder of polled listings")
@@ -132,7 +150,9 @@ def build_parser() -> ArgumentParser:
     forums = extract.add_mutually_exclusive_group(required=True)
     forums.add_argument("--forums", nargs="+", metavar="NAME", help="the forums to ingest")
     forums.add_argument("--forum-table", help="the same as a Parquet table with a column 'forum'")
-    extract.add_argument("--cap", type=int, default=DEFAULT_SETTINGS.cap, help="per forum and hour")
+    extract.add_argument(
+        "--cap", type=_cap, default=DEFAULT_SETTINGS.cap, help="per forum and hour"
+    )
     extract.add_argument("--min-engagement", type=int, default=DEFAULT_SETTINGS.min_engagement)
     extract.add_argument("--site", default=DEFAULT_SETTINGS.site, help="prefix of the permalinks")
 
@@ -165,21 +185,25 @@ def build_parser() -> ArgumentParser:
     dashboard.add_argument("--prices", required=True, help="Parquet: price_date, close_price")
     dashboard.add_argument("--output", required=True, help="a new folder")
 
-    run = command("run", _run)
+    command("sql", _sql, root, target, output).add_argument("query")
+    run = command("run", _run, output)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data-dir", required=True, help="folder of <table>.parquet inputs")
-    run.add_argument("--output", help="a new Parquet folder; without it the first rows are shown")
 
     commands.add_parser("jobs", help="List the ready-made jobs.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in JOBS.items():
             print(f"{name:30}{_summary(job)}")
         return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return 0 if args.action(spark or get_session(), args) else 1
+    try:
+        return 0 if args.action(spark or get_session(), args) else 1
+    except FileNotFoundError as missing:
+        parser.error(f"there is no table at {missing}")

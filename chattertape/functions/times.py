@@ -49,11 +49,6 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / SECONDS_PER_DAY).cast("int"))
 
 
-def minute_number(time: Column | str) -> Column:
-    """Whole minutes since the epoch."""
-    return F.floor(F.unix_seconds(time) / 60)
-
-
 def hour_number(time: Column | str) -> Column:
     """Whole hours since the epoch; consecutive hours have consecutive numbers."""
     return F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR)

@@ -3,8 +3,8 @@
 A plain window sends a whole group to a single task. These operators cut each group into slices,
 work on the slices in parallel, and then connect them through a row or two per slice.
 
-``slice_by`` names a row's slice. It must never decrease along ``order``: the minute for an order
-by time, say, or the high bits of a sequence number. ``order`` must be unique within a group.
+``slice_by`` names a row's slice, for instance :func:`time_slice` or :func:`sequence_slice`. It must
+never decrease along ``order``, and ``order`` must be unique within a group.
 """
 
 from collections.abc import Sequence
@@ -29,6 +29,11 @@ def sequence_slice(number: Column | str) -> Column:
     return F.shiftright(number, 20)
 
 
+def time_slice(time: Column | str) -> Column:
+    """Slices of ten seconds: fine enough to spread one day over thousands of tasks."""
+    return F.floor(F.unix_seconds(time) / 10)
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str], slice_by: Column
 ) -> DataFrame:

@@ -7,6 +7,7 @@ A run may stop anywhere and be repeated. The manifests are written last, so unti
 records still count as new: they are landed unless their files are there, and loaded again.
 """
 
+import logging
 from collections.abc import Collection, Sequence
 from typing import Literal
 
@@ -24,14 +25,17 @@ from chattertape.operators.listings import (
 )
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings, extract_records
 from chattertape.plans.inputs import fresh_ingest_root
-from chattertape.schemas import BATCH_KEY
+from chattertape.schemas import BATCH, BATCH_KEY
+from chattertape.session import small_frame
 from chattertape.sources.datasets import partitions_of
-from chattertape.sources.folders import scratch_folder, stash
+from chattertape.sources.folders import record_run, scratch_folder, stash
 from chattertape.sources.landing import read_landing, write_landing
 from chattertape.sources.manifests import read_manifest, write_manifest
 from chattertape.sources.raw_table import ensure_raw_table, raw_path, raw_table
 from chattertape.sources.tables import scan_table
 
+log = logging.getLogger(__name__)
+
 WRITE_STEPS = ("land", "load", "manifest")
 
 # The columns by which a loaded record is recognized at a glance.
@@ -65,8 +69,7 @@ def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _batch_report(listing: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
-    hours = with_batch(listing).select(*BATCH_KEY).distinct()
+def _batch_report(hours: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
     batches = hours.join(tally_batches(records, known), list(BATCH_KEY), "left").fillna(0)
     status = (
         F.when(F.col("extracted") == 0, "empty")
@@ -105,15 +108,22 @@ def ingest(
         raise ValueError(f"unknown scope or steps: {scope!r}, {steps!r}")
     spark = listing.sparkSession
     raw = ensure_raw_table(spark, raw_path(root))
+    polled = partitions_of(with_batch(listing), BATCH_KEY)
+    known = read_manifest(spark, root, polled)
     with scratch_folder(spark) as scratch:
         records = stash(extract_records(listing, forums, settings), scratch)
-        known = read_manifest(spark, root, partitions_of(records, BATCH_KEY))
-        report = stash(_batch_report(listing, records, known), f"{root}/ingest_runs")
-
-        going_ahead = report.where(F.col("status") == "landed")
-        hours = partitions_of(going_ahead, BATCH_KEY)
+        report = _batch_report(small_frame(spark, polled, BATCH), records, known)
+        report = record_run(report, f"{root}/ingest_runs")
+
+        outcomes = partitions_of(report, [*BATCH_KEY, "status"])
+        for day, hour, status in sorted(outcomes):
+            if status == "failed":
+                log.warning("hour %s of %s fails its checks and is not landed", hour, day)
+        hours = [(day, hour) for day, hour, status in outcomes if status == "landed"]
         if not hours:
             return report
+
+        going_ahead = report.where(F.col("status") == "landed")
         passed = records.join(going_ahead, list(BATCH_KEY), "left_semi")
         new = exclude_landed(passed, known)
         if "land" in steps:

@@ -18,7 +18,7 @@ from chattertape.operators.listings import latest_hour_per_day
 from chattertape.plans.inputs import copy_raw_table
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import Dataset, partitions_of, route
-from chattertape.sources.folders import scratch_folder, stash, work_folder
+from chattertape.sources.folders import record_run, scratch_folder, stash, work_folder
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.landing import hourly_lines, hourly_records, text_options, unpack_files
 from chattertape.sources.raw_table import overwrite_days, raw_path, raw_table
@@ -93,7 +93,7 @@ def copy_to_gzip(files: DataFrame, root: str) -> Dataset:
 
 def load_files(files: DataFrame, root: str) -> DataFrame:
     """Replace whole raw days with the records of raw Snappy files; return each file's verdict."""
-    verdicts = stash(judge_files(files), f"{root}/load_runs")
+    verdicts = record_run(judge_files(files), f"{root}/load_runs")
     copy_to_gzip(accepted_files(files, verdicts), root)
     hours = partitions_of(verdicts.where(F.col("records") > 0), BATCH_KEY)
     copies = hourly_records(copies_path(root), schemas.RAW_RECORD, "gzip")
@@ -127,7 +127,7 @@ def load_newest_hours(lines: DataFrame, root: str) -> DataFrame:
         refused = parsed.where("invalid").select("file_name").distinct()
         accepted = join_lookup(parsed.where("valid"), refused, "file_name", "left_anti")
         loaded = latest_hour_per_day(accepted)
-        losses = stash(_losses(table.read(spark), loaded), f"{root}/load_runs")
+        losses = record_run(_losses(table.read(spark), loaded), f"{root}/load_losses")
         overwrite_days(loaded, table.path)
     after = table.read(spark).groupBy("ingest_date").agg(F.count("*").alias("rows_after"))
     return losses.join(after, "ingest_date").select(

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chattertape.operators.listings import with_batch
 from chattertape.operators.posts import staged_posts
+from chattertape.schemas import BATCH_KEY
 from chattertape.sources.folders import work_folder
 from chattertape.sources.manifests import clean_ids, write_manifest
 from chattertape.sources.raw_table import overwrite_days, raw_path
@@ -25,9 +27,11 @@ def fresh_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse
 
 
 def fresh_ingest_root(spark: SparkSession, data_dir: str, label: str) -> str:
-    """A new ingest root that knows, from the table ``manifest_lines``, what landed earlier."""
+    """A new ingest root that holds the ``manifest_lines`` of the hours in ``listings``."""
     root = work_folder(spark, label)
-    write_manifest(clean_ids(scan_table(spark, data_dir, "manifest_lines")).distinct(), root)
+    hours = with_batch(scan_table(spark, data_dir, "listings")).select(*BATCH_KEY).distinct()
+    known = clean_ids(scan_table(spark, data_dir, "manifest_lines")).distinct()
+    write_manifest(known.join(hours, list(BATCH_KEY), "left_semi"), root)
     return root
 
 

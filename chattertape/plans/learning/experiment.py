@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chattertape.functions.text import post_text
 from chattertape.operators.posts import latest_versions
-from chattertape.sources.folders import stash
+from chattertape.sources.folders import record_run
 
 log = logging.getLogger(__name__)
 
@@ -54,6 +54,6 @@ def save_and_reload(model: Model, path: str) -> Model:
 
 def record_scores(measures: DataFrame, folder: str) -> dict[str, float | None]:
     """Store a single row of held-out measures under ``scores``, log it and return it."""
-    scores = stash(measures, f"{folder}/scores").first().asDict()
+    scores = record_run(measures, f"{folder}/scores").first().asDict()
     log.info("held-out scores in %s: %s", folder, scores)
     return scores

@@ -10,10 +10,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape.functions.sentiment import LABELS, NEGATIVE, POSITIVE, sentiment_label
+from chattertape.functions.sentiment import (
+    LABELS,
+    NEGATIVE,
+    POSITIVE,
+    sentiment_label,
+    sentiment_score,
+)
 from chattertape.functions.text import extract_words, post_text
+from chattertape.operators.mentions import explode_tickers, mention_mart
 from chattertape.operators.ranking import share_of_total
-from chattertape.plans.inputs import scan_posts
+from chattertape.plans.inputs import fresh_warehouse, scan_posts
 from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
@@ -131,6 +138,20 @@ def sentiment_experiment(
     return Experiment(predict_sentiment(posts, model).drop("text"), scores, model_path)
 
 
+def mart_from_model(posts: DataFrame, model_path: str) -> DataFrame:
+    """The mart with each post scored by a saved model, in place of the word lists."""
+    labelled = predict_sentiment(
+        posts.withColumn("text", post_text()), PipelineModel.load(model_path)
+    )
+    scored = labelled.withColumn("sentiment_score", sentiment_score(F.col("predicted")))
+    return mention_mart(explode_tickers(scored))
+
+
+def _experiment_on(spark: SparkSession, data_dir: str, label: str) -> Experiment:
+    raw, labels = (scan_table(spark, data_dir, name) for name in ("raw_posts", "post_labels"))
+    return sentiment_experiment(raw, labels, work_folder(spark, label))
+
+
 def lexicon_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the word lists against what most readers of each post thought."""
     return confusion_matrix(scan_posts(spark, data_dir), scan_table(spark, data_dir, "post_labels"))
@@ -143,5 +164,12 @@ def learn_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every post labelled by a model that was trained on readers' verdicts."""
-    raw, labels = (scan_table(spark, data_dir, name) for name in ("raw_posts", "post_labels"))
-    return sentiment_experiment(raw, labels, work_folder(spark, "learn_post_sentiment")).predictions
+    return _experiment_on(spark, data_dir, "learn_post_sentiment").predictions
+
+
+def learned_sentiment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the ticker mart with the trained model's sentiment, which can see a negation."""
+    label = "learned_sentiment_mart"
+    experiment = _experiment_on(spark, data_dir, label)
+    mart = mart_from_model(scan_posts(spark, data_dir), experiment.model_path)
+    return fresh_warehouse(spark, data_dir, label).materialize("mart", mart)

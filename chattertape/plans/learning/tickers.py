@@ -24,20 +24,23 @@ from chattertape.sources.tables import scan_table
 
 def ticker_candidates(texts: DataFrame) -> DataFrame:
     """One row per ``text`` and distinct ``ticker``, with the boldest ``style`` it is written in."""
-    text, ticker = F.col("text"), F.col("ticker")
-    marked = texts.withColumns(
-        {
-            "cashtags": F.array_distinct(extract_cashtags(text)),
-            "capitals": F.array_distinct(extract_tickers(text, fold=False)),
-        }
+    text, place = F.col("text"), F.col("place")
+    # The tickers are listed boldest first, so the place in the list tells the style.
+    capitals = F.array_intersect(extract_tickers(text, fold=False), "all")
+    candidates = (
+        texts.withColumns(
+            {"all": extract_tickers(text), "tags": F.array_distinct(extract_cashtags(text))}
+        )
+        .withColumn("bold", F.array_union("tags", capitals))
+        .withColumns({"n_tags": F.size("tags"), "n_bold": F.size("bold")})
+        .select("*", F.posexplode(F.array_union("bold", "all")).alias("place", "ticker"))
     )
     style = (
-        F.when(F.array_contains("cashtags", ticker), "cashtag")
-        .when(F.array_contains("capitals", ticker), "capitals")
+        F.when(place < F.col("n_tags"), "cashtag")
+        .when(place < F.col("n_bold"), "capitals")
         .otherwise("plain")
     )
-    candidates = marked.withColumn("ticker", F.explode(F.array_distinct(extract_tickers(text))))
-    return candidates.withColumn("style", style).drop("text", "cashtags", "capitals")
+    return candidates.select(*texts.columns, "ticker", style.alias("style")).drop("text")
 
 
 def _clues() -> Column:

@@ -18,7 +18,7 @@ from chattertape.operators.posts import (
 )
 from chattertape.plans.inputs import fresh_warehouse
 from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import scratch_folder, stash, work_folder
+from chattertape.sources.folders import record_run, scratch_folder, stash, work_folder
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.merging import merge_by_day
 from chattertape.sources.tables import scan_table
@@ -69,7 +69,9 @@ def refresh_mart(mart: Dataset, history: DataFrame, new: DataFrame, log_folder:
     """
     days = days_of(touched_days(history, new), "day")
     rebuilt = mart_of_days(history.unionByName(new), days)
-    compared = stash(compare_marts(mart.read_days(new.sparkSession, days), rebuilt), log_folder)
+    compared = record_run(
+        compare_marts(mart.read_days(new.sparkSession, days), rebuilt), log_folder
+    )
     mart.replace_days(compared.where(F.col("mentions").isNotNull()), days)
     return compared.where(F.col("change").isNotNull())
 

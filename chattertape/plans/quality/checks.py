@@ -11,7 +11,7 @@ from chattertape.operators.joins import join_lookup
 from chattertape.operators.listings import with_batch
 from chattertape.schemas import BATCH_KEY, DOUBLE, STRING
 from chattertape.sources.datasets import route
-from chattertape.sources.folders import stash, work_folder
+from chattertape.sources.folders import record_run, work_folder
 from chattertape.sources.json_lines import parse_json_lines
 from chattertape.sources.tables import scan_table
 
@@ -43,7 +43,7 @@ def gate_files(lines: DataFrame, root: str) -> DataFrame:
     report = quality.validate(parsed, checks, ["file_name"]).select(
         "file_name", "check_name", "failures", "passed", F.col("all_passed").alias("batch_passed")
     )
-    report = stash(report, f"{root}/gate_runs")
+    report = record_run(report, f"{root}/gate_runs")
     failed = report.where(~F.col("batch_passed")).select("file_name", "batch_passed").distinct()
     judged = join_lookup(lines, failed, "file_name", "left").fillna({"batch_passed": True})
     route(judged, f"{root}/batches", released=F.col("batch_passed"), held=~F.col("batch_passed"))

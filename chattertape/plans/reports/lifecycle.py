@@ -4,16 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.records import engagement
-from chattertape.functions.times import (
-    MICROS_PER_SECOND,
-    SECONDS_PER_HOUR,
-    hour_number,
-    hour_start,
-    minute_number,
-)
+from chattertape.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, hour_number, hour_start
 from chattertape.operators.listings import with_batch, with_place
 from chattertape.operators.posts import fill_text
-from chattertape.operators.sequences import collapse_runs, streak_id, with_previous
+from chattertape.operators.sequences import collapse_runs, streak_id, time_slice, with_previous
 from chattertape.sources.tables import scan_table
 
 FETCH_ORDER = ("fetched_at", "fetch_seq")
@@ -31,7 +25,7 @@ def text_versions(listing: DataFrame) -> DataFrame:
     """
     text = ["title", "selftext"]
     fetches = fill_text(_fetches(listing, *text))
-    return collapse_runs(fetches, ["id"], FETCH_ORDER, minute_number("fetched_at"), text).select(
+    return collapse_runs(fetches, ["id"], FETCH_ORDER, time_slice("fetched_at"), text).select(
         "id",
         F.col("run").cast("int").alias("version"),
         *text,
@@ -45,18 +39,18 @@ def engagement_gains(listing: DataFrame) -> DataFrame:
     """For each fetch but a post's first, the engagement gained since the one before."""
     fetches = _fetches(listing, engagement().alias("engagement"))
     steps = with_previous(
-        fetches, ["id"], FETCH_ORDER, minute_number("fetched_at"), ["fetched_at", "engagement"]
+        fetches, ["id"], FETCH_ORDER, time_slice("fetched_at"), ["fetched_at", "engagement"]
     )
     gain = F.col("engagement") - F.col("previous.engagement")
     micros = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
-    hours = micros / (MICROS_PER_SECOND * SECONDS_PER_HOUR)
+    rate = F.try_divide(gain * float(MICROS_PER_SECOND * SECONDS_PER_HOUR), micros)
     return steps.where(F.col("previous").isNotNull()).select(
         "fetch_seq",
         "id",
         "fetched_at",
         "engagement",
         gain.alias("gain"),
-        F.try_divide(gain, hours).alias("gain_per_hour"),
+        rate.alias("gain_per_hour"),
     )
 
 

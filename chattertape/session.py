@@ -9,7 +9,6 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -69,5 +68,5 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    return spark.range(0).selectExpr(*nulls).limit(0)

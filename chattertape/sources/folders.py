@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,15 +75,23 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(to_path(folder), True)
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def stash(rows: DataFrame, folder: str) -> DataFrame:
     """Compute ``rows`` once into a new table inside ``folder`` and read them back.
 
     This cuts lineage as a checkpoint does. In addition, readers can prune columns, and the
     optimizer learns the true size, on which it bases the choice to broadcast.
     """
-    path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def record_run(report: DataFrame, log: str) -> DataFrame:
+    """Add this run's report to the table ``log``, whose column ``run`` sorts by time; return it."""
+    return _store(report, f"{log}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
 
 
 def journaled(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from chattertape import schemas
 from chattertape.sources.datasets import Dataset
+from chattertape.sources.folders import exists
 from chattertape.sources.raw_table import raw_table
 
 TARGETS = ("dev", "prod")
@@ -43,3 +44,10 @@ class Warehouse:
         table = self.table(name)
         table.rebuild(rows, arranged=arranged)
         return table.read(rows.sparkSession)
+
+    def create_views(self, spark: SparkSession) -> None:
+        """Make every stored table, as it is now, available to ``spark.sql`` under its name."""
+        for name in ("raw_posts", *_MODELS):
+            table = self.table(name)
+            if exists(spark, table.path):
+                table.read(spark).createOrReplaceTempView(name)

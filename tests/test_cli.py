@@ -51,8 +51,14 @@ def test_a_refresh_takes_its_settings_and_signals_a_failed_hour(cli, spark, tmp_
     rows = [listing_row(seq, f"2024-03-09 {time}", post) for seq, time, post in fetches]
     listings = table_path(write_tables(tmp_path, listings=rows), "listings")
     assert cli("refresh", listings=listings, root=root, forums="STOCKS", cap=1) == 1
-    mart = spark.read.parquet(f"{root}/dev/marts/mart")
-    assert rows_of(mart, "ticker", "mentions") == [("ABC", 1), ("RALLY", 1)]
+    assert cli("sql", "SELECT ticker, mentions FROM mart", root=root, output=f"{root}/out") == 0
+    assert rows_of(spark.read.parquet(f"{root}/out")) == [("ABC", 1), ("RALLY", 1)]
+
+
+def test_a_missing_table_is_a_usage_error(cli, root, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli("transform", root=root)
+    assert "there is no table at" in capsys.readouterr().err
 
 
 def test_raw_snappy_files_are_loaded_from_their_folders(cli, spark, tmp_path, root):

@@ -55,6 +55,8 @@ def test_a_second_run_writes_nothing(spark, root):
     again = ingest(fetched, FORUMS, root)
     assert set(rows_of(again, "status", "landed")) == {("known", 0), ("failed", 0), ("empty", 0)}
     assert data_files(root) == before
+    runs = spark.read.parquet(f"{root}/ingest_runs").groupBy("run").sum("landed")
+    assert [landed > 0 for _, landed in rows_of(runs)] == [True, False]
 
 
 def test_a_failed_batch_writes_nothing_and_names_its_check(spark, root):

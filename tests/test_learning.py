@@ -76,6 +76,27 @@ def test_held_out_verdicts_teach_the_model_nothing(spark, root):
     assert label == "POSITIVE" and experiment.scores["model_accuracy"] == 0
 
 
+def test_the_learned_mart_sees_a_negation_that_the_word_lists_miss(spark, tmp_path):
+    verdicts = {"AAA not buy": "NEGATIVE", "BBB must buy": "POSITIVE", "CCC CCC holding": "NEUTRAL"}
+    raw = [raw_row(f"{text}{n}", text) for text in verdicts for n in range(12)]
+    labels = [{"post_id": row["id"], "sentiment": verdicts[row["title"]]} for row in raw[::2]]
+    raw.append(raw_row(None, None, None, selftext="AAA not buy", engagement=None))
+    mart = sentiment.learned_sentiment_mart(
+        spark, write_tables(tmp_path, raw_posts=raw, post_labels=labels)
+    )
+    stocks = mart.where("ticker IN ('AAA', 'BBB', 'CCC')").drop("date")
+    expected = [
+        ("AAA", 12, -1.0, 12), ("AAA", 1, -1.0, None), ("BBB", 12, 1.0, 12), ("CCC", 24, 0.0, 24)
+    ]
+    assert_same_rows(stocks, expected)
+
+
+def test_the_learned_mart_differs_from_the_plain_one_in_sentiment_alone(spark, sample_dir):
+    expected = run_sql(sample_dir, f"WITH {sql.MODELS} SELECT * EXCLUDE (avg_sentiment) FROM mart")
+    mart = sentiment.learned_sentiment_mart(spark, sample_dir)
+    assert_same_rows(mart.drop("avg_sentiment"), expected)
+
+
 def assert_every_ticker_is_marked(predictions, data_dir):
     query = f"""WITH {sql.MODELS}
         SELECT DISTINCT id, unnest({sql.tickers_in(sql.upper("text"))}), {SPLIT} FROM winners"""
