@@ -6,7 +6,7 @@ from chattertape.plans.ingest import preview, upkeep
 from chattertape.plans.learning import engagement, segments
 from chattertape.plans.learning import sentiment as learning_sentiment
 from chattertape.plans.learning import tickers, topics
-from chattertape.plans.models import build, incremental, refresh, tables
+from chattertape.plans.models import build, incremental, refresh, tables, upsert
 from chattertape.plans.quality import checks, monitoring, reconcile
 from chattertape.plans.reports import dashboard, estimates, lifecycle, network, prices
 from chattertape.plans.reports import sentiment as reports_sentiment
@@ -40,12 +40,12 @@ _JOBS = (
     build.check_staged_posts,
     build.rebuild_from_batches,
     incremental.incremental_mart_refresh,
-    incremental.upsert_staged_posts,
     refresh.hourly_refresh,
     tables.stage_posts,
     tables.stage_tickers,
     tables.stock_mentions,
     tables.listed_symbol_mentions,
+    upsert.upsert_staged_posts,
     # Quality
     checks.validate_batches,
     checks.check_not_null,

@@ -1,119 +1,119 @@
-"""Applying new raw rows to stored tables, rewriting only the creation days that they touch."""
+"""A mart that is kept current by arithmetic instead of being rebuilt.
 
-from collections.abc import Collection
-from datetime import date
+Late and edited posts touch nearly every recent day, so computing the touched days again would
+cost about as much as a rebuild. Here only the texts of the posts that change are searched: the
+version that wins is added to the stored totals, and the one that it replaces is subtracted.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape import schemas
+from chattertape.functions.records import zero_if_null
 from chattertape.functions.times import epoch_to_date
 from chattertape.operators.joins import join_null_safe
-from chattertape.operators.mentions import mention_mart, ticker_mentions
-from chattertape.operators.posts import (
-    VERSION_ORDER,
-    latest_versions,
-    staged_posts,
-    staged_posts_of_days,
-)
+from chattertape.operators.mentions import explode_tickers, score_sum, with_sentiment
+from chattertape.operators.posts import VERSION_ORDER, latest_versions
 from chattertape.plans.inputs import fresh_warehouse
-from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import record_run, scratch_folder, stash, work_folder
-from chattertape.sources.json_lines import parse_records
-from chattertape.sources.merging import merge_by_day
+from chattertape.sources.datasets import days_of
+from chattertape.sources.folders import journaled, scratch_folder, stash
 from chattertape.sources.tables import scan_table
+from chattertape.sources.warehouse import Warehouse
 
 _MEASURES = ("mentions", "avg_sentiment", "total_engagement")
-
-
-def touched_days(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Each creation ``day`` whose posts may change when ``new`` raw rows join ``history``.
-
-    For each post in ``new`` these are its day before and its day after. Both follow from the
-    greatest ``created_utc``, so only that column and ``id`` are read.
-    """
-    incoming = new.groupBy("id").agg(F.max("created_utc").alias("offered"))
-    earlier = join_null_safe(history, incoming.select("id"), ["id"], "left_semi")
-    earlier = earlier.groupBy("id").agg(F.struct(F.max("created_utc").alias("time")).alias("held"))
-    after = F.greatest("offered", "held.time")
-    before = F.when(F.col("held").isNotNull(), F.col("held.time")).otherwise(after)
-    moves = join_null_safe(incoming, earlier, ["id"], "left")
-    times = moves.select(F.explode(F.array(before, after)).alias("time"))
-    return times.select(epoch_to_date(F.col("time")).alias("day")).distinct()
-
-
-def mart_of_days(raw: DataFrame, days: Collection[date | None]) -> DataFrame:
-    """The rows that a full rebuild of the mart would have on ``days``."""
-    return mention_mart(ticker_mentions(staged_posts_of_days(raw, days)))
-
-
-def compare_marts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Every ticker and date of either mart with its new measures and its ``change``, if any."""
-    key = ["ticker", "date"]
-    old, new = F.col("old"), F.col("new")
-    both = join_null_safe(
-        before.select(*key, F.struct(*_MEASURES).alias("old")),
-        after.select(*key, F.struct(*_MEASURES).alias("new")),
-        key,
-        "full",
+_SUMS = ("count", "scores", "engagement", "engaged")
+
+
+def _sum_up(versions: DataFrame) -> DataFrame:
+    """What raw versions with a ``sign`` add to, or take from, each ticker and date."""
+    sign, engagement = F.col("sign"), F.col("engagement")
+    posts = with_sentiment(versions).withColumn("date", epoch_to_date(F.col("created_utc")))
+    by_day = explode_tickers(posts).groupBy("ticker", "date")
+    return by_day.agg(
+        F.sum(sign).alias("count"),
+        F.sum(sign * F.col("sentiment_score")).alias("scores"),
+        F.sum(sign * zero_if_null(engagement)).alias("engagement"),
+        F.sum(sign * engagement.isNotNull().cast("int")).alias("engaged"),
     )
-    change = F.when(old.isNull(), "insert").when(new.isNull(), "delete").when(old != new, "update")
-    return both.select(*key, change.alias("change"), "new.*")
 
 
-def refresh_mart(mart: Dataset, history: DataFrame, new: DataFrame, log_folder: str) -> DataFrame:
-    """Bring a mart of ``history`` up to date with ``new`` raw rows; store and return the changes.
-
-    The touched days are computed afresh from the raw rows. That retracts replaced versions, and
-    lets a refresh that was cut short simply be repeated.
-    """
-    days = days_of(touched_days(history, new), "day")
-    rebuilt = mart_of_days(history.unionByName(new), days)
-    compared = record_run(
-        compare_marts(mart.read_days(new.sparkSession, days), rebuilt), log_folder
+def _sums_of(mart: DataFrame) -> DataFrame:
+    """The sums behind stored rows, with their measures as ``old``."""
+    return mart.select(
+        "ticker",
+        "date",
+        F.col("mentions").alias("count"),
+        score_sum().alias("scores"),
+        zero_if_null("total_engagement").alias("engagement"),
+        "engaged",
+        F.struct(*_MEASURES).alias("old"),
     )
-    mart.replace_days(compared.where(F.col("mentions").isNotNull()), days)
-    return compared.where(F.col("change").isNotNull())
-
 
-def latest_posts_table(root: str) -> Dataset:
-    """The winning raw row of each post, unchanged, so that later rows can be compared with it."""
-    return Dataset(f"{root}/latest_posts", schemas.LATEST_POSTS, ["created_date"])
 
-
-def latest_posts(raw: DataFrame) -> DataFrame:
-    return latest_versions(raw).withColumn("created_date", epoch_to_date(F.col("created_utc")))
+def _with_measures(sums: DataFrame) -> DataFrame:
+    """The mart's measures from the sums; all are null where no mention is left."""
+    return sums.withColumns(
+        {
+            "mentions": F.nullif("count", F.lit(0)),
+            "avg_sentiment": F.try_divide("scores", "count"),
+            "total_engagement": F.when(F.col("engaged") > 0, F.col("engagement")),
+        }
+    )
 
 
-def _choose_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each post's greatest version with the ``action`` it means; on a tie the stored one stays."""
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False))
-    )
-    posts = both.groupBy("post_id").agg(
-        F.max(F.struct(*VERSION_ORDER, "is_stored", "created_date")).alias("winner"),
-        F.some("is_stored").alias("was_stored"),
+def replaced_versions(history: DataFrame, new: DataFrame, folder: str) -> DataFrame:
+    """For each post whose winner ``new`` changes: that with ``sign`` 1, and the old one with -1."""
+    # Stored, the ids have a known size. If it allows a broadcast, the history is only scanned.
+    ids = stash(new.select("id").distinct(), folder)
+    contested = join_null_safe(history, ids, ["id"], "left_semi")
+    version = F.struct(*VERSION_ORDER)
+    both = contested.select("id", version.alias("before"), version.alias("after")).unionByName(
+        new.select("id", version.alias("after")), allowMissingColumns=True
     )
-    action = (
-        F.when(F.col("winner.is_stored"), "unchanged")
-        .when(F.col("was_stored"), "updated")
-        .otherwise("inserted")
+    posts = both.groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    signed = posts.where("NOT before <=> after").selectExpr(
+        "stack(2, after, 1, before, -1) AS (version, sign)"
     )
-    return posts.select("post_id", "winner.*", action.alias("action")).drop("is_stored")
+    return signed.where(F.col("version").isNotNull()).select("version.*", "sign")
 
 
-def upsert_posts(raw: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Merge raw rows into the table of latest posts; return the posts inserted or updated.
+def build_live_mart(raw: DataFrame, warehouse: Warehouse) -> None:
+    """Start the table ``live_mart`` afresh from all of ``raw``."""
+    winners = latest_versions(raw).withColumn("sign", F.lit(1))
+    warehouse.table("live_mart").rebuild(_with_measures(_sum_up(winners)))
 
-    Give each merge its own ``run_id``, and reuse it only to finish one that was cut short.
+
+def refresh_live_mart(
+    history: DataFrame, new: DataFrame, warehouse: Warehouse, run_id: str
+) -> DataFrame:
+    """Apply ``new`` raw rows to the live mart of ``history``, and return the rows that change.
+
+    ``change`` is ``insert``, ``update`` or ``delete``. Only dates whose totals move are rewritten.
+    The outcome is journaled under ``run_id`` first, so a repeat with the same id finishes a
+    refresh that was cut short instead of counting the rows twice.
     """
-    with scratch_folder(raw.sparkSession) as scratch:
-        incoming = stash(latest_posts(raw), scratch)
-        journal = f"{root}/journal/upsert-{run_id}"
-        merged = merge_by_day(
-            latest_posts_table(root), incoming, "post_id", _choose_versions, journal
-        )
-    return merged.where(F.col("action") != "unchanged").select("post_id", "action")
+    spark = new.sparkSession
+    mart = warehouse.table("live_mart")
+
+    def totals(scratch: str) -> DataFrame:
+        sums = _sum_up(replaced_versions(history, new, scratch))
+        delta = stash(sums.where(" OR ".join(f"{name} != 0" for name in _SUMS)), scratch)
+        stored = _sums_of(mart.read_days(spark, days_of(delta, "date")))
+        rows = stored.unionByName(delta, allowMissingColumns=True).groupBy("ticker", "date")
+        added = rows.agg(F.max("old").alias("old"), *(F.sum(name).alias(name) for name in _SUMS))
+        return _with_measures(added)
+
+    with scratch_folder(spark) as scratch:
+        journal = f"{warehouse.root}/journal/{warehouse.target}-mart-{run_id}"
+        after = journaled(spark, journal, lambda: totals(scratch))
+    mart.replace_days(after.where(F.col("count") > 0), days_of(after, "date"))
+
+    change = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("count") == 0, "delete")
+        .when(F.col("old") != F.struct(*_MEASURES), "update")
+    )
+    changes = after.select("ticker", "date", change.alias("change"), *_MEASURES)
+    return changes.where(F.col("change").isNotNull())
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +123,5 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("ingest_date") == F.lit(newest).cast("date")
     history = raw.where(~is_new)
     warehouse = fresh_warehouse(spark, data_dir, "incremental_mart_refresh")
-    mart = warehouse.table("mart")
-    mart.rebuild(mention_mart(ticker_mentions(staged_posts(history))))
-    return refresh_mart(mart, history, raw.where(is_new), f"{warehouse.root}/mart_changes")
-
-
-def upsert_staged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of latest posts after landed records were merged in, and what became of each."""
-    root = work_folder(spark, "upsert_staged_posts")
-    table = latest_posts_table(root)
-    table.rebuild(latest_posts(scan_table(spark, data_dir, "raw_posts")))
-    records = parse_records(scan_table(spark, data_dir, "batch_lines")).where("valid")
-    changed = upsert_posts(records, root, "landed")
-    posts = join_null_safe(table.read(spark), changed, ["post_id"], "left")
-    return posts.drop("created_date").fillna({"action": "unchanged"})
+    build_live_mart(history, warehouse)
+    return refresh_live_mart(history, raw.where(is_new), warehouse, "newest")

@@ -64,6 +64,8 @@ MENTIONS = fields(
     sentiment_score=DOUBLE,
 )
 MART = fields(ticker=STRING, date=DATE, mentions=LONG, avg_sentiment=DOUBLE, total_engagement=LONG)
+# The mart in a form that can be subtracted from: ``engaged`` counts mentions with an engagement.
+LIVE_MART = fields(MART, engaged=LONG)
 SYMBOL_MART = fields(
     symbol=STRING, date=DATE, posts=LONG, avg_sentiment=DOUBLE, total_engagement=LONG
 )

@@ -1,5 +1,6 @@
 """A partitioned folder of files with a declared schema, and the ways the jobs write to one."""
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -11,8 +12,9 @@ from pyspark.sql.types import StructType
 from chattertape.session import empty_frame, session_defaults
 from chattertape.sources import folders
 
-# Spark's folder name for a null partition value.
+# How Spark names partition folders: its stand-in for null, and the characters that it escapes.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 # A small write is bound by the number of files that it opens, not by its bytes, so it should
 # not be coalesced into a single task.
@@ -27,6 +29,12 @@ _LOCAL_WRITE_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"
 _LOCAL_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 
+def _folder_name(column: str, value: object) -> str:
+    """Escaped, a value from the data can never lead to a folder outside its own dataset."""
+    text = _NULL_PARTITION if value in (None, "") else str(value)
+    return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Rows stored under ``path`` in one folder per value of ``partition_by``.
@@ -112,8 +120,7 @@ class Dataset:
             self.replace_exactly(rows, [(day,) for day in days], arranged=arranged)
 
     def _folder(self, values: Sequence) -> str:
-        names = [_NULL_PARTITION if value is None else value for value in values]
-        return "/".join([self.path, *map("{}={}".format, self.partition_by, names)])
+        return "/".join([self.path, *map(_folder_name, self.partition_by, values)])
 
     def _arrange(self, rows: DataFrame, arranged: bool) -> DataFrame:
         rows = rows.select(*self.schema.names)

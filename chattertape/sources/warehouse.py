@@ -16,6 +16,7 @@ _MODELS = {
     "posts": ("staging", schemas.POSTS, "created_date"),
     "mentions": ("staging", schemas.MENTIONS, "created_date"),
     "mart": ("marts", schemas.MART, "date"),
+    "live_mart": ("marts", schemas.LIVE_MART, "date"),
     "symbol_mart": ("marts", schemas.SYMBOL_MART, "date"),
 }
 
@@ -33,7 +34,7 @@ class Warehouse:
             raise ValueError(f"target must be one of {TARGETS}, not {self.target!r}")
 
     def table(self, name: str) -> Dataset:
-        """The table ``raw_posts``, ``posts``, ``mentions``, ``mart`` or ``symbol_mart``."""
+        """The table ``raw_posts``, or a modelled one such as ``posts`` or ``mart``."""
         if name == "raw_posts":
             return raw_table(self.raw_path)
         layer, schema, day = _MODELS[name]

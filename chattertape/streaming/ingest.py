@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattertape.functions.times import epoch_seconds, hour_number
 from chattertape.operators.listings import Forums
+from chattertape.operators.posts import touched_days
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
 from chattertape.plans.ingest.hourly import RECORD_SUMMARY, ingest
 from chattertape.plans.inputs import fresh_ingest_root
 from chattertape.plans.models.build import STEP_SCHEMA, transform
-from chattertape.plans.models.incremental import touched_days
 from chattertape.schemas import BATCH_KEY
 from chattertape.session import small_frame
 from chattertape.sources.datasets import Dataset, days_of

@@ -1,17 +1,17 @@
 """Keeping the ticker mart current from a stream of raw rows.
 
 A newer version of a post replaces the older one, whenever it comes, and may even move the post to
-another day. A streaming aggregation cannot take a row back, so each delivery is added to the
-stored history and the days it touches are computed again from there.
+another day. A streaming aggregation cannot take a row back, so the deliveries are kept as a stored
+history, in which each one finds the versions that it retracts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattertape.plans.models.incremental import mart_of_days, touched_days
-from chattertape.schemas import RAW_POSTS
-from chattertape.sources.datasets import Dataset, days_of
+from chattertape.plans.models.incremental import refresh_live_mart
+from chattertape.schemas import MART, RAW_POSTS
+from chattertape.sources.datasets import Dataset
 from chattertape.sources.folders import work_folder
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
@@ -19,32 +19,33 @@ from chattertape.streaming.replay import Replay
 from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery
 
 
-def _versions(root: str) -> Dataset:
-    return Dataset(f"{root}/versions", RAW_POSTS)
-
-
-def live_mart(root: str, target: str = "dev") -> Dataset:
-    return Warehouse(root, _versions(root).path, target).table("mart")
+def _warehouse(root: str, target: str) -> Warehouse:
+    return Warehouse(root, f"{root}/versions", target)
 
 
 def start_mart(
     raw: DataFrame, root: str, target: str = "dev", every: str | None = None
 ) -> StreamingQuery:
     """After each delivery, make the stored mart equal to a full rebuild from all rows so far."""
+    warehouse = _warehouse(root, target)
+    versions = Dataset(warehouse.raw_path, RAW_POSTS)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        append_once(_versions(root), delivered, delivery)
-        versions = by_delivery(_versions(root)).read(delivered.sparkSession)
+        append_once(versions, delivered, delivery)
+        stored = by_delivery(versions).read(delivered.sparkSession)
         is_new = F.col("delivery") == delivery
-        days = days_of(touched_days(versions.where(~is_new), versions.where(is_new)), "day")
-        live_mart(root, target).replace_days(mart_of_days(versions, days), days)
+        refresh_live_mart(stored.where(~is_new), stored.where(is_new), warehouse, str(delivery))
 
     return for_each_delivery(raw, handle, root, every)
 
 
+def current_mart(spark: SparkSession, root: str, target: str = "dev") -> DataFrame:
+    return _warehouse(root, target).table("live_mart").read(spark).select(MART.names)
+
+
 def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart after the raw rows arrived as a stream, in the order of their ingest days."""
     root = work_folder(spark, "stream_mart")
     replay = Replay(scan_table(spark, data_dir, "raw_posts"), root, F.unix_date("ingest_date"))
     replay.feed(lambda raw: start_mart(raw, root))
-    return live_mart(root).read(spark)
+    return current_mart(spark, root)

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chattertape.operators.mentions import ticker_mentions
-from chattertape.plans.models import build, incremental
+from chattertape.operators.posts import staged_posts, staged_posts_of_days, touched_days
+from chattertape.plans.models import build, incremental, upsert
 from chattertape.plans.models.build import all_ok, transform
 from chattertape.session import empty_frame
-from chattertape.sources.datasets import Dataset
+from chattertape.sources.datasets import Dataset, days_of
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import Warehouse
 from tests import odd_rows
@@ -87,41 +88,70 @@ def test_a_mistyped_raw_table_or_target_is_refused(spark, root):
         Warehouse(root, raw_path(root), "production")
 
 
-@pytest.mark.parametrize("new", [slice(1, None, 2), slice(0, None, 2), slice(19, 20)])
-def test_a_refreshed_mart_equals_a_full_rebuild(spark, root, new):
+def live_mart(spark, warehouse):
+    return warehouse.table("live_mart").read(spark).drop("engaged")
+
+
+def split_raw(spark, new):
     old = list(odd_rows.RAW_POSTS)
     del old[new]
-    history = table(spark, "raw_posts", old)
-    mart = Warehouse(root, raw_path(root)).table("mart")
-    mart.rebuild(full_mart(history))
-    incremental.refresh_mart(
-        mart, history, table(spark, "raw_posts", odd_rows.RAW_POSTS[new]), f"{root}/log"
-    )
-    assert_same_rows(mart.read(spark), full_mart(table(spark, "raw_posts", odd_rows.RAW_POSTS)))
+    return table(spark, "raw_posts", old), table(spark, "raw_posts", odd_rows.RAW_POSTS[new])
+
+
+SPLITS = [slice(1, None, 2), slice(0, None, 2), slice(20, 21)]
+
+
+@pytest.mark.parametrize("part", SPLITS)
+def test_a_refreshed_mart_equals_a_full_rebuild_even_if_repeated(spark, root, part):
+    history, new = split_raw(spark, part)
+    warehouse = Warehouse(root, raw_path(root))
+    incremental.build_live_mart(history, warehouse)
+    for _ in range(2):
+        incremental.refresh_live_mart(history, new, warehouse, "run")
+    assert_same_rows(live_mart(spark, warehouse), full_mart(history.union(new)))
+
+
+@pytest.mark.parametrize("part", SPLITS)
+def test_restaging_the_touched_days_equals_staging_everything(spark, part):
+    history, new = split_raw(spark, part)
+    days = days_of(touched_days(history, new), "day")
+    kept = [post for post in rows_of(staged_posts(history)) if post[-1] not in days]
+    restaged = rows_of(staged_posts_of_days(history.union(new), days))
+    assert_same_rows(kept + restaged, staged_posts(history.union(new)))
 
 
 def test_a_refresh_rewrites_only_the_days_it_touches(spark, root):
-    history = table(
-        spark, "raw_posts", [raw_row("moves", "ABC"), raw_row("stays", "DEF", "2024-01-05")]
-    )
-    mart = Warehouse(root, raw_path(root)).table("mart")
-    mart.rebuild(full_mart(history))
-    untouched = stored_files(f"{mart.path}/date=2024-01-05")
-    new = table(spark, "raw_posts", [raw_row("moves", "ABC", "2024-01-02")])
-    changes = incremental.refresh_mart(mart, history, new, f"{root}/log")
+    stays = raw_row("stays", "DEF", "2024-01-05")
+    history = table(spark, "raw_posts", [raw_row("moves", "ABC"), stays])
+    warehouse = Warehouse(root, raw_path(root))
+    incremental.build_live_mart(history, warehouse)
+    other_day = f"{warehouse.table('live_mart').path}/date=2024-01-05"
+    untouched = stored_files(other_day)
+    new = table(spark, "raw_posts", [raw_row("moves", "ABC", "2024-01-02"), stays])
+    changes = incremental.refresh_live_mart(history, new, warehouse, "run")
     assert rows_of(changes, "date", "change") == [(ONE, "delete"), (TWO, "insert")]
-    assert rows_of(mart.read(spark), "date") == [(TWO,), (date(2024, 1, 5),)]
-    assert stored_files(f"{mart.path}/date=2024-01-05") == untouched
+    assert rows_of(live_mart(spark, warehouse), "date") == [(TWO,), (date(2024, 1, 5),)]
+    assert untouched and stored_files(other_day) == untouched
+
+
+def test_retracting_the_only_engagement_leaves_null_and_not_zero(spark, root):
+    rows = [raw_row("a", "ABC", engagement=5), raw_row("b", "ABC", engagement=None)]
+    history = table(spark, "raw_posts", rows)
+    new = table(spark, "raw_posts", [raw_row("a", "ABC", engagement=None, ingest_date=TWO)])
+    warehouse = Warehouse(root, raw_path(root))
+    incremental.build_live_mart(history, warehouse)
+    changes = incremental.refresh_live_mart(history, new, warehouse, "run")
+    assert rows_of(changes) == [("ABC", ONE, "update", 2, 0.0, None)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_upserts_give_the_same_posts_in_any_order_and_when_repeated(spark, root, order):
     halves = [table(spark, "raw_posts", odd_rows.RAW_POSTS[start::2]) for start in order]
     for number, half in enumerate(halves):
-        incremental.upsert_posts(half, root, str(number))
-    assert incremental.upsert_posts(halves[0], root, "again").isEmpty()
-    stored = incremental.latest_posts_table(root).read(spark)
-    expected = incremental.latest_posts(table(spark, "raw_posts", odd_rows.RAW_POSTS))
+        upsert.upsert_posts(half, root, str(number))
+    assert upsert.upsert_posts(halves[0], root, "again").isEmpty()
+    stored = upsert.latest_posts_table(root).read(spark)
+    expected = upsert.latest_posts(table(spark, "raw_posts", odd_rows.RAW_POSTS))
     assert_same_rows(stored, expected.select(stored.columns))
 
 
@@ -130,13 +160,13 @@ def test_an_upsert_survives_a_stop_after_its_days_are_gone(spark, root, monkeypa
         dataset.rebuild(empty_frame(spark, dataset.schema))
         raise OSError("made-up failure")
 
-    incremental.upsert_posts(
+    upsert.upsert_posts(
         table(spark, "raw_posts", [raw_row("a", ""), raw_row("b", "")]), root, "1"
     )
     moved = table(spark, "raw_posts", [raw_row("a", "", "2024-01-02")])
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Dataset, "replace_days", lose_everything)
-        incremental.upsert_posts(moved, root, "2")
-    assert rows_of(incremental.upsert_posts(moved, root, "2")) == [("a", "updated")]
-    stored = incremental.latest_posts_table(root).read(spark)
+        upsert.upsert_posts(moved, root, "2")
+    assert rows_of(upsert.upsert_posts(moved, root, "2")) == [("a", "updated")]
+    stored = upsert.latest_posts_table(root).read(spark)
     assert rows_of(stored, "post_id", "created_date") == [("a", TWO), ("b", ONE)]

@@ -61,6 +61,17 @@ def test_a_replaced_day_without_rows_is_emptied_and_can_be_filled_again(spark, d
     assert_same_rows(days.read(spark), [("back", None), ("old", TWO)])
 
 
+def test_a_partition_value_cannot_lead_out_of_its_dataset(spark, tmp_path):
+    (tmp_path / "other").mkdir()
+    (tmp_path / "other" / "kept.txt").touch()
+    dataset = Dataset(str(tmp_path / "table"), SCHEMA, ["value"])
+    odd = [("x/../../other", ONE), ("*: 100%", ONE)]
+    dataset.rebuild(small_frame(spark, odd, SCHEMA))
+    dataset.replace_exactly(small_frame(spark, [], SCHEMA), [odd[0][:1]])
+    assert rows_of(dataset.read(spark)) == rows_of(dataset.read(spark, [odd[1][:1]])) == odd[1:]
+    assert (tmp_path / "other" / "kept.txt").exists()
+
+
 def test_a_crowded_day_is_written_by_several_tasks(spark, root):
     rows = spark.range(40_000, numPartitions=8).select(
         F.sha1(F.col("id").cast("string")).alias("value"), F.lit(ONE).alias("day")

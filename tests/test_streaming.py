@@ -130,7 +130,7 @@ def test_the_mart_equals_a_rebuild_after_every_delivery(spark, root, deliver):
         so_far += rows
         deliver(lambda raw: mart.start_mart(raw, root), "raw_posts", rows, crash=part == 1)
         assert_same_rows(
-            mart.live_mart(root).read(spark), full_mart(table(spark, "raw_posts", so_far))
+            mart.current_mart(spark, root), full_mart(table(spark, "raw_posts", so_far))
         )
 
 
