@@ -11,6 +11,7 @@ from chattertape.plans.quality import checks, monitoring, reconcile
 from chattertape.plans.reports import dashboard, estimates, lifecycle, network, prices
 from chattertape.plans.reports import sentiment as reports_sentiment
 from chattertape.plans.reports import symbols, trends
+from chattertape.plans.steps import extraction, modelling, storage
 from chattertape.streaming import ingest, listings
 from chattertape.streaming import loads as streaming_loads
 from chattertape.streaming import mart
@@ -105,6 +106,41 @@ _JOBS = (
     streaming_loads.stream_load_landing,
     streaming_loads.stream_parse_captures,
     mart.stream_mart,
+    # Steps
+    extraction.ingest_partition,
+    extraction.select_sources,
+    extraction.limit_per_source,
+    extraction.with_engagement,
+    extraction.drop_stickied,
+    extraction.filter_engagement,
+    extraction.permalink_url,
+    extraction.shape_records,
+    extraction.dedup_first,
+    extraction.exclude_landed,
+    modelling.cast_posts,
+    modelling.dedup_latest,
+    modelling.fill_text,
+    modelling.epoch_to_timestamp,
+    modelling.epoch_to_date,
+    modelling.post_text,
+    modelling.fold_case,
+    modelling.contains_word,
+    modelling.sentiment_label,
+    modelling.sentiment_score,
+    modelling.extract_tickers,
+    modelling.explode_tickers,
+    modelling.project_model,
+    modelling.mention_count,
+    modelling.avg_sentiment,
+    modelling.total_engagement,
+    storage.scan_table,
+    storage.scan_listings,
+    storage.union_sources,
+    storage.load_json,
+    storage.ensure_raw_table,
+    storage.read_manifest,
+    storage.write_manifest,
+    storage.sort_manifest,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}

@@ -56,13 +56,9 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     parsed = lines.withColumn("_pair", F.try_parse_json(wrapped))
 
     members = ", ".join(f"{name}: variant" for name in schema.names)
-    whole = F.try_variant_get("_pair", "$[1]", "long") == seal
-    parsed = parsed.withColumns(
-        {
-            "_whole": whole,
-            "_object": F.when(whole, F.try_variant_get("_pair", "$[0]", f"struct<{members}>")),
-        }
-    )
+    as_object = F.try_variant_get("_pair", "$[0]", f"struct<{members}>")
+    parsed = parsed.withColumn("_whole", F.try_variant_get("_pair", "$[1]", "long") == seal)
+    parsed = parsed.withColumn("_object", F.when(F.col("_whole"), as_object))
 
     kinds = F.struct(*(F.expr(_kind(field)) for field in schema))
     shape = (
@@ -71,11 +67,11 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .when(is_blank(line), "blank")
         .otherwise("malformed")
     )
-    values = [F.expr(_value(field)) for field in schema]
     # Coming out of a generator, the columns are computed once. As a plain projection they would
     # be inlined into every later filter, and the line parsed again for each mention of them.
-    result = F.inline(F.array(F.struct(shape.alias("shape"), "kinds", *values)))
-    return parsed.withColumn("kinds", kinds).select(*lines.columns, result)
+    once = F.inline(F.array(F.struct(shape.alias("shape"), kinds.alias("kinds"), "_object")))
+    values = map(_value, schema)
+    return parsed.select(*lines.columns, once).selectExpr("*", *values).drop("_object")
 
 
 def conforms_to(schema: StructType) -> Column:
