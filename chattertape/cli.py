@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from chattertape import schemas
 from chattertape.catalog import JOBS
 from chattertape.operators.listings import Forums
+from chattertape.plans.ingest.captures import split_captures
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
 from chattertape.plans.ingest.hourly import ingest
 from chattertape.plans.ingest.loads import load_files
 from chattertape.plans.ingest.upkeep import compact_in_place
-from chattertape.plans.models.build import Step, all_ok, transform
+from chattertape.plans.models.build import Step, all_ok, recover, transform
 from chattertape.plans.models.refresh import refresh
 from chattertape.plans.reports.dashboard import dashboard_tables
 from chattertape.session import get_session
-from chattertape.sources.landing import scan_snappy_files
-from chattertape.sources.listings import scan_listings
+from chattertape.sources.landing import hourly_lines, landing_path, scan_snappy_files
+from chattertape.sources.listings import scan_capture_files, scan_listings
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import TARGETS, Warehouse
 from chattertape.streaming.ingest import start_refresh
@@ -103,6 +104,20 @@ def _load(spark: SparkSession, args: Namespace) -> bool:
     return verdicts.where(F.col("status") != "loaded").isEmpty()
 
 
+def _captures(spark: SparkSession, args: Namespace) -> bool:
+    """Split files of captured answers into a typed listing and a quarantine."""
+    _, quarantine = split_captures(scan_capture_files(spark, args.files), args.root)
+    quarantine.groupBy("reason").count().show()
+    return quarantine.isEmpty()
+
+
+def _recover(spark: SparkSession, args: Namespace) -> bool:
+    """Restore the raw table and the models from the landing zone alone."""
+    lines = hourly_lines(landing_path(args.root), "snappy").require(spark)
+    _, steps = recover(lines, args.root, args.target)
+    return _show_steps(steps)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> bool:
     """Compact the landed files of days on which nothing lands any more."""
     compact_in_place(spark, args.root, [(day,) for day in args.days], args.run_id)
@@ -175,7 +190,13 @@ def build_parser() -> ArgumentParser:
     command("stream", _stream, extract, root, target).add_argument(
         "--every", help="keep running at this interval, such as '1 hour'; else stop when caught up"
     )
-    command("load", _load, root).add_argument("--files", required=True)
+    command("load", _load, root).add_argument(
+        "--files", required=True, help="holds ingest_date=<day>/ingest_hour=<hour> folders"
+    )
+    command("captures", _captures, root).add_argument(
+        "--files", required=True, help="holds polled_forum=<name> folders"
+    )
+    command("recover", _recover, root, target)
 
     compact = command("compact", _compact, root)
     compact.add_argument("--days", nargs="+", type=date.fromisoformat, required=True)

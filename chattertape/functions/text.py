@@ -64,7 +64,7 @@ def contains_word(text: Column, words: Sequence[str]) -> Column:
 def contains_phrase(text: Column, phrase: Column) -> Column:
     """Whether the text holds the row's own ``phrase`` literally, not as part of a longer word."""
     literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
-    pattern = F.concat(F.lit(r"(?<!\w)"), literal, F.lit(r"(?!\w)"))
+    pattern = F.format_string(_whole_word("%1$s"), literal)
     # A pattern that varies by row is compiled for each row, so a plain search goes first.
     return text.contains(phrase) & F.regexp_like(text, pattern)
 

@@ -14,6 +14,7 @@ from chattertape.sources.folders import stash
 
 # PageRank steps that run as one Spark job, between two looks at the error.
 _STEPS_PER_JOB = 10
+_MAX_JOBS = 100
 
 # A step does so little per arc that smaller tasks would spend their time being scheduled.
 _ARCS_PER_TASK = 500_000
@@ -76,8 +77,8 @@ def page_rank(
     graph has a real spectrum, so Chebyshev's semi-iteration applies (Golub and Varga, 1961). It
     needs about a third of the shuffles of plain power iteration.
     """
-    if not 0 <= damping < 1 or tolerance < 1e-13:
-        raise ValueError("damping must be in [0, 1) and tolerance within reach of doubles")
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("target")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("target")),
@@ -108,10 +109,11 @@ def page_rank(
             "next_boost": F.lit(2 / (2 - damping**2)),
         }
     )
-    error = 1.0
-    while error >= tolerance:
+    for _ in range(_MAX_JOBS):
         for _ in range(_STEPS_PER_JOB):
             ranks = _rank_step(ranks.join(flows, "node").coalesce(tasks), jump, damping)
         ranks = stash(ranks, folder)
-        error = ranks.agg(F.sum("residual")).first()[0] / (1 - damping)
-    return nodes.join(ranks, "node").select("node", "neighbors", F.col("earlier").alias("rank"))
+        # The residual bounds the error of the ranks that went into the last step.
+        if ranks.agg(F.sum("residual")).first()[0] < tolerance * (1 - damping):
+            return nodes.join(ranks, "node").selectExpr("node", "neighbors", "earlier AS rank")
+    raise RuntimeError(f"PageRank did not come within {tolerance}")

@@ -53,7 +53,7 @@ def scan_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts among all forums' captured answers, stored as one typed listing."""
     captures = classify_captures(scan_table(spark, data_dir, "capture_lines"))
     listing = Dataset(f"{work_folder(spark, 'scan_captures')}/listing", schemas.CAPTURED_POSTS)
-    listing.rebuild(captures.where(F.col("outcome") == "accepted"))
+    listing.append(captures.where(F.col("outcome") == "accepted"))
     return listing.read(spark)
 
 

@@ -49,7 +49,7 @@ def salvage_files(
     return records, problems.select(*place, "json_line")
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def screen_files(files: DataFrame) -> DataFrame:
     """For each raw Snappy file, its ``status`` in a load and the ``records`` that it adds."""
     counted = (
         parse_records(unpack_files(files))
@@ -75,7 +75,7 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def accepted_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files that :func:`judge_files` did not refuse."""
+    """The files that :func:`screen_files` did not refuse."""
     return files.join(verdicts.where(F.col("status") != "loaded"), "file_name", "left_anti")
 
 
@@ -93,7 +93,7 @@ def copy_to_gzip(files: DataFrame, root: str) -> Dataset:
 
 def load_files(files: DataFrame, root: str) -> DataFrame:
     """Replace whole raw days with the records of raw Snappy files; return each file's verdict."""
-    verdicts = record_run(judge_files(files), f"{root}/load_runs")
+    verdicts = record_run(screen_files(files), f"{root}/load_runs")
     copy_to_gzip(accepted_files(files, verdicts), root)
     hours = partitions_of(verdicts.where(F.col("records") > 0), BATCH_KEY)
     copies = hourly_records(copies_path(root), schemas.RAW_RECORD, "gzip")
@@ -140,7 +140,8 @@ def export_raw(raw: DataFrame, root: str) -> Dataset:
     schema = schemas.fields(ingest_date=schemas.DATE, json_line=schemas.STRING)
     export = Dataset(f"{root}/export", schema, ["ingest_date"], "text", text_options("gzip"))
     spread = raw.hint("rebalance", "ingest_date")
-    export.rebuild(spread.withColumn("json_line", record_json(schemas.RAW_RECORD)), arranged=True)
+    lines = spread.withColumn("json_line", record_json(schemas.RAW_RECORD))
+    export.replace_partitions(lines, arranged=True)
     return export
 
 

@@ -9,13 +9,14 @@ from chattertape import schemas
 from chattertape.operators.listings import merge_ids
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import Dataset, partitions_of
-from chattertape.sources.folders import journaled, work_folder
+from chattertape.sources.folders import journal_path, journaled, work_folder
 from chattertape.sources.json_lines import parse_ids
 from chattertape.sources.landing import hourly_lines, landing_path
 from chattertape.sources.manifests import clean_ids, read_numbered_manifest, write_manifest
 from chattertape.sources.tables import scan_table
 
 _ID_KEY = [*BATCH_KEY, "id"]
+_QUARANTINE = schemas.fields(schemas.LANDING_LINES, run=schemas.STRING)
 
 
 def repair_manifests(known: DataFrame, lines: DataFrame, root: str) -> DataFrame:
@@ -41,14 +42,15 @@ def _first_copies(lines: DataFrame) -> DataFrame:
 def compact(lines: DataFrame, root: str, run_id: str) -> DataFrame:
     """Replace the landing folders of ``lines`` with few files that hold each id's first line.
 
-    Lines without an id go to ``quarantine/<run_id>``. What is to be kept is journaled before any
+    Lines without an id go to the table ``quarantine``. What is to be kept is journaled before any
     folder is touched, and returned. After a stop, call again with the same ``run_id``: the
     folders are then written from the journal, so no record is lost.
     """
     spark = lines.sparkSession
-    kept = journaled(spark, f"{root}/journal/compaction-{run_id}", lambda: _first_copies(lines))
+    kept = journaled(spark, journal_path(root, "compaction", run_id), lambda: _first_copies(lines))
     usable = F.col("id").isNotNull()
-    Dataset(f"{root}/quarantine/{run_id}", schemas.LANDING_LINES).rebuild(kept.where(~usable))
+    quarantine = Dataset(f"{root}/quarantine", _QUARANTINE, ["run"])
+    quarantine.replace_partitions(kept.where(~usable).withColumn("run", F.lit(run_id)))
     landing = hourly_lines(landing_path(root), "snappy")
     landing.replace_exactly(kept.where(usable), partitions_of(kept, BATCH_KEY))
     return kept

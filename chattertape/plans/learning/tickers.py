@@ -44,7 +44,7 @@ def ticker_candidates(texts: DataFrame) -> DataFrame:
 
 
 def _clues() -> Column:
-    """The word itself identifies known words; its style and its run of vowels judge new ones."""
+    """A known word speaks for itself; for a new one, its style and its vowels decide."""
     shape = F.translate("ticker", "AEIOUBCDFGHJKLMNPQRSTVWXYZ", "v" * 5 + "c" * 21)
     return F.array(
         "ticker",
@@ -69,7 +69,7 @@ def fit_recognizer(examples: DataFrame) -> PipelineModel:
     return Pipeline(stages=stages).fit(rows.union(prior))
 
 
-def _judge_spellings(spellings: DataFrame, model: PipelineModel) -> DataFrame:
+def _classify_spellings(spellings: DataFrame, model: PipelineModel) -> DataFrame:
     scored = model.transform(spellings.withColumn("clues", _clues()))
     return scored.select(*spellings.columns, (F.col("prediction") == 1).alias("is_stock"))
 
@@ -80,7 +80,7 @@ def recognize_stocks(candidates: DataFrame, model: PipelineModel, folder: str) -
     The model sees nothing else, so it is asked once per spelling and not once per row.
     """
     spelling = ["ticker", "style"]
-    judged = _judge_spellings(candidates.select(spelling).distinct(), model)
+    judged = _classify_spellings(candidates.select(spelling).distinct(), model)
     stocks = stash(judged, folder).where("is_stock")
     return candidates.join(stocks, spelling, "left").fillna({"is_stock": False})
 
@@ -107,7 +107,7 @@ def recognition_experiment(
         F.sum(F.when(condition, F.col("count")).otherwise(0))
         for condition in (F.col("is_stock") & F.col("real"), F.col("is_stock"), F.col("real"))
     )
-    measures = _judge_spellings(examples.where(in_split("test")), model).agg(
+    measures = _classify_spellings(examples.where(in_split("test")), model).agg(
         F.try_divide(hits, claimed).alias("precision"),
         F.try_divide(hits, real).alias("recall"),
         F.try_divide(2 * hits, claimed + real).alias("f1"),

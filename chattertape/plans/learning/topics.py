@@ -30,7 +30,7 @@ def with_content_words(posts: DataFrame) -> DataFrame:
 
 
 def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> PipelineModel | None:
-    """Fit online LDA, in mini-batches that cover the posts twice; ``None`` if no word is common."""
+    """Fit online LDA on mini-batches drawn from all posts; ``None`` if no word is common."""
     counter = CountVectorizer(
         inputCol="words",
         outputCol="features",

@@ -20,7 +20,7 @@ from chattertape.session import small_frame
 from chattertape.sources.datasets import route
 from chattertape.sources.folders import work_folder
 from chattertape.sources.json_lines import parse_records
-from chattertape.sources.raw_table import raw_path, raw_table
+from chattertape.sources.raw_table import overwrite_days, raw_path
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 
@@ -97,7 +97,7 @@ def transform(
 
 
 def recover(lines: DataFrame, root: str, target: str = "dev") -> tuple[Warehouse, list[Step]]:
-    """Make a new raw table from landed lines alone, and build the models on it.
+    """Restore the raw table's days from landed lines alone, and build the models on it.
 
     Lines that are no records, or whose post would fail the checks, are put in quarantine.
     """
@@ -111,8 +111,8 @@ def recover(lines: DataFrame, root: str, target: str = "dev") -> tuple[Warehouse
         records=F.col("valid"),
         quarantine=F.col("shape") != "blank",
     )
+    overwrite_days(records, raw_path(root))
     warehouse = Warehouse(root, raw_path(root), target)
-    warehouse.table("raw_posts").rebuild(records)
     return warehouse, transform(lines.sparkSession, warehouse)
 
 
@@ -126,7 +126,7 @@ def check_staged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage freshly landed records and report the four checks that guard the later tables."""
     root = work_folder(spark, "check_staged_posts")
     records = parse_records(scan_table(spark, data_dir, "batch_lines")).where("valid")
-    raw_table(raw_path(root)).rebuild(records)
+    overwrite_days(records, raw_path(root))
     steps = {step.step: step for step in transform(spark, Warehouse(root, raw_path(root)))}
     checked = [steps[check.name] for check in post_checks()]
     return small_frame(spark, checked, STEP_SCHEMA).select(

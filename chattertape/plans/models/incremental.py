@@ -15,7 +15,7 @@ from chattertape.operators.mentions import explode_tickers, score_sum, with_sent
 from chattertape.operators.posts import VERSION_ORDER, latest_versions
 from chattertape.plans.inputs import fresh_warehouse
 from chattertape.sources.datasets import days_of
-from chattertape.sources.folders import journaled, scratch_folder, stash
+from chattertape.sources.folders import journal_path, journaled, scratch_folder, stash
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 
@@ -103,7 +103,7 @@ def refresh_live_mart(
         return _with_measures(added)
 
     with scratch_folder(spark) as scratch:
-        journal = f"{warehouse.root}/journal/{warehouse.target}-mart-{run_id}"
+        journal = journal_path(warehouse.root, f"{warehouse.target}-mart", run_id)
         after = journaled(spark, journal, lambda: totals(scratch))
     mart.replace_days(after.where(F.col("count") > 0), days_of(after, "date"))
 

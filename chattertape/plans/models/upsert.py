@@ -8,7 +8,7 @@ from chattertape.functions.times import epoch_to_date
 from chattertape.operators.joins import join_null_safe
 from chattertape.operators.posts import VERSION_ORDER, latest_versions
 from chattertape.sources.datasets import Dataset
-from chattertape.sources.folders import scratch_folder, stash, work_folder
+from chattertape.sources.folders import journal_path, scratch_folder, stash, work_folder
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.merging import merge_by_day
 from chattertape.sources.tables import scan_table
@@ -47,7 +47,7 @@ def upsert_posts(raw: DataFrame, root: str, run_id: str) -> DataFrame:
     """
     with scratch_folder(raw.sparkSession) as scratch:
         incoming = stash(latest_posts(raw), scratch)
-        journal = f"{root}/journal/upsert-{run_id}"
+        journal = journal_path(root, "upsert", run_id)
         merged = merge_by_day(
             latest_posts_table(root), incoming, "post_id", _choose_versions, journal
         )

@@ -140,14 +140,15 @@ class Dataset:
 
 
 def route(rows: DataFrame, path: str, **conditions: Column) -> list[DataFrame]:
-    """Split rows between named folders under ``path`` in one pass, and read each folder back.
+    """Split rows between named folders in one pass, and read each folder back.
 
     A row goes to the first folder whose condition it meets, and is not stored if it meets none.
+    Each run adds its own folders under ``path``, beside those of earlier runs.
     """
     folder = F.coalesce(*(F.when(met, name) for name, met in conditions.items()))
     rows = rows.withColumn("folder", folder).where(F.col("folder").isNotNull())
-    routed = Dataset(path, rows.schema, ["folder"])
-    routed.rebuild(rows, arranged=True)
+    routed = Dataset(folders.run_folder(path), rows.schema, ["folder"])
+    routed.append(rows, arranged=True)
     return [routed.read(rows.sparkSession, [(name,)]).drop("folder") for name in conditions]
 
 

@@ -4,6 +4,7 @@ Intermediate results are always written to shared storage, never kept on executo
 loses nothing when an executor goes away.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -14,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chattertape.session import is_local
 
+# The file that marks an attempt in a journal as complete.
+_FINISHED = "_FINISHED"
+
 
 def _hadoop(spark: SparkSession, path: str):
     """The Hadoop file system that Spark would use for ``path``, and the class of its paths."""
@@ -89,20 +93,34 @@ def stash(rows: DataFrame, folder: str) -> DataFrame:
     return _store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def run_folder(table: str) -> str:
+    """A new partition of ``table`` for this run. Its column, ``run``, sorts by time."""
+    return f"{table}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
 def record_run(report: DataFrame, log: str) -> DataFrame:
-    """Add this run's report to the table ``log``, whose column ``run`` sorts by time; return it."""
-    return _store(report, f"{log}/run={datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}")
+    """Add this run's report to the table ``log``, and read it back."""
+    return _store(report, run_folder(log))
+
+
+def journal_path(root: str, job: str, run_id: str | int) -> str:
+    """Where one run of a job keeps its journal."""
+    if not re.fullmatch(r"[\w-]+", str(run_id)):
+        raise ValueError(f"a run id takes letters, digits, '_' and '-' only, not {run_id!r}")
+    return f"{root}/journal/{job}-{run_id}"
 
 
 def journaled(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """The rows stored at ``path``, computed now unless an earlier attempt stored them whole.
+    """The rows journaled under ``path``, computed now unless an earlier attempt stored them whole.
 
     A job that changes its own input records its decision this way before it acts. A retry with
     the same path then repeats that decision, rather than deciding anew from half-changed data.
     """
-    if exists(spark, f"{path}/_SUCCESS"):
-        return spark.read.parquet(path)
-    rows = compute()
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.mode("overwrite").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    file_system, to_path = _hadoop(spark, path)
+    finished = file_system.globStatus(to_path(f"{path}/*/{_FINISHED}"))
+    if finished:
+        return spark.read.parquet(finished[0].getPath().getParent().toString())
+    attempt = f"{path}/{uuid.uuid4().hex}"
+    rows = _store(compute(), attempt)
+    file_system.create(to_path(f"{attempt}/{_FINISHED}")).close()
+    return rows

@@ -58,7 +58,10 @@ def read_landing(
 
 
 def scan_snappy_files(spark: SparkSession, path: str) -> DataFrame:
-    """Hourly folders of raw Snappy files, as rows like those of the table ``landing_files``."""
+    """Hourly folders of raw Snappy files, as rows like those of the table ``landing_files``.
+
+    Spark passes over files of zero bytes, so these do not appear.
+    """
     schema = (
         "path string, modificationTime timestamp, length long, content binary, "
         "ingest_date date, ingest_hour string"

@@ -20,7 +20,7 @@ from chattertape.plans.models.build import STEP_SCHEMA, transform
 from chattertape.schemas import BATCH_KEY
 from chattertape.session import small_frame
 from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import journaled
+from chattertape.sources.folders import journal_path, journaled
 from chattertape.sources.landing import read_landing
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.tables import scan_table
@@ -82,7 +82,7 @@ def start_refresh(
         days = None
         if not last_run.where((F.col("step") == "mart") & (F.col("status") == "ok")).isEmpty():
             # Journaled, because the refresh itself erases the old day of a post that moves.
-            journal = f"{root}/journal/refresh-{delivery}"
+            journal = journal_path(root, "refresh", delivery)
             touched = journaled(spark, journal, lambda: _days_to_refresh(batches, warehouse))
             days = days_of(touched, "day")
         steps = small_frame(spark, transform(spark, warehouse, days), STEP_SCHEMA)

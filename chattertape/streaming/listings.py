@@ -12,7 +12,7 @@ from chattertape.operators.listings import drop_stickied, with_engagement
 from chattertape.operators.mentions import named_symbols
 from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import scratch_folder, stash, work_folder
+from chattertape.sources.folders import journal_path, scratch_folder, stash, work_folder
 from chattertape.sources.merging import merge_by_day
 from chattertape.sources.tables import scan_table
 from chattertape.streaming.replay import Replay
@@ -137,7 +137,7 @@ def start_tracker(listings: DataFrame, root: str, every: str | None = None) -> S
     def handle(fetches: DataFrame, delivery: int) -> None:
         with scratch_folder(fetches.sparkSession) as scratch:
             incoming = stash(_states_of(fetches), scratch)
-            journal = f"{root}/journal/tracker-{delivery}"
+            journal = journal_path(root, "tracker", delivery)
             merge_by_day(_post_states(root), incoming, "id", _merge_states, journal)
 
     return for_each_delivery(listings, handle, root, every)

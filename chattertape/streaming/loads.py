@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattertape import schemas
 from chattertape.functions.times import epoch_seconds, hour_number, hour_start
-from chattertape.plans.ingest.loads import accepted_files, judge_files, nonblank_lines
+from chattertape.plans.ingest.loads import accepted_files, nonblank_lines, screen_files
 from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset
 from chattertape.sources.folders import work_folder
@@ -36,7 +36,7 @@ def start_file_loader(files: DataFrame, root: str, every: str | None = None) ->
     log = load_log(root)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        append_once(log, judge_files(delivered), delivery)
+        append_once(log, screen_files(delivered), delivery)
         verdicts = by_delivery(log).read(delivered.sparkSession, [(delivery,)])
         records = load_json(nonblank_lines(accepted_files(delivered, verdicts)))
         append_once(raw_table(raw_path(root)), records, delivery)

@@ -63,9 +63,8 @@ def verdict(file):
     records = [record(line) for line in lines if line.strip()]
     if None in records:
         return "rejected", [], records.count(None)
-    return "loaded", [
-        (*(r[name] for name in RECORD_TYPES), file["ingest_date"]) for r in records
-    ], 0
+    rows = [(*(r[name] for name in RECORD_TYPES), file["ingest_date"]) for r in records]
+    return "loaded", rows, 0
 
 
 def exact_page_rank(edges, damping=0.85):

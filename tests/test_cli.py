@@ -6,6 +6,7 @@ import pytest
 
 from chattertape.catalog import JOBS
 from chattertape.cli import main
+from chattertape.plans.ingest.hourly import ingest
 from chattertape.plans.reports import sql
 from chattertape.sources.raw_table import raw_path, raw_table
 from chattertape.sources.tables import table_path
@@ -16,6 +17,7 @@ from tests.helpers import (
     rows_of,
     run_sql,
     snappy_file,
+    table,
     write_tables,
 )
 
@@ -74,3 +76,20 @@ def test_a_job_writes_its_result_but_never_over_existing_files(cli, spark, odd_d
     assert rows_of(spark.read.parquet(root), "id") == [("up",)]
     with pytest.raises(Exception, match="already exists"):
         cli("run", "check_engagement_range", data_dir=odd_dir, output=root)
+
+
+def test_captured_answers_are_split_and_earlier_runs_are_kept(cli, spark, tmp_path, root):
+    folder = Path(tmp_path, "files", "polled_forum=stocks")
+    folder.mkdir(parents=True)
+    (folder / "poll.jsonl").write_text('{"id": "a"}\n{"error": 429}\n')
+    for _ in range(2):
+        assert cli("captures", files=tmp_path / "files", root=root) == 1
+    stored = rows_of(spark.read.parquet(f"{root}/captures"), "folder", "id")
+    assert stored == [("listing", "a")] * 2 + [("quarantine", None)] * 2
+
+
+def test_the_tables_are_recovered_from_the_landing_zone(cli, spark, root):
+    listing = table(spark, "listings", [listing_row(1, "2024-03-09 10:00", "a")])
+    ingest(listing, ["stocks"], root, steps=["land"])
+    assert cli("recover", root=root) == 0
+    assert rows_of(spark.read.parquet(f"{root}/dev/marts/mart"), "ticker") == [("ABC",), ("RALLY",)]

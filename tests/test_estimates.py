@@ -37,9 +37,8 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     assert {row[0]: row[1] for row in found} == {forum: len(own) for forum, own in values.items()}
     for forum, n, *quantiles in found:
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles, strict=True):
-            first, last = bisect_left(
-                values[forum], estimate
-            ) + 1, bisect_right(values[forum], estimate)
+            first = bisect_left(values[forum], estimate) + 1
+            last = bisect_right(values[forum], estimate)
             slack = 0.001 * n + 1
             assert first <= last and first - slack <= share * n <= last + slack
 

@@ -111,7 +111,7 @@ def test_compaction_removes_copies_and_then_nothing(spark, root, landing):
     compact_in_place(spark, root, [(DAY,)], "first")
     assert_same_rows(landing.read(spark), COMPACTED)
     assert len(stored_files(f"{landing.path}/ingest_date={DAY}/ingest_hour=07")) == 1
-    assert rows_of(spark.read.parquet(f"{root}/quarantine/first")) == [(DAY, "09", '{"id": "cu')]
+    assert rows_of(spark.read.parquet(f"{root}/quarantine")) == [(DAY, "09", '{"id": "cu', "first")]
     again = compact_in_place(spark, root, [(DAY,)], "second")
     assert set(rows_of(again, "copies")) == {(1,)}
     assert_same_rows(landing.read(spark), COMPACTED)

@@ -90,14 +90,13 @@ def test_uniqueness_counts_repeated_values_and_ignores_nulls(spark):
 
 @pytest.mark.parametrize("max_broadcast", [0, 1 << 20])
 def test_phrases_match_with_and_without_a_broadcast(spark, max_broadcast):
-    texts = [(None, "the a.b co, the end"), ("1", "axb co & 日本x"), ("2", "a.b cow (&)")]
-    phrases = ["a.b co", "a.b", "the end", "&", "日本", " ", None]
+    texts = [(None, "the a.b co, the end"), ("1", "axb co & 日本x"), ("2", "a.b cow (&) 🚀 x🌙")]
+    phrases = ["a.b co", "a.b", "the end", "&", "日本", "🚀", "🌙", " ", None]
     found = match_phrases(
         frame(spark, "key text", texts), "key", frame(spark, "phrase", zip(phrases)), max_broadcast
     )
-    expected = [
-        (None, "a.b co"), (None, "a.b"), (None, "the end"), ("1", "&"), ("2", "a.b"), ("2", "&")
-    ]
+    held = {None: ["a.b co", "a.b", "the end"], "1": ["&"], "2": ["a.b", "&", "🚀"]}
+    expected = [(key, phrase) for key, own in held.items() for phrase in own]
     assert_same_rows(found.select("key", "phrase"), expected)
 
 

@@ -104,12 +104,16 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_journal_is_computed_again_only_if_it_is_incomplete(spark, root):
-    unfinished = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-    spark.range(9).write.options(**unfinished).parquet(root)
+    spark.range(9).write.parquet(f"{root}/attempt-that-was-cut-short")
     assert folders.journaled(spark, root, lambda: spark.range(2)).count() == 2
     assert folders.journaled(spark, root, lambda: spark.range(5)).count() == 2
 
 
+def test_a_run_id_cannot_lead_out_of_the_journal():
+    with pytest.raises(ValueError, match="run id"):
+        folders.journal_path("lake", "compaction", "x/../..")
+
+
 def test_manifest_lines_are_trimmed_and_a_missing_manifest_is_empty(spark, root):
     folder = Path(root, "manifests", "ingest_date=2024-01-01", "ingest_hour=07")
     folder.mkdir(parents=True)

@@ -50,9 +50,8 @@ def deliver(spark, tmp_path, monkeypatch):
         pq.write_table(arrow_table(name, rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
         stream = runtime.open_inbox(spark, str(inbox), INPUT_TABLES[name])
         if crash:
-            with monkeypatch.context() as patch, pytest.raises(
-                StreamingQueryException, match="made-up"
-            ):
+            failure = pytest.raises(StreamingQueryException, match="made-up")
+            with monkeypatch.context() as patch, failure:
                 for module in (ingest, listings, loads, mart):
                     patch.setattr(module, "for_each_delivery", crashing)
                 start(stream).awaitTermination()
@@ -171,9 +170,8 @@ def test_each_file_is_loaded_exactly_once(spark, root, deliver):
     deliver(start, "landing_files", files, crash=True)
     raw = raw_table(raw_path(root)).read(spark)
     assert rows_of(raw, "id", "ingest_date") == [(post, date(2024, 1, 1)) for post in "abb"]
-    assert rows_of(
-        loads.load_log(root).read(spark), "file_name", "records"
-    ) == [("1", 1), ("2", 2), ("3", 0)]
+    log = loads.load_log(root).read(spark)
+    assert rows_of(log, "file_name", "records") == [("1", 1), ("2", 2), ("3", 0)]
 
 
 def test_each_captured_line_is_stored_exactly_once(spark, root, deliver):
