@@ -28,4 +28,7 @@ def column_types(result):
 def test_job_returns_what_its_sql_states(spark, data_dir, job, sql):
     actual, expected = job(spark, data_dir).toArrow(), run_sql(data_dir, sql)
     assert column_types(actual) == column_types(expected)
-    assert_same_rows(actual, expected)
+    # Comparing row by row is slow, and needed only to allow for rounding or to show a difference.
+    order = [(name, "ascending") for name in actual.column_names]
+    if not actual.sort_by(order).equals(expected.cast(actual.schema).sort_by(order)):
+        assert_same_rows(actual, expected)
