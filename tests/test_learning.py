@@ -91,9 +91,9 @@ def test_the_learned_mart_sees_a_negation_that_the_word_lists_miss(spark, tmp_pa
     assert_same_rows(stocks, expected)
 
 
-def test_the_learned_mart_differs_from_the_plain_one_in_sentiment_alone(spark, sample_dir):
-    expected = run_sql(sample_dir, f"WITH {sql.MODELS} SELECT * EXCLUDE (avg_sentiment) FROM mart")
-    mart = sentiment.learned_sentiment_mart(spark, sample_dir)
+def test_the_learned_mart_differs_from_the_plain_one_in_sentiment_alone(spark, data_dir):
+    expected = run_sql(data_dir, f"WITH {sql.MODELS} SELECT * EXCLUDE (avg_sentiment) FROM mart")
+    mart = sentiment.learned_sentiment_mart(spark, data_dir)
     assert_same_rows(mart.drop("avg_sentiment"), expected)
 
 
