@@ -3,13 +3,29 @@
 They report per document what the operator did, with a digest in place of any text.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape.llm.corpus import read_table
+from chattertape.llm.corpus import read_table, store
+from chattertape.llm.decontamination import find_contamination
 from chattertape.llm.jaccard import near_duplicate_groups
+from chattertape.llm.katz import score_texts, train_katz
+from chattertape.llm.language import language_of, train_language_model
+from chattertape.llm.licenses import labels_of, scan_licenses
+from chattertape.llm.mixing import cyclic_weights, measure, mix_sources
 from chattertape.llm.substrings import remove_repeated_passages
 from chattertape.llm.suffix_array import remove_repeated_bytes
+from chattertape.llm.toxicity import toxicity_of, train_toxicity_model
+from chattertape.operators.joins import join_null_safe
+from chattertape.sources.folders import scratch_folder
+
+# The weights that the sources get in turn, in the order of their names.
+SOURCE_WEIGHTS = (3, 1, 2)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document is in one of several folds, which its id alone decides."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +50,72 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that share 85% of their four-word shingles, link by link."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and as a base for comparison the places that merely name one."""
+    scans = scan_licenses(read_table(spark, data_dir, "documents"))
+    named = F.col("named")
+    return scans.withColumn("named", F.filter("matches", lambda m: m["kind"] == "name")).select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(named["start"]).alias("first_word"),
+        F.array_max(named["start"]).alias("last_word"),
+        F.array_join(labels_of(named), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% takes, in two epochs at most, and from when."""
+    sizes = measure(read_table(spark, data_dir, "documents"))
+    mix = mix_sources(sizes, cyclic_weights(sizes, SOURCE_WEIGHTS), budget=1.5, max_epochs=2)
+    taken = mix.pieces.groupBy("doc_id").agg(
+        F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
+    )
+    rows = join_null_safe(sizes, mix.targets, ["source"]).join(taken, "doc_id", "left")
+    columns = ["doc_id", "size", "source_size", "target", "taken", "source", "first_slot"]
+    return rows.fillna({"taken": 0}).select(columns)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that never saw the quarter that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    language = language_of(F.col("text"), train_language_model(docs.where(~held_out)))
+    labelled = docs.select("doc_id", held_out.alias("held_out"), language.alias("language"))
+    return labelled.select("doc_id", "held_out", "language.*")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a machine that never saw the fifth that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    model = train_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    score = toxicity_of("text", model).alias("score")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a bigram model of all but the fifth that is ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
+    with scratch_folder(spark) as folder:
+        model = train_katz(docs.where(~held_out), folder, order=2, to_score=docs)
+        scores = store(score_texts(docs, model, folder))
+    return scores.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, with the item and where it stands."""
+    docs = read_table(spark, data_dir, "documents")
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark"))
