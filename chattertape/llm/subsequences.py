@@ -46,10 +46,11 @@ _SPELLING = _spelling_table()
 class Sentences(NamedTuple):
     """Texts as sets of ``words``: ``word[i]`` is in ``sentence[i]``, in order of sentence.
 
-    ``text`` tells which text each sentence is from.
+    ``hashes`` identify the words across batches, and ``text`` tells where each sentence is from.
     """
 
     words: Ragged
+    hashes: np.ndarray
     word: np.ndarray
     sentence: np.ndarray
     text: np.ndarray
@@ -92,7 +93,7 @@ def split_sentences(texts: Texts) -> Sentences:
     held = held[run_starts(held)]
     spelled = gather(texts.values, words.starts[places], words.ends[places] - words.starts[places])
     text = np.searchsorted(words.offsets, np.flatnonzero(begins), "right") - 1
-    return Sentences(spelled, held & 0xFFFFFFFF, held >> 32, text)
+    return Sentences(spelled, words.values[places], held & 0xFFFFFFFF, held >> 32, text)
 
 
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,34 +1,32 @@
 """Toxicity scores from a support vector machine with a subsequence string kernel.
 
-The kernel of two sentences adds up, over all pairs of their words, a power of the kernel in
+The kernel of two sentences adds up, over all pairs of their words, the cube of the kernel in
 :mod:`chattertape.llm.subsequences`. Nyström's method (Williams and Seeger, 2001) turns it into one
 feature per landmark word, on which a linear machine is trained. A sentence's margin is then a sum
-over its words, so each distinct word of a batch meets the landmarks only once. A text is as toxic
-as its worst sentence.
+over its words, so a task compares each distinct word with the landmarks only once. A text's score
+is calibrated from the margin of its worst sentence and from how much of it is toxic.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chattertape.llm.arrays import Ragged, gather, mix, offsets_of, run_starts
+from chattertape.llm.arrays import Ragged, chain, find, gather, mix, offsets_of, run_starts
 from chattertape.llm.corpus import labelled_sample
 from chattertape.llm.subsequences import Landmarks, Sentences, split_sentences
 from chattertape.llm.texts import Texts, map_texts
 
-# The power keeps the many faint likenesses in a sentence from adding up to a strong one.
-_POWER = 3
-
-# A cue is a word with so many times the rate in toxic texts that it has in clean ones.
+# A cue is a word with so many times the rate in toxic texts that it has in clean ones. The
+# evidence for that may come from all words that begin with the same few letters.
 _CUE_RATIO = 5
+_STEM_LENGTHS = range(4, 9)
 
-# Each cue is also shown to the machine in so many spellings with a stray letter.
-_RESPELLINGS = 24
+# The machine also sees so many cues with a stray letter in them.
+_RESPELLINGS = 500
 
-_MAX_CLEAN_SENTENCES = 30_000
+_MAX_REMEMBERED_WORDS = 1 << 19
+_MAX_CLEAN_SENTENCES = 15_000
 _PENALTY = 10.0
 _NEWTON_STEPS = 50
 
@@ -37,72 +35,94 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-class ToxicityModel(NamedTuple):
-    """A ``coefficient`` per landmark and a ``bias`` give margins; Platt's scaling gives scores."""
-
-    landmarks: Landmarks
-    coefficients: np.ndarray
-    bias: float
-    slope: float = 1.0
-    intercept: float = 0.0
-
-    def margins(self, sentences: Sentences, texts: int) -> np.ndarray:
-        """The margin of each text's worst sentence, from -1 to 1. Without words, it is the bias."""
-        pulls = np.zeros(len(sentences.words.offsets) - 1)
-        for rows, values in self.landmarks.compare(sentences.words):
-            pulls[rows] = np.einsum("ij,j->i", _sharpen(values), self.coefficients)
-        firsts = run_starts(sentences.text)
-        sums = np.bincount(sentences.sentence, pulls[sentences.word])
+class ToxicityModel:
+    """A ``coefficient`` per landmark and a ``bias`` give margins, which ``scaling`` makes scores."""
+
+    def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, bias: float):
+        self.landmarks, self.coefficients, self.bias = landmarks, coefficients, bias
+        self.scaling = np.zeros(3)
+        self._hashes, self._pulls = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+
+    def _word_pulls(self, sentences: Sentences) -> np.ndarray:
+        """What each word adds to a margin. The first words that come up are remembered."""
+        places = find(self._hashes, sentences.hashes).copy()
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._hashes) + np.arange(len(new))
+        pulls = np.concatenate([self._pulls, np.zeros(len(new), np.float32)])
+        for rows, values in self.landmarks.compare(_some(sentences.words, new)):
+            pulls[places[new[rows]]] = np.einsum("ij,j->i", _sharpen(values), self.coefficients)
+        self._hashes = np.append(self._hashes, sentences.hashes[new])[:_MAX_REMEMBERED_WORDS]
+        self._pulls = pulls[:_MAX_REMEMBERED_WORDS]
+        return pulls[places]
+
+    def evidence(self, sentences: Sentences, texts: int) -> np.ndarray:
+        """Per text: how toxic its worst sentence is, how densely such sentences come, and a 1."""
+        pulls = self._word_pulls(sentences)[sentences.word]
+        alarms = np.clip((np.bincount(sentences.sentence, pulls) + self.bias + 1) / 2, 0, 1) ** 2
         worst = np.zeros(texts)
-        worst[sentences.text[firsts]] = np.maximum.reduceat(sums, firsts)
-        return np.tanh(worst + self.bias)
+        np.maximum.at(worst, sentences.text, alarms)
+        words = np.bincount(sentences.text[sentences.sentence], minlength=texts)
+        per_hundred = 100 * np.bincount(sentences.text, alarms, texts) / (words + 100)
+        return np.column_stack([worst, np.tanh(per_hundred), np.ones(texts)])
 
     def score(self, texts: Texts) -> pa.Array:
-        margins = self.margins(split_sentences(texts), len(texts.offsets) - 1)
-        return pa.array(_sigmoid(self.slope * margins + self.intercept))
+        evidence = self.evidence(split_sentences(texts), len(texts.offsets) - 1)
+        return pa.array(_sigmoid((evidence * self.scaling).sum(axis=1)))
 
 
 def _sharpen(values: np.ndarray) -> np.ndarray:
-    sharpened = values.copy()
-    for _ in range(_POWER - 1):
-        sharpened *= values
-    return sharpened
+    """Cubed, the many faint likenesses in a sentence do not add up to a strong one."""
+    return values * values * values
 
 
 def _some(words: Ragged, numbers: np.ndarray) -> Ragged:
     return gather(words.values, words.offsets[numbers], np.diff(words.offsets)[numbers])
 
 
-def _find_cues(sentences: Sentences, toxic: np.ndarray, limit: int) -> np.ndarray:
-    """The words that go with the toxic label beyond chance, by the G-test, strongest first.
+def _association(terms: np.ndarray, texts: np.ndarray, toxic: np.ndarray, count: int) -> np.ndarray:
+    """The G statistic of each of ``count`` terms that leans toxic enough, and 0 for the others."""
+    held = np.sort(texts << 32 | terms)
+    held = held[run_starts(held)]
+    terms, share = held & 0xFFFFFFFF, toxic[texts].mean()
+    total, bad = np.bincount(terms, minlength=count), np.bincount(terms, toxic[held >> 32], count)
+    strength = 2 * sum(
+        seen * np.log(np.maximum(seen, 1) / (np.maximum(total, 1) * expected))
+        for seen, expected in ((bad, share), (total - bad, 1 - share))
+    )
+    return strength * (bad / share >= _CUE_RATIO * (total - bad) / (1 - share))
+
+
+def _find_cues(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
+    """The words that, or whose stems, go with the toxic label beyond chance; strongest first.
 
     Equal sentences count once, or every word of a much-copied toxic text would be a cue.
     """
     digests = np.add.reduceat(mix(sentences.word.view(np.uint64)), run_starts(sentences.sentence))
     original = np.isin(sentences.sentence, np.unique(digests, return_index=True)[1])
-    held = np.unique((sentences.text[sentences.sentence] << 32 | sentences.word)[original])
-    word, is_toxic = held & 0xFFFFFFFF, toxic[held >> 32]
-    if is_toxic.all() or not is_toxic.any():
+    word, text = sentences.word[original], sentences.text[sentences.sentence[original]]
+    if toxic[text].all() or not toxic[text].any():
         return word[:0]
-    share, texts = is_toxic.mean(), np.bincount(word)
-    bad = np.bincount(word, is_toxic)
-    strength = 2 * sum(
-        seen * np.log(np.maximum(seen, 1) / (texts * expected))
-        for seen, expected in ((bad, share), (texts - bad, 1 - share))
-    )
-    strength[bad / share < _CUE_RATIO * (texts - bad) / (1 - share)] = 0
-    # With few labels no word is significant among so many, and the strongest have to do.
-    cues = np.flatnonzero(strength > min(2 * np.log(len(texts)), 0.7 * strength.max()))
-    return cues[np.argsort(-strength[cues], kind="stable")[:limit]]
-
-
-def _choose_landmarks(words: Ragged, cues: np.ndarray, count: int) -> Ragged:
-    """The cues, and the other words most like them, from which they must be told apart."""
-    likeness = np.zeros(len(words.offsets) - 1)
-    for rows, values in Landmarks(_some(words, cues)).compare(words):
-        likeness[rows] = values.max(axis=1, initial=0)
-    likeness[cues] = 2
-    return _some(words, np.argsort(-likeness, kind="stable")[:count])
+    letters, offsets = sentences.words
+    own = best = _association(word, text, toxic, len(sentences.hashes))
+    stems = np.zeros(len(own), np.uint64)
+    for place in range(max(_STEM_LENGTHS)):
+        stems = chain(stems, letters[np.minimum(offsets[:-1] + place, offsets[1:] - 1)])
+        if place + 1 in _STEM_LENGTHS:
+            stem = np.unique(stems, return_inverse=True)[1]
+            best = np.maximum(best, _association(stem[word], text, toxic, len(own))[stem])
+    # With few labels nothing is significant among so many words, and the strongest have to do.
+    cues = np.flatnonzero((own > 0) & (best > min(2 * np.log(len(own)), 0.7 * best.max())))
+    return cues[np.argsort(-own[cues], kind="stable")]
+
+
+def _choose_landmarks(sentences: Sentences, cues: np.ndarray, count: int) -> Ragged:
+    """The strongest cues, and the harmless words that are most often mistaken for them."""
+    strongest = cues[: count - count // 3]
+    confusion = np.bincount(sentences.word) ** 0.25
+    for rows, values in Landmarks(_some(sentences.words, strongest)).compare(sentences.words):
+        confusion[rows] *= _sharpen(values.max(axis=1))
+    confusion[cues], confusion[strongest] = 0, np.inf
+    return _some(sentences.words, np.argsort(-confusion, kind="stable")[:count])
 
 
 def _with_stray_letters(words: Ragged, rng: np.random.Generator) -> Ragged:
@@ -138,13 +158,12 @@ def _fit_machine(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The slope and intercept of a weighted logistic regression with a slight ridge."""
-    rows = np.column_stack([margins, np.ones(len(margins))])
-    fitted = np.zeros(2)
+def _calibrate(rows: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Platt's scaling: a weighted logistic regression with a slight ridge."""
+    fitted = np.zeros(rows.shape[1])
     for _ in range(_NEWTON_STEPS):
         scores = _sigmoid(rows @ fitted)
-        curvature = (rows.T * weights * scores * (1 - scores)) @ rows + 0.1 * np.eye(2)
+        curvature = (rows.T * weights * scores * (1 - scores)) @ rows + 0.1 * np.eye(len(fitted))
         fitted -= np.linalg.solve(curvature, rows.T @ (weights * (scores - toxic)) + 0.1 * fitted)
     return fitted
 
@@ -159,31 +178,32 @@ def fit(
     """
     rng = np.random.default_rng(seed)
     sentences = split_sentences(texts)
-    cues = _find_cues(sentences, toxic, max(landmarks // 2, 1))
+    cues = _find_cues(sentences, toxic)
     if not len(cues):
-        odds = (weights[toxic].sum() + 0.5) / (weights[~toxic].sum() + 1)
-        nothing = Landmarks(_some(sentences.words, cues))
-        return ToxicityModel(nothing, np.zeros(0), 0.0, intercept=np.log(odds))
+        model = ToxicityModel(Landmarks(_some(sentences.words, cues)), np.zeros(0), -1.0)
+        model.scaling[-1] = np.log((weights[toxic].sum() + 0.5) / (weights[~toxic].sum() + 1))
+        return model
 
-    chosen = _choose_landmarks(sentences.words, cues, landmarks)
+    chosen = _choose_landmarks(sentences, cues, landmarks)
     index = Landmarks(chosen)
     scales, axes = np.linalg.eigh(_sharpen(index.kernel(chosen)).astype(np.float64))
     whitening = axes[:, scales > 1e-4] / np.sqrt(scales[scales > 1e-4])
 
     words = _sharpen(index.kernel(sentences.words))
-    cued = np.unique(sentences.sentence[np.isin(sentences.word, cues)])
+    is_cued = np.isin(sentences.word, cues) & toxic[sentences.text[sentences.sentence]]
     clean = np.flatnonzero(~toxic[sentences.text])
     closeness = np.bincount(sentences.sentence, words.max(axis=1)[sentences.word])
     hardest = clean[np.argsort(-closeness[clean], kind="stable")[:_MAX_CLEAN_SENTENCES]]
-    labelled = np.union1d(cued, hardest)
-    respelled = _with_stray_letters(_some(sentences.words, np.repeat(cues, _RESPELLINGS)), rng)
-    kernel = [_sentence_kernel(sentences, labelled, words), _sharpen(index.kernel(respelled))]
-    signs = np.append(np.where(toxic[sentences.text[labelled]], 1, -1), [1] * len(kernel[1]))
+    labelled = np.union1d(sentences.sentence[is_cued], hardest)
+    respelled = _some(sentences.words, rng.choice(sentences.word[is_cued], _RESPELLINGS))
+    respelled = _sharpen(index.kernel(_with_stray_letters(respelled, rng)))
+    kernel = np.concatenate([_sentence_kernel(sentences, labelled, words), respelled])
+    signs = np.append(np.where(toxic[sentences.text[labelled]], 1, -1), [1] * _RESPELLINGS)
 
-    fitted = _fit_machine(np.concatenate(kernel) @ whitening, signs)
-    model = ToxicityModel(index, whitening @ fitted[:-1], fitted[-1])
-    slope, intercept = _calibrate(model.margins(sentences, len(toxic)), toxic, weights)
-    return model._replace(slope=slope, intercept=intercept)
+    fitted = _fit_machine(kernel @ whitening, signs)
+    model = ToxicityModel(index, (whitening @ fitted[:-1]).astype(np.float32), fitted[-1])
+    model.scaling = _calibrate(model.evidence(sentences, len(toxic)), toxic, weights)
+    return model
 
 
 def train_toxicity_model(
@@ -191,7 +211,7 @@ def train_toxicity_model(
     labels: DataFrame,
     max_documents: int = 2000,
     max_document_bytes: int = 16_000,
-    landmarks: int = 96,
+    landmarks: int = 192,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from texts or single sentences whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
