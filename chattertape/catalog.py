@@ -6,13 +6,13 @@ from chattertape.plans.ingest import preview, upkeep
 from chattertape.plans.learning import engagement, segments
 from chattertape.plans.learning import sentiment as learning_sentiment
 from chattertape.plans.learning import tickers, topics
-from chattertape.plans.models import build, incremental, refresh, tables, upsert
+from chattertape.plans.models import build, incremental, publishing, refresh, tables, upsert
 from chattertape.plans.quality import checks, monitoring, reconcile
 from chattertape.plans.reports import dashboard, estimates, lifecycle, network, prices
 from chattertape.plans.reports import sentiment as reports_sentiment
 from chattertape.plans.reports import symbols, trends
 from chattertape.plans.steps import extraction, modelling, storage
-from chattertape.streaming import ingest, listings
+from chattertape.streaming import alerts, ingest, listings
 from chattertape.streaming import loads as streaming_loads
 from chattertape.streaming import mart
 
@@ -24,6 +24,7 @@ _JOBS = (
     extract.extract_posts,
     extract.ingest_funnel,
     hourly.ingest_listings,
+    hourly.ingest_captures,
     hourly.land_new_records,
     hourly.ingest_restart,
     ingest_loads.read_landing,
@@ -41,6 +42,8 @@ _JOBS = (
     build.check_staged_posts,
     build.rebuild_from_batches,
     incremental.incremental_mart_refresh,
+    publishing.publish_models,
+    publishing.warehouse_catalog,
     refresh.hourly_refresh,
     tables.stage_posts,
     tables.stage_tickers,
@@ -106,6 +109,7 @@ _JOBS = (
     streaming_loads.stream_load_landing,
     streaming_loads.stream_parse_captures,
     mart.stream_mart,
+    alerts.stream_failure_alerts,
     # Steps
     extraction.ingest_partition,
     extraction.select_sources,

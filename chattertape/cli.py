@@ -17,18 +17,20 @@ from chattertape.catalog import JOBS
 from chattertape.operators.listings import Forums
 from chattertape.plans.ingest.captures import split_captures
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
-from chattertape.plans.ingest.hourly import ingest
+from chattertape.plans.ingest.hourly import ingest, ingest_answers
 from chattertape.plans.ingest.loads import load_files
 from chattertape.plans.ingest.upkeep import compact_in_place
 from chattertape.plans.models.build import Step, all_ok, recover, transform
+from chattertape.plans.models.publishing import document_warehouse
 from chattertape.plans.models.refresh import refresh
 from chattertape.plans.reports.dashboard import dashboard_tables
 from chattertape.session import get_session
 from chattertape.sources.landing import hourly_lines, landing_path, scan_snappy_files
-from chattertape.sources.listings import scan_capture_files, scan_listings
+from chattertape.sources.listings import damaged_files, scan_capture_files, scan_listings
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import TARGETS, Warehouse
-from chattertape.streaming.ingest import start_refresh
+from chattertape.streaming.alerts import open_alerts, start_record_flow
+from chattertape.streaming.ingest import open_listings, refresh_failures, start_refresh
 from chattertape.streaming.runtime import open_inbox
 
 _ROWS_SHOWN = 50
@@ -58,10 +60,18 @@ def _settings(args: Namespace) -> ExtractSettings:
 
 
 def _show_batches(report: DataFrame) -> bool:
-    report.orderBy(*schemas.BATCH_KEY).show(_ROWS_SHOWN, truncate=False)
+    shown = report.select(*schemas.BATCH_KEY, "status", "extracted", "landed", "failed_checks")
+    shown.orderBy(*schemas.BATCH_KEY).show(_ROWS_SHOWN, truncate=False)
     return report.where(F.col("status") == "failed").isEmpty()
 
 
+def _show_problems(problems: DataFrame) -> bool:
+    if problems.isEmpty():
+        return True
+    problems.show(_ROWS_SHOWN, truncate=False)
+    return False
+
+
 def _show_steps(steps: Sequence[Step]) -> bool:
     for step, status, n_rows in steps:
         print(f"{step:24}{status:9}{'' if n_rows is None else n_rows}")
@@ -90,10 +100,23 @@ def _refresh(spark: SparkSession, args: Namespace) -> bool:
 
 def _stream(spark: SparkSession, args: Namespace) -> bool:
     """Ingest and transform each delivery of listing files that appears in a folder."""
-    listings = open_inbox(spark, args.listings, schemas.LISTINGS, args.format)
+    listings = open_listings(spark, args.listings, args.format)
     forums, settings = _forums(spark, args), _settings(args)
     start_refresh(listings, forums, args.root, settings, args.target, args.every).awaitTermination()
-    return True
+    return _show_problems(refresh_failures(spark, args.root, args.target))
+
+
+def _stream_records(spark: SparkSession, args: Namespace) -> bool:
+    """Check, load and transform each delivery of record lines, and show the open alerts."""
+    lines = open_inbox(spark, args.lines, schemas.INPUT_TABLES["batch_lines"])
+    start_record_flow(lines, args.root, args.target, args.every).awaitTermination()
+    return _show_problems(open_alerts(spark, args.root, args.target))
+
+
+def _alerts(spark: SparkSession, args: Namespace) -> bool:
+    """Show what a running or finished stream has refused, and what blocks its mart."""
+    problems = [find(spark, args.root, args.target) for find in (refresh_failures, open_alerts)]
+    return all([_show_problems(rows) for rows in problems])
 
 
 def _load(spark: SparkSession, args: Namespace) -> bool:
@@ -108,7 +131,14 @@ def _captures(spark: SparkSession, args: Namespace) -> bool:
     """Split files of captured answers into a typed listing and a quarantine."""
     _, quarantine = split_captures(scan_capture_files(spark, args.files), args.root)
     quarantine.groupBy("reason").count().show()
-    return quarantine.isEmpty()
+    return _show_problems(damaged_files(spark, args.files)) and quarantine.isEmpty()
+
+
+def _ingest_captures(spark: SparkSession, args: Namespace) -> bool:
+    """Ingest files of captured answers, judging their values as they were delivered."""
+    lines = scan_capture_files(spark, args.files)
+    report = ingest_answers(lines, _forums(spark, args), args.root, _settings(args))
+    return all([_show_batches(report), _show_problems(damaged_files(spark, args.files))])
 
 
 def _recover(spark: SparkSession, args: Namespace) -> bool:
@@ -146,6 +176,11 @@ def _sql(spark: SparkSession, args: Namespace) -> bool:
     return _deliver(spark.sql(args.query), args)
 
 
+def _catalog(spark: SparkSession, args: Namespace) -> bool:
+    """Document every column of every stored table."""
+    return _deliver(document_warehouse(spark, args.root), args)
+
+
 def _run(spark: SparkSession, args: Namespace) -> bool:
     """Run a ready-made job on a folder of input tables."""
     return _deliver(JOBS[args.job](spark, args.data_dir), args)
@@ -158,10 +193,17 @@ def build_parser() -> ArgumentParser:
     target.add_argument("--target", choices=TARGETS, default=TARGETS[0])
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new Parquet folder; else the first rows are shown")
+    every = ArgumentParser(add_help=False)
+    every.add_argument(
+        "--every", help="keep running at this interval, such as '1 hour'; else stop when caught up"
+    )
+    captured = ArgumentParser(add_help=False)
+    captured.add_argument("--files", required=True, help="holds polled_forum=<name> folders")
+    listed = ArgumentParser(add_help=False)
+    listed.add_argument("--listings", required=True, help="file or folder of polled listings")
+    listed.add_argument("--format", choices=("parquet", "json"), default="parquet")
 
     extract = ArgumentParser(add_help=False)
-    extract.add_argument("--listings", required=True, help="file or folder of polled listings")
-    extract.add_argument("--format", choices=("parquet", "json"), default="parquet")
     forums = extract.add_mutually_exclusive_group(required=True)
     forums.add_argument("--forums", nargs="+", metavar="NAME", help="the forums to ingest")
     forums.add_argument("--forum-table", help="the same as a Parquet table with a column 'forum'")
@@ -180,22 +222,24 @@ def build_parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("ingest", _ingest, extract, root).add_argument(
+    command("ingest", _ingest, listed, extract, root).add_argument(
         "--scope", choices=("day", "batch"), default="day", help="what replaces a raw day"
     )
     command("transform", _transform, root, target).add_argument(
         "--raw", help="location of the raw table, if it is not the one under the root"
     )
-    command("refresh", _refresh, extract, root, target)
-    command("stream", _stream, extract, root, target).add_argument(
-        "--every", help="keep running at this interval, such as '1 hour'; else stop when caught up"
+    command("refresh", _refresh, listed, extract, root, target)
+    command("stream", _stream, listed, extract, root, target, every)
+    command("stream-records", _stream_records, root, target, every).add_argument(
+        "--lines", required=True, help="folder of Parquet files with the columns of batch_lines"
     )
+    command("alerts", _alerts, root, target)
     command("load", _load, root).add_argument(
         "--files", required=True, help="holds ingest_date=<day>/ingest_hour=<hour> folders"
     )
-    command("captures", _captures, root).add_argument(
-        "--files", required=True, help="holds polled_forum=<name> folders"
-    )
+    command("captures", _captures, captured, root)
+    command("ingest-captures", _ingest_captures, captured, extract, root)
+    command("catalog", _catalog, root, output)
     command("recover", _recover, root, target)
 
     compact = command("compact", _compact, root)

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 _MAX_EXPANSION = 22
 
 
-def unpack_snappy(block: Column | str) -> Column:
-    """The UTF-8 text inside one raw Snappy block, or null if it cannot be unpacked."""
+def unpack_lines(block: Column | str) -> Column:
+    """The lines inside one raw Snappy block, or null if it cannot be unpacked.
+
+    They are split at line feeds and keep their bytes, even those that are not valid UTF-8.
+    """
 
     # Nested functions are shipped by value, so executors need not have this package installed.
-    def unpack(packed: bytes) -> str | None:
+    def unpack(packed: bytes) -> list[bytes] | None:
         size = 0
         for place, byte in enumerate(packed[:5]):
             size |= (byte & 0x7F) << (7 * place)
@@ -22,12 +25,13 @@ def unpack_snappy(block: Column | str) -> Column:
         if not packed or size > _MAX_EXPANSION * len(packed):
             return None
         try:
-            return pa.decompress(packed, size, codec="snappy", asbytes=True).decode("utf-8")
+            return pa.decompress(packed, size, codec="snappy", asbytes=True).split(b"\n")
         except (OSError, ValueError):
             return None
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("array<binary>")
     def unpack_blocks(blocks: pa.Array) -> pa.Array:
-        return pa.array([unpack(packed.as_py() or b"") for packed in blocks], pa.string())
+        lines = [unpack(packed.as_py() or b"") for packed in blocks]
+        return pa.array(lines, pa.list_(pa.binary()))
 
-    return unpack_blocks(block)
+    return unpack_blocks(block).cast("array<string>")

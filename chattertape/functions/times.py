@@ -74,12 +74,3 @@ def date_in(day: Column, days: Collection[date | None]) -> Column:
     """Whether a date is one of ``days``, in which ``None`` stands for no date. Never null."""
     numbers = [day_number(known) for known in days if known is not None]
     return F.when(day.isNull(), None in days).otherwise(F.unix_date(day).isin(numbers))
-
-
-def epoch_near(epoch: Column, days: Collection[date | None]) -> Column:
-    """A looser ``date_in(epoch_to_date(epoch), days)``, by which Parquet can skip row groups."""
-    starts = [day_start(known) for known in days if known is not None]
-    near = epoch.isNull() | F.isnan(epoch) | ~_is_time(epoch) if None in days else F.lit(False)
-    if starts:
-        near = near | epoch.between(min(starts) - 0.5, max(starts) + SECONDS_PER_DAY)
-    return near

@@ -6,13 +6,13 @@ row from each input partition.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chattertape.operators.ranking import top_per_group
 
 
-def dedup_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def dedup_first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending ``order``."""
     return top_per_group(rows, keys, order, 1).drop("rank")
 

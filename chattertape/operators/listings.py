@@ -3,20 +3,24 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattertape import schemas
 from chattertape.functions.records import engagement, permalink_url, zero_if_null
 from chattertape.functions.times import epoch_seconds, ingest_partition
+from chattertape.operators.dedup import dedup_first
 from chattertape.operators.joins import join_lookup
-from chattertape.operators.ranking import MAP_SIDE_LIMIT, top_per_group
+from chattertape.operators.ranking import MAP_SIDE_LIMIT
 from chattertape.operators.sequences import sequence_slice, with_position
 from chattertape.schemas import BATCH_KEY
 from chattertape.session import small_frame
 
 Forums = DataFrame | Sequence[str]
 
+# How many tasks can share the copies of one row.
+_LANES = 1024
+
 
 def union_sources(*listings: DataFrame) -> DataFrame:
     """Concatenate the listings of several sources, keeping repeats. A missing column is null."""
@@ -33,7 +37,7 @@ def select_sources(listing: DataFrame, forums: Forums) -> DataFrame:
     if not isinstance(forums, DataFrame):
         names = [(name,) for name in forums]
         forums = small_frame(listing.sparkSession, names, schemas.INPUT_TABLES["forums"])
-    configured = forums.select(F.lower("forum").alias("_source")).distinct()
+    configured = forums.select(F.lower("forum").alias("_source"))
     listing = listing.withColumn("_source", F.lower("forum"))
     return join_lookup(listing, configured, "_source", "left_semi").drop("_source")
 
@@ -47,11 +51,24 @@ def with_place(listing: DataFrame) -> DataFrame:
     return with_position(listing, _poll(), ["fetch_seq"], sequence_slice("fetch_seq"))
 
 
+def _first_fetches(listing: DataFrame, cap: int, *lane: str) -> DataFrame:
+    order = Window.partitionBy(*_poll(), *lane).orderBy("fetch_seq")
+    is_first_copy = F.rank().over(order) == F.row_number().over(order)
+    ranked = listing.withColumns({"_place": F.dense_rank().over(order), "_first": is_first_copy})
+    return ranked.where((F.col("_place") <= cap) & F.col("_first")).drop("_place", "_first", *lane)
+
+
 def limit_per_source(listing: DataFrame, cap: int) -> DataFrame:
-    """The first ``cap`` rows of each forum in each hourly batch, in fetch order."""
+    """The first ``cap`` fetches of each forum in each hourly batch, once however often delivered.
+
+    Rows beyond the cap are dropped before any shuffle. Copies pass that limit together, so they
+    are first folded in lanes by where they were read.
+    """
     if cap <= MAP_SIDE_LIMIT:
-        return top_per_group(listing, _poll(), ["fetch_seq"], cap).drop("rank")
-    return with_place(listing).where(F.col("position") <= cap).drop("position")
+        in_lanes = listing.withColumn("_lane", F.spark_partition_id() % _LANES)
+        return _first_fetches(_first_fetches(in_lanes, cap, "_lane"), cap)
+    fetches = dedup_first(listing, ["fetch_seq"], ["fetched_at"])
+    return with_place(fetches).where(F.col("position") <= cap).drop("position")
 
 
 def with_engagement(listing: DataFrame) -> DataFrame:
@@ -72,7 +89,11 @@ def drop_stickied(listing: DataFrame) -> DataFrame:
 
 
 def shape_records(listing: DataFrame, site: str) -> DataFrame:
-    """Give each row the fields of a landed record, with defaults for what the forum left out."""
+    """Give each row the fields of a landed record, with defaults for what the forum left out.
+
+    The ``kinds`` of a listing that was delivered as JSON stay with it, for the checks.
+    """
+    delivered = ["kinds"] if "kinds" in listing.columns else []
     return listing.withColumns(
         {
             "selftext": F.coalesce("selftext", F.lit("")),
@@ -81,7 +102,7 @@ def shape_records(listing: DataFrame, site: str) -> DataFrame:
             "permalink": permalink_url("permalink", site),
             "created_utc": F.coalesce("created_utc", epoch_seconds("fetched_at")),
         }
-    ).select(*schemas.LANDING.names)
+    ).select(*schemas.LANDING.names, *delivered)
 
 
 def exclude_landed(records: DataFrame, landed: DataFrame) -> DataFrame:

@@ -1,23 +1,12 @@
 """From the raw table, which holds every fetched version, to one clean row per post."""
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattertape import schemas
-from chattertape.functions.times import (
-    date_in,
-    day_start,
-    epoch_near,
-    epoch_to_date,
-    epoch_to_timestamp,
-    utc_date,
-)
+from chattertape.functions.times import epoch_to_timestamp, utc_date
 from chattertape.operators.dedup import dedup_latest
-from chattertape.operators.joins import join_null_safe
 
 # The version of a post that counts is the greatest in this order. Fetches of one post usually
 # share a creation time; the other columns make the choice among them repeatable.
@@ -58,43 +47,20 @@ def latest_versions(raw: DataFrame, through: str = VERSION_ORDER[-1]) -> DataFra
     return dedup_latest(cast_posts(raw).select("post_id", *order), ["post_id"], order)
 
 
-def staged_posts(raw: DataFrame) -> DataFrame:
-    """One typed and cleaned row per post, with its creation time and UTC day."""
-    posts = fill_text(latest_versions(raw))
-    posts = posts.withColumn("created_ts", epoch_to_timestamp(F.col("created_utc")))
+def clean_posts(winners: DataFrame) -> DataFrame:
+    """Winning versions as staged posts: with all their text, a creation time and its UTC day."""
+    posts = fill_text(winners).withColumn("created_ts", epoch_to_timestamp(F.col("created_utc")))
     return project_model(posts.withColumn("created_date", utc_date("created_ts")), schemas.POSTS)
 
 
-def staged_posts_of_days(raw: DataFrame, days: Collection[date | None]) -> DataFrame:
-    """Those rows of :func:`staged_posts` that were created on ``days``.
-
-    A version from another day matters only in that it may win, which its creation time alone
-    decides. So only its id and time are read, and it is dropped at once if it is too early to win.
-    """
-    created = F.col("created_utc")
-    wanted = date_in(epoch_to_date(created), days)
-    candidates = raw.where(epoch_near(created, days) & wanted)
-    rivals = raw.where(~wanted).select("id", "created_utc")
-    if days and None not in days:
-        rivals = rivals.where(F.isnan(created) | (created >= day_start(min(days))))
-    posts = staged_posts(candidates.unionByName(rivals, allowMissingColumns=True))
-    return posts.where(date_in(F.col("created_date"), days))
-
+def staged_posts(raw: DataFrame) -> DataFrame:
+    """One typed and cleaned row per post."""
+    return clean_posts(latest_versions(raw))
 
-def touched_days(history: DataFrame, new: DataFrame) -> DataFrame:
-    """Each creation ``day`` whose posts may change when ``new`` raw rows join ``history``.
 
-    For each post in ``new`` these are its day before and its day after. Both follow from the
-    greatest ``created_utc``, so only that column and ``id`` are read.
-    """
-    incoming = new.groupBy("id").agg(F.max("created_utc").alias("offered"))
-    earlier = join_null_safe(history, incoming.select("id"), ["id"], "left_semi")
-    earlier = earlier.groupBy("id").agg(F.struct(F.max("created_utc").alias("time")).alias("held"))
-    after = F.greatest("offered", "held.time")
-    before = F.when(F.col("held").isNotNull(), F.col("held.time")).otherwise(after)
-    moves = join_null_safe(incoming, earlier, ["id"], "left")
-    times = moves.select(F.explode(F.array(before, after)).alias("time"))
-    return times.select(epoch_to_date(F.col("time")).alias("day")).distinct()
+def versions_of(raw: DataFrame, posts: DataFrame) -> DataFrame:
+    """The raw rows of those posts that have a ``post_id`` in ``posts``."""
+    return raw.join(posts.select(F.col("post_id").alias("id")), "id", "left_semi")
 
 
 def dated(posts: DataFrame) -> DataFrame:

@@ -82,6 +82,12 @@ def repeated_values(
     return values.agg(F.count("*").alias("copies"), *measures).where(F.col("copies") > 1)
 
 
+def row_counts(checks: Sequence[Check]) -> dict[str, Column]:
+    """Aggregates for ``n_rows`` and the failures of each row-level check, which a write can take."""
+    flags = {check.name: check.violation for check in checks if check.violation is not None}
+    return {"n_rows": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
+
+
 def tally(
     rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), **also: Column
 ) -> DataFrame:
@@ -92,8 +98,7 @@ def tally(
     is counted in the same scan, under its name, without being a check.
     """
     keys = [check for check in checks if check.violation is None]
-    flags = {check.name: check.violation for check in checks if check.violation is not None} | also
-    counts = {"n_rows": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
+    counts = row_counts(checks) | {name: F.count_if(flag) for name, flag in also.items()}
     if len(keys) > 1:
         raise ValueError("a suite takes at most one uniqueness check")
     if keys:

@@ -3,8 +3,8 @@
 A plain window sends a whole group to a single task. These operators cut each group into slices,
 work on the slices in parallel, and then connect them through a row or two per slice.
 
-``slice_by`` names a row's slice, for instance :func:`time_slice` or :func:`sequence_slice`. It must
-never decrease along ``order``, and ``order`` must be unique within a group.
+``slice_by`` names a row's slice, for instance by :func:`with_range_slice` or :func:`sequence_slice`.
+It must never decrease along ``order``, and ``order`` must be unique within a group.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chattertape.sources.folders import stash
+
 _GROUP = ("_hash", "_group")
 _WITHIN_SLICE = (*_GROUP, "_slice")
 
@@ -29,9 +31,14 @@ def sequence_slice(number: Column | str) -> Column:
     return F.shiftright(number, 20)
 
 
-def time_slice(time: Column | str) -> Column:
-    """Slices of ten seconds: fine enough to spread one day over thousands of tasks."""
-    return F.floor(F.unix_seconds(time) / 10)
+def with_range_slice(rows: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """Add ``slice``, which cuts the rows into about equal ranges of ``order``, keys first.
+
+    However closely a group's rows crowd together, they are thus shared between tasks. The cuts
+    come from a sample, so the rows are stored in ``folder``, where every reader finds the same.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id())
+    return stash(ranged, folder)
 
 
 def with_position(

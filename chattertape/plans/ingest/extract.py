@@ -20,6 +20,7 @@ from chattertape.operators.listings import (
     with_engagement,
 )
 from chattertape.schemas import BATCH_KEY
+from chattertape.sources.listings import captured_listing
 from chattertape.sources.tables import scan_table
 
 
@@ -49,15 +50,32 @@ def _capped(fetches: DataFrame, forums: Forums, settings: ExtractSettings) -> Da
 
 def _extracted(capped: DataFrame, settings: ExtractSettings) -> DataFrame:
     wanted = filter_engagement(drop_stickied(capped), settings.min_engagement)
-    return dedup_first(wanted, [*BATCH_KEY, "id"], ["fetch_seq"])
+    key = [*BATCH_KEY, "id"]
+    if "kinds" in capped.columns:
+        # An id that was not delivered as a string equals no other: each is a failure to count.
+        key.append(F.when(F.col("id").isNull(), F.col("fetch_seq")))
+    return dedup_first(wanted, key, ["fetch_seq"])
 
 
 def extract_records(
     listing: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The records of each UTC hour: one per id, in the version that was fetched first."""
-    fetches = with_batch(listing.distinct())
-    return shape_records(_extracted(_capped(fetches, forums, settings), settings), settings.site)
+    capped = _capped(with_batch(listing), forums, settings)
+    return shape_records(_extracted(capped, settings), settings.site)
+
+
+def extract_captures(
+    lines: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """:func:`extract_records` for unparsed answers, listed and capped by the forum that was asked.
+
+    A post with a wrong kind of value outside id, forum and title uses up its place and is dropped.
+    """
+    listing = with_batch(captured_listing(lines)).withColumnRenamed("forum", "own_forum")
+    capped = _capped(listing.withColumnRenamed("polled_forum", "forum"), forums, settings)
+    capped = capped.where("usable").withColumn("forum", F.col("own_forum"))
+    return shape_records(_extracted(capped, settings), settings.site)
 
 
 def count_funnel(

@@ -8,11 +8,12 @@ records still count as new: they are landed unless their files are there, and lo
 """
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from chattertape.operators import quality
 from chattertape.operators.dedup import dedup_latest
@@ -23,13 +24,20 @@ from chattertape.operators.listings import (
     merge_ids,
     with_batch,
 )
-from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings, extract_records
+from chattertape.plans.ingest.extract import (
+    DEFAULT_SETTINGS,
+    ExtractSettings,
+    extract_captures,
+    extract_records,
+)
 from chattertape.plans.inputs import fresh_ingest_root
-from chattertape.schemas import BATCH, BATCH_KEY
+from chattertape.plans.quality.checks import file_checks
+from chattertape.schemas import BATCH, BATCH_KEY, STRING, fields
 from chattertape.session import small_frame
-from chattertape.sources.datasets import partitions_of
-from chattertape.sources.folders import record_run, scratch_folder, stash
+from chattertape.sources.datasets import Dataset, partitions_of
+from chattertape.sources.folders import record_run, scratch_folder, stash, work_folder
 from chattertape.sources.landing import read_landing, write_landing
+from chattertape.sources.listings import GATED_FIELDS
 from chattertape.sources.manifests import read_manifest, write_manifest
 from chattertape.sources.raw_table import ensure_raw_table, raw_path, raw_table
 from chattertape.sources.tables import scan_table
@@ -42,20 +50,25 @@ WRITE_STEPS = ("land", "load", "manifest")
 RECORD_SUMMARY = ("id", "forum", "title", "ups", "num_comments", "engagement")
 
 
-def batch_checks() -> list[quality.Check]:
-    """What an extracted batch must satisfy before any of it is written."""
+def batch_checks(records: DataFrame) -> list[quality.Check]:
+    """What extracted records must satisfy before any of their batch is written.
+
+    Records that came as JSON are judged by the ``kinds`` in which their values were delivered.
+    """
+    if "kinds" in records.columns:
+        return file_checks()
     return [
         quality.not_null("id"),
         quality.unique("id"),
         quality.between("engagement", 0).named("engagement_not_negative"),
-        *(quality.has_type(column, "string") for column in ("id", "forum", "title")),
+        *(quality.has_type(column, "string") for column in GATED_FIELDS),
     ]
 
 
 def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
     """Per hour with records, what the checks and the ``known`` ids leave of them to be landed."""
     key = [*BATCH_KEY, "id"]
-    checks = batch_checks()
+    checks = batch_checks(records)
     marked = records.join(known.distinct().withColumn("is_known", F.lit(True)), key, "left")
     batches = quality.tally(marked, checks, BATCH_KEY, new=F.col("is_known").isNull())
     passed = F.col("all_passed")
@@ -66,6 +79,7 @@ def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
         F.when(passed, F.col("n_rows")).otherwise(0).alias("validated"),
         F.when(passed, F.col("new")).otherwise(0).alias("landed"),
         F.array_compact(F.array(*failed)).alias("failed_checks"),
+        *(check.name for check in checks),
     )
 
 
@@ -80,9 +94,17 @@ def _batch_report(hours: DataFrame, records: DataFrame, known: DataFrame) -> Dat
     return batches.withColumn("status", status)
 
 
-def landed_days(spark: SparkSession, root: str, hours: Sequence[tuple]) -> DataFrame:
-    """All records landed on the days of ``hours``, once per hour and id however often landed."""
-    landed = read_landing(spark, root, {(day,) for day, _ in hours}).drop("permalink")
+def refused_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The hours whose latest run failed, with their ``failed_checks``."""
+    schema = fields(BATCH, failed_checks=ArrayType(STRING), run=STRING)
+    hours = Dataset(f"{root}/ingest_runs", schema, ["run"]).read(spark).groupBy(*BATCH_KEY)
+    latest = hours.agg(F.max_by("failed_checks", "run").alias("failed_checks"))
+    return latest.where(F.size("failed_checks") > 0)
+
+
+def landed_records(spark: SparkSession, root: str, partitions: Iterable[tuple]) -> DataFrame:
+    """The records of ``(date,)`` or ``(date, hour)`` folders, once per hour and id."""
+    landed = read_landing(spark, root, partitions).drop("permalink")
     return dedup_latest(landed, [*BATCH_KEY, "id"], ["created_utc", "engagement"])
 
 
@@ -97,29 +119,43 @@ def ingest(
 ) -> DataFrame:
     """Ingest a listing and return the stored report, with one row per UTC hour in it.
 
-    The report counts the records ``extracted``, ``validated`` and ``landed``. Nothing is written
-    for an hour whose ``status`` is ``failed``, ``empty`` or ``known``; the others go ahead.
+    The report counts the records ``extracted``, ``validated`` and ``landed``, and each check's
+    failures. Nothing is written for an hour whose ``status`` is ``failed``, ``empty`` or ``known``;
+    the others go ahead.
 
     With ``scope="day"`` a raw day is replaced by everything landed on it. With ``"batch"`` it is
     replaced by the newest batch alone, which discards the day's earlier hours. ``steps`` limits
     the run to some of its writes, for instance when another job does the loading.
     """
+    return _ingest(listing, extract_records(listing, forums, settings), root, scope, steps)
+
+
+def ingest_answers(
+    lines: DataFrame, forums: Forums, root: str, settings: ExtractSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """:func:`ingest` for a collector's unparsed answers. A wrong kind of value fails its hour."""
+    return _ingest(lines, extract_captures(lines, forums, settings), root, "day", WRITE_STEPS)
+
+
+def _ingest(
+    fetched: DataFrame, extracted: DataFrame, root: str, scope: str, steps: Collection[str]
+) -> DataFrame:
     if scope not in ("day", "batch") or not set(steps) <= set(WRITE_STEPS):
         raise ValueError(f"unknown scope or steps: {scope!r}, {steps!r}")
-    spark = listing.sparkSession
+    spark = fetched.sparkSession
     raw = ensure_raw_table(spark, raw_path(root))
-    polled = partitions_of(with_batch(listing), BATCH_KEY)
+    polled = partitions_of(with_batch(fetched), BATCH_KEY)
     known = read_manifest(spark, root, polled)
     with scratch_folder(spark) as scratch:
-        records = stash(extract_records(listing, forums, settings), scratch)
+        records = stash(extracted, scratch)
         report = _batch_report(small_frame(spark, polled, BATCH), records, known)
         report = record_run(report, f"{root}/ingest_runs")
 
-        outcomes = partitions_of(report, [*BATCH_KEY, "status"])
-        for day, hour, status in sorted(outcomes):
-            if status == "failed":
-                log.warning("hour %s of %s fails its checks and is not landed", hour, day)
-        hours = [(day, hour) for day, hour, status in outcomes if status == "landed"]
+        outcomes = partitions_of(report, [*BATCH_KEY, "status", "failed_checks"])
+        for day, hour, _, failed in sorted(outcomes):
+            if failed:
+                log.warning("hour %s of %s fails %s and is not landed", hour, day, ", ".join(failed))
+        hours = [(day, hour) for day, hour, status, _ in outcomes if status == "landed"]
         if not hours:
             return report
 
@@ -128,9 +164,10 @@ def ingest(
         new = exclude_landed(passed, known)
         if "land" in steps:
             write_landing(exclude_landed(new, read_landing(spark, root, hours)), root)
-        if "load" in steps:
-            loaded = landed_days(spark, root, hours) if scope == "day" else latest_hour_per_day(new)
-            raw.replace_partitions(loaded)
+        if "load" in steps and scope == "day":
+            raw.replace_partitions(landed_records(spark, root, {(day,) for day, _ in hours}))
+        elif "load" in steps:
+            raw.replace_partitions(latest_hour_per_day(new))
         if "manifest" in steps:
             write_manifest(merge_ids(read_manifest(spark, root, hours), passed), root)
     return report
@@ -153,6 +190,17 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select(*BATCH_KEY, "extracted", "landed", "status", "day_rows")
 
 
+def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the captured answers, and report what each hour's type checks found and what landed."""
+    root = work_folder(spark, "ingest_captures")
+    lines = scan_table(spark, data_dir, "capture_lines")
+    report = ingest_answers(lines, scan_table(spark, data_dir, "forums"), root)
+    checks = ["id_not_null", *(f"{name}_is_string" for name in GATED_FIELDS)]
+    landed = read_landing(spark, root).groupBy(*BATCH_KEY).agg(F.count("*").alias("landed"))
+    report = report.select(*BATCH_KEY, "extracted", *checks)
+    return report.join(landed, list(BATCH_KEY), "left").fillna({"landed": 0})
+
+
 def land_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each hour's new records without loading them, and read the files back."""
     root = fresh_ingest_root(spark, data_dir, "land_new_records")

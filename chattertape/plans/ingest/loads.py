@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from chattertape import schemas
 from chattertape.functions.records import record_json
-from chattertape.functions.snappy import unpack_snappy
-from chattertape.functions.text import is_blank
 from chattertape.operators.joins import join_lookup
 from chattertape.operators.listings import latest_hour_per_day
 from chattertape.plans.inputs import copy_raw_table
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import Dataset, partitions_of, route
 from chattertape.sources.folders import record_run, scratch_folder, stash, work_folder
-from chattertape.sources.json_lines import parse_records
+from chattertape.sources.json_lines import nonblank, parse_records
 from chattertape.sources.landing import hourly_lines, hourly_records, text_options, unpack_files
 from chattertape.sources.raw_table import overwrite_days, raw_path, raw_table
 from chattertape.sources.tables import scan_table
@@ -49,10 +47,10 @@ def salvage_files(
     return records, problems.select(*place, "json_line")
 
 
-def screen_files(files: DataFrame) -> DataFrame:
-    """For each raw Snappy file, its ``status`` in a load and the ``records`` that it adds."""
+def screen_lines(lines: DataFrame) -> DataFrame:
+    """For each unpacked file, its ``status`` in a load and the ``records`` that it adds."""
     counted = (
-        parse_records(unpack_files(files))
+        parse_records(lines)
         .groupBy("file_name", *BATCH_KEY)
         .agg(
             F.every(F.col("line_no").isNotNull()).alias("readable"),
@@ -74,27 +72,30 @@ def screen_files(files: DataFrame) -> DataFrame:
     )
 
 
-def accepted_files(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The files that :func:`screen_files` did not refuse."""
-    return files.join(verdicts.where(F.col("status") != "loaded"), "file_name", "left_anti")
+def accepted_lines(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The lines, but for blank ones, of the files that :func:`screen_lines` did not refuse."""
+    refused = verdicts.where(F.col("status") != "loaded").select("file_name")
+    return nonblank(lines).join(refused, "file_name", "left_anti")
 
 
-def nonblank_lines(files: DataFrame) -> DataFrame:
-    """The lines of the readable files that have anything in them."""
-    return unpack_files(files).where(~is_blank("json_line"))
+def copy_to_gzip(lines: DataFrame, root: str) -> DataFrame:
+    """Replace the gzip load copies of the lines' hours, and read all copies back, byte for byte.
 
-
-def copy_to_gzip(files: DataFrame, root: str) -> Dataset:
-    """Replace the gzip load copies of the files' hours with the files' lines, byte for byte."""
+    Readers drop a byte-order mark that starts a file, so a line with one follows a blank line.
+    """
+    line = F.col("json_line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     copies = hourly_lines(copies_path(root), "gzip")
-    copies.replace_partitions(nonblank_lines(files))
-    return copies
+    copies.replace_partitions(nonblank(lines).withColumn("json_line", guarded))
+    return nonblank(copies.read(lines.sparkSession))
 
 
 def load_files(files: DataFrame, root: str) -> DataFrame:
     """Replace whole raw days with the records of raw Snappy files; return each file's verdict."""
-    verdicts = record_run(screen_files(files), f"{root}/load_runs")
-    copy_to_gzip(accepted_files(files, verdicts), root)
+    with scratch_folder(files.sparkSession) as scratch:
+        lines = stash(unpack_files(files), scratch)
+        verdicts = record_run(screen_lines(lines), f"{root}/load_runs")
+        copy_to_gzip(accepted_lines(lines, verdicts), root)
     hours = partitions_of(verdicts.where(F.col("records") > 0), BATCH_KEY)
     copies = hourly_records(copies_path(root), schemas.RAW_RECORD, "gzip")
     overwrite_days(copies.read(files.sparkSession, hours), raw_path(root))
@@ -155,10 +156,11 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def recompress_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed files as gzip, list the unreadable ones, and read the copies back."""
     root = work_folder(spark, "recompress_landing")
-    files = scan_table(spark, data_dir, "landing_files")
-    unreadable = files.where(unpack_snappy("file_bytes").isNull()).drop("file_bytes")
-    unreadable.write.parquet(f"{root}/unreadable_files")
-    return copy_to_gzip(files, root).read(spark)
+    with scratch_folder(spark) as scratch:
+        lines = stash(unpack_files(scan_table(spark, data_dir, "landing_files")), scratch)
+        unreadable = lines.where(F.col("line_no").isNull()).select("file_name", *BATCH_KEY)
+        unreadable.write.parquet(f"{root}/unreadable_files")
+        return copy_to_gzip(lines, root)
 
 
 def load_landing_to_raw(spark: SparkSession, data_dir: str) -> DataFrame:

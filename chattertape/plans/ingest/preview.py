@@ -60,7 +60,8 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six checks on each hour's extracted records, to see why an hour would be refused."""
-    report = quality.validate(extract_posts(spark, data_dir), batch_checks(), BATCH_KEY)
+    records = extract_posts(spark, data_dir)
+    report = quality.validate(records, batch_checks(records), BATCH_KEY)
     batch_passed = F.col("all_passed").alias("batch_passed")
     return report.select(*BATCH_KEY, "check_name", "failures", "passed", batch_passed)
 

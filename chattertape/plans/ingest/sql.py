@@ -145,3 +145,31 @@ SELECT lower(forum) AS forum, cap, count(DISTINCT id) FILTER (place <= cap) AS p
 FROM (SELECT *, unnest([10, 25, 50, 100, 200]) AS cap FROM placed)
 WHERE id IS NOT NULL AND stickied IS NOT TRUE AND engagement >= 0 GROUP BY 1, 2
 """
+
+_USABLE = " AND ".join(
+    f"({name} IS NOT NULL OR {json_kind(name)} = 'NULL')"
+    for name in ("selftext", "score", "num_comments", "stickied", "permalink", "created_utc")
+)
+
+INGEST_CAPTURES = f"""
+WITH {CAPTURES},
+answers AS (SELECT *, date_trunc('hour', {utc("fetched_at")}) AS hour FROM captures),
+capped AS (
+    SELECT * FROM answers
+    WHERE is_object AND reason IS DISTINCT FROM 'source_error'
+        AND lower(polled_forum) IN (SELECT lower(forum) FROM forums)
+    QUALIFY row_number() OVER (PARTITION BY hour, lower(polled_forum) ORDER BY line_id) <= 50),
+kept AS (
+    SELECT * FROM capped
+    WHERE {_USABLE} AND stickied IS NOT TRUE
+        AND coalesce(score, 0) + coalesce(num_comments, 0) >= 0
+    QUALIFY id IS NULL OR row_number() OVER (PARTITION BY hour, id ORDER BY line_id) = 1)
+SELECT hour::DATE AS ingest_date, strftime(hour, '%H') AS ingest_hour, count(line_id) AS extracted,
+    count(line_id) FILTER ({json_kind("id")} = 'NULL') AS id_not_null,
+    count(line_id) FILTER ({json_kind("id")} NOT IN ('VARCHAR', 'NULL')) AS id_is_string,
+    count(line_id) FILTER ({json_kind("forum")} NOT IN ('VARCHAR', 'NULL')) AS forum_is_string,
+    count(line_id) FILTER ({json_kind("title")} NOT IN ('VARCHAR', 'NULL')) AS title_is_string,
+    if(id_not_null + id_is_string + forum_is_string + title_is_string = 0, extracted, 0) AS landed
+FROM (SELECT DISTINCT hour FROM answers) LEFT JOIN kept USING (hour)
+GROUP BY hour
+"""

@@ -1,6 +1,7 @@
 """What the ready-made jobs start from. The input tables themselves are never written to."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chattertape.operators.listings import with_batch
 from chattertape.operators.posts import staged_posts
@@ -21,6 +22,13 @@ def scan_posts_and_symbols(spark: SparkSession, data_dir: str) -> tuple[DataFram
     return scan_posts(spark, data_dir), scan_table(spark, data_dir, "symbols")
 
 
+def split_newest_day(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The raw rows before the greatest ingest day, and those of that day."""
+    (newest,) = raw.agg(F.max("ingest_date").cast("string")).first()
+    is_new = F.col("ingest_date") == F.lit(newest).cast("date")
+    return raw.where(~is_new), raw.where(is_new)
+
+
 def fresh_warehouse(spark: SparkSession, data_dir: str, label: str) -> Warehouse:
     """An empty warehouse in a new working folder, on top of the data folder's raw table."""
     return Warehouse(work_folder(spark, label), table_path(data_dir, "raw_posts"))

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,13 @@ from chattertape.functions.text import TICKER_PATTERN
 from chattertape.functions.times import epoch_to_timestamp
 from chattertape.operators import quality
 from chattertape.operators.mentions import mention_mart, ticker_mentions
-from chattertape.operators.posts import staged_posts, staged_posts_of_days
+from chattertape.operators.posts import staged_posts
 from chattertape.plans.inputs import fresh_warehouse
 from chattertape.session import small_frame
 from chattertape.sources.datasets import route
 from chattertape.sources.folders import work_folder
 from chattertape.sources.json_lines import parse_records
+from chattertape.sources.published import Days
 from chattertape.sources.raw_table import overwrite_days, raw_path
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
@@ -58,44 +58,53 @@ def mention_checks() -> list[quality.Check]:
     ]
 
 
-def transform(
-    spark: SparkSession, warehouse: Warehouse, days: Collection[date | None] | None = None
+def publish_tables(
+    posts: DataFrame,
+    warehouse: Warehouse,
+    days: Days | None = None,
+    *,
+    blocking: bool = True,
+    run_id: str | None = None,
 ) -> list[Step]:
-    """Rebuild and check the three tables, in full or only for the creation days ``days``.
+    """Publish and check staged posts, their mentions and their mart: whole, or as just ``days``.
 
-    A table is stored before it is checked, so that a failure can be looked into. The tables
-    after a failed check are left as they were. Repeating a run gives the same tables.
+    Each table replaces the old one only when it is complete. It is published whatever its own
+    checks find, so that a failure can be looked into. If they are ``blocking``, the tables after a
+    failed check are left as they were. Rows are counted and checked while they are written; only
+    uniqueness takes another look, at the one column.
     """
-
-    def posts(raw: DataFrame) -> DataFrame:
-        return staged_posts(raw) if days is None else staged_posts_of_days(raw, days)
-
-    models = [
-        ("posts", posts, post_checks()),
+    spark, rows = posts.sparkSession, posts
+    steps: list[Step] = []
+    for name, build, checks in (
+        ("posts", lambda staged: staged, post_checks()),
         ("mentions", ticker_mentions, mention_checks()),
         ("mart", mention_mart, []),
-    ]
-    steps: list[Step] = []
-    rows = warehouse.table("raw_posts").require(spark)
-    for name, build, checks in models:
-        if not all_ok(steps):
+    ):
+        if blocking and not all_ok(steps):
             skipped = [name, *(check.name for check in checks)]
             steps += [Step(step, "skipped", None) for step in skipped]
             continue
         table = warehouse.table(name)
         # Stored posts already lie by day, so their far more numerous mentions need no shuffle.
-        table.replace_days(build(rows), days, arranged=name == "mentions")
-        rows = table.read_days(spark, days)
-        counts = quality.tally(rows, checks).first()
+        how = {"arranged": name == "mentions", "run_id": run_id}
+        counts = table.replace(build(rows), days, **how, **quality.row_counts(checks))
+        rows = table.read(spark, days)
         steps.append(Step(name, "ok", counts["n_rows"]))
         for check in checks:
-            failures = counts[check.name]
+            failures = counts.get(check.name)
+            if failures is None:
+                failures = quality.repeated_values(rows, check.column).count()
             steps.append(Step(check.name, "failed" if failures else "ok", failures))
             if failures:
                 log.warning("%s: %s fails for %d rows", table.path, check.name, failures)
     return steps
 
 
+def transform(spark: SparkSession, warehouse: Warehouse, *, blocking: bool = True) -> list[Step]:
+    """Rebuild and check the three tables from the raw one. A repeat gives the same tables."""
+    return publish_tables(staged_posts(warehouse.raw.require(spark)), warehouse, blocking=blocking)
+
+
 def recover(lines: DataFrame, root: str, target: str = "dev") -> tuple[Warehouse, list[Step]]:
     """Restore the raw table's days from landed lines alone, and build the models on it.
 

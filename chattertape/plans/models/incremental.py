@@ -2,20 +2,20 @@
 
 Late and edited posts touch nearly every recent day, so computing the touched days again would
 cost about as much as a rebuild. Here only the texts of the posts that change are searched: the
-version that wins is added to the stored totals, and the one that it replaces is subtracted.
+version that wins is added to the stored totals, and the one that it replaces is subtracted. The
+table ``live_posts`` has the winning versions that the totals stand for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.records import zero_if_null
-from chattertape.functions.times import epoch_to_date
 from chattertape.operators.joins import join_null_safe
 from chattertape.operators.mentions import explode_tickers, score_sum, with_sentiment
-from chattertape.operators.posts import VERSION_ORDER, latest_versions
-from chattertape.plans.inputs import fresh_warehouse
+from chattertape.plans.inputs import fresh_warehouse, split_newest_day
+from chattertape.plans.models.upsert import apply_versions, latest_posts, replaced_versions
 from chattertape.sources.datasets import days_of
-from chattertape.sources.folders import journal_path, journaled, scratch_folder, stash
+from chattertape.sources.folders import scratch_folder, stash
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ _SUMS = ("count", "scores", "engagement", "engaged")
 def _sum_up(versions: DataFrame) -> DataFrame:
     """What raw versions with a ``sign`` add to, or take from, each ticker and date."""
     sign, engagement = F.col("sign"), F.col("engagement")
-    posts = with_sentiment(versions).withColumn("date", epoch_to_date(F.col("created_utc")))
+    posts = with_sentiment(versions).withColumnRenamed("created_date", "date")
     by_day = explode_tickers(posts).groupBy("ticker", "date")
     return by_day.agg(
         F.sum(sign).alias("count"),
@@ -37,7 +37,7 @@ def _sum_up(versions: DataFrame) -> DataFrame:
 
 
 def _sums_of(mart: DataFrame) -> DataFrame:
-    """The sums behind stored rows, with their measures as ``old``."""
+    """The sums behind stored rows."""
     return mart.select(
         "ticker",
         "date",
@@ -45,83 +45,62 @@ def _sums_of(mart: DataFrame) -> DataFrame:
         score_sum().alias("scores"),
         zero_if_null("total_engagement").alias("engagement"),
         "engaged",
-        F.struct(*_MEASURES).alias("old"),
     )
 
 
 def _with_measures(sums: DataFrame) -> DataFrame:
-    """The mart's measures from the sums; all are null where no mention is left."""
-    return sums.withColumns(
+    """The mart's rows from the sums, wherever a mention is left."""
+    return sums.where(F.col("count") > 0).withColumns(
         {
-            "mentions": F.nullif("count", F.lit(0)),
+            "mentions": F.col("count"),
             "avg_sentiment": F.try_divide("scores", "count"),
             "total_engagement": F.when(F.col("engaged") > 0, F.col("engagement")),
         }
     )
 
 
-def replaced_versions(history: DataFrame, new: DataFrame, folder: str) -> DataFrame:
-    """For each post whose winner ``new`` changes: that with ``sign`` 1, and the old one with -1."""
-    # Stored, the ids have a known size. If it allows a broadcast, the history is only scanned.
-    ids = stash(new.select("id").distinct(), folder)
-    contested = join_null_safe(history, ids, ["id"], "left_semi")
-    version = F.struct(*VERSION_ORDER)
-    both = contested.select("id", version.alias("before"), version.alias("after")).unionByName(
-        new.select("id", version.alias("after")), allowMissingColumns=True
-    )
-    posts = both.groupBy("id").agg(F.max("before").alias("before"), F.max("after").alias("after"))
-    signed = posts.where("NOT before <=> after").selectExpr(
-        "stack(2, after, 1, before, -1) AS (version, sign)"
-    )
-    return signed.where(F.col("version").isNotNull()).select("version.*", "sign")
-
-
 def build_live_mart(raw: DataFrame, warehouse: Warehouse) -> None:
-    """Start the table ``live_mart`` afresh from all of ``raw``."""
-    winners = latest_versions(raw).withColumn("sign", F.lit(1))
-    warehouse.table("live_mart").rebuild(_with_measures(_sum_up(winners)))
+    """Start the tables ``live_posts`` and ``live_mart`` afresh from all of ``raw``."""
+    winners = warehouse.table("live_posts")
+    winners.replace(latest_posts(raw))
+    added = winners.read(raw.sparkSession).withColumn("sign", F.lit(1))
+    warehouse.table("live_mart").replace(_with_measures(_sum_up(added)))
 
 
-def refresh_live_mart(
-    history: DataFrame, new: DataFrame, warehouse: Warehouse, run_id: str
-) -> DataFrame:
-    """Apply ``new`` raw rows to the live mart of ``history``, and return the rows that change.
+def refresh_live_mart(new: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Apply ``new`` raw rows to the live mart, and return the rows that change.
 
     ``change`` is ``insert``, ``update`` or ``delete``. Only dates whose totals move are rewritten.
-    The outcome is journaled under ``run_id`` first, so a repeat with the same id finishes a
-    refresh that was cut short instead of counting the rows twice.
+    Both tables are published under ``run_id``, the mart first. Repeat a refresh that was cut short
+    with the same id: it then finishes instead of counting the rows twice.
     """
     spark = new.sparkSession
-    mart = warehouse.table("live_mart")
-
-    def totals(scratch: str) -> DataFrame:
-        sums = _sum_up(replaced_versions(history, new, scratch))
-        delta = stash(sums.where(" OR ".join(f"{name} != 0" for name in _SUMS)), scratch)
-        stored = _sums_of(mart.read_days(spark, days_of(delta, "date")))
-        rows = stored.unionByName(delta, allowMissingColumns=True).groupBy("ticker", "date")
-        added = rows.agg(F.max("old").alias("old"), *(F.sum(name).alias(name) for name in _SUMS))
-        return _with_measures(added)
-
-    with scratch_folder(spark) as scratch:
-        journal = journal_path(warehouse.root, f"{warehouse.target}-mart", run_id)
-        after = journaled(spark, journal, lambda: totals(scratch))
-    mart.replace_days(after.where(F.col("count") > 0), days_of(after, "date"))
-
-    change = (
-        F.when(F.col("old").isNull(), "insert")
-        .when(F.col("count") == 0, "delete")
-        .when(F.col("old") != F.struct(*_MEASURES), "update")
-    )
-    changes = after.select("ticker", "date", change.alias("change"), *_MEASURES)
-    return changes.where(F.col("change").isNotNull())
+    mart, winners = warehouse.table("live_mart"), warehouse.table("live_posts")
+    counted, merged = mart.edition(spark).run_id, winners.edition(spark).run_id
+    if counted not in (merged, run_id):
+        raise RuntimeError(f"the refresh {counted!r} was cut short and must be repeated first")
+    if merged != run_id:
+        with scratch_folder(spark) as scratch:
+            signed = replaced_versions(winners, new, scratch)
+            if counted != run_id:
+                moved = _sum_up(signed).where(" OR ".join(f"{name} != 0" for name in _SUMS))
+                delta = stash(moved, scratch)
+                days = days_of(delta, "date")
+                rows = _sums_of(mart.read(spark, days)).unionByName(delta).groupBy("ticker", "date")
+                sums = rows.agg(*(F.sum(name).alias(name) for name in _SUMS))
+                mart.replace(_with_measures(sums), days, run_id=run_id)
+            apply_versions(winners, signed, run_id)
+
+    key = ["ticker", "date"]
+    old, now = (rows.select(*key, F.struct(*_MEASURES)) for rows in mart.last_change(spark))
+    both = join_null_safe(old.toDF(*key, "old"), now.toDF(*key, "now"), key, "full")
+    change = "CASE WHEN old IS NULL THEN 'insert' WHEN now IS NULL THEN 'delete' ELSE 'update' END"
+    return both.where("NOT old <=> now").selectExpr(*key, f"{change} AS change", "now.*")
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the newest ingest day inserts, updates and deletes in the mart of the days before."""
-    raw = scan_table(spark, data_dir, "raw_posts")
-    (newest,) = raw.agg(F.max("ingest_date").cast("string")).first()
-    is_new = F.col("ingest_date") == F.lit(newest).cast("date")
-    history = raw.where(~is_new)
+    earlier, newest = split_newest_day(scan_table(spark, data_dir, "raw_posts"))
     warehouse = fresh_warehouse(spark, data_dir, "incremental_mart_refresh")
-    build_live_mart(history, warehouse)
-    return refresh_live_mart(history, raw.where(is_new), warehouse, "newest")
+    build_live_mart(earlier, warehouse)
+    return refresh_live_mart(newest, warehouse, "newest")

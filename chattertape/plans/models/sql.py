@@ -1,5 +1,8 @@
 """The modelled tables and the reports on their builds in DuckDB's SQL."""
 
+from pyspark.sql.types import StructType
+
+from chattertape import schemas
 from chattertape.plans.sql import (
     LANDED,
     LINES,
@@ -107,3 +110,37 @@ SELECT id AS post_id, * EXCLUDE (id, is_stored),
 FROM versions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}, is_stored DESC) = 1
 """
+
+PUBLISH_MODELS = f"""
+WITH history AS (
+    SELECT * FROM raw_posts WHERE ingest_date < (SELECT max(ingest_date) FROM raw_posts))
+(WITH {models("history")} SELECT 'after_failure' AS moment, * FROM mart)
+UNION ALL
+(WITH {MODELS} SELECT 'after_retry', * FROM mart)
+"""
+
+
+def _catalog_rows(target: str, layer: str, table: str, schema: StructType, day: str) -> str:
+    rows = {"shared": "raw_posts", "dev": f"{table} WHERE false", "prod": table}[target]
+    return " UNION ALL ".join(
+        f"""SELECT '{target}' AS target, '{table}' AS table_name, '{field.name}' AS column_name,
+            '{layer}' AS layer, '{field.dataType.simpleString()}' AS data_type,
+            {field.name == day} AS is_partition, count(*) AS n_rows,
+            count(*) - count({field.name}) AS n_nulls, count(DISTINCT [{day}]) AS n_days
+        FROM {rows}"""
+        for field in schema
+    )
+
+
+_MODELLED = [
+    ("staging", "posts", schemas.POSTS, "created_date"),
+    ("staging", "mentions", schemas.MENTIONS, "created_date"),
+    ("marts", "mart", schemas.MART, "date"),
+]
+
+WAREHOUSE_CATALOG = f"WITH {MODELS} " + " UNION ALL ".join(
+    [
+        _catalog_rows("shared", "raw", "raw", schemas.RAW_POSTS, "ingest_date"),
+        *(_catalog_rows(target, *table) for target in ("dev", "prod") for table in _MODELLED),
+    ]
+)

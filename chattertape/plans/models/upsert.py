@@ -3,63 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape import schemas
 from chattertape.functions.times import epoch_to_date
+from chattertape.operators.dedup import dedup_latest
 from chattertape.operators.joins import join_null_safe
 from chattertape.operators.posts import VERSION_ORDER, latest_versions
-from chattertape.sources.datasets import Dataset
-from chattertape.sources.folders import journal_path, scratch_folder, stash, work_folder
+from chattertape.plans.inputs import fresh_warehouse
+from chattertape.sources.datasets import days_of
+from chattertape.sources.folders import scratch_folder, stash
 from chattertape.sources.json_lines import parse_records
-from chattertape.sources.merging import merge_by_day
+from chattertape.sources.merging import days_holding
+from chattertape.sources.published import PublishedTable
 from chattertape.sources.tables import scan_table
-
-
-def latest_posts_table(root: str) -> Dataset:
-    """The winning raw row of each post, unchanged, so that later rows can be compared with it."""
-    return Dataset(f"{root}/latest_posts", schemas.LATEST_POSTS, ["created_date"])
+from chattertape.sources.warehouse import Warehouse
 
 
 def latest_posts(raw: DataFrame) -> DataFrame:
     return latest_versions(raw).withColumn("created_date", epoch_to_date(F.col("created_utc")))
 
 
-def _choose_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Each post's greatest version with the ``action`` it means; on a tie the stored one stays."""
-    both = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        incoming.withColumn("is_stored", F.lit(False))
-    )
-    posts = both.groupBy("post_id").agg(
-        F.max(F.struct(*VERSION_ORDER, "is_stored", "created_date")).alias("winner"),
-        F.some("is_stored").alias("was_stored"),
+def replaced_versions(winners: PublishedTable, raw: DataFrame, folder: str) -> DataFrame:
+    """For each post whose winner ``raw`` changes: that with ``sign`` 1, and the old one with -1.
+
+    The ids alone show on which days the old winners lie, and only those days' bodies are read. On
+    a tie the stored version stays. The result is stored in ``folder``.
+    """
+    incoming = stash(latest_posts(raw), folder)
+    days = days_of(days_holding(winners, incoming, "post_id"), winners.day)
+    held = winners.read(raw.sparkSession, days)
+    held = join_null_safe(held, incoming.select("post_id"), ["post_id"], "left_semi")
+    version = F.struct(*VERSION_ORDER, winners.day)
+    posts = join_null_safe(
+        incoming.select("post_id", version.alias("after")),
+        held.select("post_id", version.alias("before")),
+        ["post_id"],
+        "left",
     )
-    action = (
-        F.when(F.col("winner.is_stored"), "unchanged")
-        .when(F.col("was_stored"), "updated")
-        .otherwise("inserted")
+    signed = posts.where("before IS NULL OR after > before").selectExpr(
+        "post_id", "stack(2, after, 1, before, -1) AS (version, sign)"
     )
-    return posts.select("post_id", "winner.*", action.alias("action")).drop("is_stored")
+    return stash(signed.where("version IS NOT NULL").select("post_id", "version.*", "sign"), folder)
 
 
-def upsert_posts(raw: DataFrame, root: str, run_id: str) -> DataFrame:
-    """Merge raw rows into the table of latest posts; return the posts inserted or updated.
+def apply_versions(winners: PublishedTable, signed: DataFrame, run_id: str) -> None:
+    """Rewrite, once, the days on which :func:`replaced_versions` found a change."""
+    days = days_of(signed, winners.day)
+    stored = winners.read(signed.sparkSession, days)
+    kept = join_null_safe(stored, signed.select("post_id"), ["post_id"], "left_anti")
+    winners.replace(kept.unionByName(signed.where("sign > 0").drop("sign")), days, run_id=run_id)
 
-    Give each merge its own ``run_id``, and reuse it only to finish one that was cut short.
+
+def upsert_posts(raw: DataFrame, warehouse: Warehouse, run_id: str) -> DataFrame:
+    """Merge raw rows into the table ``latest_posts``; return the posts inserted or updated.
+
+    The table has each post's winning raw row, unchanged, so that later rows can be compared with
+    it. A merge shows whole or not at all. Repeated with its ``run_id``, it only reports again.
     """
-    with scratch_folder(raw.sparkSession) as scratch:
-        incoming = stash(latest_posts(raw), scratch)
-        journal = journal_path(root, "upsert", run_id)
-        merged = merge_by_day(
-            latest_posts_table(root), incoming, "post_id", _choose_versions, journal
-        )
-    return merged.where(F.col("action") != "unchanged").select("post_id", "action")
+    spark, winners = raw.sparkSession, warehouse.table("latest_posts")
+    if winners.edition(spark).run_id != run_id:
+        with scratch_folder(spark) as scratch:
+            apply_versions(winners, replaced_versions(winners, raw, scratch), run_id)
+    digest = F.sha2(F.to_json(F.struct(*VERSION_ORDER)), 256)
+    before, after = (rows.select("post_id", digest) for rows in winners.last_change(spark))
+    posts = join_null_safe(
+        after.toDF("post_id", "after"), before.toDF("post_id", "before"), ["post_id"], "left"
+    )
+    return posts.where("NOT before <=> after").selectExpr(
+        "post_id", "if(before IS NULL, 'inserted', 'updated') AS action"
+    )
 
 
 def upsert_staged_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of latest posts after landed records were merged in, and what became of each."""
-    root = work_folder(spark, "upsert_staged_posts")
-    table = latest_posts_table(root)
-    table.rebuild(latest_posts(scan_table(spark, data_dir, "raw_posts")))
+    warehouse = fresh_warehouse(spark, data_dir, "upsert_staged_posts")
+    table = warehouse.table("latest_posts")
+    table.replace(latest_posts(scan_table(spark, data_dir, "raw_posts")))
     records = parse_records(scan_table(spark, data_dir, "batch_lines")).where("valid")
-    changed = upsert_posts(records, root, "landed")
+    changed = upsert_posts(records, warehouse, "landed")
     posts = join_null_safe(table.read(spark), changed, ["post_id"], "left")
     return posts.drop("created_date").fillna({"action": "unchanged"})

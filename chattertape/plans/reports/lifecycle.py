@@ -5,27 +5,41 @@ from pyspark.sql import functions as F
 
 from chattertape.functions.records import engagement
 from chattertape.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, hour_number, hour_start
+from chattertape.operators.dedup import dedup_first
+from chattertape.operators.joins import join_lookup
 from chattertape.operators.listings import with_batch, with_place
 from chattertape.operators.posts import fill_text
-from chattertape.operators.sequences import collapse_runs, streak_id, time_slice, with_previous
+from chattertape.operators.sequences import (
+    collapse_runs,
+    streak_id,
+    with_previous,
+    with_range_slice,
+)
+from chattertape.sources.folders import work_folder
 from chattertape.sources.tables import scan_table
 
 FETCH_ORDER = ("fetched_at", "fetch_seq")
 
 
-def _fetches(listing: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each fetch of a post with an id, once however often it was delivered."""
-    return listing.where(F.col("id").isNotNull()).select("id", *FETCH_ORDER, *columns).distinct()
+def sliced_fetches(listing: DataFrame, value: Column, folder: str) -> DataFrame:
+    """Each fetch of a post with an id, once however often it was delivered, with its ``slice``."""
+    fetches = listing.where(F.col("id").isNotNull()).select("id", *FETCH_ORDER, value).distinct()
+    return with_range_slice(fetches, ["id", *FETCH_ORDER], folder)
 
 
-def text_versions(listing: DataFrame) -> DataFrame:
+def text_versions(listing: DataFrame, folder: str) -> DataFrame:
     """Every version of each post's text, with the span in which it was current.
 
-    Going back to an earlier text makes a new version. Missing text equals empty text.
+    Going back to an earlier text makes a new version. Missing text equals empty text. Versions are
+    found on digests, and each text is joined back once.
     """
     text = ["title", "selftext"]
-    fetches = fill_text(_fetches(listing, *text))
-    return collapse_runs(fetches, ["id"], FETCH_ORDER, time_slice("fetched_at"), text).select(
+    listing = fill_text(listing.where(F.col("id").isNotNull()))
+    digest = F.unhex(F.sha2(F.to_json(F.array(*text)), 256)).alias("digest")
+    fetches = sliced_fetches(listing, digest, folder)
+    runs = collapse_runs(fetches, ["id"], FETCH_ORDER, F.col("slice"), ["digest"])
+    texts = dedup_first(listing.select(digest, "fetch_seq", *text), ["digest"], ["fetch_seq"])
+    return join_lookup(runs, texts, "digest").select(
         "id",
         F.col("run").cast("int").alias("version"),
         *text,
@@ -35,12 +49,10 @@ def text_versions(listing: DataFrame) -> DataFrame:
     )
 
 
-def engagement_gains(listing: DataFrame) -> DataFrame:
+def engagement_gains(listing: DataFrame, folder: str) -> DataFrame:
     """For each fetch but a post's first, the engagement gained since the one before."""
-    fetches = _fetches(listing, engagement().alias("engagement"))
-    steps = with_previous(
-        fetches, ["id"], FETCH_ORDER, time_slice("fetched_at"), ["fetched_at", "engagement"]
-    )
+    fetches = sliced_fetches(listing, engagement().alias("engagement"), folder)
+    steps = with_previous(fetches, ["id"], FETCH_ORDER, F.col("slice"), ["fetched_at", "engagement"])
     gain = F.col("engagement") - F.col("previous.engagement")
     micros = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
     rate = F.try_divide(gain * float(MICROS_PER_SECOND * SECONDS_PER_HOUR), micros)
@@ -75,12 +87,14 @@ def find_spells(listing: DataFrame) -> DataFrame:
 
 def post_edit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of every post's text, which the staged posts reduce to its last state."""
-    return text_versions(scan_table(spark, data_dir, "listings"))
+    listing = scan_table(spark, data_dir, "listings")
+    return text_versions(listing, work_folder(spark, "post_edit_history"))
 
 
 def engagement_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fast each post gains engagement between successive fetches."""
-    return engagement_gains(scan_table(spark, data_dir, "listings"))
+    listing = scan_table(spark, data_dir, "listings")
+    return engagement_gains(listing, work_folder(spark, "engagement_velocity"))
 
 
 def listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The listings after each step of the extraction."""
+"""Each step of the extraction on its own. A step that looks at single rows sees all listings."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +11,12 @@ from chattertape.sources.tables import scan_table
 
 
 def ingest_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each fetch once, with the UTC day and hour of its batch."""
-    return listings.with_batch(scan_table(spark, data_dir, "listings").distinct())
+    """Every listing row with the UTC day and hour of its batch."""
+    return listings.with_batch(scan_table(spark, data_dir, "listings"))
 
 
 def select_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetches from configured forums."""
+    """The listing rows from configured forums."""
     forums = scan_table(spark, data_dir, "forums")
     return listings.select_sources(ingest_partition(spark, data_dir), forums)
 
@@ -27,35 +27,38 @@ def limit_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped fetches with their votes plus comments."""
-    return listings.with_engagement(limit_per_source(spark, data_dir))
+    """Every listing row with its votes plus comments."""
+    return listings.with_engagement(scan_table(spark, data_dir, "listings"))
 
 
 def drop_stickied(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped fetches that are not pinned."""
-    return listings.drop_stickied(with_engagement(spark, data_dir))
+    """The listing rows that are not pinned."""
+    return listings.drop_stickied(scan_table(spark, data_dir, "listings"))
 
 
 def filter_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The capped, unpinned fetches that reach the minimum engagement."""
-    unpinned = drop_stickied(spark, data_dir)
-    return listings.filter_engagement(unpinned, DEFAULT_SETTINGS.min_engagement)
+    """The listing rows that reach the minimum engagement."""
+    rows = with_engagement(spark, data_dir)
+    return listings.filter_engagement(rows, DEFAULT_SETTINGS.min_engagement)
 
 
 def permalink_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The path of each fetch that passes the filters, beside the address made from it."""
+    """The path of every listing row, beside the address made from it."""
     url = records.permalink_url("permalink", DEFAULT_SETTINGS.site).alias("url")
-    return filter_engagement(spark, data_dir).select("fetch_seq", "id", "permalink", url)
+    return scan_table(spark, data_dir, "listings").select("fetch_seq", "id", "permalink", url)
 
 
 def shape_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record that each fetch which passes the filters would become."""
-    return listings.shape_records(filter_engagement(spark, data_dir), DEFAULT_SETTINGS.site)
+    """The record that each listing row would become."""
+    rows = listings.with_batch(with_engagement(spark, data_dir))
+    return listings.shape_records(rows, DEFAULT_SETTINGS.site)
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetch that stands for each id in each batch."""
-    return dedup.dedup_first(filter_engagement(spark, data_dir), [*BATCH_KEY, "id"], ["fetch_seq"])
+    """The fetch that stands for each id in each batch, after the cap and the filters."""
+    unpinned = listings.drop_stickied(listings.with_engagement(limit_per_source(spark, data_dir)))
+    wanted = listings.filter_engagement(unpinned, DEFAULT_SETTINGS.min_engagement)
+    return dedup.dedup_first(wanted, [*BATCH_KEY, "id"], ["fetch_seq"])
 
 
 def exclude_landed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,21 +16,24 @@ _POLLED = "id, forum, title, selftext, score, num_comments, stickied, permalink,
 _FETCH = f"WITH {RECORDS} SELECT fetch_seq, fetched_at, {_POLLED}, ingest_date, ingest_hour"
 _CAPPED = "fate NOT IN ('unlisted', 'over_cap')"
 _URL = "'https://forum.example' || coalesce(permalink, '')"
+_ROWS = f"WITH {RECORDS}, copied AS (SELECT *, unnest(range(copies)) FROM fates)"
+_ROW = f"{_ROWS} SELECT fetch_seq, fetched_at, {_POLLED}"
 
-INGEST_PARTITION = f"{_FETCH} FROM fates"
-SELECT_SOURCES = f"{_FETCH} FROM fates WHERE fate <> 'unlisted'"
+INGEST_PARTITION = f"{_ROW}, ingest_date, ingest_hour FROM copied"
+SELECT_SOURCES = f"{INGEST_PARTITION} WHERE fate <> 'unlisted'"
 LIMIT_PER_SOURCE = f"{_FETCH} FROM fates WHERE {_CAPPED}"
-WITH_ENGAGEMENT = f"{_FETCH}, engagement FROM fates WHERE {_CAPPED}"
-DROP_STICKIED = f"{WITH_ENGAGEMENT} AND fate <> 'pinned'"
-FILTER_ENGAGEMENT = f"{DROP_STICKIED} AND fate <> 'low_engagement'"
-DEDUP_FIRST = f"{FILTER_ENGAGEMENT} AND fate <> 'duplicate_id'"
-PERMALINK_URL = f"SELECT fetch_seq, id, permalink, {_URL} AS url FROM ({FILTER_ENGAGEMENT})"
+WITH_ENGAGEMENT = f"{_ROW}, engagement FROM copied"
+DROP_STICKIED = f"{_ROW} FROM copied WHERE stickied IS NOT TRUE"
+FILTER_ENGAGEMENT = f"{WITH_ENGAGEMENT} WHERE engagement >= 0"
+DEDUP_FIRST = f"{_FETCH}, engagement FROM fates WHERE fate = 'extracted'"
+PERMALINK_URL = f"SELECT fetch_seq, id, permalink, {_URL} AS url FROM listings"
 
 SHAPE_RECORDS = f"""
+{_ROWS}
 SELECT ingest_date, ingest_hour, id, forum, title, coalesce(selftext, '') AS selftext,
     coalesce(score, 0) AS ups, coalesce(num_comments, 0) AS num_comments, engagement,
     {_URL} AS permalink, coalesce(created_utc, epoch_us(fetched_at) / 1e6) AS created_utc
-FROM ({FILTER_ENGAGEMENT})
+FROM copied
 """
 
 EXCLUDE_LANDED = f"""

@@ -42,7 +42,8 @@ RAW_RECORD = fields(_POST_TEXT, _COUNTERS, created_utc=DOUBLE)
 
 LISTINGS = fields(fields(fetch_seq=LONG, fetched_at=TIMESTAMP), POLLED_POST)
 LANDING = fields(BATCH, LANDED_RECORD)
-LANDING_LINES = fields(BATCH, json_line=STRING)
+TEXT_LINES = fields(json_line=STRING)
+LANDING_LINES = fields(BATCH, TEXT_LINES)
 MANIFEST_LINES = fields(BATCH, id_line=STRING)
 RAW_POSTS = fields(RAW_RECORD, ingest_date=DATE)
 

@@ -1,7 +1,8 @@
 """Spark session helpers.
 
-Jobs run in whatever session they are given and leave its settings as they found them. Times are
-computed from epoch values, so no result depends on the session's time zone.
+Jobs run in whatever session they are given and leave its settings as they found them, except
+that parsing JSON lines makes the session accept a repeated key. Times are computed from epoch
+values, so no result depends on the session's time zone.
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -34,20 +35,13 @@ def get_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether every task runs on this machine."""
-    return spark.conf.get("spark.master").startswith("local")
+    """Whether every task runs in this process."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
 
 
 @contextmanager
-def session_defaults(
-    spark: SparkSession, defaults: Mapping[str, str], local: Mapping[str, str] | None = None
-) -> Iterator[None]:
-    """Apply, for the length of the block, those SQL settings that the user has not chosen.
-
-    The ``local`` ones apply only if every task runs on this machine.
-    """
-    if local and is_local(spark):
-        defaults = {**defaults, **local}
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those SQL settings that the user has not chosen."""
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

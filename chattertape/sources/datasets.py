@@ -2,11 +2,15 @@
 
 import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from io import BytesIO
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from chattertape.session import empty_frame, session_defaults
@@ -23,10 +27,8 @@ _WRITE_DEFAULTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k
 # A task that writes to a few partitions keeps a file open for each instead of sorting its rows.
 _UNORDERED_WRITE_DEFAULTS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
-# On one machine, Spark's usual task size leaves cores idle while a crowded day is written, and a
-# listing job takes longer than listing the folders directly.
-_LOCAL_WRITE_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
-_LOCAL_READ_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+# A Parquet file without rows, from which any reader can take the schema of an empty table.
+SCHEMA_FILE = "_common_metadata"
 
 
 def _folder_name(column: str, value: object) -> str:
@@ -52,28 +54,40 @@ class Dataset:
     options: Mapping[str, str] = field(default_factory=dict)
     keeps_order: bool = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Dataset":
+        """The Parquet dataset that :meth:`ensure` has created at ``path``."""
+        stored = pq.read_schema(pa.BufferReader(folders.read_file(spark, f"{path}/{SCHEMA_FILE}")))
+        return cls(path, from_arrow_schema(stored), stored.metadata[b"partition_by"].decode().split())
+
     def ensure(self, spark: SparkSession) -> None:
-        """Create the dataset without rows if it is absent."""
-        folders.make_folder(spark, self.path)
+        """Create the dataset, with its schema and partitioning but no rows, if it is absent."""
+        if not folders.exists(spark, f"{self.path}/{SCHEMA_FILE}"):
+            partitioning, footer = {"partition_by": " ".join(self.partition_by)}, BytesIO()
+            pq.write_metadata(to_arrow_schema(self.schema).with_metadata(partitioning), footer)
+            folders.create_file(spark, f"{self.path}/{SCHEMA_FILE}", footer.getvalue())
+
+    def _load(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(spark, self.schema)
+        reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
+        if paths != [self.path]:
+            reader = reader.option("basePath", self.path)
+        return reader.load(paths).select(*self.schema.names)
 
     def read(self, spark: SparkSession, partitions: Iterable[Sequence] | None = None) -> DataFrame:
         """All rows, or those of ``partitions``, each given by its leading partition values.
 
         Only the named folders are listed. A missing folder or dataset has no rows.
         """
-        reader = spark.read.format(self.format).schema(self.schema).options(**self.options)
-        if partitions is None:
-            paths = [self.path]
-        else:
-            paths = [self._folder(values) for values in partitions]
-            reader = reader.option("basePath", self.path)
+        paths = [self.path] if partitions is None else list(map(self._folder, partitions))
         # Without a partition folder, the text reader would look for those columns in the lines.
         needs = "*=*" if self.format == "text" and partitions is None and self.partition_by else ""
-        present = folders.existing(spark, paths, holding=needs)
-        if not present:
-            return empty_frame(spark, self.schema)
-        with session_defaults(spark, {}, local=_LOCAL_READ_DEFAULTS):
-            return reader.load(present).select(*self.schema.names)
+        return self._load(spark, folders.existing(spark, paths, holding=needs))
+
+    def read_present(self, spark: SparkSession, partitions: Iterable[Sequence]) -> DataFrame:
+        """The rows of ``partitions``, all of which must exist."""
+        return self._load(spark, sorted(map(self._folder, partitions)))
 
     def require(self, spark: SparkSession) -> DataFrame:
         """All rows of a dataset that must exist, so that a mistyped path is not taken as empty."""
@@ -89,6 +103,22 @@ class Dataset:
         """Add files and keep the earlier ones."""
         self._save(rows, arranged, "append", "static")
 
+    def append_journaled(self, rows: DataFrame, journal: str) -> None:
+        """:meth:`append` exactly once, however often it is called with the same ``journal``.
+
+        The files are written there and then moved in, so a repeat moves only those that are left.
+        """
+        spark = rows.sparkSession
+        staged = folders.finished_attempt(
+            spark, journal, lambda folder: replace(self, path=folder).append(rows)
+        )
+        depth = len(self.partition_by)
+        for file in folders.matches(spark, f"{staged}/{'*/' * depth}part-*"):
+            *partition, name = file.split("/")[-depth - 1 :]
+            folder = "/".join([self.path, *partition])
+            folders.make_folder(spark, folder)
+            folders.move(spark, file, f"{folder}/{name}")
+
     def rebuild(self, rows: DataFrame, *, arranged: bool = False) -> None:
         """Replace everything, so that partitions without new rows disappear."""
         self._save(rows, arranged, "overwrite", "static")
@@ -110,15 +140,6 @@ class Dataset:
         for values in set(partitions) - set(map(tuple, written.get["partitions"])):
             self._writer(nothing, "overwrite").save(self._folder(values))
 
-    def replace_days(
-        self, rows: DataFrame, days: Iterable[date | None] | None, *, arranged: bool = False
-    ) -> None:
-        """Make ``days``, or without them the whole dataset, hold exactly ``rows``."""
-        if days is None:
-            self.rebuild(rows, arranged=arranged)
-        else:
-            self.replace_exactly(rows, [(day,) for day in days], arranged=arranged)
-
     def _folder(self, values: Sequence) -> str:
         return "/".join([self.path, *map(_folder_name, self.partition_by, values)])
 
@@ -135,7 +156,7 @@ class Dataset:
         writer = self._writer(self._arrange(rows, arranged), mode)
         writer = writer.option("partitionOverwriteMode", scope).partitionBy(*self.partition_by)
         defaults = _WRITE_DEFAULTS | ({} if self.keeps_order else _UNORDERED_WRITE_DEFAULTS)
-        with session_defaults(rows.sparkSession, defaults, local=_LOCAL_WRITE_DEFAULTS):
+        with session_defaults(rows.sparkSession, defaults):
             writer.save(self.path)
 
 

@@ -8,8 +8,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,36 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(existing(spark, [path]))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob matches, in order."""
+    file_system, to_path = _hadoop(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(to_path(pattern)) or ()]
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    file_system, to_path = _hadoop(spark, pattern)
+    found = file_system.globStatus(to_path(pattern))
+    return found[-1].getPath().toString() if found else None
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, to_path = _hadoop(spark, path)
+    with closing(file_system.open(to_path(path))) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make a small new file appear whole, by writing it under a hidden name first."""
+    file_system, to_path = _hadoop(spark, path)
+    if file_system.exists(to_path(path)):
+        raise FileExistsError(path)
+    hidden = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}"
+    with closing(file_system.create(to_path(hidden))) as stream:
+        stream.write(content)
+    move(spark, hidden, path)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; an existing one is left as it is."""
     file_system, to_path = _hadoop(spark, path)
@@ -50,16 +81,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="chattertape-")
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may do without."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_local(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="chattertape-"))
-    return context.getCheckpointDir()
+    return (root or _local_root()).rstrip("/")
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -110,17 +142,22 @@ def journal_path(root: str, job: str, run_id: str | int) -> str:
     return f"{root}/journal/{job}-{run_id}"
 
 
+def finished_attempt(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """A folder under ``path`` that ``write`` has filled to the end, now or in an earlier attempt."""
+    finished = last_match(spark, f"{path}/*/{_FINISHED}")
+    if finished:
+        return finished.rpartition("/")[0]
+    attempt = f"{path}/{uuid.uuid4().hex}"
+    write(attempt)
+    create_file(spark, f"{attempt}/{_FINISHED}", b"")
+    return attempt
+
+
 def journaled(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
     """The rows journaled under ``path``, computed now unless an earlier attempt stored them whole.
 
     A job that changes its own input records its decision this way before it acts. A retry with
     the same path then repeats that decision, rather than deciding anew from half-changed data.
     """
-    file_system, to_path = _hadoop(spark, path)
-    finished = file_system.globStatus(to_path(f"{path}/*/{_FINISHED}"))
-    if finished:
-        return spark.read.parquet(finished[0].getPath().getParent().toString())
-    attempt = f"{path}/{uuid.uuid4().hex}"
-    rows = _store(compute(), attempt)
-    file_system.create(to_path(f"{attempt}/{_FINISHED}")).close()
-    return rows
+    attempt = finished_attempt(spark, path, lambda folder: compute().write.parquet(folder))
+    return spark.read.parquet(attempt)

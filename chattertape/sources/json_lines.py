@@ -47,13 +47,17 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     * ``kinds``: a struct with the JSON kind of each field of ``schema``, null if the field is
       null or absent;
     * each field of ``schema``, null unless it was written as the right kind.
+
+    A line that is not valid UTF-8 is malformed. Of a repeated key, the last value counts.
     """
+    # Spark reads this when the plan is run, so it has to outlast the call.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("json_line")
     # The parser stops after the first value. To notice trailing text, the line is parsed as the
     # first element of an array whose second is its hash, which the line itself cannot supply.
     seal = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = lines.withColumn("_pair", F.try_parse_json(wrapped))
+    parsed = lines.withColumn("_pair", F.try_parse_json(F.when(F.is_valid_utf8(line), wrapped)))
 
     members = ", ".join(f"{name}: variant" for name in schema.names)
     as_object = F.try_variant_get("_pair", "$[0]", f"struct<{members}>")
@@ -80,14 +84,22 @@ def conforms_to(schema: StructType) -> Column:
     return F.expr(" AND ".join(["shape = 'object'", *fits]))
 
 
+def is_invalid() -> Column:
+    """Whether a parsed line is neither blank nor a record for the raw table."""
+    return ~conforms_to(schemas.RAW_RECORD) & (F.col("shape") != "blank")
+
+
+def nonblank(lines: DataFrame) -> DataFrame:
+    return lines.where(~is_blank("json_line"))
+
+
 def parse_records(lines: DataFrame, schema: StructType = schemas.RAW_RECORD) -> DataFrame:
     """Parse landed lines and flag each as ``valid``, ``invalid`` or, if blank, neither.
 
     Only the eight fields of the raw table decide, even if ``schema`` asks for more.
     """
-    valid = conforms_to(schemas.RAW_RECORD)
-    invalid = ~valid & (F.col("shape") != "blank")
-    return parse_json_lines(lines, schema).withColumns({"valid": valid, "invalid": invalid})
+    flags = {"valid": conforms_to(schemas.RAW_RECORD), "invalid": is_invalid()}
+    return parse_json_lines(lines, schema).withColumns(flags)
 
 
 def parse_ids(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chattertape import schemas
-from chattertape.functions.snappy import unpack_snappy
+from chattertape.functions.snappy import unpack_lines
 from chattertape.schemas import BATCH_KEY
 from chattertape.sources.datasets import Dataset
 
@@ -84,6 +84,6 @@ def unpack_files(files: DataFrame, day: date | None = None, hour: str | None = N
         files = files.where(F.col("ingest_date") == day)
     if hour is not None:
         files = files.where(F.col("ingest_hour") == hour)
-    split = F.posexplode_outer(F.split(unpack_snappy("file_bytes"), "\n"))
+    split = F.posexplode_outer(unpack_lines("file_bytes"))
     lines = files.select("file_name", *BATCH_KEY, split.alias("line_no", "json_line"))
     return lines.withColumn("line_no", F.col("line_no").cast("long") + 1)

@@ -2,29 +2,86 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape import schemas
 from chattertape.sources.json_lines import conforms_to, parse_json_lines
 
 _ANSWER = schemas.fields(schemas.POLLED_POST, error=schemas.LONG)
+_JSON_LISTING = schemas.fields(
+    schemas.POLLED_POST, fetch_seq=schemas.LONG, fetched_at=schemas.STRING
+)
+
+# The fields whose kinds the ingest's checks judge, hour by hour.
+GATED_FIELDS = ("id", "forum", "title")
+
+# The compressed files that can be checked for damage, by suffix, with their codecs.
+_CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+
+
+def fits_beside_gate() -> Column:
+    """Whether a parsed line is a post, whatever the kinds of its :data:`GATED_FIELDS`."""
+    others = {f.name: f.dataType for f in schemas.POLLED_POST if f.name not in GATED_FIELDS}
+    return conforms_to(schemas.fields(**others))
+
+
+def gated_kinds() -> Column:
+    return F.struct(*(F.col("kinds")[name].alias(name) for name in GATED_FIELDS)).alias("kinds")
+
+
+def parse_listings(lines: DataFrame) -> DataFrame:
+    """A listing from lines of JSON, with the ``kinds`` in which id, forum and title were written.
+
+    Those are left to the ingest's checks. Any other fault in a line fails the job. A fetch time
+    without a zone is in UTC.
+    """
+    time = F.from_json(
+        F.to_json(F.struct("fetched_at")), "fetched_at timestamp", {"timeZone": "UTC"}
+    )["fetched_at"]
+    is_sound = fits_beside_gate() & F.col("fetch_seq").isNotNull() & time.isNotNull()
+    complaint = F.raise_error(F.concat(F.lit("not a fetch: "), F.left("json_line", F.lit(200))))
+    parsed = parse_json_lines(lines, _JSON_LISTING).where(F.col("shape") != "blank")
+    parsed = parsed.withColumn("fetched_at", F.when(is_sound, time).otherwise(complaint))
+    return parsed.select(*schemas.LISTINGS.names, gated_kinds())
 
 
 def scan_listings(
     spark: SparkSession, paths: str | Sequence[str], file_format: str = "parquet"
 ) -> DataFrame:
-    """The posts of many forums as one listing, from Parquet or JSON files."""
-    reader = spark.read.format(file_format).schema(schemas.LISTINGS)
-    reader = reader.options(mode="FAILFAST", timeZone="UTC")
-    return reader.load(paths if isinstance(paths, str) else list(paths))
+    """The posts of many forums as one listing, from Parquet files or by :func:`parse_listings`."""
+    paths = paths if isinstance(paths, str) else list(paths)
+    if file_format == "json":
+        return parse_listings(spark.read.schema(schemas.TEXT_LINES).text(paths, lineSep="\n"))
+    return spark.read.format(file_format).schema(schemas.LISTINGS).load(paths)
+
+
+def damaged_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each compressed file below a folder that cannot be unpacked to its end."""
+
+    def unpacks(name: str, content: bytes) -> bool:
+        try:
+            stream = pa.CompressedInputStream(pa.BufferReader(content), _CODECS[name.split(".")[-1]])
+            while stream.read(1 << 20):
+                pass
+        except (OSError, ValueError):
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def are_whole(names: pa.Array, contents: pa.Array) -> pa.Array:
+        return pa.array(map(unpacks, names.to_pylist(), contents.to_pylist()), pa.bool_())
+
+    files = spark.read.format("binaryFile").load(path, pathGlobFilter=f"*.{{{','.join(_CODECS)}}}")
+    return files.where(~are_whole("path", "content")).select("path")
 
 
 def scan_capture_files(spark: SparkSession, path: str) -> DataFrame:
     """Files of answers in ``polled_forum=<name>`` folders, as rows like those of ``capture_lines``.
 
-    A file that is cut off or gone is logged and skipped, and the lines read from it are kept. A
-    line counts as fetched when its file was last written.
+    A file that is cut off or gone is skipped, and the lines read from it are kept; see
+    :func:`damaged_files`. A line counts as fetched when its file was last written.
     """
     reader = spark.read.schema("json_line string, polled_forum string")
     reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
@@ -37,6 +94,18 @@ def scan_capture_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def captured_listing(lines: DataFrame) -> DataFrame:
+    """The answers that are objects without an error, as a listing with its values as delivered.
+
+    A row belongs to the list of its ``polled_forum``, and is ``usable`` unless a field outside
+    :data:`GATED_FIELDS` is of the wrong kind.
+    """
+    answers = parse_json_lines(lines, _ANSWER).where("shape = 'object' AND kinds.error IS NULL")
+    return answers.withColumnRenamed("line_id", "fetch_seq").select(
+        *schemas.LISTINGS.names, gated_kinds(), "polled_forum", fits_beside_gate().alias("usable")
+    )
+
+
 def classify_captures(lines: DataFrame) -> DataFrame:
     """Parse captured answers without ever failing on one.
 

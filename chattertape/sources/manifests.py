@@ -32,8 +32,9 @@ def _to_line(post_id: Column) -> Column:
 
 
 def _from_line(line: Column) -> Column:
-    unescaped = F.when(line.startswith(_ESCAPE), F.try_url_decode(F.substr(line, F.lit(2))))
-    return F.coalesce(unescaped, line)
+    """Only a line that :func:`_to_line` could have written is decoded; any other is an id as is."""
+    decoded = F.try_url_decode(F.substr(line, F.lit(2)))
+    return F.when(line.startswith(_ESCAPE) & (_to_line(decoded) == line), decoded).otherwise(line)
 
 
 def read_manifest(

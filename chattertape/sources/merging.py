@@ -5,37 +5,28 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from chattertape.operators.joins import join_null_safe
-from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import journaled
+from chattertape.sources.datasets import days_of
+from chattertape.sources.published import PublishedTable
+
+
+def days_holding(table: PublishedTable, incoming: DataFrame, key: str) -> DataFrame:
+    """The days on which ``table`` has one of the incoming keys. Only its key column is read."""
+    stored = table.read(incoming.sparkSession)
+    held = join_null_safe(stored, incoming.select(key), [key], "left_semi")
+    return held.select(table.day).distinct()
 
 
 def merge_by_day(
-    table: Dataset,
+    table: PublishedTable,
     incoming: DataFrame,
     key: str,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
-    journal: str,
-) -> DataFrame:
-    """Merge ``incoming`` rows into ``table`` and return the rows of the days that were rewritten.
+) -> None:
+    """Merge ``incoming`` rows, one per key, into ``table``, all at once or not at all.
 
     ``combine(stored, incoming)`` must give one row per key, on the day of one of its inputs. Only
-    the days that hold or receive one of the incoming keys are read in full and replaced, which
+    the days that hold or receive an incoming key are read in full, and each is written once, which
     also removes a row from its old day when it moves.
-
-    The outcome is kept in the folder ``journal`` before the table is touched. Use a new one for
-    each merge, and the same one again to finish a merge that was cut short.
     """
-    spark = incoming.sparkSession
-    (day,) = table.partition_by
-
-    def touched_days() -> DataFrame:
-        keys = incoming.select(key).distinct()
-        held = join_null_safe(table.read(spark), keys, [key], "left_semi")
-        return held.select(day).union(incoming.select(day)).distinct()
-
-    days = days_of(journaled(spark, f"{journal}/days", touched_days), day)
-    merged = journaled(
-        spark, f"{journal}/rows", lambda: combine(table.read_days(spark, days), incoming)
-    )
-    table.replace_days(merged, days)
-    return merged
+    days = days_of(days_holding(table, incoming, key).union(incoming.select(table.day)), table.day)
+    table.replace(combine(table.read(incoming.sparkSession, days), incoming), days)

@@ -16,7 +16,10 @@ def raw_table(path: str) -> Dataset:
 
 
 def ensure_raw_table(spark: SparkSession, path: str) -> Dataset:
-    """The raw table at ``path``, created empty if it is absent and otherwise left alone."""
+    """The raw table at ``path``, created empty if it is absent and otherwise left alone.
+
+    It carries its schema, so any Parquet reader can open it before it has a row.
+    """
     table = raw_table(path)
     table.ensure(spark)
     return table

@@ -1,18 +1,22 @@
 """The modelled tables, laid out as ``<root>/<target>/<layer>/<table>``."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chattertape import schemas
-from chattertape.sources.datasets import Dataset
-from chattertape.sources.folders import exists
-from chattertape.sources.raw_table import raw_table
+from chattertape.sources import folders
+from chattertape.sources.datasets import SCHEMA_FILE, Dataset
+from chattertape.sources.published import EDITIONS, PublishedTable
+from chattertape.sources.raw_table import raw_path, raw_table
 
 TARGETS = ("dev", "prod")
 
 # Table name: layer, schema and the day by which it is partitioned.
 _MODELS = {
+    "latest_posts": ("staging", schemas.LATEST_POSTS, "created_date"),
+    "live_posts": ("staging", schemas.LATEST_POSTS, "created_date"),
     "posts": ("staging", schemas.POSTS, "created_date"),
     "mentions": ("staging", schemas.MENTIONS, "created_date"),
     "mart": ("marts", schemas.MART, "date"),
@@ -33,22 +37,51 @@ class Warehouse:
         if self.target not in TARGETS:
             raise ValueError(f"target must be one of {TARGETS}, not {self.target!r}")
 
-    def table(self, name: str) -> Dataset:
-        """The table ``raw_posts``, or a modelled one such as ``posts`` or ``mart``."""
-        if name == "raw_posts":
-            return raw_table(self.raw_path)
+    @property
+    def raw(self) -> Dataset:
+        return raw_table(self.raw_path)
+
+    def table(self, name: str) -> PublishedTable:
+        """A modelled table, such as ``posts`` or ``mart``."""
         layer, schema, day = _MODELS[name]
-        return Dataset(f"{self.root}/{self.target}/{layer}/{name}", schema, [day])
+        return PublishedTable(f"{self.root}/{self.target}/{layer}/{name}", schema, day)
 
     def materialize(self, name: str, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
-        """Fully rebuild a table from ``rows`` and return what is stored."""
+        """Replace a table by ``rows`` once they are all stored, and return what is stored."""
         table = self.table(name)
-        table.rebuild(rows, arranged=arranged)
+        table.replace(rows, arranged=arranged)
         return table.read(rows.sparkSession)
 
     def create_views(self, spark: SparkSession) -> None:
         """Make every stored table, as it is now, available to ``spark.sql`` under its name."""
-        for name in ("raw_posts", *_MODELS):
-            table = self.table(name)
-            if exists(spark, table.path):
-                table.read(spark).createOrReplaceTempView(name)
+        if folders.exists(spark, self.raw_path):
+            self.raw.read(spark).createOrReplaceTempView("raw_posts")
+        for stored in stored_tables(spark, self.root):
+            if stored.target == self.target:
+                stored.table.read(spark).createOrReplaceTempView(stored.name)
+
+
+class StoredTable(NamedTuple):
+    target: str
+    layer: str
+    name: str
+    table: Dataset | PublishedTable
+
+
+def stored_tables(spark: SparkSession, root: str) -> list[StoredTable]:
+    """Every table under ``root``, with the name, schema and partitioning that its files state."""
+    found = []
+    if folders.exists(spark, f"{raw_path(root)}/{SCHEMA_FILE}"):
+        found.append(StoredTable("shared", "raw", "raw", Dataset.open(spark, raw_path(root))))
+    for editions in folders.matches(spark, f"{root}/{{{','.join(TARGETS)}}}/*/*/{EDITIONS}"):
+        place = editions.split("/")[-4:-1]
+        found.append(StoredTable(*place, PublishedTable.open(spark, "/".join([root, *place]))))
+    return found
+
+
+def open_table(spark: SparkSession, root: str, name: str, target: str = "dev") -> DataFrame:
+    """Read ``raw`` or one of a target's tables by its name alone, even if it has no rows."""
+    for stored in stored_tables(spark, root):
+        if stored.name == name and stored.target in ("shared", target):
+            return stored.table.read(spark)
+    raise FileNotFoundError(f"{root}/{target}/*/{name}")

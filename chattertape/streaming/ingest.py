@@ -10,23 +10,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chattertape.functions.times import epoch_seconds, hour_number
+from chattertape.functions.times import hour_number
 from chattertape.operators.listings import Forums
-from chattertape.operators.posts import touched_days
 from chattertape.plans.ingest.extract import DEFAULT_SETTINGS, ExtractSettings
-from chattertape.plans.ingest.hourly import RECORD_SUMMARY, ingest
+from chattertape.plans.ingest.hourly import RECORD_SUMMARY, ingest, landed_records, refused_hours
 from chattertape.plans.inputs import fresh_ingest_root
-from chattertape.plans.models.build import STEP_SCHEMA, transform
-from chattertape.schemas import BATCH_KEY
-from chattertape.session import small_frame
-from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import journal_path, journaled
+from chattertape.schemas import BATCH_KEY, LISTINGS, TEXT_LINES
+from chattertape.sources.datasets import partitions_of
 from chattertape.sources.landing import read_landing
+from chattertape.sources.listings import parse_listings
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
+from chattertape.streaming.models import failed_steps, refresh_models
 from chattertape.streaming.replay import Replay
-from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery
+from chattertape.streaming.runtime import for_each_delivery, open_inbox
+
+REFRESH_JOB = "refresh"
+
+
+def open_listings(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The stream of the listings in the Parquet or JSON files that appear below ``path``."""
+    if file_format == "json":
+        return parse_listings(open_inbox(spark, path, TEXT_LINES, "text"))
+    return open_inbox(spark, path, LISTINGS, file_format)
 
 
 def start_ingest(
@@ -41,22 +48,7 @@ def start_ingest(
     def handle(listing: DataFrame, _: int) -> None:
         ingest(listing, forums, root, settings)
 
-    return for_each_delivery(listings, handle, root, every)
-
-
-def refresh_log(root: str) -> Dataset:
-    """The steps of the transformation that followed each delivery."""
-    return Dataset(f"{root}/refresh_runs", STEP_SCHEMA)
-
-
-def _days_to_refresh(batches: DataFrame, warehouse: Warehouse) -> DataFrame:
-    spark = batches.sparkSession
-    staged = warehouse.table("posts").read(spark)
-    history = staged.select(
-        F.col("post_id").alias("id"), epoch_seconds("created_ts").alias("created_utc")
-    )
-    loaded = warehouse.table("raw_posts").read_days(spark, days_of(batches, "ingest_date"))
-    return touched_days(history, loaded)
+    return for_each_delivery(listings, handle, root, "ingest", every)
 
 
 def start_refresh(
@@ -69,26 +61,26 @@ def start_refresh(
 ) -> StreamingQuery:
     """Ingest each delivery, then refresh and check the staged posts, the mentions and the mart.
 
-    Only the creation days that a delivery touches are rebuilt. The first refresh, and the one
-    after a failed check, rebuild everything. Nothing else may write to the raw table meanwhile.
+    Only the creation days that the delivery's own hours touch are rebuilt. Rows that another job
+    adds to the raw table are taken up once a transformation has been run after it.
     """
     warehouse = Warehouse(root, raw_path(root), target)
-    log = refresh_log(root)
 
     def handle(listing: DataFrame, delivery: int) -> None:
-        spark = listing.sparkSession
         batches = ingest(listing, forums, root, settings)
-        last_run = by_delivery(log).read(spark, [(delivery - 1,)])
-        days = None
-        if not last_run.where((F.col("step") == "mart") & (F.col("status") == "ok")).isEmpty():
-            # Journaled, because the refresh itself erases the old day of a post that moves.
-            journal = journal_path(root, "refresh", delivery)
-            touched = journaled(spark, journal, lambda: _days_to_refresh(batches, warehouse))
-            days = days_of(touched, "day")
-        steps = small_frame(spark, transform(spark, warehouse, days), STEP_SCHEMA)
-        append_once(log, steps.coalesce(1), delivery)
-
-    return for_each_delivery(listings, handle, root, every)
+        hours = partitions_of(batches.where(F.col("validated") > 0), BATCH_KEY)
+        loaded = landed_records(listing.sparkSession, root, hours)
+        refresh_models(loaded, warehouse, REFRESH_JOB, delivery)
+
+    return for_each_delivery(listings, handle, root, f"{target}-{REFRESH_JOB}", every)
+
+
+def refresh_failures(spark: SparkSession, root: str, target: str = "dev") -> DataFrame:
+    """Each ``check_name`` that keeps an hour from landing, or, without an hour, blocks the mart."""
+    hours = refused_hours(spark, root)
+    hours = hours.select(*BATCH_KEY, F.explode("failed_checks").alias("check_name"))
+    steps = failed_steps(spark, Warehouse(root, raw_path(root), target), REFRESH_JOB)
+    return hours.unionByName(steps.select("check_name"), allowMissingColumns=True)
 
 
 def _replay_hours(spark: SparkSession, data_dir: str, root: str, start: Callable) -> None:

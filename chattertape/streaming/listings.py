@@ -12,8 +12,9 @@ from chattertape.operators.listings import drop_stickied, with_engagement
 from chattertape.operators.mentions import named_symbols
 from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset, days_of
-from chattertape.sources.folders import journal_path, scratch_folder, stash, work_folder
+from chattertape.sources.folders import scratch_folder, stash, work_folder
 from chattertape.sources.merging import merge_by_day
+from chattertape.sources.published import PublishedTable
 from chattertape.sources.tables import scan_table
 from chattertape.streaming.replay import Replay
 from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery, remember_keys
@@ -56,7 +57,7 @@ def start_dedup(
     def handle(passed: DataFrame, delivery: int) -> None:
         append_once(passed_posts(root), passed, delivery)
 
-    return for_each_delivery(once_per_hour(listings, lateness), handle, root, every)
+    return for_each_delivery(once_per_hour(listings, lateness), handle, root, "dedup", every)
 
 
 def trending_symbols(root: str) -> Dataset:
@@ -94,11 +95,11 @@ def start_trending(
         trending_symbols(root).replace_partitions(totals.agg(F.sum("posts").alias("posts"), peak))
 
     seen_posts = remember_keys(named, keys, F.max(engagement()).alias("peak_engagement"))
-    return for_each_delivery(seen_posts, handle, root, every)
+    return for_each_delivery(seen_posts, handle, root, "trending", every)
 
 
-def _post_states(root: str) -> Dataset:
-    return Dataset(f"{root}/post_states", _POST_STATES, ["first_day"])
+def _post_states(root: str) -> PublishedTable:
+    return PublishedTable(f"{root}/post_states", _POST_STATES, "first_day")
 
 
 def _summarize(sightings: DataFrame, hours: Column) -> DataFrame:
@@ -134,13 +135,12 @@ def start_tracker(listings: DataFrame, root: str, every: str | None = None) -> S
     A post is never forgotten, so its state lives in a stored table and not in Spark's state store.
     """
 
-    def handle(fetches: DataFrame, delivery: int) -> None:
+    def handle(fetches: DataFrame, _: int) -> None:
         with scratch_folder(fetches.sparkSession) as scratch:
             incoming = stash(_states_of(fetches), scratch)
-            journal = journal_path(root, "tracker", delivery)
-            merge_by_day(_post_states(root), incoming, "id", _merge_states, journal)
+            merge_by_day(_post_states(root), incoming, "id", _merge_states)
 
-    return for_each_delivery(listings, handle, root, every)
+    return for_each_delivery(listings, handle, root, "tracker", every)
 
 
 def tracked_posts(spark: SparkSession, root: str) -> DataFrame:

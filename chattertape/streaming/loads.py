@@ -6,13 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chattertape import schemas
 from chattertape.functions.times import epoch_seconds, hour_number, hour_start
-from chattertape.plans.ingest.loads import accepted_files, nonblank_lines, screen_files
+from chattertape.plans.ingest.loads import accepted_lines, screen_lines
 from chattertape.schemas import DATE, LONG, STRING, TIMESTAMP
 from chattertape.sources.datasets import Dataset
-from chattertape.sources.folders import work_folder
+from chattertape.sources.folders import journal_path, scratch_folder, stash, work_folder
 from chattertape.sources.json_lines import load_json
+from chattertape.sources.landing import unpack_files
 from chattertape.sources.listings import classify_captures
-from chattertape.sources.raw_table import raw_path, raw_table
+from chattertape.sources.raw_table import ensure_raw_table, raw_path
 from chattertape.sources.tables import scan_table
 from chattertape.streaming.replay import Replay
 from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery
@@ -36,12 +37,15 @@ def start_file_loader(files: DataFrame, root: str, every: str | None = None) ->
     log = load_log(root)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        append_once(log, screen_files(delivered), delivery)
-        verdicts = by_delivery(log).read(delivered.sparkSession, [(delivery,)])
-        records = load_json(nonblank_lines(accepted_files(delivered, verdicts)))
-        append_once(raw_table(raw_path(root)), records, delivery)
+        spark = delivered.sparkSession
+        with scratch_folder(spark) as scratch:
+            lines = stash(unpack_files(delivered), scratch)
+            append_once(log, screen_lines(lines), delivery)
+            records = load_json(accepted_lines(lines, by_delivery(log).read(spark, [(delivery,)])))
+            raw = ensure_raw_table(spark, raw_path(root))
+            raw.append_journaled(records, journal_path(root, "loader", delivery))
 
-    return for_each_delivery(files, handle, root, every)
+    return for_each_delivery(files, handle, root, "loader", every)
 
 
 def parsed_captures(root: str) -> Dataset:
@@ -69,7 +73,7 @@ def start_capture_parser(lines: DataFrame, root: str, every: str | None = None)
         counts = [F.count_if(F.col("outcome") == name).alias(name) for name in _CAPTURE_FOLDERS]
         append_once(_health_counts(root), hours.agg(*counts), delivery)
 
-    return for_each_delivery(lines, handle, root, every)
+    return for_each_delivery(lines, handle, root, "captures", every)
 
 
 def capture_health(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Keeping the ticker mart current from a stream of raw rows.
 
 A newer version of a post replaces the older one, whenever it comes, and may even move the post to
-another day. A streaming aggregation cannot take a row back, so the deliveries are kept as a stored
-history, in which each one finds the versions that it retracts.
+another day. A streaming aggregation cannot take a row back, so the winning version of each post is
+kept in a table, in which each delivery finds the versions that it retracts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,37 +10,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chattertape.plans.models.incremental import refresh_live_mart
-from chattertape.schemas import MART, RAW_POSTS
-from chattertape.sources.datasets import Dataset
+from chattertape.schemas import MART
 from chattertape.sources.folders import work_folder
+from chattertape.sources.raw_table import raw_path
 from chattertape.sources.tables import scan_table
 from chattertape.sources.warehouse import Warehouse
 from chattertape.streaming.replay import Replay
-from chattertape.streaming.runtime import append_once, by_delivery, for_each_delivery
-
-
-def _warehouse(root: str, target: str) -> Warehouse:
-    return Warehouse(root, f"{root}/versions", target)
+from chattertape.streaming.runtime import for_each_delivery
 
 
 def start_mart(
     raw: DataFrame, root: str, target: str = "dev", every: str | None = None
 ) -> StreamingQuery:
     """After each delivery, make the stored mart equal to a full rebuild from all rows so far."""
-    warehouse = _warehouse(root, target)
-    versions = Dataset(warehouse.raw_path, RAW_POSTS)
+    warehouse = Warehouse(root, raw_path(root), target)
 
     def handle(delivered: DataFrame, delivery: int) -> None:
-        append_once(versions, delivered, delivery)
-        stored = by_delivery(versions).read(delivered.sparkSession)
-        is_new = F.col("delivery") == delivery
-        refresh_live_mart(stored.where(~is_new), stored.where(is_new), warehouse, str(delivery))
+        refresh_live_mart(delivered, warehouse, f"mart-{delivery}")
 
-    return for_each_delivery(raw, handle, root, every)
+    return for_each_delivery(raw, handle, root, f"{target}-mart", every)
 
 
 def current_mart(spark: SparkSession, root: str, target: str = "dev") -> DataFrame:
-    return _warehouse(root, target).table("live_mart").read(spark).select(MART.names)
+    return Warehouse(root, raw_path(root), target).table("live_mart").read(spark).select(MART.names)
 
 
 def stream_mart(spark: SparkSession, data_dir: str) -> DataFrame:

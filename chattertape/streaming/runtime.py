@@ -16,15 +16,19 @@ from chattertape.sources.datasets import Dataset
 def open_inbox(
     spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
 ) -> DataFrame:
-    """The stream of the files that appear anywhere below ``path``."""
+    """The stream of the Parquet or text files that appear anywhere below ``path``."""
     reader = spark.readStream.format(file_format).schema(schema)
-    return reader.options(recursiveFileLookup=True, mode="FAILFAST", timeZone="UTC").load(path)
+    return reader.options(recursiveFileLookup=True, lineSep="\n").load(path)
 
 
 def for_each_delivery(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], root: str, every: str | None
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    root: str,
+    job: str,
+    every: str | None,
 ) -> StreamingQuery:
-    """Call ``handle(rows, number)`` for each micro-batch, saving progress under ``root``.
+    """Call ``handle(rows, number)`` for each micro-batch, saving the job's progress under ``root``.
 
     With ``every``, such as ``"1 hour"``, the query runs until it is stopped. Without, it ends when
     it has caught up. After a failure Spark repeats the last delivery with the same rows and
@@ -33,11 +37,10 @@ def for_each_delivery(
     spark = stream.sparkSession
     # Results are updated as rows arrive, so a micro-batch without rows has nothing to emit.
     defaults = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with session_defaults(spark, defaults, local):
-        return writer.start(checkpointLocation=f"{root}/progress")
+    with session_defaults(spark, defaults):
+        return writer.start(checkpointLocation=f"{root}/progress/{job}")
 
 
 def by_delivery(table: Dataset) -> Dataset:

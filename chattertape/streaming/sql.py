@@ -1,6 +1,18 @@
 """What each stream must hold in the end, as a batch query in DuckDB's SQL."""
 
-from chattertape.plans.sql import CAPTURES, FETCHES, LANDED, MODELS, TEXT, models, tickers_in, utc
+from chattertape.plans.quality.sql import VALIDATE_BATCHES
+from chattertape.plans.sql import (
+    CAPTURES,
+    FETCHES,
+    LANDED,
+    LINES,
+    MODELS,
+    RAW_COLUMNS,
+    TEXT,
+    models,
+    tickers_in,
+    utc,
+)
 
 STREAM_INGEST = f"""
 WITH {LANDED}
@@ -39,3 +51,26 @@ SELECT hour - to_hours(back) AS window_start, symbol, count(DISTINCT id) AS post
 FROM (SELECT *, unnest(range(6)) AS back FROM named SEMI JOIN symbols USING (symbol))
 GROUP BY 1, 2
 """
+
+STREAM_FAILURE_ALERTS = f"""
+WITH {LINES},
+refused AS (
+    SELECT 'validate' AS stage, file_name, check_name, failures
+    FROM ({VALIDATE_BATCHES}) WHERE NOT passed),
+stopped AS (
+    SELECT * FROM refused
+    UNION ALL
+    SELECT 'load', file_name, 'line_valid', count(*) FROM lines ANTI JOIN refused USING (file_name)
+    WHERE NOT is_blank AND NOT well_typed GROUP BY file_name),
+loaded AS (SELECT {RAW_COLUMNS} FROM lines ANTI JOIN stopped USING (file_name) WHERE well_typed),
+{models("loaded")},
+counted AS (
+    SELECT * FROM stopped
+    UNION ALL SELECT 'build', NULL, 'post_id_not_null', count(*) - count(post_id) FROM posts
+    UNION ALL SELECT 'build', NULL, 'created_ts_not_null', count(*) - count(created_ts) FROM posts
+    UNION ALL
+    SELECT 'build', NULL, 'created_date_not_null', count(*) - count(created_date) FROM posts)
+SELECT * FROM counted WHERE failures > 0
+UNION ALL
+SELECT 'run', NULL, 'no_alerts', count(*) FROM counted WHERE failures > 0
+"""

@@ -29,15 +29,16 @@ def unpack(block):
         return None
     size = sum((byte & 0x7F) << (7 * place) for place, byte in enumerate(header[0]))
     try:
-        return pa.decompress(block, size, codec="snappy", asbytes=True).decode().split("\n")
-    except (OSError, UnicodeDecodeError):
+        unpacked = pa.decompress(block, size, codec="snappy", asbytes=True)
+    except OSError:
         return None
+    return unpacked.decode(errors="surrogateescape").split("\n")
 
 
 def record(line):
     """The fields of a valid landed line, or None."""
     try:
-        parsed = json.loads(line, parse_constant=int)
+        parsed = json.loads(line.encode().decode(), parse_constant=int)
     except ValueError:
         return None
     if not isinstance(parsed, dict):

@@ -108,6 +108,7 @@ BAD_LINES = [
 
 GOOD_LINES = [
     "{}",
+    '{"id": "twice", "x": 1, "x": {"y": 2, "y": 3}, "created_utc": 1704103200}',
     ' {"ID": 7, "extra": {"id": 3}, "created_utc": 1704103200}\r',
     '{"id": "e\\u0073c", "title": "\\ud83d\\ude80 \\"buy\\" ABC\\n", "created_utc": 1.7041032e9}',
     '{"id": " p10\\t", "num_comments": -9223372036854775808, "forum": null}',
@@ -145,7 +146,8 @@ LANDING_FILES = [
     snappy_file("zero_bytes", b""),
     snappy_file("cut_off", snappy_file("", record_line("z"))["file_bytes"][:-5]),
     snappy_file("huge_header", b"\xff\xff\xff\xff\x0f\x00a"),
-    snappy_file("not_utf8", pa.compress(b'{"id": "\xff"}', codec="snappy", asbytes=True)),
+    snappy_file("bad_byte", pa.compress(b'{"id": "\xff"}\n{"id": "ok"}', "snappy", asbytes=True)),
+    snappy_file("marked", "\ufeff" + record_line("marked"), hour="08"),
     snappy_file("no_lines", "", JAN_2),
 ]
 
@@ -174,7 +176,7 @@ CAPTURE_LINES = [
 
 MANIFEST_LINES = [
     {"ingest_date": MAR_9, "ingest_hour": hour, "id_line": line}
-    for hour, lines in {"10": ["\tp3\r", "P4", "", "p3"], "12": [" p2 ", " \t", "never"]}.items()
+    for hour, lines in {"10": ["\tp3\r", "P4", "", "p3"], "12": [" p2 ", " \t", "%abc"]}.items()
     for line in lines
 ]
 

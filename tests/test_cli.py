@@ -1,7 +1,9 @@
 """The command line, from listings to the dashboard."""
 
+import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from chattertape.catalog import JOBS
@@ -10,13 +12,16 @@ from chattertape.plans.ingest.hourly import ingest
 from chattertape.plans.reports import sql
 from chattertape.sources.raw_table import raw_path, raw_table
 from chattertape.sources.tables import table_path
+from chattertape.sources.warehouse import open_table
 from tests.helpers import (
+    arrow_table,
     assert_same_rows,
     listing_row,
     record_line,
     rows_of,
     run_sql,
     snappy_file,
+    stored_files,
     table,
     write_tables,
 )
@@ -92,4 +97,39 @@ def test_the_tables_are_recovered_from_the_landing_zone(cli, spark, root):
     listing = table(spark, "listings", [listing_row(1, "2024-03-09 10:00", "a")])
     ingest(listing, ["stocks"], root, steps=["land"])
     assert cli("recover", root=root) == 0
-    assert rows_of(spark.read.parquet(f"{root}/dev/marts/mart"), "ticker") == [("ABC",), ("RALLY",)]
+    assert rows_of(open_table(spark, root, "mart"), "ticker") == [("ABC",), ("RALLY",)]
+
+
+@pytest.mark.parametrize("command", ["ingest", "stream"])
+def test_a_number_for_an_id_fails_its_hour_and_the_command(cli, tmp_path, root, capsys, command):
+    fetches = [(1, "10:00", "sound"), (2, "11:00", "beside"), (3, "11:00", 7)]
+    lines = [
+        json.dumps({"fetch_seq": n, "fetched_at": f"2024-03-09T{time}", "id": post, "forum": "a"})
+        for n, time, post in fetches
+    ]
+    (tmp_path / "polls").mkdir()
+    (tmp_path / "polls" / "1.json").write_text("\n".join(lines))
+    assert cli(command, listings=tmp_path / "polls", format="json", forums="a", root=root) == 1
+    shown = capsys.readouterr().out
+    assert "id_is_string" in shown and "id_not_null" not in shown
+    for folder in ("landing", "manifests"):
+        (file,) = stored_files(f"{root}/{folder}")
+        assert "ingest_hour=10" in file
+    assert cli("alerts", root=root) == 1
+
+
+def test_the_record_stream_fails_while_an_alert_is_open(cli, tmp_path, root):
+    (tmp_path / "lines").mkdir()
+    for status, line in enumerate([record_line("a"), "not json"]):
+        row = snappy_file(str(status), "") | {"json_line": line}
+        pq.write_table(arrow_table("batch_lines", [row]), tmp_path / "lines" / f"{status}.parquet")
+        assert cli("stream-records", lines=tmp_path / "lines", root=root) == status
+
+
+def test_captured_answers_are_ingested_once(cli, spark, tmp_path, root):
+    folder = Path(tmp_path, "files", "polled_forum=stocks")
+    folder.mkdir(parents=True)
+    (folder / "poll.jsonl").write_text('{"id": "a"}\n{"error": 429}\n{"id": "b", "score": "7"}')
+    for _ in range(2):
+        assert cli("ingest-captures", files=tmp_path / "files", forums="Stocks", root=root) == 0
+    assert rows_of(open_table(spark, root, "raw"), "id") == [("a",)]

@@ -34,8 +34,10 @@ def test_reading_saves_every_valid_line(spark, data_dir):
 
 
 def test_recompressing_keeps_every_line_that_is_not_blank(spark, data_dir):
-    expected = [row[2:] for row in numbered_lines(data_dir) if row[-1].strip()]
-    assert_same_rows(loads.recompress_landing(spark, data_dir), expected)
+    lines = [row[2:] for row in numbered_lines(data_dir) if row[-1].strip()]
+    expected = [(*batch, line.encode(errors="surrogateescape")) for *batch, line in lines]
+    copies = loads.recompress_landing(spark, data_dir)
+    assert_same_rows(copies.withColumn("json_line", copies.json_line.cast("binary")), expected)
 
 
 def test_loading_replaces_the_days_of_accepted_files(spark, data_dir):
@@ -73,9 +75,9 @@ def test_the_export_parses_back_to_the_raw_rows(spark, data_dir):
 def test_salvage_can_be_limited_to_an_hour_and_reports_what_it_skips(spark, root):
     files = table(spark, "landing_files", odd_rows.LANDING_FILES)
     records, problems = loads.salvage_files(files, root, DAY, "07")
-    assert set(rows_of(records, "file_name")) == {("good.jsonl",)}
-    unreadable = ["cut_off", "huge_header", "not_utf8", "zero_bytes"]
-    assert rows_of(problems, "file_name", "line_no") == [(name, None) for name in unreadable]
+    assert set(rows_of(records, "file_name")) == {("good.jsonl",), ("bad_byte",)}
+    unreadable = [(name, None) for name in ("cut_off", "huge_header", "zero_bytes")]
+    assert rows_of(problems, "file_name", "line_no") == [("bad_byte", 1), *unreadable]
     _, problems = loads.salvage_files(files, root, date(2024, 3, 8))
     assert rows_of(problems, "line_no", "json_line") == [(2, "not json")]
 

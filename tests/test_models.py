@@ -1,21 +1,20 @@
 """The transformation, and that every incremental way to a table ends where a rebuild does."""
 
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chattertape.operators.mentions import ticker_mentions
-from chattertape.operators.posts import staged_posts, staged_posts_of_days, touched_days
+from chattertape.operators.posts import staged_posts
 from chattertape.plans.models import build, incremental, upsert
 from chattertape.plans.models.build import all_ok, transform
-from chattertape.session import empty_frame
-from chattertape.sources.datasets import Dataset, days_of
+from chattertape.sources.published import PublishedTable
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import Warehouse
+from chattertape.streaming.models import refresh_models
 from tests import odd_rows
-from tests.helpers import assert_same_rows, full_mart, raw_row, rows_of, stored_files, table
+from tests.helpers import assert_same_rows, full_mart, raw_row, rows_of, table
 
 ONE, TWO = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -41,7 +40,7 @@ WORKED_MART = [
 
 def build_from(spark, root, rows, target="dev"):
     warehouse = Warehouse(root, raw_path(root), target)
-    warehouse.table("raw_posts").rebuild(table(spark, "raw_posts", rows))
+    warehouse.raw.rebuild(table(spark, "raw_posts", rows))
     return warehouse, transform(spark, warehouse)
 
 
@@ -51,11 +50,9 @@ def test_the_worked_example_and_a_rebuild_without_its_first_day(spark, root):
     assert_same_rows(warehouse.table("mart").read(spark), WORKED_MART)
 
     build_from(spark, root, WORKED_RAW[-1:], "prod")
-    assert {str(Path(name).parent) for name in stored_files(f"{root}/prod")} == {
-        "staging/posts/created_date=2024-01-02",
-        "staging/mentions/created_date=2024-01-02",
-        "marts/mart/date=2024-01-02",
-    }
+    for name in ("posts", "mentions", "mart"):
+        stored = warehouse.table(name)
+        assert rows_of(stored.read(spark), stored.day) == [(TWO,)]
 
 
 def test_a_failed_check_leaves_the_later_tables_as_they_were(spark, root):
@@ -107,17 +104,19 @@ def test_a_refreshed_mart_equals_a_full_rebuild_even_if_repeated(spark, root, pa
     warehouse = Warehouse(root, raw_path(root))
     incremental.build_live_mart(history, warehouse)
     for _ in range(2):
-        incremental.refresh_live_mart(history, new, warehouse, "run")
+        incremental.refresh_live_mart(new, warehouse, "run")
     assert_same_rows(live_mart(spark, warehouse), full_mart(history.union(new)))
 
 
 @pytest.mark.parametrize("part", SPLITS)
-def test_restaging_the_touched_days_equals_staging_everything(spark, part):
+def test_restaging_the_touched_days_equals_staging_everything(spark, root, part):
     history, new = split_raw(spark, part)
-    days = days_of(touched_days(history, new), "day")
-    kept = [post for post in rows_of(staged_posts(history)) if post[-1] not in days]
-    restaged = rows_of(staged_posts_of_days(history.union(new), days))
-    assert_same_rows(kept + restaged, staged_posts(history.union(new)))
+    history = history.where("id IS NOT NULL AND created_utc BETWEEN 0 AND 2e9")
+    warehouse = Warehouse(root, raw_path(root))
+    warehouse.raw.append(history)
+    assert all_ok(refresh_models(history, warehouse, "job", 0))
+    refresh_models(new, warehouse, "job", 1)
+    assert_same_rows(warehouse.table("posts").read(spark), staged_posts(history.union(new)))
 
 
 def test_a_refresh_rewrites_only_the_days_it_touches(spark, root):
@@ -125,13 +124,13 @@ def test_a_refresh_rewrites_only_the_days_it_touches(spark, root):
     history = table(spark, "raw_posts", [raw_row("moves", "ABC"), stays])
     warehouse = Warehouse(root, raw_path(root))
     incremental.build_live_mart(history, warehouse)
-    other_day = f"{warehouse.table('live_mart').path}/date=2024-01-05"
-    untouched = stored_files(other_day)
+    untouched = live_mart(spark, warehouse).inputFiles()
     new = table(spark, "raw_posts", [raw_row("moves", "ABC", "2024-01-02"), stays])
-    changes = incremental.refresh_live_mart(history, new, warehouse, "run")
+    changes = incremental.refresh_live_mart(new, warehouse, "run")
     assert rows_of(changes, "date", "change") == [(ONE, "delete"), (TWO, "insert")]
     assert rows_of(live_mart(spark, warehouse), "date") == [(TWO,), (date(2024, 1, 5),)]
-    assert untouched and stored_files(other_day) == untouched
+    (kept,) = set(untouched) & set(live_mart(spark, warehouse).inputFiles())
+    assert "date=2024-01-05" in kept
 
 
 def test_retracting_the_only_engagement_leaves_null_and_not_zero(spark, root):
@@ -140,33 +139,59 @@ def test_retracting_the_only_engagement_leaves_null_and_not_zero(spark, root):
     new = table(spark, "raw_posts", [raw_row("a", "ABC", engagement=None, ingest_date=TWO)])
     warehouse = Warehouse(root, raw_path(root))
     incremental.build_live_mart(history, warehouse)
-    changes = incremental.refresh_live_mart(history, new, warehouse, "run")
+    changes = incremental.refresh_live_mart(new, warehouse, "run")
     assert rows_of(changes) == [("ABC", ONE, "update", 2, 0.0, None)]
 
 
 @pytest.mark.parametrize("order", [(0, 1), (1, 0)])
 def test_upserts_give_the_same_posts_in_any_order_and_when_repeated(spark, root, order):
     halves = [table(spark, "raw_posts", odd_rows.RAW_POSTS[start::2]) for start in order]
+    warehouse = Warehouse(root, raw_path(root))
     for number, half in enumerate(halves):
-        upsert.upsert_posts(half, root, str(number))
-    assert upsert.upsert_posts(halves[0], root, "again").isEmpty()
-    stored = upsert.latest_posts_table(root).read(spark)
+        upsert.upsert_posts(half, warehouse, str(number))
+    assert upsert.upsert_posts(halves[0], warehouse, "again").isEmpty()
+    stored = warehouse.table("latest_posts").read(spark)
     expected = upsert.latest_posts(table(spark, "raw_posts", odd_rows.RAW_POSTS))
     assert_same_rows(stored, expected.select(stored.columns))
 
 
-def test_an_upsert_survives_a_stop_after_its_days_are_gone(spark, root, monkeypatch):
-    def lose_everything(dataset, *_):
-        dataset.rebuild(empty_frame(spark, dataset.schema))
-        raise OSError("made-up failure")
+def fail_to_publish(patch, name):
+    publish = PublishedTable.publish
+
+    def failing(stored, *arguments):
+        if stored.path.endswith(name):
+            raise OSError("made-up failure")
+        publish(stored, *arguments)
+
+    patch.setattr(PublishedTable, "publish", failing)
+
+
+def test_an_upsert_that_is_cut_short_changes_nothing_until_it_is_repeated(spark, root, monkeypatch):
+    warehouse = Warehouse(root, raw_path(root))
+
+    def stored():
+        return rows_of(warehouse.table("latest_posts").read(spark), "post_id", "created_date")
 
-    upsert.upsert_posts(
-        table(spark, "raw_posts", [raw_row("a", ""), raw_row("b", "")]), root, "1"
-    )
+    first = table(spark, "raw_posts", [raw_row("a", ""), raw_row("b", "")])
+    upsert.upsert_posts(first, warehouse, "1")
     moved = table(spark, "raw_posts", [raw_row("a", "", "2024-01-02")])
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Dataset, "replace_days", lose_everything)
-        upsert.upsert_posts(moved, root, "2")
-    assert rows_of(upsert.upsert_posts(moved, root, "2")) == [("a", "updated")]
-    stored = upsert.latest_posts_table(root).read(spark)
-    assert rows_of(stored, "post_id", "created_date") == [("a", TWO), ("b", ONE)]
+        fail_to_publish(patch, "latest_posts")
+        upsert.upsert_posts(moved, warehouse, "2")
+    assert stored() == [("a", ONE), ("b", ONE)]
+    for _ in range(2):
+        assert rows_of(upsert.upsert_posts(moved, warehouse, "2")) == [("a", "updated")]
+    assert stored() == [("a", TWO), ("b", ONE)]
+
+
+def test_a_refresh_cut_short_between_its_tables_counts_nothing_twice(spark, root, monkeypatch):
+    history, new = split_raw(spark, SPLITS[0])
+    warehouse = Warehouse(root, raw_path(root))
+    incremental.build_live_mart(history, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_to_publish(patch, "live_posts")
+        incremental.refresh_live_mart(new, warehouse, "run")
+    with pytest.raises(RuntimeError, match="must be repeated"):
+        incremental.refresh_live_mart(new, warehouse, "next")
+    incremental.refresh_live_mart(new, warehouse, "run")
+    assert_same_rows(live_mart(spark, warehouse), full_mart(history.union(new)))

@@ -55,10 +55,10 @@ def test_the_cap_holds_on_both_sides_of_the_map_side_limit(spark, cap):
     busy = [listing_row(n << 14, "2024-03-09 10:00", str(n)) for n in range(1100)]
     quiet = [listing_row(-1, "2024-03-09 10:00", "q", forum="Other")]
     listing = with_batch(
-        union_sources(table(spark, "listings", busy), table(spark, "listings", quiet))
+        union_sources(table(spark, "listings", busy * 2), table(spark, "listings", quiet))
     )
-    kept = {post for (post,) in rows_of(limit_per_source(listing, cap), "id")}
-    assert kept == {"q", *map(str, range(cap))}
+    kept = [post for (post,) in rows_of(limit_per_source(listing, cap), "id")]
+    assert sorted(kept) == sorted(["q", *map(str, range(cap))])
 
 
 @pytest.mark.parametrize(

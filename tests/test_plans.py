@@ -3,13 +3,13 @@
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chattertape.catalog import JOBS
-from chattertape.operators.listings import select_sources
-from chattertape.operators.posts import staged_posts_of_days
+from chattertape.operators.listings import limit_per_source, select_sources, with_batch
+from chattertape.plans.reports import lifecycle
 from chattertape.session import session_defaults
 from chattertape.sources.json_lines import parse_records
 from chattertape.sources.tables import scan_table
@@ -38,7 +38,60 @@ def test_the_mart_takes_two_shuffles_and_labels_before_it_explodes(spark, sample
 
 def test_the_cap_and_the_dedup_trim_groups_before_their_shuffles(spark, sample_dir):
     plan = plan_of(JOBS["extract_posts"](spark, sample_dir))
-    assert re.findall(r"WindowGroupLimit .* (\d+), Partial", plan) == ["1", "50"]
+    assert re.findall(r"WindowGroupLimit .* (\d+), Partial", plan) == ["1", "50", "50"]
+    keys = re.findall(r"Exchange hashpartitioning(.*)", plan)
+    assert len(keys) == 3 and not any("selftext" in key for key in keys)
+
+
+@pytest.mark.parametrize(
+    "name", ["with_engagement", "drop_stickied", "filter_engagement", "permalink_url", "shape_records"]
+)
+def test_steps_on_single_rows_shuffle_nothing(spark, sample_dir, name):
+    assert "Exchange" not in plan_of(JOBS[name](spark, sample_dir))
+
+
+def crowded_listing(spark, fetch_seq):
+    """Made-up fetches of one instant, of which every third is of one post."""
+    return spark.range(30_000, numPartitions=16).selectExpr(
+        f"if(id % 3 = 0, {fetch_seq}, id) AS fetch_seq",
+        "timestamp_seconds(0) AS fetched_at",
+        "if(id % 3 = 0, 'hot', string(id)) AS id",
+        "if(id % 3 = 0, 'hot', string(id % 999)) AS forum",
+    )
+
+
+def largest_shuffle_share(rows):
+    """Run a plan, and return the greatest share of its largest shuffle that any task has read."""
+    rows.collect()
+    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return max(map(max, sizes)) / max(map(sum, sizes))
+
+
+def test_the_copies_of_one_fetch_are_shared_between_tasks_and_count_once(spark):
+    capped = limit_per_source(with_batch(crowded_listing(spark, fetch_seq="0")), 50)
+    assert capped.count() == 20_001
+    assert largest_shuffle_share(capped) < 0.2
+
+
+def test_the_fetches_of_one_post_at_one_instant_are_shared_between_tasks(spark, root):
+    listing = crowded_listing(spark, fetch_seq="id").selectExpr(
+        "*", "fetch_seq AS score", "0L AS num_comments", "'' AS selftext"
+    )
+    listing = listing.withColumn("title", F.expr("string(fetch_seq DIV 9000 % 2)"))
+    with session_defaults(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+        sliced = lifecycle.sliced_fetches(listing, F.col("score"), root).where("id = 'hot'")
+    assert sliced.select("slice").distinct().count() >= 3
+    assert [row.gain for row in lifecycle.engagement_gains(listing, root).collect()] == [3] * 9999
+    versions = lifecycle.text_versions(listing, root).where("id = 'hot'").orderBy("version")
+    expected = [("0", 3000), ("1", 3000), ("0", 3000), ("1", 1000)]
+    assert [(row.title, row.fetches) for row in versions.collect()] == expected
 
 
 def test_filtering_parsed_lines_does_not_parse_them_again(spark, sample_dir):
@@ -85,9 +138,6 @@ def test_jobs_that_invite_a_cross_join_have_none(spark, sample_dir, name):
 
 def test_filters_reach_the_parquet_scan(spark, sample_dir):
     assert "LessThan(engagement,0)" in plan_of(JOBS["check_engagement_range"](spark, sample_dir))
-    one_day = staged_posts_of_days(scan_table(spark, sample_dir, "raw_posts"), [date(2024, 2, 1)])
-    (with_text,) = re.findall(r"PushedFilters: (.*) ReadSchema: .*selftext", plan_of(one_day))
-    assert "GreaterThanOrEqual(created_utc" in with_text
 
 
 def test_a_crowded_forum_is_split_if_the_forum_list_is_too_large_to_broadcast(spark):

@@ -13,7 +13,12 @@ from chattertape import schemas
 from chattertape.session import session_defaults, small_frame
 from chattertape.sources import folders
 from chattertape.sources.datasets import Dataset
-from chattertape.sources.listings import classify_captures, scan_capture_files, scan_listings
+from chattertape.sources.listings import (
+    classify_captures,
+    damaged_files,
+    scan_capture_files,
+    scan_listings,
+)
 from chattertape.sources.manifests import read_manifest, read_numbered_manifest, write_manifest
 from tests.helpers import assert_same_rows, at, rows_of, stored_files
 
@@ -35,11 +40,13 @@ def test_a_missing_dataset_is_empty_unless_it_is_required(spark, root):
         dataset.require(spark)
     dataset.ensure(spark)
     assert dataset.require(spark).dtypes == [("value", "string"), ("day", "date")]
+    assert spark.read.parquet(root).schema == SCHEMA
+    assert Dataset.open(spark, root) == dataset
 
 
 def test_ensuring_leaves_existing_rows_alone(spark, days):
     days.ensure(spark)
-    assert days.read(spark).count() == 3
+    assert days.read(spark).count() == spark.read.parquet(days.path).count() == 3
 
 
 def test_rebuilding_drops_stale_days(spark, days):
@@ -54,10 +61,10 @@ def test_replacing_partitions_keeps_the_others(spark, days):
 
 
 def test_a_replaced_day_without_rows_is_emptied_and_can_be_filled_again(spark, days):
-    days.replace_days(small_frame(spark, [("new", ONE)], SCHEMA), [ONE, None])
+    days.replace_exactly(small_frame(spark, [("new", ONE)], SCHEMA), [(ONE,), (None,)])
     assert_same_rows(days.read(spark), [("new", ONE), ("old", TWO)])
-    days.replace_days(small_frame(spark, [], SCHEMA), [ONE])
-    days.replace_days(small_frame(spark, [("back", None)], SCHEMA), [None])
+    days.replace_exactly(small_frame(spark, [], SCHEMA), [(ONE,)])
+    days.replace_exactly(small_frame(spark, [("back", None)], SCHEMA), [(None,)])
     assert_same_rows(days.read(spark), [("back", None), ("old", TWO)])
 
 
@@ -117,8 +124,8 @@ def test_a_run_id_cannot_lead_out_of_the_journal():
 def test_manifest_lines_are_trimmed_and_a_missing_manifest_is_empty(spark, root):
     folder = Path(root, "manifests", "ingest_date=2024-01-01", "ingest_hour=07")
     folder.mkdir(parents=True)
-    (folder / "ids.txt").write_bytes(b"a\n\n\tb\r\n \n")
-    assert_same_rows(read_manifest(spark, root), [(ONE, "07", "a"), (ONE, "07", "b")])
+    (folder / "ids.txt").write_bytes(b"a\n\n\tb\r\n \n%abc")
+    assert_same_rows(read_manifest(spark, root), [(ONE, "07", post) for post in ("a", "b", "%abc")])
     assert read_manifest(spark, root, [(ONE, "08")]).isEmpty()
 
 
@@ -148,10 +155,18 @@ def test_listings_of_several_forums_are_read_from_json(spark, tmp_path):
         line = {"fetch_seq": 1, "fetched_at": "2024-03-09T10:00:00", "forum": forum, "unknown": 1}
         (tmp_path / forum).write_text(json.dumps(line))
     listing = scan_listings(spark, [str(tmp_path / forum) for forum in "ab"], "json")
-    assert listing.schema == schemas.LISTINGS
+    assert listing.drop("kinds").schema == schemas.LISTINGS
     assert rows_of(listing, "forum", "fetched_at") == [(f, at("2024-03-09 10:00")) for f in "ab"]
 
 
+@pytest.mark.parametrize("fault", [{"score": "7"}, {"fetched_at": "soon"}, {"fetch_seq": None}])
+def test_a_json_listing_with_a_line_that_is_no_fetch_fails(spark, tmp_path, fault):
+    line = {"fetch_seq": 1, "fetched_at": "2024-03-09T10:00:00+01:00"}
+    (tmp_path / "poll").write_text(json.dumps(line | fault))
+    with pytest.raises(Exception, match="not a fetch"):
+        scan_listings(spark, str(tmp_path), "json").collect()
+
+
 def test_a_broken_capture_file_costs_only_its_own_lines(spark, tmp_path):
     # Made-up damage: a cut-off line in one forum, and a file that is no gzip in the other.
     contents = {"good": gzip.compress(b'{"id": "a"}\n{"id": "b"}\n{"id": "c'), "bad": b"not gzip"}
@@ -161,3 +176,5 @@ def test_a_broken_capture_file_costs_only_its_own_lines(spark, tmp_path):
     captures = classify_captures(scan_capture_files(spark, str(tmp_path)))
     expected = [("good", "a", None), ("good", "b", None), ("good", None, "malformed")]
     assert_same_rows(captures.select("polled_forum", "id", "reason"), expected)
+    ((damaged,),) = rows_of(damaged_files(spark, str(tmp_path)))
+    assert "polled_forum=bad" in damaged

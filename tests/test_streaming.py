@@ -10,9 +10,9 @@ from pyspark.errors import StreamingQueryException
 from chattertape.plans.ingest.extract import extract_records
 from chattertape.schemas import INPUT_TABLES
 from chattertape.sources.landing import read_landing
-from chattertape.sources.raw_table import raw_path, raw_table
+from chattertape.sources.raw_table import overwrite_days, raw_path, raw_table
 from chattertape.sources.warehouse import Warehouse
-from chattertape.streaming import ingest, listings, loads, mart, runtime
+from chattertape.streaming import alerts, ingest, listings, loads, mart, models, runtime
 from tests import odd_rows
 from tests.helpers import (
     arrow_table,
@@ -21,6 +21,7 @@ from tests.helpers import (
     epoch,
     full_mart,
     listing_row,
+    raw_row,
     read_table,
     record_line,
     rows_of,
@@ -52,7 +53,7 @@ def deliver(spark, tmp_path, monkeypatch):
         if crash:
             failure = pytest.raises(StreamingQueryException, match="made-up")
             with monkeypatch.context() as patch, failure:
-                for module in (ingest, listings, loads, mart):
+                for module in (alerts, ingest, listings, loads, mart):
                     patch.setattr(module, "for_each_delivery", crashing)
                 start(stream).awaitTermination()
         query = start(stream)
@@ -133,6 +134,55 @@ def test_the_mart_equals_a_rebuild_after_every_delivery(spark, root, deliver):
         )
 
 
+def test_a_small_delivery_reads_no_body_of_an_untouched_day(spark, root, deliver):
+    def start(stream):
+        return mart.start_mart(stream, root)
+
+    rows = [raw_row(f"p{day}", "ABC", f"2024-01-{day}", selftext="buy DEF") for day in range(10, 20)]
+    for row in rows:
+        deliver(start, "raw_posts", [row])
+    # Made-up damage: the bodies of all other days are overwritten, so reading one would fail.
+    for file in Path(root, "dev", "staging", "live_posts").rglob("part-*.parquet"):
+        if "2024-01-12" not in str(file):
+            footer = pq.read_metadata(file)
+            body = footer.row_group(0).column(footer.schema.names.index("selftext"))
+            content = bytearray(file.read_bytes())
+            content[body.data_page_offset : body.data_page_offset + 8] = b"\xff" * 8
+            file.write_bytes(content)
+            file.with_name(f".{file.name}.crc").write_bytes(b"")
+    moved = raw_row("p12", "GHI sell", "2024-01-25")
+    deliver(start, "raw_posts", [moved])
+    expected = full_mart(table(spark, "raw_posts", [*rows, moved]))
+    assert_same_rows(mart.current_mart(spark, root), expected)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        Warehouse(root, raw_path(root)).table("live_posts").read(spark).collect()
+
+
+def test_both_targets_get_the_whole_stream_under_one_root(spark, root, deliver):
+    rows = odd_rows.RAW_POSTS[:9]
+    deliver(lambda raw: mart.start_mart(raw, root, "dev"), "raw_posts", rows)
+    deliver(lambda raw: mart.start_mart(raw, root, "prod"), "raw_posts", [])
+    for target in ("dev", "prod"):
+        stored = mart.current_mart(spark, root, target)
+        assert_same_rows(stored, full_mart(table(spark, "raw_posts", rows)))
+
+
+def test_a_blocked_mart_raises_an_alert_until_a_later_record_mends_it(spark, root, deliver):
+    def send(name, line, crash=False):
+        row = {"file_name": name, "ingest_date": date(2024, 1, 1), "json_line": line}
+        deliver(lambda lines: alerts.start_record_flow(lines, root), "batch_lines", [row], crash)
+        tickers = rows_of(Warehouse(root, raw_path(root)).table("mart").read(spark), "ticker")
+        return rows_of(alerts.open_alerts(spark, root), "stage", "check_name"), sum(tickers, ())
+
+    blocked = [("build", "created_date_not_null"), ("build", "created_ts_not_null")]
+    refused = [("validate", "id_is_string")]
+    assert send("1", record_line("a", "ABC"), crash=True) == ([], ("ABC",))
+    assert send("2", record_line("b", "DEF", created=None)) == (blocked, ("ABC",))
+    assert send("3", record_line(7, "GHI")) == (blocked + refused, ("ABC",))
+    assert send("4", record_line("b", "DEF")) == (refused, ("ABC", "DEF"))
+    assert raw_table(raw_path(root)).read(spark).count() == 3
+
+
 def test_the_refresh_follows_moved_posts_and_hours_in_any_order(spark, root, deliver):
     def start(stream):
         return ingest.start_refresh(stream, ["stocks"], root)
@@ -148,7 +198,9 @@ def test_the_refresh_follows_moved_posts_and_hours_in_any_order(spark, root, del
     assert_same_rows(warehouse.table("mart").read(spark), full_mart(records))
     assert warehouse.table("posts").read(spark).count() == 2
     assert warehouse.table("mentions").read(spark).count() == 4
-    assert rows_of(ingest.refresh_log(root).read(spark), "status") == [("ok",)] * 20
+    log = models.refresh_log(warehouse, ingest.REFRESH_JOB).read(spark)
+    assert rows_of(log, "status") == [("ok",)] * 20
+    assert rows_of(ingest.refresh_failures(spark, root)) == [(date(2024, 3, 9), "11", "id_not_null")]
 
 
 def test_a_blocked_refresh_stays_blocked_even_if_later_days_are_sound(spark, root, deliver):
@@ -160,16 +212,17 @@ def test_a_blocked_refresh_stays_blocked_even_if_later_days_are_sound(spark, roo
     assert not Path(Warehouse(root, raw_path(root)).table("mart").path).exists()
 
 
-def test_each_file_is_loaded_exactly_once(spark, root, deliver):
+def test_each_file_is_added_to_a_batch_built_table_exactly_once(spark, root, deliver):
     def start(stream):
         return loads.start_file_loader(stream, root)
 
+    overwrite_days(table(spark, "raw_posts", [raw_row("z", "")]), raw_path(root))
     deliver(start, "landing_files", [snappy_file("1", record_line("a"))])
     twice = "\n".join([record_line("b")] * 2)
     files = [snappy_file("2", twice), snappy_file("3", record_line("c") + "\n[]")]
     deliver(start, "landing_files", files, crash=True)
     raw = raw_table(raw_path(root)).read(spark)
-    assert rows_of(raw, "id", "ingest_date") == [(post, date(2024, 1, 1)) for post in "abb"]
+    assert rows_of(raw, "id", "ingest_date") == [(post, date(2024, 1, 1)) for post in "abbz"]
     log = loads.load_log(root).read(spark)
     assert rows_of(log, "file_name", "records") == [("1", 1), ("2", 2), ("3", 0)]
 
