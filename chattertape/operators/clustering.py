@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 # Centres that move less than this, and points nearer to a centre than this, count as unmoved.
 _SAME_PLACE = 1e-9
+_MAX_STEPS = 1000
 
 
 def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
@@ -38,7 +39,7 @@ def settle(points: DataFrame, centres: list[list[float]], k: int) -> DataFrame:
 
     While there are fewer than ``k`` clusters, the point farthest from its centre starts another.
     """
-    while True:
+    for _ in range(_MAX_STEPS):
         assigned = _assign(points, centres)
         means = _means(assigned, len(centres[0]))
         if len(means) < len(centres) or max(map(math.dist, means, centres)) > _SAME_PLACE:
@@ -50,6 +51,7 @@ def settle(points: DataFrame, centres: list[list[float]], k: int) -> DataFrame:
         if farthest["distance"] <= 2 * _SAME_PLACE:
             return assigned
         centres = [*centres, farthest["features"]]
+    raise RuntimeError(f"the clusters did not settle within {_MAX_STEPS} steps")
 
 
 def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:

@@ -4,8 +4,6 @@
 ``folder`` as it is made, which keeps plans short and lets a job outlive its executors.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,6 @@ from chattertape.sources.folders import stash
 _STEPS_PER_JOB = 10
 _MAX_JOBS = 100
 
-# A step does so little per arc that smaller tasks would spend their time being scheduled.
-_ARCS_PER_TASK = 500_000
-
 
 def _with_least_link(links: DataFrame, of: str) -> DataFrame:
     """Add ``least``: the smallest node below the one in column ``of`` that it links to, if any."""
@@ -87,7 +82,7 @@ def page_rank(
     nodes = arcs.groupBy("node").agg(
         F.count("*").alias("neighbors"), F.sum("weight").alias("total")
     )
-    count, size, volume = nodes.agg(F.count("*"), F.sum("neighbors"), F.sum("total")).first()
+    count, volume = nodes.agg(F.count("*"), F.sum("total")).first()
     if not count:
         return nodes.select("node", "neighbors", F.lit(0.0).alias("rank"))
 
@@ -98,7 +93,6 @@ def page_rank(
     loops = nodes.select("node", "node", F.lit(0.0))
     flows = stash(shares.union(loops).toDF("node", "target", "share"), folder)
 
-    tasks = math.ceil(size / _ARCS_PER_TASK)
     jump = (1 - damping) / count
     start = jump + damping * F.col("total") / volume
     ranks = nodes.withColumns(
@@ -111,7 +105,7 @@ def page_rank(
     )
     for _ in range(_MAX_JOBS):
         for _ in range(_STEPS_PER_JOB):
-            ranks = _rank_step(ranks.join(flows, "node").coalesce(tasks), jump, damping)
+            ranks = _rank_step(ranks.join(flows, "node"), jump, damping)
         ranks = stash(ranks, folder)
         # The residual bounds the error of the ranks that went into the last step.
         if ranks.agg(F.sum("residual")).first()[0] < tolerance * (1 - damping):

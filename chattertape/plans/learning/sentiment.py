@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from chattertape.functions.sentiment import (
 )
 from chattertape.functions.text import extract_words, post_text
 from chattertape.operators.mentions import explode_tickers, mention_mart
+from chattertape.operators.posts import staged_posts, versions_of
 from chattertape.operators.ranking import share_of_total
 from chattertape.plans.inputs import fresh_warehouse, scan_posts
 from chattertape.plans.learning.experiment import (
@@ -33,8 +34,11 @@ from chattertape.plans.learning.experiment import (
 from chattertape.sources.folders import stash, work_folder
 from chattertape.sources.tables import scan_table
 
-# A term that every text has, so that the vocabulary is never empty.
-_ANY_TEXT = "^"
+# The mark before a text's first word.
+_START = "^"
+
+# Terms are hashed to this many features, so that none is left out however many there are.
+_FEATURES = 1 << 18
 
 
 def _label(index: Column) -> Column:
@@ -85,7 +89,7 @@ def weigh_words(posts: DataFrame, labels: DataFrame, min_examples: int = 5) -> D
 
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Add the words and pairs of adjacent words; pairs tell "a buy" from "not buy"."""
-    worded = texts.withColumn("words", F.array_prepend(extract_words(F.col("text")), _ANY_TEXT))
+    worded = texts.withColumn("words", F.array_prepend(extract_words(F.col("text")), _START))
     following = F.slice("words", 2, F.size("words"))
     pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
     return worded.withColumn("terms", F.concat("words", pairs)).drop("words")
@@ -98,7 +102,7 @@ def fit_sentiment(judged: DataFrame) -> PipelineModel:
     examples = _with_terms(judged.select("text", "votes").union(prior))
     examples = examples.select("terms", F.posexplode("votes").alias("label", "weight"))
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", minDF=len(LABELS), binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
         LogisticRegression(weightCol="weight", regParam=0.02, elasticNetParam=0.5, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples.where(F.col("weight") > 0))
@@ -123,7 +127,8 @@ def sentiment_experiment(
 ) -> Experiment:
     """Learn from the older posts, label all, and compare with the word lists on the newer ones."""
     posts = split_posts(raw, held_out_from)
-    judged = stash(posts.join(count_votes(labels), "post_id"), folder)
+    judged = split_posts(versions_of(raw, labels), held_out_from)
+    judged = stash(judged.join(count_votes(labels), "post_id"), folder)
     model_path = f"{folder}/model"
     model = save_and_reload(fit_sentiment(judged.where(in_split("train"))), model_path)
 
@@ -152,14 +157,19 @@ def _experiment_on(spark: SparkSession, data_dir: str, label: str) -> Experiment
     return sentiment_experiment(raw, labels, work_folder(spark, label))
 
 
+def _judged_posts_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    raw, labels = (scan_table(spark, data_dir, name) for name in ("raw_posts", "post_labels"))
+    return staged_posts(versions_of(raw, labels)), labels
+
+
 def lexicon_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """An audit of the word lists against what most readers of each post thought."""
-    return confusion_matrix(scan_posts(spark, data_dir), scan_table(spark, data_dir, "post_labels"))
+    return confusion_matrix(*_judged_posts_and_labels(spark, data_dir))
 
 
 def learn_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word weights from readers' verdicts, with which to extend the word lists."""
-    return weigh_words(scan_posts(spark, data_dir), scan_table(spark, data_dir, "post_labels"))
+    return weigh_words(*_judged_posts_and_labels(spark, data_dir))
 
 
 def learn_post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

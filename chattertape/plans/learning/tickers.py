@@ -4,11 +4,12 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.text import extract_cashtags, extract_tickers
+from chattertape.operators.posts import versions_of
 from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
@@ -21,6 +22,9 @@ from chattertape.plans.learning.experiment import (
 from chattertape.sources.folders import stash, work_folder
 from chattertape.sources.tables import scan_table
 
+# Clues are hashed to this many features, so that no spelling is left out.
+_FEATURES = 1 << 19
+
 
 def ticker_candidates(texts: DataFrame) -> DataFrame:
     """One row per ``text`` and distinct ``ticker``, with the boldest ``style`` it is written in."""
@@ -63,7 +67,7 @@ def fit_recognizer(examples: DataFrame) -> PipelineModel:
         _clues().alias("clues"), F.col("real").cast("long").alias("label"), "count"
     )
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features"),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES),
         LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=30),
     ]
     return Pipeline(stages=stages).fit(rows.union(prior))
@@ -99,7 +103,8 @@ def recognition_experiment(
 ) -> Experiment:
     """Learn from the older judged posts, mark all tickers, and measure on the newer judged ones."""
     posts = split_posts(raw, held_out_from)
-    examples = stash(_judged_examples(posts, labels), folder)
+    judged = split_posts(versions_of(raw, labels), held_out_from)
+    examples = stash(_judged_examples(judged, labels), folder)
     model_path = f"{folder}/model"
     model = save_and_reload(fit_recognizer(examples.where(in_split("train"))), model_path)
 

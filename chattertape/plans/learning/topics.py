@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from chattertape.operators.ranking import share_of_total
 from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.folders import stash, work_folder
 
-_VOCABULARY_SIZE = 20_000
-_MIN_POSTS_PER_WORD = 5
+# Every word is hashed to one of this many features.
+_FEATURES = 1 << 16
+_PASSES = 8
 _KEYWORDS_PER_TOPIC = 8
 
 
@@ -30,31 +31,37 @@ def with_content_words(posts: DataFrame) -> DataFrame:
 
 
 def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> PipelineModel | None:
-    """Fit online LDA on mini-batches drawn from all posts; ``None`` if no word is common."""
-    counter = CountVectorizer(
-        inputCol="words",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_MIN_POSTS_PER_WORD,
-    ).fit(worded)
-    if not counter.vocabulary:
+    """Fit LDA by variational passes over every word of every post; ``None`` without any word."""
+    worded = worded.where(F.size("words") > 0)
+    if worded.isEmpty():
         return None
-    allocation = LDA(k=topics, maxIter=20, subsamplingRate=0.1, learningOffset=1.0, seed=seed)
-    return Pipeline(stages=[counter, allocation]).fit(worded)
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
+    allocation = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
+    return Pipeline(stages=[hashing, allocation]).fit(worded)
+
+
+def topic_keywords(worded: DataFrame, model: PipelineModel) -> list[str]:
+    """Each topic's heaviest features, each named by the most frequent word that is hashed to it."""
+    hashing, allocation = model.stages
+    described = allocation.describeTopics(_KEYWORDS_PER_TOPIC)
+    heaviest = described.select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+    hashed = hashing.transform(counts.withColumn("words", F.array("word")))
+    hashed = hashed.withColumn("feature", F.unwrap_udt("features")["indices"][0])
+    named = hashed.join(heaviest, "feature").groupBy("topic", "place")
+    rows = sorted(named.agg(F.max(F.struct("count", "word"))["word"]).collect())
+    return [
+        " ".join(word for own, _, word in rows if own == topic) for topic in range(allocation.getK())
+    ]
 
 
 def assign_topics(worded: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add each post's main ``topic`` and its ``keywords``; null if it has no word of the model."""
+    """Add each post's main ``topic`` and its ``keywords``; null if it has no words."""
     if model is None:
         return worded.withColumns(
             {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
         )
-    counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    keywords = [
-        " ".join(vocabulary[index] for index in (-weights).argsort()[:_KEYWORDS_PER_TOPIC])
-        for weights in allocation.topicsMatrix().toArray().T
-    ]
+    keywords = topic_keywords(worded, model)
     mixed = model.transform(worded).withColumn("mix", vector_to_array("topicDistribution"))
     strongest = F.array_max("mix")
     topic = F.when(strongest > 0, F.array_position("mix", strongest).cast("int") - 1)

@@ -21,9 +21,9 @@ _REACH_SKETCHES = schemas.fields(
     ticker=schemas.STRING, ingest_date=schemas.DATE, sketch=BinaryType()
 )
 
-# By default a task that holds 128 sketches starts to sort all its rows. Most of these sketches
-# take a few bytes, so it can hold far more.
-_SKETCH_DEFAULTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "200000"}
+# By default a task that holds 128 sketches starts to sort its rows. It can afford this many,
+# which take 128 MB even if every one of them is dense.
+_SKETCH_DEFAULTS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192"}
 
 # Ranks are off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
