@@ -107,7 +107,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         23: " ".join(texts[2].split()[:70]),
         24: f"{prose(rng, 50)} {item}",
     }
-    documents = [(doc_id, text, "aa", "web", len(text)) for doc_id, text in (texts | faulty).items()]
+    documents = [(*row, "aa", "web", len(row[1])) for row in (texts | faulty).items()]
     data_dir = write_corpus(spark, tmp_path, documents=documents, benchmark=[(1, item)])
     pieces = corpus_pipeline.run(spark, data_dir).orderBy("slot", "offset").collect()
     first_epoch = {}

@@ -14,7 +14,15 @@ from hypothesis import strategies as st
 from chattertape.llm import jobs
 from chattertape.llm.katz import HEAD_SIZE, good_turing, score_texts, train_katz
 from chattertape.llm.shards import pack, unpack
-from tests.llm.corpora import ODD_TEXTS, by_doc, frame, lower_ascii, numbered, words_of, write_corpus
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    by_doc,
+    frame,
+    lower_ascii,
+    numbered,
+    words_of,
+    write_corpus,
+)
 
 
 def tokens_of(text):

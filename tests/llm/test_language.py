@@ -46,7 +46,8 @@ def test_gradients_agree_with_small_steps():
 def test_held_out_documents_are_identified_and_teach_nothing(spark, tmp_path):
     texts, labels = corpus(300)
     documents = [(doc_id, *row, None, None) for doc_id, row in enumerate(zip(texts, labels))]
-    found = by_doc(jobs.language_id(spark, write_corpus(spark, tmp_path / "a", documents=documents)))
+    data_dir = write_corpus(spark, tmp_path / "a", documents=documents)
+    found = by_doc(jobs.language_id(spark, data_dir))
     held_out = {doc_id for doc_id, row in found.items() if row.held_out}
     assert 50 < len(held_out) < 100
     assert np.mean([found[doc_id].lang_pred == labels[doc_id] for doc_id in held_out]) > 0.97

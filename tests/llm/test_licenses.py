@@ -34,7 +34,8 @@ def test_the_automaton_accepts_what_its_markup_describes(texts):
 
 
 @pytest.mark.parametrize(
-    "markup", ["a <<optional>> b", "a <<end>>", "<<any:1-2>> a", "<<optional>> a <<end>>", "a <<b>>"]
+    "markup",
+    ["a <<optional>> b", "a <<end>>", "<<any:1-2>> a", "<<optional>> a <<end>>", "a <<b>>"],
 )
 def test_faulty_markup_is_refused(markup):
     with pytest.raises(ValueError):
@@ -71,7 +72,7 @@ def test_the_job_counts_every_place_that_names_a_license(spark, tmp_path):
         "mit license": "mit",
     }
     rng = random.Random(0)
-    parts = ["GNU General\nPublic", "Apache", "MIT", "License", "license_", "CC", "by", "éby", "2.0"]
+    parts = ["GNU General\nPublic", *"Apache MIT License license_ CC by éby 2.0".split()]
     texts = [rng.choice(" -").join(rng.choices(parts, k=30)) for _ in range(100)] + ODD_TEXTS
     documents = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts)]
     found = by_doc(jobs.license_scan(spark, write_corpus(spark, tmp_path, documents=documents)))

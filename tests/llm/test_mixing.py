@@ -32,14 +32,15 @@ def targets_by_hand(documents):
         rest = 1.5 * sizes.total() - sum(targets.values())
         weights = {source: WEIGHTS[source] for source in sizes if source not in targets}
         shares = {source: rest * weights[source] / sum(weights.values()) for source in weights}
-        over = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2 * sizes[name] for name, share in shares.items() if share > 2 * sizes[name]}
         if not over:
             return sizes, targets | shares
         targets |= over
 
 
 def as_frame(spark, documents):
-    return spark.createDataFrame(documents, "doc_id long, text string, size int, source string, x int")
+    with_clashing_names = "doc_id long, text string, size int, source string, slot int"
+    return spark.createDataFrame(documents, with_clashing_names)
 
 
 @given(st.integers(1, 10**12))
@@ -77,7 +78,8 @@ def test_blocks_are_full_evenly_spread_and_hold_their_words(spark, documents):
     for slot, source in enumerate(order):
         so_far[source] += 1
         assert abs(so_far[source] - totals[source] * (slot + 1) / len(order)) < 4
-        assert sum(piece.n_words for piece in blocks[slot]) == 16 or so_far[source] == totals[source]
+        is_last = so_far[source] == totals[source]
+        assert is_last or sum(piece.n_words for piece in blocks[slot]) == 16
 
 
 def test_the_mix_depends_on_the_seed_and_not_on_partitions(spark, documents):
