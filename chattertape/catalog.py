@@ -6,7 +6,7 @@ from chattertape.plans.ingest import preview, upkeep
 from chattertape.plans.learning import engagement, segments
 from chattertape.plans.learning import sentiment as learning_sentiment
 from chattertape.plans.learning import tickers, topics
-from chattertape.plans.models import build, incremental, publishing, refresh, tables, upsert
+from chattertape.plans.models import build, incremental, publishing, purge, refresh, tables, upsert
 from chattertape.plans.quality import checks, monitoring, reconcile
 from chattertape.plans.reports import dashboard, estimates, lifecycle, network, prices
 from chattertape.plans.reports import sentiment as reports_sentiment
@@ -44,6 +44,7 @@ _JOBS = (
     incremental.incremental_mart_refresh,
     publishing.publish_models,
     publishing.warehouse_catalog,
+    purge.purge_removed_posts,
     refresh.hourly_refresh,
     tables.stage_posts,
     tables.stage_tickers,

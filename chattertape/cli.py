@@ -22,6 +22,7 @@ from chattertape.plans.ingest.loads import load_files
 from chattertape.plans.ingest.upkeep import compact_in_place
 from chattertape.plans.models.build import Step, all_ok, recover, transform
 from chattertape.plans.models.publishing import document_warehouse
+from chattertape.plans.models.purge import TAKEN_DOWN, purge
 from chattertape.plans.models.refresh import refresh
 from chattertape.plans.reports.dashboard import dashboard_tables
 from chattertape.session import get_session
@@ -154,6 +155,13 @@ def _compact(spark: SparkSession, args: Namespace) -> bool:
     return True
 
 
+def _purge(spark: SparkSession, args: Namespace) -> bool:
+    """Write a clean root without the posts that were taken down, to replace the old one."""
+    warehouse = Warehouse(args.root, raw_path(args.root), args.target)
+    purge(spark, warehouse, args.clean_root, args.marker).groupBy("dataset").sum().show()
+    return True
+
+
 def _dashboard(spark: SparkSession, args: Namespace) -> bool:
     """Write the dashboard's tables from the stored mart and posts."""
     warehouse = Warehouse(args.root, raw_path(args.root), args.target)
@@ -246,6 +254,10 @@ def build_parser() -> ArgumentParser:
     compact.add_argument("--days", nargs="+", type=date.fromisoformat, required=True)
     compact.add_argument("--run-id", required=True, help="new for each run; the same to resume one")
 
+    purging = command("purge", _purge, root, target)
+    purging.add_argument("--clean-root", required=True, help="a new folder; the same to resume")
+    purging.add_argument("--marker", default=TAKEN_DOWN, help="the title or body of a removed post")
+
     dashboard = command("dashboard", _dashboard, root, target)
     dashboard.add_argument("--prices", required=True, help="Parquet: price_date, close_price")
     dashboard.add_argument("--output", required=True, help="a new folder")

@@ -83,7 +83,7 @@ def repeated_values(
 
 
 def row_counts(checks: Sequence[Check]) -> dict[str, Column]:
-    """Aggregates for ``n_rows`` and the failures of each row-level check, which a write can take."""
+    """``n_rows`` and the failures of each row-level check, as aggregates that a write can take."""
     flags = {check.name: check.violation for check in checks if check.violation is not None}
     return {"n_rows": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
 

@@ -3,7 +3,7 @@
 A plain window sends a whole group to a single task. These operators cut each group into slices,
 work on the slices in parallel, and then connect them through a row or two per slice.
 
-``slice_by`` names a row's slice, for instance by :func:`with_range_slice` or :func:`sequence_slice`.
+``slice_by`` names a row's slice, as made by :func:`with_range_slice` or :func:`sequence_slice`.
 It must never decrease along ``order``, and ``order`` must be unique within a group.
 """
 

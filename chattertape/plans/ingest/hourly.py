@@ -154,7 +154,7 @@ def _ingest(
         outcomes = partitions_of(report, [*BATCH_KEY, "status", "failed_checks"])
         for day, hour, _, failed in sorted(outcomes):
             if failed:
-                log.warning("hour %s of %s fails %s and is not landed", hour, day, ", ".join(failed))
+                log.warning("hour %s of %s is refused for %s", hour, day, ", ".join(failed))
         hours = [(day, hour) for day, hour, status, _ in outcomes if status == "landed"]
         if not hours:
             return report
@@ -191,7 +191,7 @@ def ingest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_captures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the captured answers, and report what each hour's type checks found and what landed."""
+    """Ingest the captured answers, and report each hour's type checks and what it landed."""
     root = work_folder(spark, "ingest_captures")
     lines = scan_table(spark, data_dir, "capture_lines")
     report = ingest_answers(lines, scan_table(spark, data_dir, "forums"), root)

@@ -50,9 +50,8 @@ def topic_keywords(worded: DataFrame, model: PipelineModel) -> list[str]:
     hashed = hashed.withColumn("feature", F.unwrap_udt("features")["indices"][0])
     named = hashed.join(heaviest, "feature").groupBy("topic", "place")
     rows = sorted(named.agg(F.max(F.struct("count", "word"))["word"]).collect())
-    return [
-        " ".join(word for own, _, word in rows if own == topic) for topic in range(allocation.getK())
-    ]
+    topics = range(allocation.getK())
+    return [" ".join(word for own, _, word in rows if own == topic) for topic in topics]
 
 
 def assign_topics(worded: DataFrame, model: PipelineModel | None) -> DataFrame:

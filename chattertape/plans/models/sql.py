@@ -144,3 +144,28 @@ WAREHOUSE_CATALOG = f"WITH {MODELS} " + " UNION ALL ".join(
         *(_catalog_rows(target, *table) for target in ("dev", "prod") for table in _MODELLED),
     ]
 )
+
+
+def _stored_days(lines: str, raw: str) -> str:
+    return f"""WITH {models(raw)}
+        SELECT 'landing' AS dataset, ingest_date AS date FROM {lines}
+        UNION ALL SELECT 'raw', ingest_date FROM {raw}
+        UNION ALL SELECT 'posts', created_date FROM posts
+        UNION ALL SELECT 'mentions', created_date FROM mentions
+        UNION ALL SELECT 'mart', date FROM mart"""
+
+
+PURGE_REMOVED_POSTS = f"""
+WITH {LINES},
+removed AS (
+    WITH {MODELS} SELECT post_id AS id FROM posts WHERE '[taken down]' IN (title, selftext)),
+kept_lines AS (SELECT * FROM lines ANTI JOIN removed USING (id)),
+kept_raw AS (SELECT * FROM raw_posts ANTI JOIN removed USING (id))
+SELECT dataset, date,
+    count(*) FILTER (NOT kept) AS rows_before, count(*) FILTER (kept) AS rows_after
+FROM (
+    SELECT *, false AS kept FROM ({_stored_days("lines", "raw_posts")})
+    UNION ALL
+    SELECT *, true FROM ({_stored_days("kept_lines", "kept_raw")}))
+GROUP BY ALL
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.times import epoch_to_date
-from chattertape.operators.dedup import dedup_latest
 from chattertape.operators.joins import join_null_safe
 from chattertape.operators.posts import VERSION_ORDER, latest_versions
 from chattertape.plans.inputs import fresh_warehouse

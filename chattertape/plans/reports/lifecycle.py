@@ -52,7 +52,8 @@ def text_versions(listing: DataFrame, folder: str) -> DataFrame:
 def engagement_gains(listing: DataFrame, folder: str) -> DataFrame:
     """For each fetch but a post's first, the engagement gained since the one before."""
     fetches = sliced_fetches(listing, engagement().alias("engagement"), folder)
-    steps = with_previous(fetches, ["id"], FETCH_ORDER, F.col("slice"), ["fetched_at", "engagement"])
+    carried = ["fetched_at", "engagement"]
+    steps = with_previous(fetches, ["id"], FETCH_ORDER, F.col("slice"), carried)
     gain = F.col("engagement") - F.col("previous.engagement")
     micros = F.unix_micros("fetched_at") - F.unix_micros("previous.fetched_at")
     rate = F.try_divide(gain * float(MICROS_PER_SECOND * SECONDS_PER_HOUR), micros)

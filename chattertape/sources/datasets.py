@@ -58,7 +58,8 @@ class Dataset:
     def open(cls, spark: SparkSession, path: str) -> "Dataset":
         """The Parquet dataset that :meth:`ensure` has created at ``path``."""
         stored = pq.read_schema(pa.BufferReader(folders.read_file(spark, f"{path}/{SCHEMA_FILE}")))
-        return cls(path, from_arrow_schema(stored), stored.metadata[b"partition_by"].decode().split())
+        partition_by = stored.metadata[b"partition_by"].decode().split()
+        return cls(path, from_arrow_schema(stored), partition_by)
 
     def ensure(self, spark: SparkSession) -> None:
         """Create the dataset, with its schema and partitioning but no rows, if it is absent."""

@@ -143,7 +143,7 @@ def journal_path(root: str, job: str, run_id: str | int) -> str:
 
 
 def finished_attempt(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
-    """A folder under ``path`` that ``write`` has filled to the end, now or in an earlier attempt."""
+    """A folder under ``path`` that ``write`` has filled to the end, now or earlier."""
     finished = last_match(spark, f"{path}/*/{_FINISHED}")
     if finished:
         return finished.rpartition("/")[0]

@@ -61,8 +61,9 @@ def damaged_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` of each compressed file below a folder that cannot be unpacked to its end."""
 
     def unpacks(name: str, content: bytes) -> bool:
+        codec = _CODECS[name.rpartition(".")[2]]
         try:
-            stream = pa.CompressedInputStream(pa.BufferReader(content), _CODECS[name.split(".")[-1]])
+            stream = pa.CompressedInputStream(pa.BufferReader(content), codec)
             while stream.read(1 << 20):
                 pass
         except (OSError, ValueError):

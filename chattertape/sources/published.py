@@ -111,7 +111,12 @@ class PublishedTable:
         return [self._read(spark, edition, days) for edition in self._last_two(spark)]
 
     def draft(
-        self, rows: DataFrame, days: Days | None = None, *, arranged: bool = False, **measures: Column
+        self,
+        rows: DataFrame,
+        days: Days | None = None,
+        *,
+        arranged: bool = False,
+        **measures: Column,
     ) -> Draft:
         """Store ``rows`` out of the readers' sight, to replace ``days`` or else the whole table.
 
@@ -139,7 +144,8 @@ class PublishedTable:
         slots = {} if days is None else {d: s for d, s in current.slots.items() if d not in days}
         for day in [*observed["days"], *([None] if observed["undated"] else [])]:
             slots[day] = 1 - spare if day in occupied else spare
-        return Draft(Edition(current.number + 1, slots), {name: observed[name] for name in measures})
+        measured = {name: observed[name] for name in measures}
+        return Draft(Edition(current.number + 1, slots), measured)
 
     def publish(self, spark: SparkSession, draft: Draft, run_id: str | None = None) -> None:
         """Show a draft to readers. ``run_id`` lets a repeated run see that it got this far."""

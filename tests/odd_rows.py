@@ -40,6 +40,9 @@ RAW_POSTS = [
     raw_row("moved", "ONLY there", "2024-01-04 10:00", ingest_date=JAN_20),
     raw_row("down", "ABC panic", "2024-01-01 23:59:59.499", ingest_date=JAN_20),
     raw_row("mute", "Quarterly earnings", "2024-02-27 10:00", ingest_date=JAN_20, selftext=None),
+    # Taken down, after it was landed and loaded with its text.
+    raw_row("kept", "ABC rally"),
+    raw_row("kept", "[taken down]", "2024-02-11 10:00", ingest_date=JAN_20),
     # Text.
     raw_row("text", "café niño Maß ﬁne İbuy ıt", selftext="ABC.B don't A1 x_y\nbuyer SELL-off 🚀"),
     raw_row("blank", None, selftext=None, forum=None, ups=None, engagement=None),

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from chattertape.operators.mentions import ticker_mentions
 from chattertape.operators.posts import staged_posts
-from chattertape.plans.models import build, incremental, upsert
+from chattertape.plans.models import build, incremental, purge, upsert
 from chattertape.plans.models.build import all_ok, transform
 from chattertape.sources.published import PublishedTable
 from chattertape.sources.raw_table import raw_path
 from chattertape.sources.warehouse import Warehouse
 from chattertape.streaming.models import refresh_models
 from tests import odd_rows
-from tests.helpers import assert_same_rows, full_mart, raw_row, rows_of, table
+from tests.helpers import assert_same_rows, full_mart, raw_row, rows_of, stored_files, table
 
 ONE, TWO = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -195,3 +195,22 @@ def test_a_refresh_cut_short_between_its_tables_counts_nothing_twice(spark, root
         incremental.refresh_live_mart(new, warehouse, "next")
     incremental.refresh_live_mart(new, warehouse, "run")
     assert_same_rows(live_mart(spark, warehouse), full_mart(history.union(new)))
+
+
+def test_a_resumed_purge_leaves_no_trace_of_a_removed_post(spark, root, tmp_path, monkeypatch):
+    removed = [raw_row("x", "QZXJV"), raw_row("x", "", selftext="[withdrawn]", ingest_date=TWO)]
+    restored = [raw_row("y", "[withdrawn]"), raw_row("y", "Restored", ingest_date=TWO)]
+    warehouse, _ = build_from(spark, root, WORKED_RAW + removed + restored)
+    before, clean = stored_files(root), str(tmp_path / "clean")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        fail_to_publish(patch, "mentions")
+        purge.purge(spark, warehouse, clean, "[withdrawn]")
+    counts = purge.purge(spark, warehouse, clean, "[withdrawn]")
+    lost = rows_of(counts.where("rows_before > rows_after"), "dataset", "date")
+    assert lost == [("posts", ONE), ("raw", ONE), ("raw", TWO)]
+    assert_same_rows(Warehouse(clean, raw_path(clean)).table("mart").read(spark), WORKED_MART)
+    assert stored_files(root) == before and b"QZXJV" in b"".join(before.values())
+    assert b"QZXJV" not in b"".join(stored_files(clean).values())
+    for used in (root, clean):
+        with pytest.raises(FileExistsError):
+            purge.purge(spark, warehouse, used)

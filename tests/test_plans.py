@@ -44,7 +44,8 @@ def test_the_cap_and_the_dedup_trim_groups_before_their_shuffles(spark, sample_d
 
 
 @pytest.mark.parametrize(
-    "name", ["with_engagement", "drop_stickied", "filter_engagement", "permalink_url", "shape_records"]
+    "name",
+    ["with_engagement", "drop_stickied", "filter_engagement", "permalink_url", "shape_records"],
 )
 def test_steps_on_single_rows_shuffle_nothing(spark, sample_dir, name):
     assert "Exchange" not in plan_of(JOBS[name](spark, sample_dir))

@@ -138,7 +138,7 @@ def test_a_small_delivery_reads_no_body_of_an_untouched_day(spark, root, deliver
     def start(stream):
         return mart.start_mart(stream, root)
 
-    rows = [raw_row(f"p{day}", "ABC", f"2024-01-{day}", selftext="buy DEF") for day in range(10, 20)]
+    rows = [raw_row(f"p{n}", "ABC", f"2024-01-{n}", selftext="buy DEF") for n in range(10, 20)]
     for row in rows:
         deliver(start, "raw_posts", [row])
     # Made-up damage: the bodies of all other days are overwritten, so reading one would fail.
@@ -149,7 +149,7 @@ def test_a_small_delivery_reads_no_body_of_an_untouched_day(spark, root, deliver
             content = bytearray(file.read_bytes())
             content[body.data_page_offset : body.data_page_offset + 8] = b"\xff" * 8
             file.write_bytes(content)
-            file.with_name(f".{file.name}.crc").write_bytes(b"")
+            file.with_name(f".{file.name}.crc").unlink()
     moved = raw_row("p12", "GHI sell", "2024-01-25")
     deliver(start, "raw_posts", [moved])
     expected = full_mart(table(spark, "raw_posts", [*rows, moved]))
@@ -200,7 +200,8 @@ def test_the_refresh_follows_moved_posts_and_hours_in_any_order(spark, root, del
     assert warehouse.table("mentions").read(spark).count() == 4
     log = models.refresh_log(warehouse, ingest.REFRESH_JOB).read(spark)
     assert rows_of(log, "status") == [("ok",)] * 20
-    assert rows_of(ingest.refresh_failures(spark, root)) == [(date(2024, 3, 9), "11", "id_not_null")]
+    failures = ingest.refresh_failures(spark, root)
+    assert rows_of(failures) == [(date(2024, 3, 9), "11", "id_not_null")]
 
 
 def test_a_blocked_refresh_stays_blocked_even_if_later_days_are_sound(spark, root, deliver):
