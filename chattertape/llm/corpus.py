@@ -1,5 +1,8 @@
 """What the operators share on the Spark side: the tables, document identity and stored steps."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ TABLES = {
     "labels": "doc_id long, quality long, toxic long",
 }
 
-# Once a step is stored, nothing can need its shuffle files again.
 _STEP_DEFAULTS = {
+    # Tasks work on a few megabytes of text at a time; larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # Once a step is done, nothing can need its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -26,6 +31,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write a step to shared storage, free its shuffle files, and read it back.
 
@@ -35,6 +44,13 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return stash(rows, folder or work_folder(rows.sparkSession, "corpus"))
 
 
+def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> pa.Table:
+    """Add up ``count`` by ``keys``, and gather the ``limit`` greatest totals in order."""
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+    with session_defaults(counts.sparkSession, _STEP_DEFAULTS):
+        return totals.orderBy(F.desc("count"), *keys).limit(limit).toArrow()
+
+
 def by_id(docs: DataFrame, *carried: str) -> DataFrame:
     """``doc_id``, ``text`` and the ``carried`` columns, with exactly one row per document.
 
