@@ -3,8 +3,7 @@
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -104,13 +103,12 @@ def merge_ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among the distinct ``keys``, or -1."""
-    return pc.index_in(pa.array(wanted), pa.array(keys)).fill_null(-1).to_numpy()
+    return pd.Index(keys).get_indexer(wanted)
 
 
 def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values from 0. Returns each value's number and a place of each number."""
-    encoded = pc.dictionary_encode(pa.array(values))
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    places = np.empty(len(encoded.dictionary), np.int64)
+    numbers, distinct = pd.factorize(values)
+    places = np.empty(len(distinct), np.int64)
     places[numbers] = np.arange(len(values))
     return numbers, places

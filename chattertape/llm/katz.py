@@ -19,12 +19,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chattertape.llm.arrays import chain, find, mix, number_values, offsets_of, owners, ranges
-from chattertape.llm.corpus import by_id, store
+from chattertape.llm.arrays import chain, mix, number_values, offsets_of, owners, ranges
+from chattertape.llm.corpus import by_id, most_frequent, shuffle_partitions, store
 from chattertape.llm.shards import PACKED, by_shard, deal, joined, pack, read_shards
 from chattertape.llm.texts import Texts, document_slices, split_words
 from chattertape.operators.joins import join_lookup
@@ -80,31 +81,30 @@ def _fold(table: np.ndarray) -> np.ndarray:
 
 
 class _Layout(NamedTuple):
-    """The keys of the ``head``, of which the first so many are ``words``, and the shard count."""
+    """The keys of the ``head``, single words first, and the number of shards."""
 
     order: int
-    head: np.ndarray
-    words: int
+    head: pd.Index
     shards: int
 
     def shard_of(self, words: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
         """By the shortest ending outside the head, or by ``otherwise`` if there is none."""
         deciding, rows = otherwise.copy(), np.arange(len(otherwise))
         for keys in _keys(words)[1:]:
-            in_head = find(self.head, keys[rows]) >= 0
+            in_head = self.head.get_indexer(keys[rows]) >= 0
             deciding[rows[~in_head]] = keys[rows[~in_head]]
             rows = rows[in_head]
         return mix(deciding) % np.uint64(self.shards)
 
     def encode(self, table: np.ndarray) -> np.ndarray:
         """Replace the head's words by their ranks, which pack into far fewer bytes."""
-        ranks = find(self.head[: self.words], table[:-1].ravel()).reshape(self.order, -1)
+        ranks = self.head.get_indexer(table[:-1].ravel()).reshape(self.order, -1)
         return np.vstack([np.where(ranks < 0, table[:-1], ranks.astype(np.uint64)), table[-1]])
 
     def decode(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The words and the last column of an encoded table."""
         words, ranked = table[:-1], table[:-1] < _START
-        words[ranked] = self.head[words[ranked]]
+        words[ranked] = self.head.to_numpy()[words[ranked]]
         return words, table[-1].view(np.int64)
 
 
@@ -119,13 +119,11 @@ def _frequent_ngrams(order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _plan_layout(docs: DataFrame, order: int, head_size: int) -> _Layout:
     counts = docs.mapInArrow(partial(_frequent_ngrams, order), "length long, key long, count long")
-    totals = counts.groupBy("length", "key").agg(F.sum("count").alias("count"))
-    top = totals.orderBy(F.desc("count"), "length", "key").limit(head_size + 1).toArrow()
+    top = most_frequent(counts, ["length", "key"], head_size + 1)
     lengths, keys, counts = (column.to_numpy() for column in top.columns)
     head = np.concatenate([keys[lengths == 1], keys[lengths > 1]]).view(np.uint64)
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(int(counts[lengths == 0].sum()) // _TOKENS_PER_SHARD, 4 * partitions)
-    return _Layout(order, head, np.count_nonzero(lengths == 1), shards)
+    shards = max(int(counts[lengths == 0].sum()) // _TOKENS_PER_SHARD, 4 * shuffle_partitions(docs))
+    return _Layout(order, pd.Index(head), shards)
 
 
 def _send_counts(layout: _Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -166,7 +164,7 @@ def _levels(layout: _Layout, words: np.ndarray, counts: np.ndarray) -> dict[int,
     levels = {}
     for length, keys in enumerate(_keys(words)[1:], 1):
         number, place = number_values(keys)
-        rank = find(layout.head, keys[place])
+        rank = layout.head.get_indexer(keys[place])
         levels[length] = _Level(keys[place], _sum_by(number, counts), rank, number, place)
     return levels
 
@@ -286,7 +284,7 @@ class KatzModel(NamedTuple):
     estimates: _Estimates
     counts: DataFrame
     contexts: DataFrame
-    common_contexts: pa.Table
+    common_contexts: pd.DataFrame
 
 
 def train_katz(
@@ -311,7 +309,7 @@ def train_katz(
     estimates = _estimate(layout, counts)
     contexts = store(_weigh_contexts(layout, estimates, counts), folder)
     common = contexts.orderBy(F.desc("log_total"), "context").limit(head_size).toArrow()
-    return KatzModel(layout, estimates, counts, contexts, common.combine_chunks())
+    return KatzModel(layout, estimates, counts, contexts, common.to_pandas().set_index("context"))
 
 
 def _send_tokens(layout: _Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -328,15 +326,15 @@ def _units(logarithms: np.ndarray) -> np.ndarray:
 class _ShardScorer(NamedTuple):
     layout: _Layout
     estimates: _Estimates
-    common_contexts: pa.Table
+    common_contexts: pd.DataFrame
     levels: dict[int, _Level]
 
     def _counts(self, words: np.ndarray) -> np.ndarray:
         level, keys = self.levels[len(words)], _keys(words)[-1]
-        own = level.rank < 0
-        known = np.concatenate([self.layout.head, level.keys[own]])
-        counts = np.concatenate([self.estimates.head_counts, level.holds[own], [0]])
-        return counts[find(known, keys)]
+        rank, row = self.layout.head.get_indexer(keys), pd.Index(level.keys).get_indexer(keys)
+        counts = np.append(level.holds, 0)[row]
+        counts[rank >= 0] = self.estimates.head_counts[rank[rank >= 0]]
+        return counts
 
     def _log_probabilities(self, words: np.ndarray, doc_ids: np.ndarray, owed: list) -> np.ndarray:
         """In units, for each n-gram. The term of a context that is not at hand goes to ``owed``."""
@@ -347,9 +345,9 @@ class _ShardScorer(NamedTuple):
         units = np.empty(len(seen), np.int64)
         units[seen] = _units(np.log10(kept[seen]))
         units[~seen] = self._log_probabilities(words[:-1, ~seen], doc_ids[~seen], owed)
-        known, log_total, log_backoff = (column.to_numpy() for column in self.common_contexts)
+        log_total, log_backoff = self.common_contexts.to_numpy().T
         contexts = np.ascontiguousarray(_keys(words[1:])[-1]).view(np.int64)
-        row = find(known, contexts)
+        row = self.common_contexts.index.get_indexer(contexts)
         here = row >= 0
         units[here] += _units(np.where(seen[here], -log_total[row[here]], log_backoff[row[here]]))
         owed.append({"doc_id": doc_ids[~here], "context": contexts[~here], "seen": seen[~here]})
@@ -374,7 +372,7 @@ def _per_document(*parts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
 
 
 def _score_shards(
-    layout: _Layout, estimates: _Estimates, common_contexts: pa.Table, batches: Batches
+    layout: _Layout, estimates: _Estimates, common_contexts: pd.DataFrame, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
     """Each shard's counts come first, and then the tokens that were sent to it."""
     types = dict.fromkeys(["doc_id", *_SUMS, "context"], pa.int64()) | {"seen": pa.bool_()}

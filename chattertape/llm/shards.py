@@ -21,9 +21,12 @@ _HEADER_BYTES = 8
 
 def pack(table: np.ndarray) -> bytes:
     """Compress the bytes of equal significance together, so that small numbers take few."""
-    planes = np.ascontiguousarray(table).view(np.uint8).reshape(*table.shape, 8).transpose(0, 2, 1)
+    digits = np.ascontiguousarray(table).view(np.uint8).reshape(*table.shape, 8)
+    planes = np.empty((len(table), 8, table.shape[1]), np.uint8)
+    for place in range(8):
+        planes[:, place] = digits[:, :, place]
     header = np.array(table.shape, np.uint32).tobytes()
-    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return header + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:

@@ -45,7 +45,7 @@ class ToxicityModel:
 
     def _word_pulls(self, sentences: Sentences) -> np.ndarray:
         """What each word adds to a margin. The first words that come up are remembered."""
-        places = find(self._hashes, sentences.hashes).copy()
+        places = find(self._hashes, sentences.hashes)
         new = np.flatnonzero(places < 0)
         places[new] = len(self._hashes) + np.arange(len(new))
         pulls = np.concatenate([self._pulls, np.zeros(len(new), np.float32)])
