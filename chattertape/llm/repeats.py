@@ -37,16 +37,17 @@ from chattertape.llm.arrays import (
     true_runs,
     window_hashes,
 )
-from chattertape.llm.corpus import by_id, store
+from chattertape.llm.corpus import by_id, most_frequent, shuffle_partitions, store
 from chattertape.llm.texts import Texts, Words, document_slices, slices
 
 # Windows winnowed and stretches matched at a time; both are sized for the processor's cache.
 _WINNOWED = 1 << 15
 _MATCHED = 512
 
-# An anchor with more different stretches is crowded. So many of the most crowded ones are sent
-# to every task; any beyond them are matched like all others.
+# An anchor is crowded if its different stretches are many, and such a share of an average task's.
+# So many of the most crowded ones are sent to every task; any beyond are matched like all others.
 _CROWDED_FROM = 256
+_CROWDED_SHARE = 0.05
 _MAX_CROWDED = 1 << 16
 
 Batches = Iterable[pa.RecordBatch]
@@ -141,18 +142,21 @@ def _byte_spans(
 
 
 def _count_anchors(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The anchors that recur within a slice, and without a key the number of all stretches."""
     for doc_ids, texts in document_slices(batches):
         stretches, _ = _match_nearby(matcher, matcher.symbols(texts), doc_ids)
         keys, counts = np.unique(stretches.key.view(np.int64), return_counts=True)
-        yield pa.record_batch({"key": keys[counts > 1], "stretches": counts[counts > 1]})
+        yield pa.record_batch({"key": keys[counts > 1], "count": counts[counts > 1]})
+        yield pa.record_batch({"key": pa.nulls(1, pa.int64()), "count": [len(stretches.key)]})
 
 
 def _crowded_anchors(docs: DataFrame, matcher: Matcher) -> np.ndarray:
-    counts = docs.mapInArrow(partial(_count_anchors, matcher), "key long, stretches long")
-    totals = counts.groupBy("key").agg(F.sum("stretches").alias("stretches"))
-    crowded = totals.where(F.col("stretches") > _CROWDED_FROM)
-    most = crowded.orderBy(F.desc("stretches"), "key").limit(_MAX_CROWDED)
-    return most.toArrow()["key"].to_numpy().view(np.uint64)
+    counts = docs.mapInArrow(partial(_count_anchors, matcher), "key long, count long")
+    most = most_frequent(counts, ["key"], _MAX_CROWDED + 1)
+    stretches = most["count"].to_numpy()
+    per_task = stretches[:1].sum() / shuffle_partitions(docs)
+    crowded = stretches[1:] > max(_CROWDED_FROM, _CROWDED_SHARE * per_task)
+    return most["key"][1:].to_numpy().view(np.uint64)[crowded]
 
 
 def _place_stretches(
