@@ -98,7 +98,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def katz_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability under a bigram model of all but the fifth that is ``held_out``."""
+    """Each document's probability under a bigram model of all but the ``held_out`` fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, 5)
     with scratch_folder(spark) as folder:
         model = train_katz(docs.where(~held_out), folder, order=2, to_score=docs)

@@ -379,7 +379,7 @@ def _score_shards(
 
     def to_batch(part: dict[str, np.ndarray]) -> pa.RecordBatch:
         size = len(part["doc_id"])
-        return pa.record_batch({name: part.get(name, pa.nulls(size, types[name])) for name in types})
+        return pa.record_batch({key: part.get(key, pa.nulls(size, types[key])) for key in types})
 
     waiting = []
     for _, tables in read_shards(batches):

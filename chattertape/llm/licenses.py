@@ -28,8 +28,8 @@ CONFIDENCE = {"name": 0.5, "notice": 0.9, "text": 1.0}
 
 _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
 _START = 0
-_SCAN = """struct<
-    n_words: long, matches: array<struct<label: string, kind: string, start: long, length: long>>>"""
+_SCAN = """struct<n_words: long,
+    matches: array<struct<label: string, kind: string, start: long, length: long>>>"""
 
 
 def _words(phrase: str) -> list[int]:

@@ -120,10 +120,12 @@ def _schedule(sources: DataFrame) -> DataFrame:
     # A point finds its source's share of the line by an equi-join on cells of that line.
     cell = max(min(math.isqrt(slots), slots // max(count, 1)), 1)
     cells = F.expr(f"explode(sequence(before DIV {cell}, (before + blocks - 1) DIV {cell}))")
-    point = F.col("id").cast("decimal(19, 0)") * golden_step(slots) % max(slots, 1)
-    points = sources.sparkSession.range(slots).select("id", point.cast("long")).toDF("slot", "point")
+    point = F.col("slot").cast("decimal(19, 0)") * golden_step(slots) % max(slots, 1)
     drawn = (
-        points.withColumn("cell", F.expr(f"point DIV {cell}"))
+        sources.sparkSession.range(slots)
+        .toDF("slot")
+        .withColumn("point", point.cast("long"))
+        .withColumn("cell", F.expr(f"point DIV {cell}"))
         .join(shares.withColumn("cell", cells), "cell")
         .where("point BETWEEN before AND before + blocks - 1")
         .select("slot", "source", F.expr(f"slot DIV {math.isqrt(slots) + 1}").alias("bucket"))

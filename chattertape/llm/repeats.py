@@ -67,7 +67,7 @@ class Matcher(NamedTuple):
 
 
 class Stretches(NamedTuple):
-    """Runs of ``count`` windows from ``first`` on in sequence ``text``, with one ``anchor`` each."""
+    """Runs of ``count`` windows from ``first`` on in sequence ``text``, with one ``anchor``."""
 
     key: np.ndarray
     text: np.ndarray
@@ -99,7 +99,8 @@ def winnow(symbols: Ragged | Texts | Words, length: int) -> Stretches:
     """Divide all windows of all sequences into stretches."""
     parts = []
     for base in range(0, max(len(symbols.values) - length + 1, 1), _WINNOWED):
-        firsts, anchors, keys = _least_seeds(symbols.values[base:][: _WINNOWED + length - 1], length)
+        values = symbols.values[base : base + _WINNOWED + length - 1]
+        firsts, anchors, keys = _least_seeds(values, length)
         parts.append((firsts + base, anchors + base, keys))
     first, anchor, key = map(np.concatenate, zip(*parts))
     new = run_starts(anchor)

@@ -29,7 +29,7 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def longest_previous_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
-    """How many bytes, up to ``depth``, each suffix shares with one that is earlier in ``starts``."""
+    """How many bytes, up to ``depth``, each suffix shares with one earlier in ``starts``."""
     prefixes = sliding_window_view(data, depth)[starts]
     suffix_array = np.argsort(prefixes.view(f"S{depth}")[:, 0], kind="stable")
     prefixes = prefixes.take(suffix_array, axis=0)

@@ -36,7 +36,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 class ToxicityModel:
-    """A ``coefficient`` per landmark and a ``bias`` give margins, which ``scaling`` makes scores."""
+    """A coefficient per landmark and a bias give margins, which ``scaling`` turns to scores."""
 
     def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, bias: float):
         self.landmarks, self.coefficients, self.bias = landmarks, coefficients, bias
