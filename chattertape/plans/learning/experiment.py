@@ -46,6 +46,14 @@ def prior_example(examples: DataFrame, *values) -> DataFrame:
     return examples.sparkSession.range(1, numPartitions=1).select(*map(F.lit, values))
 
 
+def hash_width(terms: int) -> int:
+    """How many features to hash about so many distinct terms to. None is ever left out.
+
+    A fit takes time in proportion to the width, so it is not made larger than the terms can use.
+    """
+    return 1 << min(max(terms.bit_length(), 12), 18)
+
+
 def save_and_reload(model: Model, path: str) -> Model:
     """The model as a later job would get it, so that what is measured is what was saved."""
     model.write().save(path)

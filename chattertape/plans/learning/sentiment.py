@@ -25,6 +25,7 @@ from chattertape.plans.inputs import fresh_warehouse, scan_posts
 from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
+    hash_width,
     in_split,
     prior_example,
     record_scores,
@@ -37,8 +38,8 @@ from chattertape.sources.tables import scan_table
 # The mark before a text's first word.
 _START = "^"
 
-# Terms are hashed to this many features, so that none is left out however many there are.
-_FEATURES = 1 << 18
+# About how many words and pairs a post adds that no other has.
+_NEW_TERMS_PER_POST = 64
 
 
 def _label(index: Column) -> Column:
@@ -101,8 +102,9 @@ def fit_sentiment(judged: DataFrame) -> PipelineModel:
     prior = prior_example(judged, "", [1] * len(LABELS))
     examples = _with_terms(judged.select("text", "votes").union(prior))
     examples = examples.select("terms", F.posexplode("votes").alias("label", "weight"))
+    width = hash_width(_NEW_TERMS_PER_POST * judged.count())
     stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURES, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=width, binary=True),
         LogisticRegression(weightCol="weight", regParam=0.02, elasticNetParam=0.5, maxIter=25),
     ]
     return Pipeline(stages=stages).fit(examples.where(F.col("weight") > 0))

@@ -13,6 +13,7 @@ from chattertape.operators.posts import versions_of
 from chattertape.plans.learning.experiment import (
     POSTS_HELD_OUT_FROM,
     Experiment,
+    hash_width,
     in_split,
     prior_example,
     record_scores,
@@ -22,8 +23,8 @@ from chattertape.plans.learning.experiment import (
 from chattertape.sources.folders import stash, work_folder
 from chattertape.sources.tables import scan_table
 
-# Clues are hashed to this many features, so that no spelling is left out.
-_FEATURES = 1 << 19
+# Features per known spelling: ample, so that a new word seldom shares one with a stock.
+_ROOM_PER_SPELLING = 16
 
 
 def ticker_candidates(texts: DataFrame) -> DataFrame:
@@ -66,8 +67,9 @@ def fit_recognizer(examples: DataFrame) -> PipelineModel:
     rows = examples.select(
         _clues().alias("clues"), F.col("real").cast("long").alias("label"), "count"
     )
+    width = hash_width(_ROOM_PER_SPELLING * examples.count())
     stages = [
-        HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=width),
         LogisticRegression(weightCol="count", regParam=1e-4, standardization=False, maxIter=30),
     ]
     return Pipeline(stages=stages).fit(rows.union(prior))

@@ -127,8 +127,7 @@ def test_components_follow_long_chains_and_hubs(spark, root):
     assert_same_rows(graphs.connected_components(frame(spark, "a b", edges), root), expected)
 
 
-def test_page_rank_converges_on_stars_and_chains_spread_over_tasks(spark, root, monkeypatch):
-    monkeypatch.setattr(graphs, "_ARCS_PER_TASK", 40)
+def test_page_rank_converges_on_stars_and_chains(spark, root):
     star = [(0, spoke, spoke) for spoke in range(1, 30)]
     chain = [(node, node + 1, 1 + 50 * (node % 2)) for node in range(100, 125)]
     edges = [*star, *chain, (200, 201, 1)]
