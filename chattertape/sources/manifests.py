@@ -10,9 +10,10 @@ from chattertape.operators.sequences import with_position
 from chattertape.schemas import BATCH_KEY, MANIFEST_LINES
 from chattertape.sources.datasets import Dataset
 
-# An id that would not survive as a trimmed line of text is stored URL-encoded behind this mark.
+# An id that would not survive as a trimmed line of text is stored URL-encoded behind this mark,
+# and so is one that could be taken for such an encoding.
 _ESCAPE = "%"
-_NEEDS_ESCAPE = rf"(?U)\A(?:\z|[\s\ufeff{_ESCAPE}])|\n|\s\z"
+_NEEDS_ESCAPE = rf"(?sU)\A(?:\z|[\s\ufeff]|{_ESCAPE}(?:\z|.*[%+]))|\n|\s\z"
 
 
 def manifest_files(root: str) -> Dataset:

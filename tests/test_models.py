@@ -1,7 +1,9 @@
 """The transformation, and that every incremental way to a table ends where a rebuild does."""
 
 from datetime import date
+from io import BytesIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -197,6 +199,11 @@ def test_a_refresh_cut_short_between_its_tables_counts_nothing_twice(spark, root
     assert_same_rows(live_mart(spark, warehouse), full_mart(history.union(new)))
 
 
+def every_stored_row(root):
+    files = stored_files(root).values()
+    return str([pq.read_table(BytesIO(content)).to_pylist() for content in files])
+
+
 def test_a_resumed_purge_leaves_no_trace_of_a_removed_post(spark, root, tmp_path, monkeypatch):
     removed = [raw_row("x", "QZXJV"), raw_row("x", "", selftext="[withdrawn]", ingest_date=TWO)]
     restored = [raw_row("y", "[withdrawn]"), raw_row("y", "Restored", ingest_date=TWO)]
@@ -209,8 +216,8 @@ def test_a_resumed_purge_leaves_no_trace_of_a_removed_post(spark, root, tmp_path
     lost = rows_of(counts.where("rows_before > rows_after"), "dataset", "date")
     assert lost == [("posts", ONE), ("raw", ONE), ("raw", TWO)]
     assert_same_rows(Warehouse(clean, raw_path(clean)).table("mart").read(spark), WORKED_MART)
-    assert stored_files(root) == before and b"QZXJV" in b"".join(before.values())
-    assert b"QZXJV" not in b"".join(stored_files(clean).values())
+    assert stored_files(root) == before
+    assert "QZXJV" in every_stored_row(root) and "QZXJV" not in every_stored_row(clean)
     for used in (root, clean):
         with pytest.raises(FileExistsError):
             purge.purge(spark, warehouse, used)

@@ -135,7 +135,8 @@ def hour_of_ids(spark, ids):
 
 
 def test_any_id_survives_a_manifest(spark, root):
-    ids = hour_of_ids(spark, ["", " a", "a", "a\nb", "a\rb", "%", "%41", "a+b\t", "é"])
+    awkward = ["", " a", "a", "a\nb", "a\rb", "%", "%41", "%+a", "%%25", "a+b\t", "é"]
+    ids = hour_of_ids(spark, awkward)
     write_manifest(ids, root)
     assert_same_rows(read_manifest(spark, root), ids)
 
