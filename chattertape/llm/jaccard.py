@@ -24,11 +24,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattertape.llm.arrays import GOLDEN, Ragged, gather, mix, offsets_of
-from chattertape.llm.corpus import by_id, store
+from chattertape.llm.corpus import by_id, most_frequent, store
 from chattertape.llm.prefix_tree import PrefixTree
 from chattertape.llm.texts import Texts, document_slices, word_shingles
 from chattertape.operators.graphs import connected_components
@@ -82,33 +82,35 @@ class _Rules(NamedTuple):
         """What a set shares with any partner, and so also the size of its smallest partner."""
         return -(-sizes * self.threshold.numerator // self.threshold.denominator)
 
-    def prefixes(self, sets: Ragged, extra: np.ndarray | int) -> pa.Array:
+    def prefixes(self, sets: Ragged) -> dict[str, pa.Array | np.ndarray]:
+        """Each set's ``prefix``, and how much of it is ``needed`` in the prefix of a partner."""
         sizes = np.diff(sets.offsets)
-        lengths = np.minimum(sizes - self.least_overlap(sizes) + 1 + extra, sizes)
+        overlaps = self.least_overlap(sizes)
+        lengths = np.minimum(sizes - overlaps + 1 + sizes // _SLACK, sizes)
         values, offsets = gather(sets.values, sets.offsets[:-1], lengths)
-        return pa.ListArray.from_arrays(offsets, values)
+        prefixes = pa.ListArray.from_arrays(offsets, values)
+        return {"prefix": prefixes, "needed": 1 + overlaps // _SLACK}
 
 
 def _count_shingles(width: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for _, texts in document_slices(batches):
         held = _as_sets(word_shingles(texts, width)).values.view(np.int64)
         shingles, counts = np.unique(held, return_counts=True)
-        yield pa.record_batch({"shingle": shingles[counts > 1], "docs": counts[counts > 1]})
+        yield pa.record_batch({"shingle": shingles[counts > 1], "count": counts[counts > 1]})
 
 
 def _make_rules(docs: DataFrame, width: int, threshold: float) -> _Rules:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be positive, and the threshold above 0 and at most 1")
-    counts = docs.mapInArrow(partial(_count_shingles, width), "shingle long, docs long")
-    totals = counts.groupBy("shingle").agg(F.sum("docs").alias("docs"))
-    frequent = totals.orderBy(F.desc("docs"), "shingle").limit(_MAX_FREQUENT).toArrow()
-    levels = np.minimum(np.log2(frequent["docs"].to_numpy()) // 2 + 1, 15).astype(np.uint8)
+    counts = docs.mapInArrow(partial(_count_shingles, width), "shingle long, count long")
+    frequent = most_frequent(counts, ["shingle"], _MAX_FREQUENT)
+    levels = np.minimum(np.log2(frequent["count"].to_numpy()) // 2 + 1, 15).astype(np.uint8)
     cells = frequent["shingle"].to_numpy() & _ORDER_CELLS - 1
     return _Rules(width, Fraction(threshold).limit_denominator(10**6), cells, levels)
 
 
 def _outline_sets(rules: _Rules, batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Each set's size, 128-bit digest and long prefix, and how much of that a partner shares."""
+    """Each set's size, 128-bit digest and prefix."""
     for doc_ids, sets in rules.sets(batches):
         sizes = np.diff(sets.offsets)
         digests = np.zeros((len(sizes), 2), np.uint64)
@@ -122,8 +124,7 @@ def _outline_sets(rules: _Rules, batches: Batches) -> Iterator[pa.RecordBatch]:
                 "doc_id": doc_ids,
                 "n_shingles": sizes,
                 "digest": digests.to_arrow(),
-                "prefix": rules.prefixes(sets, sizes // _SLACK),
-                "needed": 1 + rules.least_overlap(sizes) // _SLACK,
+                **rules.prefixes(sets),
             }
         )
 
@@ -135,14 +136,14 @@ def _whole_sets(rules: _Rules, batches: Batches) -> Iterator[pa.RecordBatch]:
                 "doc_id": doc_ids,
                 "size": np.diff(sets.offsets),
                 "least_partner": rules.least_overlap(np.diff(sets.offsets)),
-                "prefix": rules.prefixes(sets, 0),
+                **rules.prefixes(sets),
                 "shingles": Texts(sets.values.view(np.uint8), 8 * sets.offsets).to_arrow(),
             }
         )
 
 
 def _may_have_partner(outlines: DataFrame) -> DataFrame:
-    """The representatives that share enough of their long prefix with other sets."""
+    """The representatives that share enough of their prefix with other sets."""
     distinct = outlines.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix")
     )
@@ -164,6 +165,10 @@ def _block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     A prefix shingle is filed under the set's size class and under those of its smaller partners.
     It makes a block only where it is shared, and where some set is of that very class.
+
+    A set stays away from the blocks that it is least tied to, up to less than half of the shingles
+    that it must share with a partner. The two together then still miss fewer than all of them,
+    while phrases shared by chance no longer send whole sets around.
     """
 
     def size_class(size: str) -> Column:
@@ -173,6 +178,7 @@ def _block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
     filed = sets.withColumn("class", F.explode(classes)).withColumn("shingle", F.explode("prefix"))
     filed = filed.select(
         "doc_id",
+        "needed",
         (F.col("size") + _SET_OVERHEAD).alias("load"),
         F.xxhash64("shingle", "class").alias("key"),
         (F.col("class") == size_class("size")).alias("at_home"),
@@ -181,7 +187,10 @@ def _block_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
         F.min("doc_id").alias("block"), (F.bool_or("at_home") & (F.count("*") > 1)).alias("useful")
     )
     members = join_lookup(filed.drop("at_home"), keys.where("useful"), "key")
-    return members.select("block", "doc_id", "load").distinct()
+    ties = members.groupBy("block", "doc_id", "load", "needed").count()
+    missed = F.sum("count").over(Window.partitionBy("doc_id").orderBy("count", "block"))
+    joined = ties.withColumn("missed", missed).where("2 * missed >= needed")
+    return joined.select("block", "doc_id", "load")
 
 
 def _tile_rows(batches: Batches) -> Iterator[tuple[np.ndarray, Ragged]]:
@@ -226,11 +235,15 @@ class _Join:
         hopeful = store(_may_have_partner(self._outlines), folder)
         sets = docs.join(hopeful, "doc_id", "left_semi").mapInArrow(
             partial(_whole_sets, rules),
-            "doc_id long, size long, least_partner long, prefix array<long>, shingles binary",
+            "doc_id long, size long, least_partner long, prefix array<long>, needed long,"
+            " shingles binary",
         )
         self._sets = store(sets, folder)
         members = store(_block_members(self._sets, rules.threshold), folder)
-        chunks = members.groupBy("block").agg(self._chunks(F.col("load")).alias("chunks"))
+        chunks = members.groupBy("block").agg(
+            self._chunks(F.col("load")).alias("chunks"), F.count("*").alias("members")
+        )
+        chunks = chunks.where("members > 1").drop("members")
         self.members = join_lookup(members, chunks, "block").withColumn("node", F.col("doc_id"))
 
     def _chunks(self, load: Column) -> Column:
