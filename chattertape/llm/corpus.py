@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.operators.joins import join_lookup
 from chattertape.session import session_defaults
-from chattertape.sources.folders import stash, work_folder
+from chattertape.sources.folders import scratch_folder, stash, work_folder
 from chattertape.sources.tables import table_path
 
 TABLES = {
@@ -44,11 +44,28 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return stash(rows, folder or work_folder(rows.sparkSession, "corpus"))
 
 
+def gather_greatest(stored: DataFrame, size: Column, limit: int) -> pa.Table:
+    """Up to ``limit`` rows, greatest first; none left out is over a fifth greater than one taken.
+
+    A top-k would bring ``limit`` rows from every partition to a single task. Here a histogram of
+    the positive ``size`` tells which levels fit whole, and what part of the next one does.
+    """
+    stored = stored.withColumn("size", size)
+    level, room = F.floor(4 * F.log2("size")), limit
+    for height, rows in sorted(stored.groupBy(level).count().collect(), reverse=True):
+        if rows > room:
+            draw = F.xxhash64(*stored.columns) / 2.0**64 + 0.5
+            stored = stored.where((level > height) | (level == height) & (draw < room / rows))
+            break
+        room -= rows
+    return stored.toArrow().sort_by([("size", "descending")]).drop_columns("size")[:limit]
+
+
 def most_frequent(counts: DataFrame, keys: Sequence[str], limit: int) -> pa.Table:
-    """Add up ``count`` by ``keys``, and gather the ``limit`` greatest totals in order."""
-    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count"))
-    with session_defaults(counts.sparkSession, _STEP_DEFAULTS):
-        return totals.orderBy(F.desc("count"), *keys).limit(limit).toArrow()
+    """Add up ``count`` by ``keys``, and gather up to ``limit`` of the greatest totals."""
+    totals = counts.groupBy(*keys).agg(F.sum("count").alias("count")).where("count > 0")
+    with scratch_folder(counts.sparkSession) as folder:
+        return gather_greatest(store(totals, folder), F.col("count"), limit)
 
 
 def by_id(docs: DataFrame, *carried: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chattertape.llm.arrays import chain, mix, number_values, offsets_of, owners, ranges
-from chattertape.llm.corpus import by_id, most_frequent, shuffle_partitions, store
+from chattertape.llm.corpus import by_id, gather_greatest, most_frequent, shuffle_partitions, store
 from chattertape.llm.shards import PACKED, by_shard, deal, joined, pack, read_shards
 from chattertape.llm.texts import Texts, document_slices, split_words
 from chattertape.operators.joins import join_lookup
@@ -308,7 +308,7 @@ def train_katz(
     counts = store(sent.mapInArrow(partial(_merge_counts, layout), PACKED), folder)
     estimates = _estimate(layout, counts)
     contexts = store(_weigh_contexts(layout, estimates, counts), folder)
-    common = contexts.orderBy(F.desc("log_total"), "context").limit(head_size).toArrow()
+    common = gather_greatest(contexts, F.pow(F.lit(10.0), "log_total"), head_size)
     return KatzModel(layout, estimates, counts, contexts, common.to_pandas().set_index("context"))
 
 

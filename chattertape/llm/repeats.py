@@ -154,10 +154,9 @@ def _count_anchors(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatc
 def _crowded_anchors(docs: DataFrame, matcher: Matcher) -> np.ndarray:
     counts = docs.mapInArrow(partial(_count_anchors, matcher), "key long, count long")
     most = most_frequent(counts, ["key"], _MAX_CROWDED + 1)
-    stretches = most["count"].to_numpy()
-    per_task = stretches[:1].sum() / shuffle_partitions(docs)
-    crowded = stretches[1:] > max(_CROWDED_FROM, _CROWDED_SHARE * per_task)
-    return most["key"][1:].to_numpy().view(np.uint64)[crowded]
+    per_task = most["count"].to_numpy().max(initial=0) / shuffle_partitions(docs)
+    keys, stretches = (column.to_numpy() for column in most.drop_null().columns)
+    return keys[stretches > max(_CROWDED_FROM, _CROWDED_SHARE * per_task)].view(np.uint64)
 
 
 def _place_stretches(
