@@ -11,7 +11,7 @@ copies of a window to one task, where a :class:`Matcher` compares the symbols th
 
 No passage can overload a task. Copies that lie close together are matched before the shuffle and
 not sent at all. An anchor that is still frequent after that, such as a common line in ever new
-surroundings, is replaced by the hashes of its single windows.
+surroundings, is replaced by the hashes of its single windows, each sent once per document.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -172,7 +172,10 @@ def _place_stretches(
         pieces = gather(symbols.values, busy.first, busy.count + length - 1)
         hashes = window_hashes(pieces.values, length)[ranges(pieces.offsets[:-1], busy.count)]
         single = ranges(busy.first, busy.count)
-        hashes, single = hashes[~copied[single]], single[~copied[single]]
+        own = chain(hashes, np.repeat(busy.text, busy.count).view(np.uint64))
+        sent = np.unique(own, return_index=True)[1]
+        sent = sent[~copied[single[sent]]]
+        hashes, single = hashes[sent], single[sent]
         for keys, first, stop in (
             (calm.key, calm.first, calm.first + calm.count),
             (hashes, single, single + 1),
@@ -223,16 +226,28 @@ def _match_stretches(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBa
             held = unfinished.take(np.unique(numbers, return_index=True)[1])
 
 
+def _with_twins(
+    symbols: Texts | Words, first: np.ndarray, stop: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans by text, extended to the equal windows of the same text, for which one was sent."""
+    hashes, text = window_hashes(symbols.values, length), owners(symbols.offsets)
+    own = chain(hashes, text[: len(hashes)].view(np.uint64))
+    copies = np.unique(own[ranges(first, stop - first - length + 1)])
+    first, stop = true_runs((find(copies, own) >= 0) & (text[: len(own)] == text[length - 1 :]))
+    return text[first], first, stop + length - 1
+
+
 def _cut_out(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows, texts in slices(batch["text"]):
             symbols = matcher.symbols(texts)
             row, (start, size) = _listed(batch, rows)
             begin = texts.offsets[row] + start
+            first, stop = symbols.from_bytes(begin), symbols.from_bytes(begin + size)
+            if not matcher.within_documents:
+                row, first, stop = _with_twins(symbols, first, stop, matcher.length)
             # Shifting each text by its number keeps the spans of neighbours from touching.
-            first, stop = merge_ranges(
-                symbols.from_bytes(begin) + row, symbols.from_bytes(begin + size) + row
-            )
+            first, stop = merge_ranges(first + row, stop + row)
             lists = np.searchsorted(first, symbols.offsets + np.arange(len(symbols.offsets)))
             row = owners(lists)
             begin, end = symbols.to_bytes(first - row, stop - row)
