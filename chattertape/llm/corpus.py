@@ -17,6 +17,9 @@ TABLES = {
     "labels": "doc_id long, quality long, toxic long",
 }
 
+# Up to so many ids are broadcast, which takes 16 MB and spares the texts a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
+
 _STEP_DEFAULTS = {
     # Tasks work on a few megabytes of text at a time; larger batches would only take up memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -83,6 +86,15 @@ def by_id(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.groupBy("doc_id").agg(chosen.alias("row")).select("doc_id", "row.*")
 
 
+def join_ids(
+    docs: DataFrame, stored: DataFrame, how: str, max_broadcast: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """A semi or anti join with the ``doc_id`` of stored rows, which are counted to choose how."""
+    ids = stored.select("doc_id")
+    strategy = "broadcast" if ids.count() <= max_broadcast else "merge"
+    return docs.join(ids.hint(strategy), "doc_id", how)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
     """At most ``size`` documents to fit a classifier on, shared evenly between the labels.
 

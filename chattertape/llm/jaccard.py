@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chattertape.llm.arrays import GOLDEN, Ragged, gather, mix, offsets_of
-from chattertape.llm.corpus import by_id, most_frequent, store
+from chattertape.llm.corpus import by_id, join_ids, most_frequent, store
 from chattertape.llm.prefix_tree import PrefixTree
 from chattertape.llm.texts import Texts, document_slices, word_shingles
 from chattertape.operators.graphs import connected_components
@@ -233,7 +233,7 @@ class _Join:
         )
         self._outlines = store(outlines, folder)
         hopeful = store(_may_have_partner(self._outlines), folder)
-        sets = docs.join(hopeful, "doc_id", "left_semi").mapInArrow(
+        sets = join_ids(docs, hopeful, "left_semi").mapInArrow(
             partial(_whole_sets, rules),
             "doc_id long, size long, least_partner long, prefix array<long>, needed long,"
             " shingles binary",

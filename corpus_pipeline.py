@@ -9,7 +9,7 @@ with the greatest text stays. No documents in give none out.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chattertape.llm.corpus import by_id, read_table, store
+from chattertape.llm.corpus import by_id, join_ids, read_table, store
 from chattertape.llm.decontamination import find_contamination
 from chattertape.llm.jaccard import near_duplicate_groups
 from chattertape.llm.jobs import SOURCE_WEIGHTS
@@ -41,8 +41,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     A text without words is a duplicate of nothing.
     """
     groups = near_duplicate_groups(docs, width=5, threshold=0.8)
-    later = groups.where("doc_id <> component_id").select("doc_id")
-    return _one_row_per_id(docs).join(later, "doc_id", "left_anti").select(_columns(docs))
+    later = groups.where("doc_id <> component_id")
+    return join_ids(_one_row_per_id(docs), later, "left_anti").select(_columns(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,8 +64,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's ``benchmark`` table."""
     leaks = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    leaking = store(leaks.select("doc_id"))
-    return _one_row_per_id(docs).join(leaking, "doc_id", "left_anti").select(_columns(docs))
+    return join_ids(_one_row_per_id(docs), store(leaks), "left_anti").select(_columns(docs))
 
 
 def schedule_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

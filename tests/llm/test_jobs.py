@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chattertape.llm import jobs, sql
-from chattertape.llm.corpus import by_id, read_table
+from chattertape.llm.corpus import by_id, join_ids, most_frequent, read_table
 from tests.llm.corpora import ODD_TEXTS, by_doc, edited, prose, words_of, write_corpus
 
 PER_ROW = [jobs.license_scan, jobs.language_id, jobs.toxicity_scores]
@@ -60,6 +60,18 @@ def test_empty_and_awkward_tables_have_defined_results(spark, job, awkward_dir,
     assert sorted(str(row.doc_id) for row in result.collect()) == sorted(map(str, doc_ids))
 
 
+def test_only_a_bounded_number_of_the_most_frequent_keys_is_gathered(spark):
+    counts = spark.range(5000).selectExpr("id AS key", "if(id < 50, 1000 - id, 2) AS count")
+    keys = most_frequent(counts, ["key"], 300)["key"].to_pylist()
+    assert keys[:50] == list(range(50)) and 250 < len(keys) <= 300
+
+
+@pytest.mark.parametrize("max_broadcast", [2, 3])
+def test_ids_are_joined_alike_on_both_sides_of_the_broadcast_bound(spark, max_broadcast):
+    docs, ids = (spark.range(count).toDF("doc_id") for count in (5, 3))
+    assert sorted(by_doc(join_ids(docs, ids, "left_anti", max_broadcast))) == [3, 4]
+
+
 def test_the_greatest_text_stands_for_a_repeated_id(spark, awkward_dir):
     found = by_doc(by_id(read_table(spark, awkward_dir, "documents"), "lang"))
     assert tuple(found[2**62]) == (2**62, "other text", "aa")
