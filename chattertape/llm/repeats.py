@@ -14,7 +14,7 @@ not sent at all. An anchor that is still frequent after that, such as a common l
 surroundings, is replaced by the hashes of its single windows, each sent once per document.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chattertape.llm.arrays import (
     Ragged,
@@ -264,6 +265,7 @@ def _cut_out(matcher: Matcher, batches: Batches) -> Iterator[pa.RecordBatch]:
                         lists, pa.StructArray.from_arrays(spans, ["start", "end"])
                     ),
                     "kept": kept.to_arrow(),
+                    **{name: batch[name][rows] for name in batch.schema.names[2:-1]},
                 }
             )
 
@@ -272,17 +274,18 @@ def _per_document(spans: DataFrame, *fields: str) -> DataFrame:
     return spans.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
+def remove_repeats(docs: DataFrame, matcher: Matcher, carried: Sequence[str] = ()) -> DataFrame:
     """Each document without the symbols that a later copy of a window covers.
 
     The columns are ``doc_id``, ``n_symbols``, ``n_removed``, the maximal removed runs as ``spans``
-    of byte offsets, and the ``kept`` bytes.
+    of byte offsets, the ``kept`` bytes, and the ``carried`` columns of ``docs``.
     """
     if matcher.length < 2:
         raise ValueError(f"a repeat must be at least 2 symbols long, not {matcher.length}")
-    docs = by_id(docs)
-    placed = docs.mapInArrow(
-        partial(_place_stretches, matcher, _crowded_anchors(docs, matcher)),
+    docs = by_id(docs, *carried)
+    texts = docs.select("doc_id", "text")
+    placed = texts.mapInArrow(
+        partial(_place_stretches, matcher, _crowded_anchors(texts, matcher)),
         "key long, doc_id long, start long, size long, settled boolean",
     )
     same_key = Window.partitionBy("key")
@@ -302,8 +305,10 @@ def remove_repeats(docs: DataFrame, matcher: Matcher) -> DataFrame:
         .mapInArrow(partial(_match_stretches, matcher), "doc_id long, start long, size long")
     )
     spans = matched.union(placed.where("settled").select(*matched.columns))
-    return docs.join(_per_document(spans, "start", "size"), "doc_id", "left").mapInArrow(
-        partial(_cut_out, matcher),
+    own = StructType.fromDDL(
         "doc_id long, n_symbols long, n_removed long,"
-        " spans array<struct<start: long, end: long>>, kept binary",
+        " spans array<struct<start: long, end: long>>, kept binary"
+    )
+    return docs.join(_per_document(spans, "start", "size"), "doc_id", "left").mapInArrow(
+        partial(_cut_out, matcher), StructType([*own, *docs.schema[2:]])
     )

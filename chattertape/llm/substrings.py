@@ -6,6 +6,8 @@ long enough. Occurrences that part from the earliest at the same word still agre
 so they go on as a new group with a longer seed. That finds every repeat without forming pairs.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,22 +64,25 @@ def _later_copies(words: Ragged, doc_ids: np.ndarray, length: int) -> np.ndarray
     return marks
 
 
-def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_words: int = 50, carried: Sequence[str] = ()
+) -> DataFrame:
     """Remove each word within ``min_words`` in a row that a document with a smaller id also has.
 
     Words are separated by ASCII white space and compared as written. Passages are judged on the
     input, and one that only recurs within its own document stays. Each document gets ``doc_id``,
     ``n_words``, ``n_removed``, the removed ``spans`` as UTF-8 byte offsets, and the ``text`` that
-    is left, with the white space around each cut as it was.
+    is left, with the white space around each cut as it was. The ``carried`` columns follow.
 
     A null text is empty, and a short one loses nothing. Other columns are ignored, and missing or
     repeated ids are resolved by :func:`~chattertape.llm.corpus.by_id`.
     """
     matcher = Matcher(min_words, split_words, _later_copies, within_documents=False)
-    return remove_repeats(docs, matcher).select(
+    return remove_repeats(docs, matcher, carried).select(
         "doc_id",
         F.col("n_symbols").alias("n_words"),
         "n_removed",
         "spans",
         F.col("kept").cast("string").alias("text"),
+        *carried,
     )

@@ -50,15 +50,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A text that is cut gets a new ``n_chars``. Any other row stays as it is, even with a null text.
     """
-    cuts = remove_repeated_passages(docs, min_words=50).where("n_removed > 0").alias("cut")
-    joined = _one_row_per_id(docs).alias("doc").join(cuts, "doc_id", "left")
-    changed = {"text": F.col("cut.text"), "n_chars": F.length("cut.text")}
-    return joined.where("cut.n_removed IS NULL OR cut.n_removed < cut.n_words").select(
-        [
-            F.coalesce(changed.get(name, F.lit(None)), F.col(f"doc.`{name}`")).alias(name)
-            for name in docs.columns
-        ]
-    )
+    others = [F.col(name) for name in _columns(docs.drop("text"))]
+    packed = docs.select("doc_id", "text", F.isnull("text"), F.struct(*others))
+    packed = packed.toDF("doc_id", "text", "was_null", "others")
+    cut = remove_repeated_passages(packed, min_words=50, carried=["was_null", "others"])
+    columns = {name: F.col("others")[name] for name in docs.columns}
+    columns["text"] = F.when(~F.col("was_null"), F.col("text"))
+    if "n_chars" in columns:
+        recounted = F.when(F.col("n_removed") > 0, F.length("text"))
+        columns["n_chars"] = recounted.otherwise(columns["n_chars"])
+    kept = cut.where("n_removed = 0 OR n_removed < n_words")
+    return kept.select([column.alias(name) for name, column in columns.items()])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
