@@ -11,7 +11,7 @@ copies of a window to one task, where a :class:`Matcher` compares the symbols th
 
 No passage can overload a task. Copies that lie close together are matched before the shuffle and
 not sent at all. An anchor that is still frequent after that, such as a common line in ever new
-surroundings, is replaced by the hashes of its single windows, each sent once per document.
+surroundings, is replaced by the hashes of its single windows.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -173,10 +173,11 @@ def _place_stretches(
         pieces = gather(symbols.values, busy.first, busy.count + length - 1)
         hashes = window_hashes(pieces.values, length)[ranges(pieces.offsets[:-1], busy.count)]
         single = ranges(busy.first, busy.count)
-        own = chain(hashes, np.repeat(busy.text, busy.count).view(np.uint64))
-        sent = np.unique(own, return_index=True)[1]
-        sent = sent[~copied[single[sent]]]
-        hashes, single = hashes[sent], single[sent]
+        if not matcher.within_documents:
+            own = chain(hashes, np.repeat(busy.text, busy.count).view(np.uint64))
+            firsts = np.unique(own, return_index=True)[1]
+            hashes, single = hashes[firsts], single[firsts]
+        hashes, single = hashes[~copied[single]], single[~copied[single]]
         for keys, first, stop in (
             (calm.key, calm.first, calm.first + calm.count),
             (hashes, single, single + 1),
