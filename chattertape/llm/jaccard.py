@@ -340,3 +340,17 @@ def similar_pairs(
         join = _Join(docs, width, threshold, chunk_shingles, folder)
         tiles = join.across_chunks(join.members.withColumn("linked", F.lit(False)))
         return store(join.links(tiles, spanning=False)), store(join.membership())
+
+
+def with_link_counts(pairs: DataFrame, membership: DataFrame) -> DataFrame:
+    """Add ``n_links``, the number of similar documents, to the results of :func:`similar_pairs`.
+
+    Every other document with the same set counts, and every document with a linked set. Copies are
+    counted and never paired, so a million of them weigh as one row. A text without words has 0.
+    """
+    key = "representative_id"
+    copies = membership.groupBy(key).count()
+    ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF(key, "partner")
+    linked = join_lookup(ends, copies.toDF("partner", "count"), "partner").drop("partner")
+    totals = linked.union(copies).groupBy(key).agg((F.sum("count") - 1).alias("n_links"))
+    return join_lookup(membership, totals, key)

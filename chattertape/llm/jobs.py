@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from chattertape.llm.corpus import read_table, store
 from chattertape.llm.decontamination import find_contamination
-from chattertape.llm.jaccard import near_duplicate_groups
+from chattertape.llm.fingerprints import MinHash
+from chattertape.llm.jaccard import near_duplicate_groups, similar_pairs, with_link_counts
 from chattertape.llm.katz import score_texts, train_katz
 from chattertape.llm.language import language_of, train_language_model
 from chattertape.llm.licenses import labels_of, scan_licenses
@@ -52,6 +53,17 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """With how many others each document shares 80% of its five-word shingles."""
+    return with_link_counts(*similar_pairs(read_table(spark, data_dir, "documents")))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, by which later texts can be compared with it."""
+    fingerprint = MinHash().fingerprint("text").alias("fingerprint")
+    return read_table(spark, data_dir, "documents").select("doc_id", fingerprint)
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's licenses, and as a base for comparison the places that merely name one."""
     scans = scan_licenses(read_table(spark, data_dir, "documents"))

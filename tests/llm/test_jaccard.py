@@ -1,6 +1,7 @@
 """The n-gram Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -10,7 +11,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from chattertape.llm.arrays import Ragged, offsets_of
-from chattertape.llm.jaccard import CHUNK_SHINGLES, near_duplicate_groups, similar_pairs
+from chattertape.llm.jaccard import (
+    CHUNK_SHINGLES,
+    near_duplicate_groups,
+    similar_pairs,
+    with_link_counts,
+)
 from chattertape.llm.prefix_tree import PrefixTree
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -95,6 +101,9 @@ def test_pairs_and_membership_hold_every_link(spark):
     assert sorted(map(tuple, pairs.collect())) == sorted(all_links(distinct, Fraction("0.8")))
     for doc_id, row in by_doc(membership).items():
         assert row.representative_id == firsts.get(sets[doc_id], doc_id)
+    ends = Counter(end for link in all_links(sets, Fraction("0.8")) for end in link)
+    counted = by_doc(with_link_counts(pairs, membership))
+    assert [counted[doc_id].n_links for doc_id in sets] == [ends[doc_id] for doc_id in sets]
 
 
 def test_a_tie_with_the_threshold_links(spark):

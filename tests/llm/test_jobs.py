@@ -11,11 +11,12 @@ from chattertape.llm import jobs, sql
 from chattertape.llm.corpus import by_id, join_ids, most_frequent, read_table
 from tests.llm.corpora import ODD_TEXTS, by_doc, edited, prose, words_of, write_corpus
 
-PER_ROW = [jobs.license_scan, jobs.language_id, jobs.toxicity_scores]
+PER_ROW = [jobs.license_scan, jobs.language_id, jobs.toxicity_scores, jobs.document_fingerprints]
 PER_ID = [
     jobs.suffix_array_dedup,
     jobs.substring_dedup,
     jobs.ngram_jaccard_join,
+    jobs.near_duplicate_links,
     jobs.source_mix,
     jobs.katz_scores,
 ]
