@@ -6,9 +6,12 @@ stage on a document is known by its id: a row without one goes, and of rows that
 with the greatest text stays. No documents in give none out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chattertape.llm.cli import add_job, run_command
 from chattertape.llm.corpus import by_id, join_ids, read_table, store
 from chattertape.llm.decontamination import find_contamination
 from chattertape.llm.jaccard import near_duplicate_groups
@@ -96,3 +99,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    run_command(add_job(ArgumentParser(description=__doc__.splitlines()[0]), run))
