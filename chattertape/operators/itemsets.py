@@ -30,6 +30,21 @@ def count_items(baskets: DataFrame) -> DataFrame:
     return baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(_total())
 
 
+def drop_rare_items(baskets: DataFrame, min_weight: int) -> DataFrame:
+    """The baskets without the items that weigh less than ``min_weight`` in all.
+
+    What is left of them is folded again. The other items and their pairs keep their weights.
+    """
+    common = count_items(baskets).where(F.col("weight") >= min_weight)
+    kept = (
+        baskets.withColumn("item", F.explode("items"))
+        .join(common, "item", "left_semi")
+        .groupBy(F.col("items").alias("basket"), "weight")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    return kept.groupBy("items").agg(_total())
+
+
 def count_pairs(baskets: DataFrame) -> DataFrame:
     """Each pair ``item_a < item_b`` found together, with the ``weight`` of its baskets.
 

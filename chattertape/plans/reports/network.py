@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.operators.graphs import connected_components, page_rank
-from chattertape.operators.itemsets import count_items, count_pairs, frequent_itemsets
+from chattertape.operators.itemsets import (
+    count_items,
+    count_pairs,
+    drop_rare_items,
+    frequent_itemsets,
+)
 from chattertape.operators.mentions import named_symbols
 from chattertape.plans.inputs import scan_posts_and_symbols
 from chattertape.sources.folders import stash, work_folder
@@ -55,11 +60,12 @@ def peer_groups(baskets: DataFrame, folder: str, min_posts: int = 2, one_in: int
     """Group symbols by chains of strong links, naming each group after its first symbol.
 
     A link is strong if both are named in ``min_posts`` posts, and in one in ``one_in`` of the
-    posts that name either.
+    posts that name either. Symbols too rare for that are left out before any pair is formed.
     """
+    linkable = stash(drop_rare_items(baskets, min_posts), folder)
     both = F.col("posts")
     either = F.col("posts_a") + F.col("posts_b") - both
-    strong = comentions(baskets).where((both >= min_posts) & (both * one_in >= either))
+    strong = comentions(linkable).where((both >= min_posts) & (both * one_in >= either))
     roots = connected_components(strong.select("symbol_a", "symbol_b").toDF("a", "b"), folder)
     members = count_items(baskets).join(roots, F.col("item") == F.col("node"), "left")
     members = members.select(
