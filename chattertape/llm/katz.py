@@ -14,7 +14,7 @@ Nothing is pruned. The counts are a table of shards, to which the n-grams of a t
 - Contexts are a second table. Its most frequent rows are broadcast and the rest are joined.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -26,7 +26,19 @@ from pyspark.sql import functions as F
 
 from chattertape.llm.arrays import chain, mix, number_values, offsets_of, owners, ranges
 from chattertape.llm.corpus import by_id, gather_greatest, most_frequent, shuffle_partitions, store
-from chattertape.llm.shards import PACKED, by_shard, deal, joined, pack, read_shards
+from chattertape.llm.shards import (
+    FAN_OUT,
+    PACKED,
+    RECORDS_AT_ONCE,
+    Addressed,
+    Batches,
+    by_shard,
+    deal,
+    joined,
+    pack,
+    read_shards,
+    send,
+)
 from chattertape.llm.texts import Texts, document_slices, split_words
 from chattertape.operators.joins import join_lookup
 
@@ -38,15 +50,12 @@ HEAD_SIZE = 1 << 19
 
 _START, _END = np.uint64(1 << 63), np.uint64(1 << 63 | 1)
 _TOKENS_PER_SHARD = 1 << 19
-_RECORDS_AT_ONCE = 1 << 19
 
 # Logarithms are added up as whole multiples of this, so their order cannot change a sum.
 _UNIT = 2.0**-32
 
 _SUMS = ("n_tokens", "n_known", "unigram_units", "units")
 
-Batches = Iterable[pa.RecordBatch]
-
 
 def _ngrams(texts: Texts, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Every token above those before it, nearest first, and the text that each one is in."""
@@ -81,11 +90,15 @@ def _fold(table: np.ndarray) -> np.ndarray:
 
 
 class _Layout(NamedTuple):
-    """The keys of the ``head``, single words first, and the number of shards."""
+    """The keys of the ``head``, single words first, and how many shards there are to reach."""
 
     order: int
     head: pd.Index
     shards: int
+    fan_out: int
+
+    def send(self, docs: DataFrame, address: Callable[..., Addressed]) -> DataFrame:
+        return send(docs, partial(address, self), self.shards, self.fan_out)
 
     def shard_of(self, words: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
         """By the shortest ending outside the head, or by ``otherwise`` if there is none."""
@@ -117,26 +130,26 @@ def _frequent_ngrams(order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(columns).filter(counts > length)
 
 
-def _plan_layout(docs: DataFrame, order: int, head_size: int) -> _Layout:
+def _plan_layout(docs: DataFrame, order: int, head_size: int, fan_out: int) -> _Layout:
     counts = docs.mapInArrow(partial(_frequent_ngrams, order), "length long, key long, count long")
     top = most_frequent(counts, ["length", "key"], head_size + 1)
     lengths, keys, counts = (column.to_numpy() for column in top.columns)
     head = np.concatenate([keys[lengths == 1], keys[lengths > 1]]).view(np.uint64)
     shards = max(int(counts[lengths == 0].sum()) // _TOKENS_PER_SHARD, 4 * shuffle_partitions(docs))
-    return _Layout(order, pd.Index(head), shards)
+    return _Layout(order, pd.Index(head), shards, fan_out)
 
 
-def _send_counts(layout: _Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _address_counts(layout: _Layout, batches: Batches) -> Addressed:
     for _, texts in document_slices(batches):
         words, _ = _ngrams(texts, layout.order)
         table = _fold(np.vstack([words, np.ones(words.shape[1], np.uint64)]))
-        yield deal(layout.shard_of(table[:-1], _keys(table[:-1])[-1]), layout.encode(table))
+        yield layout.shard_of(table[:-1], _keys(table[:-1])[-1]), layout.encode(table)
 
 
 def _merge_counts(layout: _Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard, tables in read_shards(batches):
         total = np.zeros((layout.order + 1, 0), np.uint64)
-        for table in joined(tables, _RECORDS_AT_ONCE):
+        for table in joined(tables):
             total = _fold(np.concatenate([total, table], axis=1))
         yield deal(np.full(total.shape[1], shard), total.take(np.argsort(total[0]), axis=1))
 
@@ -293,18 +306,19 @@ def train_katz(
     order: int = 2,
     to_score: DataFrame | None = None,
     head_size: int = HEAD_SIZE,
+    fan_out: int = FAN_OUT,
 ) -> KatzModel:
     """Count all n-grams of up to ``order`` tokens in ``docs``, and store the model in ``folder``.
 
-    The shards are balanced for the corpus ``to_score``, by default the same. That and
-    ``head_size`` affect only how the work is spread. A null text is just the end mark. Without any
-    document, every token is unknown and has probability 1.
+    The shards are balanced for the corpus ``to_score``, by default the same. That, ``head_size``
+    and ``fan_out`` affect only how the work is spread. A null text is just the end mark. Without
+    any document, every token is unknown and has probability 1.
     """
     if order < 1:
         raise ValueError(f"the order must be positive, not {order}")
     docs = by_id(docs)
-    layout = _plan_layout(docs if to_score is None else by_id(to_score), order, head_size)
-    sent = by_shard(docs.mapInArrow(partial(_send_counts, layout), PACKED))
+    layout = _plan_layout(docs if to_score is None else by_id(to_score), order, head_size, fan_out)
+    sent = by_shard(layout.send(docs, _address_counts))
     counts = store(sent.mapInArrow(partial(_merge_counts, layout), PACKED), folder)
     estimates = _estimate(layout, counts)
     contexts = store(_weigh_contexts(layout, estimates, counts), folder)
@@ -312,11 +326,11 @@ def train_katz(
     return KatzModel(layout, estimates, counts, contexts, common.to_pandas().set_index("context"))
 
 
-def _send_tokens(layout: _Layout, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _address_tokens(layout: _Layout, batches: Batches) -> Addressed:
     for doc_ids, texts in document_slices(batches):
         words, text = _ngrams(texts, layout.order)
         doc_id = doc_ids[text].view(np.uint64)
-        yield deal(layout.shard_of(words, doc_id), layout.encode(np.vstack([words, doc_id])))
+        yield layout.shard_of(words, doc_id), layout.encode(np.vstack([words, doc_id]))
 
 
 def _units(logarithms: np.ndarray) -> np.ndarray:
@@ -385,11 +399,11 @@ def _score_shards(
     for _, tables in read_shards(batches):
         levels = _levels(layout, *layout.decode(next(tables)))
         scorer = _ShardScorer(layout, estimates, common_contexts, levels)
-        for table in joined(tables, _RECORDS_AT_ONCE):
+        for table in joined(tables):
             sums, *owed = scorer.score(table)
             yield from map(to_batch, owed)
             waiting = [_per_document(*waiting, sums)]
-            if len(waiting[0]["doc_id"]) > _RECORDS_AT_ONCE:
+            if len(waiting[0]["doc_id"]) > RECORDS_AT_ONCE:
                 yield to_batch(waiting.pop())
     yield from map(to_batch, waiting)
 
@@ -409,7 +423,7 @@ def score_texts(docs: DataFrame, model: KatzModel, folder: str) -> DataFrame:
     nothing = F.lit(pack(np.zeros((layout.order + 1, 0), np.uint64)))
     unused = shards.join(model.counts, "shard", "left_anti").withColumn("records", nothing)
     counts = model.counts.union(unused).withColumn("turn", F.lit(0))
-    tokens = by_id(docs).mapInArrow(partial(_send_tokens, layout), PACKED)
+    tokens = layout.send(by_id(docs), _address_tokens)
     parts = by_shard(counts.union(tokens.withColumn("turn", F.lit(1))), "turn").mapInArrow(
         partial(_score_shards, layout, model.estimates, model.common_contexts),
         f"doc_id long, {' long, '.join(_SUMS)} long, context long, seen boolean",

@@ -2,22 +2,38 @@
 
 A *table* here is an array with a row per column and a column per record. A Spark row for every
 token of a corpus would take many times the room of its text; packed, it takes about as much.
+
+Packing pays only while a table is split few ways. With more shards than that, records travel in
+*hops*, each of which settles one digit of their shard's number.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from bisect import bisect_left
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from chattertape.llm.arrays import run_starts
 
 PACKED = "shard long, records binary"
 
+# A table is split at most so many ways; beyond that, another shuffle costs less than tiny rows.
+FAN_OUT = 1 << 12
+
+RECORDS_AT_ONCE = 1 << 19
+
 _HEADER_BYTES = 8
 
+Batches = Iterable[pa.RecordBatch]
+
+# Tables, each after the shards that its records are bound for.
+Addressed = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 def pack(table: np.ndarray) -> bytes:
     """Compress the bytes of equal significance together, so that small numbers take few."""
@@ -53,7 +69,7 @@ def by_shard(packed: DataFrame, *order: str) -> DataFrame:
     return packed.repartition("shard").sortWithinPartitions("shard", *order)
 
 
-def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+def read_shards(batches: Batches) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Each shard in a task's input with its tables, which are unpacked one at a time."""
     rows = (
         row
@@ -64,14 +80,61 @@ def read_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterat
         yield shard, (unpack(packed) for _, packed in own)
 
 
-def joined(tables: Iterable[np.ndarray], records: int) -> Iterator[np.ndarray]:
-    """Join successive tables into ones of about so many ``records``."""
+def joined(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join successive tables into ones of about :data:`RECORDS_AT_ONCE`."""
     waiting, count = [], 0
     for table in tables:
         waiting.append(table)
         count += table.shape[1]
-        if count >= records:
+        if count >= RECORDS_AT_ONCE:
             yield np.concatenate(waiting, axis=1)
             waiting, count = [], 0
     if waiting:
         yield np.concatenate(waiting, axis=1)
+
+
+def hop_spans(shards: int, fan_out: int) -> list[int]:
+    """After each hop, the size of the range of shards that a record has reached; the last is 1."""
+    if fan_out < 2:
+        raise ValueError(f"the fan-out must be at least 2, not {fan_out}")
+    hops = 1
+    while fan_out**hops < shards:
+        hops += 1
+    base = bisect_left(range(fan_out), shards, key=lambda base: base**hops)
+    return [base**left for left in reversed(range(hops))]
+
+
+def _hop(shards: np.ndarray, table: np.ndarray, span: int, sender: int) -> pa.RecordBatch:
+    """Deal records to their ranges of ``span`` shards. The ``sender`` decides where in each."""
+    if span == 1:
+        return deal(shards, table)
+    rest = shards % span
+    return deal(shards - rest + sender % span, np.vstack([table, rest]))
+
+
+def _set_out(
+    address: Callable[[Batches], Addressed], span: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    for shards, table in address(batches):
+        yield _hop(shards, table, span, TaskContext.get().partitionId())
+
+
+def _pass_on(reached: int, span: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for stop, tables in read_shards(batches):
+        for table in joined(tables):
+            yield _hop(table[-1] + (stop - stop % reached), table[:-1], span, stop)
+
+
+def send(
+    rows: DataFrame, address: Callable[[Batches], Addressed], shards: int, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """The records that ``address`` makes of each partition, packed and ready for :func:`by_shard`.
+
+    A record's way depends only on its partition and its shard, and not on the order in which rows
+    arrive. A task that is run again therefore sends every record the same way.
+    """
+    spans = hop_spans(shards, fan_out)
+    packed = rows.mapInArrow(partial(_set_out, address, spans[0]), PACKED)
+    for reached, span in pairwise(spans):
+        packed = by_shard(packed).mapInArrow(partial(_pass_on, reached, span), PACKED)
+    return packed

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from chattertape.llm import jobs
 from chattertape.llm.katz import HEAD_SIZE, good_turing, score_texts, train_katz
-from chattertape.llm.shards import pack, unpack
+from chattertape.llm.shards import FAN_OUT, hop_spans, pack, send, unpack
 from tests.llm.corpora import (
     ODD_TEXTS,
     by_doc,
@@ -82,6 +82,25 @@ def test_packed_tables_come_back_unchanged(records):
     assert np.array_equal(unpack(pack(table)), table)
 
 
+@given(st.integers(1, 10**9), st.integers(2, FAN_OUT))
+def test_no_hop_splits_a_table_more_ways_than_allowed(shards, fan_out):
+    spans = hop_spans(shards, fan_out)
+    assert spans[-1] == 1 and (len(spans) == 1 or fan_out ** (len(spans) - 1) < shards)
+    assert all(wider <= span * fan_out for wider, span in zip([shards, *spans], spans))
+
+
+@pytest.mark.parametrize("fan_out", [4, 8, 50])
+def test_every_record_reaches_its_shard_once_however_many_hops_it_takes(spark, fan_out):
+    def address(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy().astype(np.uint64)
+            yield ids * 7 % 50, ids[None]
+
+    rows = send(spark.range(3000, numPartitions=5), address, 50, fan_out).collect()
+    found = [(record, row.shard) for row in rows for record in unpack(row.records)[0].tolist()]
+    assert sorted(found) == [(record, record * 7 % 50) for record in range(3000)]
+
+
 def test_discounts_free_the_mass_of_the_singletons():
     having = np.array([0, 1000, 300, 130, 70, 45, 30, 99])
     factors = good_turing(having)
@@ -90,12 +109,15 @@ def test_discounts_free_the_mass_of_the_singletons():
     assert good_turing(np.zeros(8))[1:3].tolist() == [0.5, 0.75]
 
 
-@pytest.mark.parametrize(("order", "head_size"), [(1, 5), (2, HEAD_SIZE), (2, 20), (3, 40)])
-def test_scores_equal_those_of_a_plain_model(spark, root, order, head_size):
+@pytest.mark.parametrize(
+    ("order", "head_size", "fan_out"),
+    [(1, 5, FAN_OUT), (2, HEAD_SIZE, FAN_OUT), (2, 20, FAN_OUT), (3, 40, FAN_OUT), (3, 40, 4)],
+)
+def test_scores_equal_those_of_a_plain_model(spark, root, order, head_size, fan_out):
     texts = numbered(zipf_texts(300) + ODD_TEXTS[:-1])
     training = {doc_id: text for doc_id, text in texts.items() if doc_id % 3}
     docs = frame(spark, texts)
-    model = train_katz(frame(spark, training), root, order, docs, head_size)
+    model = train_katz(frame(spark, training), root, order, docs, head_size, fan_out)
     found, by_hand = by_doc(score_texts(docs, model, root)), ByHand(training.values(), order)
     for doc_id, text in texts.items():
         assert found[doc_id].score == pytest.approx(by_hand.score(text), abs=1e-6)
