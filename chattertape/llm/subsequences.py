@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chattertape.llm.arrays import Ragged, gather, number_values, offsets_of, run_starts
-from chattertape.llm.texts import NOT_SPACE, Texts, split_words
+from chattertape.llm.arrays import Ragged, gather, number_values, offsets_of, ranges, run_starts
+from chattertape.llm.texts import NOT_SPACE, Texts, Words, split_words
 
 # The weight of a subsequence falls by this factor per skipped letter, and is 0 beyond the most.
 DECAY = 0.8
@@ -24,6 +24,7 @@ _LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
 _SYMBOLS = 128
 _SUBSEQUENCES_AT_ONCE = 1 << 13
 _SENTENCE_WORDS = 64
+_WORD_LETTERS = 64
 _SPACE, _LINE_FEED = b" \n"
 
 
@@ -81,10 +82,25 @@ def _respell(texts: Texts) -> Texts:
     return _without(texts, np.union1d(three_in_a_row + 1, three_in_a_row + 3))
 
 
-def split_sentences(texts: Texts) -> Sentences:
-    """A sentence ends with its line, at a full stop, ! or ? before a space, or after 64 words."""
-    texts = _respell(texts)
+def _short_words(texts: Texts) -> tuple[Texts, Words]:
+    """The texts with spaces put into overlong words, and the words that they then have."""
     words = split_words(texts)
+    cuts = (words.ends - words.starts - 1) // _WORD_LETTERS
+    if not cuts.any():
+        return texts, words
+    places = np.repeat(words.starts, cuts) + _WORD_LETTERS * ranges(np.ones_like(cuts), cuts)
+    offsets = texts.offsets + np.searchsorted(places, texts.offsets)
+    texts = Texts(np.insert(texts.values, places, _SPACE), offsets)
+    return texts, split_words(texts)
+
+
+def split_sentences(texts: Texts) -> Sentences:
+    """A sentence ends with its line, at a full stop, ! or ? before a space, or after 64 words.
+
+    A run of over 64 letters is read as several words, since all subsequences of a word are held at
+    once, at about 500 bytes a letter.
+    """
+    texts, words = _short_words(_respell(texts))
     breaks = np.union1d(words.from_bytes(np.flatnonzero(texts.values == _LINE_FEED)), words.offsets)
     since_break = np.arange(len(words.values)) - np.repeat(breaks[:-1], np.diff(breaks))
     begins = since_break % _SENTENCE_WORDS == 0

@@ -1,6 +1,8 @@
 """The subsequence kernel against its definition, and the machine on held-out texts."""
 
 import random
+import string
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -62,6 +64,26 @@ def test_sentences_are_sets_of_plainly_spelled_words():
     assert found.text.tolist() == [0, 0, 0, 2, 3]
 
 
+def test_an_overlong_word_is_read_whole_as_several():
+    found = split_sentences(as_texts(["a" * 64 + "b" * 64 + "cc dd", None, "e" * 64, "f" * 65]))
+    words = Texts(*found.words).to_arrow().to_pylist()
+    held = [(found.text[place], words[word]) for place, word in zip(found.sentence, found.word)]
+    expected = [(0, "a", 64), (0, "b", 64), (0, "c", 2), (0, "d", 2), (2, "e", 64), (3, "f", 64)]
+    assert held == [(text, letter.encode() * n) for text, letter, n in [*expected, (3, "f", 1)]]
+
+
+def test_a_long_text_without_spaces_takes_little_memory():
+    # A made-up run of letters, such as an encoded attachment leaves in a page.
+    texts = as_texts(["".join(random.Random(0).choices(string.ascii_lowercase, k=10**6))])
+    tracemalloc.start()
+    try:
+        Landmarks(as_texts(INSULTS)).kernel(split_sentences(texts).words)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 * 10**6
+
+
 def test_disguised_insults_are_caught_anywhere_in_a_text():
     texts, _, labels = corpus(400)
     model = toxicity.fit(as_texts(texts), np.array(labels), np.ones(400), landmarks=32, seed=0)
