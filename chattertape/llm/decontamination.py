@@ -1,29 +1,32 @@
 """Benchmark decontamination by SimHash, in built-in Spark functions alone.
 
-1. Windows of a few sizes slide over every text, and each gets a 64-bit SimHash of its words
+1. Windows of a few sizes start at every word of a text, and each gets a 64-bit SimHash of its words
    (Charikar, 2002). An item is indexed by all its windows of the largest size that it allows.
 2. A fingerprint is cut into four blocks. Two fingerprints within a Hamming radius ``r`` differ by
    at most ``r // 4`` bits in one block, so a join on the blocks and their near values misses none
    (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 3. A hit aligns the item with the text. The passage there, of exactly the item's length, is
    verified by its weighted Jaccard similarity to the item.
+4. Edits can push all windows of a copy out of the radius. But a passage is no more similar than the
+   share of the item's shingles that it holds, so every passage whose share reaches both the
+   threshold and the best similarity found so far is verified as well.
 
-Words are runs of letters and digits in lower case, so case and punctuation hide nothing. A whole
-copy of an item is always found, and an edited one if any of its windows stays within the radius.
+Words are runs of letters and digits in lower case, so case and punctuation hide nothing. The result
+is that of verifying every item at every place, including those where it overhangs the text's ends.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chattertape.llm.corpus import by_id, store
+from chattertape.llm.corpus import by_id, join_ids, store
 
-# Window sizes in words, with how far apart they start in a text. An item needs size + stride - 1
-# words, so that a copy of it holds one of these windows wherever it begins.
-STRIDES = {1: 1, 3: 1, 7: 2, 15: 4, 31: 8}
+# Window sizes in words, with how far apart they start. The only close window of an edited copy may
+# start at any word.
+STRIDES = dict.fromkeys([1, 3, 7, 15, 31], 1)
 
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
@@ -105,6 +108,10 @@ def _with_block_keys(windows: DataFrame) -> DataFrame:
     return blocks.withColumn("key", key).drop("block", "size")
 
 
+def _hinted(index: DataFrame, rows: int, max_broadcast_rows: int) -> DataFrame:
+    return index.hint("broadcast" if rows <= max_broadcast_rows else "merge")
+
+
 def join_within_radius(
     windows: DataFrame, indexed: DataFrame, radius: int, max_broadcast_rows: int
 ) -> DataFrame:
@@ -124,10 +131,7 @@ def join_within_radius(
         .withColumnRenamed("fingerprint", "wanted")
         .drop("flip")
     )
-    if indexed.count() * _BLOCKS * len(flips) <= max_broadcast_rows:
-        index = F.broadcast(index)
-    else:
-        index = index.hint("merge")
+    index = _hinted(index, indexed.count() * _BLOCKS * len(flips), max_broadcast_rows)
     pairs = _with_block_keys(windows).join(index, "key")
     close = pairs.where(F.expr("bit_count(fingerprint ^ wanted)") <= radius)
     return close.drop("key", "fingerprint", "wanted")
@@ -144,12 +148,54 @@ def _weight(shingles: Column) -> Column:
     return F.length(F.array_join(shingles, ""))
 
 
-def _verify(candidates: DataFrame, docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
-    """Add the ``similarity`` of each candidate. A text is split once, however many it has."""
+def _keyed_shingles(rows: DataFrame, width: int) -> DataFrame:
+    """The ``start``, ``key`` and ``weight`` of each shingle of ``words``. Other columns stay."""
+    words = [F.get("words", F.col("start") + n) for n in range(width)]
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - width, F.lit(0)))
+    return (
+        rows.withColumn("start", F.explode(starts))
+        .withColumns({"key": F.xxhash64(*words), "weight": F.length(F.concat_ws(" ", *words))})
+        .drop("words")
+    )
+
+
+def _similarity_bounds(
+    texts: DataFrame, items: DataFrame, width: int, max_broadcast_rows: int
+) -> DataFrame:
+    """An upper ``bound`` on the similarity of an item at each place from ``first`` to ``last``.
+
+    It is a running sum of the weights of the item's shingles, as they enter and leave a passage
+    that slides over the text. Places whose passage holds none of them are left out, and so are
+    items shorter than a shingle, which only a whole copy resembles.
+    """
+    index = items.where(F.size("words") >= width).select(
+        "item", "words", F.size("words").alias("length"), _weight(F.col("shingles")).alias("total")
+    )
+    index = store(_keyed_shingles(index, width).drop("start").distinct())
+    index = _hinted(index, index.count(), max_broadcast_rows)
+    hits = _keyed_shingles(texts, width).drop("weight").join(index, "key")
+    steps = f"stack(2, start + {width} - length, weight, start + 1, -weight) AS (first, step)"
+    along = Window.partitionBy("doc_id", "item").orderBy("first")
+    held = F.sum("step").over(along.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        hits.selectExpr("doc_id", "item", "length", "total", steps)
+        .withColumns({"last": F.lead("first").over(along) - 1, "bound": held / F.col("total")})
+        .where("first <= last AND bound > 0")
+        .drop("step", "total")
+    )
+
+
+def _verify(aligned: DataFrame, docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """The passage at each ``place`` of an item, and its ``similarity``. A text is split once."""
+    candidates = aligned.selectExpr(
+        "doc_id", "item", "greatest(place, 0) AS first_word", "length + least(place, 0) AS n_words"
+    )
+    candidates = store(candidates.distinct())
     places = F.collect_list(F.struct("item", "first_word", "n_words")).alias("places")
     passage = F.slice("words", F.col("first_word") + 1, F.col("n_words")).alias("passage")
     passages = (
-        docs.join(candidates.groupBy("doc_id").agg(places), "doc_id")
+        join_ids(docs, candidates, "left_semi")
+        .join(candidates.groupBy("doc_id").agg(places), "doc_id")
         .select("doc_id", _words("text").alias("words"), "places")
         .select("doc_id", "words", F.inline("places"))
         .select("doc_id", "item", "first_word", passage)
@@ -158,6 +204,7 @@ def _verify(candidates: DataFrame, docs: DataFrame, items: DataFrame, width: int
     shared, either = F.array_intersect("found", "shingles"), F.array_union("found", "shingles")
     return compared.select(
         "doc_id",
+        "item",
         "item_id",
         F.col("first_word").cast("long"),
         F.size("passage").cast("long").alias("n_words"),
@@ -177,6 +224,7 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``. A
     shingle weighs its length in characters, so runs of short, common words count for little.
+    No passage that reaches a positive ``min_similarity`` is missed; ``radius`` affects only cost.
 
     Texts and items that are null or have no words match nothing, and items that share an
     ``item_id`` are reported as one. Other columns are ignored, and missing or repeated document
@@ -185,7 +233,7 @@ def find_contamination(
     if not 0 <= radius < 3 * _BLOCKS:
         raise ValueError(f"the radius must be from 0 to {3 * _BLOCKS - 1}, not {radius}")
     docs = by_id(docs)
-    fits = [F.when(F.size("words") >= size + stride - 1, size) for size, stride in STRIDES.items()]
+    fits = [F.when(F.size("words") >= size, size) for size in STRIDES]
     items = benchmark.select("item_id", _words("text").alias("words")).distinct()
     items = items.where("size(words) > 0").withColumns(
         {
@@ -196,20 +244,25 @@ def find_contamination(
     )
     items = store(items)
     sizes = sorted(items.agg(F.collect_set("item_size")).first()[0]) or [min(STRIDES)]
+    strides = {size: STRIDES[size] for size in sizes}
 
     indexed = items.select("item", "item_size", F.size("words").alias("length"), "words")
-    indexed = simhash_windows(indexed, dict.fromkeys(sizes, 1)).where("size = item_size")
+    indexed = simhash_windows(indexed, strides).where("size = item_size")
     indexed = store(indexed.drop("item_size").withColumnRenamed("start", "offset"))
-    windows = simhash_windows(
-        docs.select("doc_id", _words("text").alias("words")), {n: STRIDES[n] for n in sizes}
-    )
-    candidates = join_within_radius(windows, indexed, radius, max_broadcast_rows).selectExpr(
-        "doc_id",
-        "item",
-        "greatest(start - offset, 0) AS first_word",
-        "length + least(start - offset, 0) AS n_words",
+    texts = docs.select("doc_id", _words("text").alias("words"))
+    close = join_within_radius(simhash_windows(texts, strides), indexed, radius, max_broadcast_rows)
+    close = close.withColumn("place", F.expr("start - offset"))
+    verified = store(_verify(close, docs, items, shingle_words))
+
+    reached = verified.groupBy("doc_id", "item").agg(F.max("similarity").alias("reached"))
+    rivals = (
+        _similarity_bounds(texts, items, shingle_words, max_broadcast_rows)
+        .where(F.col("bound") >= min_similarity)
+        .join(reached, ["doc_id", "item"], "left")
+        .where("reached IS NULL OR bound >= reached")
+        .withColumn("place", F.explode(F.sequence("first", "last")))
     )
-    verified = _verify(store(candidates.distinct()), docs, items, shingle_words)
+    verified = verified.unionByName(_verify(rivals, docs, items, shingle_words))
     best = F.max(F.struct("similarity", -F.col("first_word"), "first_word", "n_words"))
     return (
         verified.groupBy("doc_id", "item_id")

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chattertape.llm.decontamination import (
     MAX_BROADCAST_ROWS,
     STRIDES,
@@ -12,7 +13,7 @@ from chattertape.llm.decontamination import (
     join_within_radius,
     simhash_windows,
 )
-from tests.llm.corpora import ODD_TEXTS, edited, frame, prose
+from tests.llm.corpora import ODD_TEXTS, by_doc, edited, frame, prose, write_corpus
 
 
 def signed(bits):
@@ -85,3 +86,56 @@ def test_copies_of_items_are_found_and_clean_texts_are_not(spark, max_rows):
         words = texts[row.doc_id].lower().replace(",", "").split()
         passage = words[row.first_word :][: row.n_words]
         assert row.similarity == pytest.approx(similarity(passage, items[row.item_id].split()))
+
+
+def best_passage(words, item):
+    """The similarity, first word and length of the best passage, from trying every place."""
+    places = range(1 - len(item), len(words))
+    passages = ((max(place, 0), words[max(place, 0) : place + len(item)]) for place in places)
+    value, first, size = max((similarity(some, item), -at, len(some)) for at, some in passages)
+    return value, -first, size
+
+
+def variants(rng, words):
+    """Made-up copies with words replaced, left out, put in or moved, and one that is cut short."""
+    at = rng.randrange(1, len(words))
+    return [
+        [*words[: len(words) // 2], "zzz", *words[len(words) // 2 + 1 :]],
+        edited(rng, " ".join(words), len(words) // 8 + 1).split(),
+        words[:at] + words[at + 1 :],
+        [*words[:at], "one", "more", *words[at:]],
+        words[at:] + words[:at],
+        words[len(words) // 3 :],
+    ]
+
+
+@pytest.fixture(scope="module")
+def edited_copies():
+    """Items, texts with their variants at each of eight offsets, and the leaks among those."""
+    rng = random.Random(2)
+    items = {n: prose(rng, n, f"qua{n} xi{n} yu{n} wy{n} hé{n}") for n in [2, 4, 9, *range(14, 60)]}
+    texts, leaks = {}, {}
+    for item_id, item in items.items():
+        for variant in variants(rng, item.split()):
+            for before in range(8):
+                words = [*prose(rng, before).split(), *variant, *prose(rng, before % 3 * 9).split()]
+                if (best := best_passage(words, item.split()))[0] >= 0.5:
+                    leaks[len(texts), item_id] = best
+                texts[len(texts)] = " ".join(words)
+    return list(items.items()), texts, leaks
+
+
+@pytest.mark.parametrize("options", [{}, {"radius": 0, "max_broadcast_rows": 0}])
+def test_edited_copies_are_found_at_every_offset_as_by_brute_force(spark, edited_copies, options):
+    items, texts, leaks = edited_copies
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    rows = find_contamination(frame(spark, texts), benchmark, **options).collect()
+    assert len(rows) == len(leaks) < len(texts)
+    assert {row[:2]: (row.similarity, row.first_word, row.n_words) for row in rows} == leaks
+
+
+def test_the_pipeline_drops_edited_copies(spark, edited_copies, tmp_path):
+    items, texts, leaks = edited_copies
+    data_dir = write_corpus(spark, tmp_path, benchmark=items)
+    kept = corpus_pipeline.drop_contaminated(spark, frame(spark, texts), data_dir)
+    assert by_doc(kept).keys() == texts.keys() - {doc_id for doc_id, _ in leaks}
