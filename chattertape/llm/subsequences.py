@@ -2,11 +2,13 @@
 
 Two words are alike by the three-letter subsequences that they share, each discounted for the
 letters it skips. Both ends of a word count as letters. A letter put into a word therefore weakens
-its subsequences but destroys few.
+its subsequences but destroys few. A word that is split by spaces or glued to its neighbours is
+first cut out of its sentence's letters, and then compared like any other.
 """
 
 import string
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -94,22 +96,94 @@ def _short_words(texts: Texts) -> tuple[Texts, Words]:
     return texts, split_words(texts)
 
 
-def split_sentences(texts: Texts) -> Sentences:
+def _read_words(texts: Texts) -> Sentences:
+    """The sentences with every occurrence of a word apart, so their letters lie end to end."""
+    texts, words = _short_words(_respell(texts))
+    breaks = np.union1d(words.from_bytes(np.flatnonzero(texts.values == _LINE_FEED)), words.offsets)
+    word = np.arange(len(words.values))
+    begins = (word - np.repeat(breaks[:-1], np.diff(breaks))) % _SENTENCE_WORDS == 0
+    letters = Ragged(texts.values[texts.values > _SPACE], offsets_of(words.ends - words.starts))
+    text = np.searchsorted(words.offsets, np.flatnonzero(begins), "right") - 1
+    return Sentences(letters, words.values, word, np.cumsum(begins) - 1, text)
+
+
+class HiddenWords:
+    """Words of three letters or more, to be sought among a sentence's letters regardless of spaces.
+
+    Each has three *disguises*: split into whole words, split with a stray letter, and glued into a
+    longer word. Any looser reading, such as across a space from inside a word, is too often chance.
+    Words with the same first ``stem_length`` letters share their disguises.
+    """
+
+    def __init__(self, words: Ragged, stem_length: int):
+        # A trie whose root is node 1. Node 0 is a dead end, and a word's last node has its stem.
+        self._next = np.zeros((len(words.values) + 2, _SYMBOLS), np.int32)
+        self._stem, stems = np.full(len(self._next), -1), {}
+        for start, stop in pairwise(words.offsets):
+            node, word = 1, words.values[start:stop].tobytes()
+            for unused, letter in enumerate(word, start + 2):
+                self._next[node, letter] = self._next[node, letter] or unused
+                node = self._next[node, letter]
+            self._stem[node] = stems.setdefault(word[:stem_length], len(stems))
+        self._telling = np.ones(3 * len(stems), bool)
+
+    def _spans(self, letters: np.ndarray) -> np.ndarray:
+        """Rows of the stem, the start, the stop and the stray letters of every occurrence."""
+        size, letters = len(letters), np.append(letters, np.zeros(4, np.int32))
+        after_three = self._next[self._next[self._next[1]]].ravel()
+        walks, found = [], [np.zeros((4, 0), np.int64)]
+        for middle, last in (1, 2), (1, 3), (2, 3):
+            codes = letters[:size] << 14 | letters[middle:][:size] << 7 | letters[last:][:size]
+            start = np.flatnonzero((after_three > 0).take(codes))
+            strays = np.full_like(start, last - 2)
+            walks.append(np.stack([after_three[codes[start]], start, start + last + 1, strays]))
+        while (walk := np.concatenate(walks, axis=1)).size:
+            node, start, stop, strays = walk
+            found.append(walk[:, self._stem[node] >= 0])
+            walks = []
+            for skip in 0, 1:
+                onward = self._next[node, letters[stop + skip]]
+                step = np.stack([onward, start, stop + skip + 1, strays + skip])
+                walks.append(step[:, (onward > 0) & (strays + skip <= 1)])
+        spans = np.concatenate(found, axis=1)
+        spans[0] = self._stem[spans[0]]
+        return spans
+
+    def find(self, read: Sentences) -> np.ndarray:
+        """Rows of the disguise, the sentence, the first letter and the length of each find."""
+        letters, edges = read.words
+        stem, start, stop, strays = self._spans(letters)
+        first, last = np.searchsorted(edges, [start, stop - 1], "right") - 1
+        glued, whole = first == last, (edges[first] == start) & (edges[last + 1] == stop)
+        disguise, sentence = 3 * stem + np.where(glued, 2, strays), read.sentence[first]
+        kept = np.where(glued, ~whole & (strays == 0), whole & (sentence == read.sentence[last]))
+        kept &= self._telling[disguise]
+        return np.stack([disguise, sentence, start, stop - start])[:, kept]
+
+    def excuse(self, harmless: Texts) -> None:
+        """Stop finding the disguises that these texts hold, and that thus come about by chance."""
+        self._telling[self.find(_read_words(harmless))[0]] = False
+
+
+def split_sentences(texts: Texts, hidden: HiddenWords | None = None) -> Sentences:
     """A sentence ends with its line, at a full stop, ! or ? before a space, or after 64 words.
 
     A run of over 64 letters is read as several words, since all subsequences of a word are held at
-    once, at about 500 bytes a letter.
+    once, at about 500 bytes a letter. A sentence also holds the words that are ``hidden`` in it.
     """
-    texts, words = _short_words(_respell(texts))
-    breaks = np.union1d(words.from_bytes(np.flatnonzero(texts.values == _LINE_FEED)), words.offsets)
-    since_break = np.arange(len(words.values)) - np.repeat(breaks[:-1], np.diff(breaks))
-    begins = since_break % _SENTENCE_WORDS == 0
-    numbers, places = number_values(words.values)
-    held = np.sort((np.cumsum(begins) - 1) << 32 | numbers)
+    read = _read_words(texts)
+    (letters, edges), hashes, sentence = read.words, read.hashes, read.sentence
+    starts, lengths = edges[:-1], np.diff(edges)
+    if hidden:
+        _, within, first, length = hidden.find(read)
+        hashes = np.append(hashes, split_words(Texts(*gather(letters, first, length))).values)
+        sentence = np.append(sentence, within)
+        starts, lengths = np.append(starts, first), np.append(lengths, length)
+    numbers, places = number_values(hashes)
+    held = np.sort(sentence << 32 | numbers)
     held = held[run_starts(held)]
-    spelled = gather(texts.values, words.starts[places], words.ends[places] - words.starts[places])
-    text = np.searchsorted(words.offsets, np.flatnonzero(begins), "right") - 1
-    return Sentences(spelled, words.values[places], held & 0xFFFFFFFF, held >> 32, text)
+    spelled = gather(letters, starts[places], lengths[places])
+    return Sentences(spelled, hashes[places], held & 0xFFFFFFFF, held >> 32, read.text)
 
 
 def _patterns(length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,8 @@ The kernel of two sentences adds up, over all pairs of their words, the cube of
 feature per landmark word, on which a linear machine is trained. A sentence's margin is then a sum
 over its words, so a task compares each distinct word with the landmarks only once. A text's score
 is calibrated from the margin of its worst sentence and from how much of it is toxic.
+
+A cue that is split by spaces or glued to other words counts as one more word of its sentence.
 """
 
 import numpy as np
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chattertape.llm.arrays import Ragged, chain, find, gather, mix, offsets_of, run_starts
 from chattertape.llm.corpus import labelled_sample
-from chattertape.llm.subsequences import Landmarks, Sentences, split_sentences
+from chattertape.llm.subsequences import HiddenWords, Landmarks, Sentences, split_sentences
 from chattertape.llm.texts import Texts, map_texts
 
 # A cue is a word with so many times the rate in toxic texts that it has in clean ones. The
@@ -41,6 +43,7 @@ class ToxicityModel:
     def __init__(self, landmarks: Landmarks, coefficients: np.ndarray, bias: float):
         self.landmarks, self.coefficients, self.bias = landmarks, coefficients, bias
         self.scaling = np.zeros(3)
+        self.hidden: HiddenWords | None = None
         self._hashes, self._pulls = np.zeros(0, np.uint64), np.zeros(0, np.float32)
 
     def _word_pulls(self, sentences: Sentences) -> np.ndarray:
@@ -66,7 +69,7 @@ class ToxicityModel:
         return np.column_stack([worst, np.tanh(per_hundred), np.ones(texts)])
 
     def score(self, texts: Texts) -> pa.Array:
-        evidence = self.evidence(split_sentences(texts), len(texts.offsets) - 1)
+        evidence = self.evidence(split_sentences(texts, self.hidden), len(texts.offsets) - 1)
         return pa.array(_sigmoid((evidence * self.scaling).sum(axis=1)))
 
 
@@ -125,6 +128,16 @@ def _choose_landmarks(sentences: Sentences, cues: np.ndarray, count: int) -> Rag
     return _some(sentences.words, np.argsort(-confusion, kind="stable")[:count])
 
 
+def _hidden_cues(
+    texts: Texts, sentences: Sentences, cues: np.ndarray, toxic: np.ndarray
+) -> HiddenWords:
+    """The cues in those disguises that no clean text holds, unless it has a plain cue as well."""
+    cued = sentences.text[sentences.sentence[np.isin(sentences.word, cues)]]
+    hidden = HiddenWords(_some(sentences.words, cues), min(_STEM_LENGTHS))
+    hidden.excuse(Texts(*_some(Ragged(*texts), np.setdiff1d(np.flatnonzero(~toxic), cued))))
+    return hidden
+
+
 def _with_stray_letters(words: Ragged, rng: np.random.Generator) -> Ragged:
     """Each word with a random letter put somewhere after its first."""
     lengths = np.diff(words.offsets)
@@ -202,7 +215,9 @@ def fit(
 
     fitted = _fit_machine(kernel @ whitening, signs)
     model = ToxicityModel(index, (whitening @ fitted[:-1]).astype(np.float32), fitted[-1])
-    model.scaling = _calibrate(model.evidence(sentences, len(toxic)), toxic, weights)
+    model.hidden = _hidden_cues(texts, sentences, cues, toxic)
+    evidence = model.evidence(split_sentences(texts, model.hidden), len(toxic))
+    model.scaling = _calibrate(evidence, toxic, weights)
     return model
 
 

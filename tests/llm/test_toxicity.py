@@ -96,6 +96,26 @@ def test_disguised_insults_are_caught_anywhere_in_a_text():
     assert model.score(as_texts(harmless)).to_numpy().max() < 0.5
 
 
+def test_split_and_glued_insults_are_caught():
+    texts, _, labels = corpus(400)
+    model = toxicity.fit(as_texts(texts), np.array(labels), np.ones(400), landmarks=32, seed=0)
+    # Made-up disguises of the insults, and made-up phrases that spell one by chance.
+    hidden = [f"{word[:at]} {word[at:]}" for word in INSULTS for at in range(1, len(word))]
+    hidden += [f"you{word}man" for word in INSULTS]
+    hidden += ["cr et in", "nu mb sk u ll", "BUF f00n", "dim xwit"]
+    assert model.score(as_texts([f"mo ke {word} ba" for word in hidden])).to_numpy().min() > 0.5
+    harmless = ["a secret in here", "ba di. Mw it", "ba cr", "et", "in ba"]
+    assert model.score(as_texts(harmless)).to_numpy().max() < 0.5
+
+
+def test_a_disguise_that_clean_texts_hold_is_no_insult():
+    texts, _, labels = corpus(400)
+    texts, labels = as_texts([*texts, "ba secretin ke"]), np.array([*labels, False])
+    model = toxicity.fit(texts, labels, np.ones(401), landmarks=32, seed=0)
+    glued, split = model.score(as_texts(["mo secreting ba", "mo cr et in ba"])).to_pylist()
+    assert glued < 0.5 < split
+
+
 def test_held_out_documents_are_judged_by_their_insults(spark, tmp_path):
     texts, insulting, labels = corpus(400)
     data_dir = write_corpus(
