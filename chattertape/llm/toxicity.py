@@ -27,8 +27,10 @@ _STEM_LENGTHS = range(4, 9)
 # The machine also sees so many cues with a stray letter in them.
 _RESPELLINGS = 500
 
+# The fit holds a row of features per sentence in memory, and so takes only so many clean ones.
+MAX_CLEAN_SENTENCES = 15_000
+
 _MAX_REMEMBERED_WORDS = 1 << 19
-_MAX_CLEAN_SENTENCES = 15_000
 _PENALTY = 10.0
 _NEWTON_STEPS = 50
 
@@ -182,12 +184,18 @@ def _calibrate(rows: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.n
 
 
 def fit(
-    texts: Texts, toxic: np.ndarray, weights: np.ndarray, landmarks: int, seed: int
+    texts: Texts,
+    toxic: np.ndarray,
+    weights: np.ndarray,
+    landmarks: int,
+    seed: int,
+    max_clean_sentences: int | None = MAX_CLEAN_SENTENCES,
 ) -> ToxicityModel:
     """Train on the sentences of labelled texts, and calibrate on the texts by their ``weights``.
 
-    All sentences of a clean text are labelled clean. Those of a toxic text are labelled toxic if
-    they hold a cue, and are otherwise left out, since most of them are harmless.
+    All sentences of a clean text are labelled clean, and the ``max_clean_sentences`` most like the
+    landmarks are used. Those of a toxic text are labelled toxic if they hold a cue, and are
+    otherwise left out, since most of them are harmless.
     """
     rng = np.random.default_rng(seed)
     sentences = split_sentences(texts)
@@ -206,7 +214,7 @@ def fit(
     is_cued = np.isin(sentences.word, cues) & toxic[sentences.text[sentences.sentence]]
     clean = np.flatnonzero(~toxic[sentences.text])
     closeness = np.bincount(sentences.sentence, words.max(axis=1)[sentences.word])
-    hardest = clean[np.argsort(-closeness[clean], kind="stable")[:_MAX_CLEAN_SENTENCES]]
+    hardest = clean[np.argsort(-closeness[clean], kind="stable")[:max_clean_sentences]]
     labelled = np.union1d(sentences.sentence[is_cued], hardest)
     respelled = _some(sentences.words, rng.choice(sentences.word[is_cued], _RESPELLINGS))
     respelled = _sharpen(index.kernel(_with_stray_letters(respelled, rng)))
@@ -228,6 +236,7 @@ def train_toxicity_model(
     max_document_bytes: int = 16_000,
     landmarks: int = 192,
     seed: int = 0,
+    max_clean_sentences: int | None = MAX_CLEAN_SENTENCES,
 ) -> ToxicityModel:
     """Learn from texts or single sentences whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``.
 
@@ -235,7 +244,12 @@ def train_toxicity_model(
     toxic if there are enough, and the machine is fitted in numpy. Scores are calibrated to the
     share of toxic labels among all. Any other label is ignored, and of two for one id, toxic wins.
     If the labels reveal no cue, every text scores about that share, or 1/3 without any label.
+
+    Of the sample's clean sentences, the fit takes the ``max_clean_sentences`` that are hardest to
+    tell from toxic ones, which bounds its memory. ``None`` takes them all.
     """
+    if max_clean_sentences is not None and max_clean_sentences < 1:
+        raise ValueError(f"max_clean_sentences must be positive, not {max_clean_sentences}")
     docs = docs.select("doc_id", "text").where(F.octet_length("text") <= max_document_bytes)
     labels = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.max("toxic").alias("label")).join(docs, "doc_id", "left_semi")
@@ -244,7 +258,7 @@ def train_toxicity_model(
     weights = np.array([row.population for row in sample]) / np.bincount(toxic)[toxic * 1]
     weights *= len(sample) / max(weights.sum(), 1)
     texts = Texts.of(pa.array([row.text for row in sample], pa.string()))
-    return fit(texts, toxic, weights, landmarks, seed)
+    return fit(texts, toxic, weights, landmarks, seed, max_clean_sentences)
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:

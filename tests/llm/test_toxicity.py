@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from chattertape.llm import jobs, toxicity
 from chattertape.llm.subsequences import DECAY, MAX_SKIPPED, Landmarks, split_sentences
 from chattertape.llm.texts import Texts
-from tests.llm.corpora import ODD_TEXTS, by_doc, prose, write_corpus
+from tests.llm.corpora import ODD_TEXTS, by_doc, frame, prose, write_corpus
 
 # Insults that are put into made-up texts for these tests.
 INSULTS = ["dimwit", "numbskull", "buffoon", "cretin"]
@@ -116,6 +116,19 @@ def test_a_disguise_that_clean_texts_hold_is_no_insult():
     assert glued < 0.5 < split
 
 
+def test_the_caller_bounds_the_clean_sentences_of_the_fit(spark):
+    texts, _, labels = corpus(200)
+    docs = frame(spark, dict(enumerate(texts)))
+    labels = spark.createDataFrame(list(enumerate(map(int, labels))), "doc_id long, toxic long")
+    few, plenty, every = (
+        toxicity.train_toxicity_model(docs, labels, landmarks=32, max_clean_sentences=bound).bias
+        for bound in (5, 10**6, None)
+    )
+    assert few != plenty == every
+    with pytest.raises(ValueError, match="max_clean_sentences"):
+        toxicity.train_toxicity_model(docs, labels, max_clean_sentences=0)
+
+
 def test_held_out_documents_are_judged_by_their_insults(spark, tmp_path):
     texts, insulting, labels = corpus(400)
     data_dir = write_corpus(
