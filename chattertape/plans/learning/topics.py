@@ -1,18 +1,20 @@
 """Discovering the themes of the posts without labels, by latent Dirichlet allocation."""
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.functions.text import extract_words, post_text
 from chattertape.functions.times import week_start
+from chattertape.operators.lda import TopicModel, fit_lda, main_topic
 from chattertape.operators.mentions import named_symbols
 from chattertape.operators.posts import dated
 from chattertape.operators.ranking import share_of_total
 from chattertape.plans.inputs import scan_posts_and_symbols
+from chattertape.schemas import INT, fields
+from chattertape.session import small_frame
 from chattertape.sources.folders import stash, work_folder
 
 # Every word is hashed to one of this many features.
@@ -30,41 +32,45 @@ def with_content_words(posts: DataFrame) -> DataFrame:
     return remover.transform(worded).drop("all_words")
 
 
-def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> PipelineModel | None:
+def with_features(worded: DataFrame) -> DataFrame:
+    """Add ``features``: the counts of the hashed ``words``."""
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
+    return hashing.transform(worded)
+
+
+def fit_topics(worded: DataFrame, topics: int, seed: int = 0) -> TopicModel | None:
     """Fit LDA by variational passes over every word of every post; ``None`` without any word."""
     worded = worded.where(F.size("words") > 0)
     if worded.isEmpty():
         return None
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES)
     allocation = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, learningOffset=0.01, seed=seed)
-    return Pipeline(stages=[hashing, allocation]).fit(worded)
+    return fit_lda(with_features(worded), allocation)
 
 
-def topic_keywords(worded: DataFrame, model: PipelineModel) -> list[str]:
+def topic_keywords(worded: DataFrame, model: TopicModel) -> list[str]:
     """Each topic's heaviest features, each named by the most frequent word that is hashed to it."""
-    hashing, allocation = model.stages
-    described = allocation.describeTopics(_KEYWORDS_PER_TOPIC)
-    heaviest = described.select("topic", F.posexplode("termIndices").alias("place", "feature"))
+    ranked = np.argsort(-model.weights.T, kind="stable")[:, :_KEYWORDS_PER_TOPIC]
+    described = [(*at, int(feature)) for at, feature in np.ndenumerate(ranked)]
+    schema = fields(topic=INT, place=INT, feature=INT)
+    heaviest = small_frame(worded.sparkSession, described, schema)
     counts = worded.select(F.explode("words").alias("word")).groupBy("word").count()
-    hashed = hashing.transform(counts.withColumn("words", F.array("word")))
+    hashed = with_features(counts.withColumn("words", F.array("word")))
     hashed = hashed.withColumn("feature", F.unwrap_udt("features")["indices"][0])
     named = hashed.join(heaviest, "feature").groupBy("topic", "place")
     rows = sorted(named.agg(F.max(F.struct("count", "word"))["word"]).collect())
-    topics = range(allocation.getK())
+    topics = range(len(ranked))
     return [" ".join(word for own, _, word in rows if own == topic) for topic in topics]
 
 
-def assign_topics(worded: DataFrame, model: PipelineModel | None) -> DataFrame:
+def assign_topics(worded: DataFrame, model: TopicModel | None) -> DataFrame:
     """Add each post's main ``topic`` and its ``keywords``; null if it has no words."""
     if model is None:
         return worded.withColumns(
             {"topic": F.lit(None).cast("int"), "keywords": F.lit(None).cast("string")}
         )
     keywords = topic_keywords(worded, model)
-    mixed = model.transform(worded).withColumn("mix", vector_to_array("topicDistribution"))
-    strongest = F.array_max("mix")
-    topic = F.when(strongest > 0, F.array_position("mix", strongest).cast("int") - 1)
-    assigned = mixed.select(*worded.columns, topic.alias("topic"))
+    topic = main_topic(worded.sparkSession, model, "features")
+    assigned = with_features(worded).select(*worded.columns, topic.alias("topic"))
     return assigned.withColumn("keywords", F.get(F.lit(keywords), "topic"))
 
 
@@ -73,7 +79,7 @@ def track_topics(posts: DataFrame, symbols: DataFrame, folder: str, topics: int
     worded = stash(with_content_words(posts.select("created_date", "title", "selftext")), folder)
     model = fit_topics(worded, topics)
     if model is not None:
-        model.write().save(f"{folder}/model")
+        model.save(posts.sparkSession, f"{folder}/model")
     named = named_symbols(assign_topics(dated(worded), model), symbols)
     weeks = named.groupBy("symbol", week_start("created_date").alias("week"), "topic", "keywords")
     counted = weeks.agg(F.count("*").alias("posts"))

@@ -5,10 +5,13 @@ import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
 
 from chattertape.functions.sentiment import LABELS
+from chattertape.operators.lda import TopicModel
 from chattertape.plans import sql
 from chattertape.plans.inputs import scan_posts
 from chattertape.plans.learning import engagement, sentiment, tickers, topics
@@ -176,6 +179,34 @@ def test_planted_themes_are_found_and_tied_to_their_stocks(spark, tmp_path, root
         assert set(themes[symbol]) <= set(keywords.split())
 
 
+@pytest.mark.parametrize("posts", [2, 300])
+def test_topics_fitted_in_blocks_are_those_of_sparks_estimator(spark, root, monkeypatch, posts):
+    rng = random.Random(7)
+    vocabulary = [f"w{n}" for n in range(200)]
+    rows = [(n, rng.sample(vocabulary[n % 3 * 50 :][:100], n * 7 % 60)) for n in range(posts)]
+    worded = spark.createDataFrame(rows, "post int, words array<string>")
+    hashed = topics.with_features(worded)
+    estimator = LDA(k=4, maxIter=8, subsamplingRate=1.0, learningOffset=0.01, seed=0)
+    expected = estimator.fit(hashed.where("size(words) > 0"))
+
+    slow_passes, fit = [], LDA._fit
+
+    def counted_fit(self, documents):
+        slow_passes.append(self.getMaxIter())
+        return fit(self, documents)
+
+    monkeypatch.setattr(LDA, "_fit", counted_fit)
+    model = topics.fit_topics(worded, 4)
+    assert sum(slow_passes) == 0
+    model.save(spark, root)
+    model = TopicModel.load(spark, root)
+    np.testing.assert_allclose(model.weights, expected.topicsMatrix().toArray(), rtol=1e-5)
+    np.testing.assert_allclose(model.prior, expected.estimatedDocConcentration(), rtol=1e-5)
+    mixes = expected.transform(hashed).select("post", "topicDistribution").collect()
+    main = [(post, int(np.argmax(mix)) if mix.numNonzeros() else None) for post, mix in mixes]
+    assert_same_rows(topics.assign_topics(worded, model).select("post", "topic"), main)
+
+
 def test_topics_account_for_every_dated_post_of_every_stock(spark, data_dir):
     posts, shares = Counter(), Counter()
     for symbol, week, _, _, count, share in rows_of(topics.discussion_topics(spark, data_dir)):
