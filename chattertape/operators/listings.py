@@ -43,7 +43,8 @@ def select_sources(listing: DataFrame, forums: Forums) -> DataFrame:
 
 
 def _poll() -> list[Column | str]:
-    return [*BATCH_KEY, F.lower("forum")]
+    # A sort is quickest when its first key tells most rows apart, which the day does not.
+    return [F.lower("forum"), *BATCH_KEY]
 
 
 def with_place(listing: DataFrame) -> DataFrame:

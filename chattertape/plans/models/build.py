@@ -1,6 +1,7 @@
 """The transformation: staged posts, mentions and mart in order, each checked before the next."""
 
 import logging
+import math
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 STEP_SCHEMA = schemas.fields(step=schemas.STRING, status=schemas.STRING, n_rows=schemas.LONG)
 
+# One task searches at most about so many posts for tickers.
+POSTS_PER_TASK = 50_000
+
 
 class Step(NamedTuple):
     """A table and its rows, or a check and its failures: ``ok``, ``failed`` or ``skipped``."""
@@ -58,6 +62,18 @@ def mention_checks() -> list[quality.Check]:
     ]
 
 
+def _spread_posts(posts: DataFrame, count: int) -> DataFrame:
+    """Stored posts in even ranges of days, among which a crowded day is divided.
+
+    New posts crowd into the last few days, whose files alone would keep only a few tasks busy.
+    """
+    if count <= POSTS_PER_TASK:
+        return posts
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(count / (cores * POSTS_PER_TASK))
+    return posts.repartitionByRange(tasks, "created_date", "post_id")
+
+
 def publish_tables(
     posts: DataFrame,
     warehouse: Warehouse,
@@ -85,10 +101,12 @@ def publish_tables(
             steps += [Step(step, "skipped", None) for step in skipped]
             continue
         table = warehouse.table(name)
-        # Stored posts already lie by day, so their far more numerous mentions need no shuffle.
+        # The posts already lie by day, so their far more numerous mentions need no shuffle.
         how = {"arranged": name == "mentions", "run_id": run_id}
         counts = table.replace(build(rows), days, **how, **quality.row_counts(checks))
         rows = table.read(spark, days)
+        if name == "posts":
+            rows = _spread_posts(rows, counts["n_rows"])
         steps.append(Step(name, "ok", counts["n_rows"]))
         for check in checks:
             failures = counts.get(check.name)

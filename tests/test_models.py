@@ -57,6 +57,18 @@ def test_the_worked_example_and_a_rebuild_without_its_first_day(spark, root):
         assert rows_of(stored.read(spark), stored.day) == [(TWO,)]
 
 
+def test_the_mentions_of_a_crowded_day_are_shared_between_tasks(spark, root):
+    posts = 60_000
+    one = table(spark, "raw_posts", [raw_row("a", "ABC bullish")])
+    raw = spark.range(posts).selectExpr("string(id) AS id").crossJoin(one.drop("id"))
+    warehouse = Warehouse(root, raw_path(root))
+    assert all_ok(build.publish_tables(staged_posts(raw), warehouse))
+    mentions = warehouse.table("mentions").read(spark)
+    per_file = rows_of(mentions.groupBy(F.input_file_name()).count(), "count")
+    assert max(per_file)[0] < 0.6 * posts
+    assert rows_of(warehouse.table("mart").read(spark)) == [("ABC", ONE, posts, 1.0, posts)]
+
+
 def test_a_failed_check_leaves_the_later_tables_as_they_were(spark, root):
     build_from(spark, root, WORKED_RAW)
     warehouse, steps = build_from(spark, root, [raw_row("undated", "ABC", None)])
