@@ -89,10 +89,11 @@ def drop_stickied(listing: DataFrame) -> DataFrame:
     return listing.where(~is_pinned())
 
 
-def shape_records(listing: DataFrame, site: str) -> DataFrame:
+def shape_records(listing: DataFrame, site: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """Give each row the fields of a landed record, with defaults for what the forum left out.
 
-    The ``kinds`` of a listing that was delivered as JSON stay with it, for the checks.
+    The ``kinds`` of a listing that was delivered as JSON stay with it, for the checks, and so do
+    the columns in ``keep``.
     """
     delivered = ["kinds"] if "kinds" in listing.columns else []
     return listing.withColumns(
@@ -103,7 +104,7 @@ def shape_records(listing: DataFrame, site: str) -> DataFrame:
             "permalink": permalink_url("permalink", site),
             "created_utc": F.coalesce("created_utc", epoch_seconds("fetched_at")),
         }
-    ).select(*schemas.LANDING.names, *delivered)
+    ).select(*schemas.LANDING.names, *delivered, *keep)
 
 
 def exclude_landed(records: DataFrame, landed: DataFrame) -> DataFrame:

@@ -88,6 +88,20 @@ def row_counts(checks: Sequence[Check]) -> dict[str, Column]:
     return {"n_rows": F.count("*")} | {name: F.count_if(flag) for name, flag in flags.items()}
 
 
+def outcomes(
+    rows: DataFrame, checks: Sequence[Check], keep: Sequence[str]
+) -> tuple[DataFrame, list[Check]]:
+    """The columns ``keep`` with a flag per row-level check, and the suite as it applies to those.
+
+    The checked values can thus be left behind, except that of a uniqueness check.
+    """
+    flags = [check.violation.alias(check.name) for check in checks if check.violation is not None]
+    return rows.select(*keep, *flags), [
+        check if check.violation is None else replace(check, violation=F.col(check.name))
+        for check in checks
+    ]
+
+
 def tally(
     rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), **also: Column
 ) -> DataFrame:

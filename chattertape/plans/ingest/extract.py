@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chattertape.operators.dedup import dedup_first
@@ -19,7 +19,9 @@ from chattertape.operators.listings import (
     with_batch,
     with_engagement,
 )
-from chattertape.schemas import BATCH_KEY
+from chattertape.schemas import BATCH, BATCH_KEY
+from chattertape.session import small_frame
+from chattertape.sources.datasets import partitions_of
 from chattertape.sources.listings import captured_listing
 from chattertape.sources.tables import scan_table
 
@@ -42,15 +44,22 @@ DEFAULT_SETTINGS = ExtractSettings()
 # The fetched rows, then the reasons for which one is removed, in the order they apply.
 FUNNEL = ("fetched", "repeated", "unlisted", "over_cap", "pinned", "low_engagement", "duplicate_id")
 
+# What leads from a record back to the fetched row that it was made of.
+TRACE_KEY = ("id", *BATCH_KEY, "fetch")
+
 
 def _capped(fetches: DataFrame, forums: Forums, settings: ExtractSettings) -> DataFrame:
     """The cap comes before the filters, so pinned and quiet posts use up their forum's quota."""
     return with_engagement(limit_per_source(select_sources(fetches, forums), settings.cap))
 
 
+def _wanted(fetches: DataFrame, settings: ExtractSettings) -> DataFrame:
+    return filter_engagement(drop_stickied(fetches), settings.min_engagement)
+
+
 def _extracted(capped: DataFrame, settings: ExtractSettings) -> DataFrame:
-    wanted = filter_engagement(drop_stickied(capped), settings.min_engagement)
-    key = [*BATCH_KEY, "id"]
+    wanted = _wanted(capped, settings)
+    key = ["id", *BATCH_KEY]
     if "kinds" in capped.columns:
         # An id that was not delivered as a string equals no other: each is a failure to count.
         key.append(F.when(F.col("id").isNull(), F.col("fetch_seq")))
@@ -65,6 +74,34 @@ def extract_records(
     return shape_records(_extracted(capped, settings), settings.site)
 
 
+def _fetch() -> Column:
+    """As a struct, which is equal to itself even if a field is null."""
+    return F.struct("fetch_seq", "forum").alias("fetch")
+
+
+def trace_records(
+    listing: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """:func:`extract_records`, with the ``fetch`` that each record comes from.
+
+    Texts play no part in the choice, so a caller that keeps ``TRACE_KEY`` alone shuffles none.
+    """
+    capped = _capped(with_batch(listing), forums, settings)
+    return shape_records(_extracted(capped, settings), settings.site, [_fetch()])
+
+
+def restore_records(
+    traces: DataFrame, listing: DataFrame, settings: ExtractSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The whole records behind stored rows of :func:`trace_records` that have an id."""
+    hours = small_frame(listing.sparkSession, partitions_of(traces, BATCH_KEY), BATCH)
+    fetches = with_engagement(with_batch(listing)).join(hours, list(BATCH_KEY), "left_semi")
+    wanted = _wanted(fetches, settings).withColumn("fetch", _fetch())
+    # Copies are folded on the key of the join, so both steps share one shuffle.
+    once = dedup_first(wanted, TRACE_KEY, ["fetched_at"])
+    return shape_records(once.join(traces, list(TRACE_KEY), "left_semi"), settings.site)
+
+
 def extract_captures(
     lines: DataFrame, forums: Forums, settings: ExtractSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -8,7 +8,8 @@ records still count as new: they are landed unless their files are there, and lo
 """
 
 import logging
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,11 @@ from chattertape.operators.listings import (
 )
 from chattertape.plans.ingest.extract import (
     DEFAULT_SETTINGS,
+    TRACE_KEY,
     ExtractSettings,
     extract_captures,
-    extract_records,
+    restore_records,
+    trace_records,
 )
 from chattertape.plans.inputs import fresh_ingest_root
 from chattertape.plans.quality.checks import file_checks
@@ -49,6 +52,9 @@ WRITE_STEPS = ("land", "load", "manifest")
 # The columns by which a loaded record is recognized at a glance.
 RECORD_SUMMARY = ("id", "forum", "title", "ups", "num_comments", "engagement")
 
+# Up to so many days are loaded with a file per task and day, without a shuffle to gather each day.
+_FEW_DAYS = 8
+
 
 def batch_checks(records: DataFrame) -> list[quality.Check]:
     """What extracted records must satisfy before any of their batch is written.
@@ -65,11 +71,14 @@ def batch_checks(records: DataFrame) -> list[quality.Check]:
     ]
 
 
-def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
+def tally_batches(
+    records: DataFrame, known: DataFrame, checks: Sequence[quality.Check] | None = None
+) -> DataFrame:
     """Per hour with records, what the checks and the ``known`` ids leave of them to be landed."""
-    key = [*BATCH_KEY, "id"]
-    checks = batch_checks(records)
-    marked = records.join(known.distinct().withColumn("is_known", F.lit(True)), key, "left")
+    key = ["id", *BATCH_KEY]
+    checks = checks or batch_checks(records)
+    known = known.select(*key).distinct().withColumn("is_known", F.lit(True))
+    marked = records.join(known, key, "left")
     batches = quality.tally(marked, checks, BATCH_KEY, new=F.col("is_known").isNull())
     passed = F.col("all_passed")
     failed = [F.when(F.col(check.name) > 0, check.name) for check in checks]
@@ -83,8 +92,8 @@ def tally_batches(records: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _batch_report(hours: DataFrame, records: DataFrame, known: DataFrame) -> DataFrame:
-    batches = hours.join(tally_batches(records, known), list(BATCH_KEY), "left").fillna(0)
+def _batch_report(hours: DataFrame, tallies: DataFrame) -> DataFrame:
+    batches = hours.join(tallies, list(BATCH_KEY), "left").fillna(0)
     status = (
         F.when(F.col("extracted") == 0, "empty")
         .when(F.col("validated") == 0, "failed")
@@ -105,7 +114,7 @@ def refused_hours(spark: SparkSession, root: str) -> DataFrame:
 def landed_records(spark: SparkSession, root: str, partitions: Iterable[tuple]) -> DataFrame:
     """The records of ``(date,)`` or ``(date, hour)`` folders, once per hour and id."""
     landed = read_landing(spark, root, partitions).drop("permalink")
-    return dedup_latest(landed, [*BATCH_KEY, "id"], ["created_utc", "engagement"])
+    return dedup_latest(landed, ["id", *BATCH_KEY], ["created_utc", "engagement"])
 
 
 def ingest(
@@ -126,8 +135,12 @@ def ingest(
     With ``scope="day"`` a raw day is replaced by everything landed on it. With ``"batch"`` it is
     replaced by the newest batch alone, which discards the day's earlier hours. ``steps`` limits
     the run to some of its writes, for instance when another job does the loading.
+
+    Records are chosen, checked and compared with the stored ones without their texts. Those are
+    taken from the listing only for the hours that have something to write.
     """
-    return _ingest(listing, extract_records(listing, forums, settings), root, scope, steps)
+    restore = partial(restore_records, listing=listing, settings=settings)
+    return _ingest(listing, trace_records(listing, forums, settings), root, scope, steps, restore)
 
 
 def ingest_answers(
@@ -138,7 +151,12 @@ def ingest_answers(
 
 
 def _ingest(
-    fetched: DataFrame, extracted: DataFrame, root: str, scope: str, steps: Collection[str]
+    fetched: DataFrame,
+    extracted: DataFrame,
+    root: str,
+    scope: str,
+    steps: Collection[str],
+    restore: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     if scope not in ("day", "batch") or not set(steps) <= set(WRITE_STEPS):
         raise ValueError(f"unknown scope or steps: {scope!r}, {steps!r}")
@@ -146,9 +164,17 @@ def _ingest(
     raw = ensure_raw_table(spark, raw_path(root))
     polled = partitions_of(with_batch(fetched), BATCH_KEY)
     known = read_manifest(spark, root, polled)
+    checks = batch_checks(extracted)
+    if restore:
+        extracted, checks = quality.outcomes(extracted, checks, TRACE_KEY)
     with scratch_folder(spark) as scratch:
+
+        def whole(rows: DataFrame) -> DataFrame:
+            return restore(stash(rows.select(*TRACE_KEY), scratch)) if restore else rows
+
         records = stash(extracted, scratch)
-        report = _batch_report(small_frame(spark, polled, BATCH), records, known)
+        tallies = tally_batches(records, known, checks)
+        report = _batch_report(small_frame(spark, polled, BATCH), tallies)
         report = record_run(report, f"{root}/ingest_runs")
 
         outcomes = partitions_of(report, [*BATCH_KEY, "status", "failed_checks"])
@@ -163,11 +189,13 @@ def _ingest(
         passed = records.join(going_ahead, list(BATCH_KEY), "left_semi")
         new = exclude_landed(passed, known)
         if "land" in steps:
-            write_landing(exclude_landed(new, read_landing(spark, root, hours)), root)
+            write_landing(whole(exclude_landed(new, read_landing(spark, root, hours))), root)
         if "load" in steps and scope == "day":
-            raw.replace_partitions(landed_records(spark, root, {(day,) for day, _ in hours}))
+            days = {(day,) for day, _ in hours}
+            loaded = landed_records(spark, root, days)
+            raw.replace_partitions(loaded, arranged=len(days) <= _FEW_DAYS)
         elif "load" in steps:
-            raw.replace_partitions(latest_hour_per_day(new))
+            raw.replace_partitions(whole(latest_hour_per_day(new)))
         if "manifest" in steps:
             write_manifest(merge_ids(read_manifest(spark, root, hours), passed), root)
     return report

@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chattertape.plans.ingest import hourly
 from chattertape.plans.ingest.extract import ExtractSettings, extract_records
@@ -11,8 +12,9 @@ from chattertape.plans.ingest.hourly import ingest
 from chattertape.sources.landing import hourly_lines, landing_path, read_landing, write_landing
 from chattertape.sources.manifests import read_manifest
 from chattertape.sources.raw_table import raw_path, raw_table
+from chattertape.sources.tables import scan_table
 from tests import odd_rows
-from tests.helpers import listing_row, rows_of, stored_files, table
+from tests.helpers import listing_row, rows_of, stored_files, table, write_tables
 
 FORUMS = ["stocks"]
 
@@ -112,6 +114,29 @@ def test_a_crash_before_the_manifest_neither_loses_nor_doubles(spark, root, monk
     assert rows_of(read_manifest(spark, root)) == [(date(2024, 3, 9), "10", post) for post in "ab"]
 
 
+def test_a_restart_after_landing_takes_no_text_from_the_listing(spark, tmp_path, root):
+    rows = [listing_row(seq, "2024-03-09 10:00", f"p{seq}", selftext="body") for seq in (1, 1, 2)]
+    fetched = scan_table(spark, write_tables(tmp_path / "data", listings=rows), "listings")
+    ingest(fetched, FORUMS, root, steps=["land"])
+    unreadable = F.raise_error(F.concat(F.lit("made-up failure: "), "selftext")).cast("string")
+    ingest(fetched.withColumn("selftext", unreadable), FORUMS, root)
+    raw = raw_table(raw_path(root)).read(spark)
+    assert rows_of(raw, "id", "selftext") == [("p1", "body"), ("p2", "body")]
+    assert rows_of(read_manifest(spark, root), "id") == [("p1",), ("p2",)]
+
+
+def test_a_record_lands_with_the_text_of_the_fetch_that_was_chosen(spark, root):
+    rows = [
+        listing_row(1, "2024-03-09 10:00", "a", title="unlisted", forum="other"),
+        listing_row(1, "2024-03-09 10:00", "a", title="first"),
+        listing_row(2, "2024-03-09 10:00", "a", title="second"),
+        listing_row(None, "2024-03-09 10:00", "b", title="unnumbered"),
+    ]
+    ingest(table(spark, "listings", rows * 2), FORUMS, root, steps=["land"])
+    landed = rows_of(read_landing(spark, root), "id", "title")
+    assert landed == [("a", "first"), ("b", "unnumbered")]
+
+
 def test_a_record_that_landed_twice_is_loaded_once(spark, root):
     fetched = listing(spark, ("10:00", "a"))
     for _ in range(2):
